@@ -1,0 +1,135 @@
+"""The few steps that run in Python inside a task, each on a group whose size the caller bounds."""
+
+from __future__ import annotations
+
+import sys
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# The functions travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The number of scores that a task holds at once.
+SCORES_PER_BLOCK = 1 << 20
+KMEANS_ITERATIONS = 8
+
+
+def nearest_candidates(tile: pa.Table, count: int) -> pa.Table:
+    """For each query row, its ``count`` most similar other candidate rows, as lists in no order."""
+    queries, candidates = tile.filter(tile["is_query"]), tile.filter(tile["is_candidate"])
+    ids = candidates["id"].combine_chunks()
+    width = min(count + 1, len(ids))
+    if not width or not len(queries):
+        queries, places, scores = queries.slice(0, 0), np.empty((0, 1), np.int64), np.empty((0, 1), np.float32)
+    else:
+        places, scores = _highest_scores(_matrix(queries["unit"]), _matrix(candidates["unit"]), width)
+    own_place = pc.index_in(queries["id"], ids).fill_null(-1).to_numpy()
+    is_other = places != own_place[:, None]
+    hits = pa.StructArray.from_arrays([pa.array(-scores[is_other]), ids.take(places[is_other])], ["distance", "id"])
+    offsets = np.concatenate([[0], np.cumsum(is_other.sum(axis=1))]).astype(np.int32)
+    return pa.table({"id": queries["id"], "hits": pa.ListArray.from_arrays(offsets, hits)})
+
+
+def fit_centres(sample: pa.Table, min_members: int) -> pa.Table:
+    """K-means centres for the sample of one cell, each nearest to at least ``min_members`` rows."""
+    points = _matrix(sample.sort_by("draw")["unit"]).astype(np.float64)
+    origin = points.mean(axis=0)
+    points = (points - origin).astype(np.float32)
+    centres = points[: sample["branches"][0].as_py()]
+    for _ in range(KMEANS_ITERATIONS):
+        nearest = _nearest_centres(points, centres, 1)[:, 0]
+        members = np.bincount(nearest, minlength=len(centres))
+        sums = np.stack([np.bincount(nearest, axis, len(centres)) for axis in points.T], axis=1)
+        centres = (sums[members > 0] / members[members > 0, None]).astype(np.float32)
+    members = np.bincount(_nearest_centres(points, centres, 1)[:, 0], minlength=len(centres))
+    centres = centres[members >= min(min_members, members.max())] + origin
+    cell = sample["cell"].take(np.zeros(len(centres), np.int64))
+    return pa.table({"cell": cell, "branch": np.arange(len(centres)), "centre": list(centres)})
+
+
+def route_to_centres(rows: pa.Table, centres: pa.Table, probes: int, max_branches: int) -> pa.Table:
+    """Send each row of a cell to the branch of its nearest centre, and queries on to further ones.
+
+    Going to the n-th nearest multiplies a row's ``detour`` by n, which may not exceed ``probes``.
+    """
+    rows = rows.drop_columns("slice")
+    if not len(rows):
+        return rows
+    positions = _matrix(centres.sort_by("branch")["centre"])
+    origin = positions.mean(axis=0)
+    points = (_matrix(rows["unit"]) - origin).astype(np.float32)
+    nearest = _nearest_centres(points, (positions - origin).astype(np.float32), min(probes, len(positions)))
+    detours = rows["detour"].to_numpy()[:, None] * np.arange(1, nearest.shape[1] + 1, dtype=np.int32)
+    row, rank = np.nonzero(detours <= probes)
+    routed = rows.take(row)
+    changed = {
+        "cell": routed["cell"].to_numpy() * max_branches + nearest[row, rank],
+        "detour": detours[row, rank],
+        "is_candidate": routed["is_candidate"].to_numpy() & (rank == 0),
+    }
+    return pa.table({name: changed.get(name, routed[name]) for name in routed.column_names})
+
+
+def merge_linked_nodes(links: pa.Table) -> pa.Table:
+    """A common ``leader`` for all nodes that the links connect, by union-find."""
+    leaders: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while leaders.setdefault(node, node) != node:
+            leaders[node] = leaders[leaders[node]]
+            node = leaders[node]
+        return node
+
+    for source, target in zip(links["source"].to_pylist(), links["target"].to_pylist()):
+        leaders[find(source)] = find(target)
+    return pa.table({"node": list(leaders), "leader": [find(node) for node in leaders]})
+
+
+def spread_prices(links: pa.Table, first_step: int) -> pa.Table:
+    """Price the sources of links breadth first, starting from the targets that come with a ``price``."""
+    listers, frontier = defaultdict(list), {}
+    for source, target, price in zip(*(links[name].to_pylist() for name in ("source", "target", "price"))):
+        listers[target].append(source)
+        if price is not None:
+            frontier[target] = price
+    filled, step = {}, first_step
+    while frontier:
+        offers = defaultdict(list)
+        for target, price in frontier.items():
+            for source in listers[target]:
+                if source not in filled:
+                    offers[source].append(price)
+        frontier = {node: sum(prices) / len(prices) for node, prices in offers.items()}
+        filled |= {node: {"node": node, "price": price, "step": step} for node, price in frontier.items()}
+        step += 1
+    schema = pa.schema({"node": pa.int64(), "price": pa.float64(), "step": pa.int32()})
+    return pa.Table.from_pylist(list(filled.values()), schema)
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    places, scores = _highest_scores(points, centres, count, bias=-0.5 * np.square(centres).sum(axis=1))
+    return np.take_along_axis(places, np.argsort(-scores, axis=1, kind="stable"), axis=1)
+
+
+def _highest_scores(
+    queries: np.ndarray, targets: np.ndarray, count: int, bias: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per query: the places and values of its highest dot products with the targets, in no order."""
+    places, scores = [], []
+    step = max(1, SCORES_PER_BLOCK // len(targets))
+    for start in range(0, len(queries), step):
+        block = queries[start : start + step] @ targets.T
+        if bias is not None:
+            block += bias
+        best = block.argmax(axis=1)[:, None] if count == 1 else np.argpartition(block, -count)[:, -count:].copy()
+        places.append(best)
+        scores.append(np.take_along_axis(block, best, axis=1))
+    return np.concatenate(places), np.concatenate(scores)

@@ -1,0 +1,60 @@
+"""Reports: small JSON documents saved under a name."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwise.sources import files
+from shelfwise.sources.local import local_frame
+
+MAX_REPORT_ROWS = 1_000_000
+
+
+def only_row(rows: list[dict]) -> dict:
+    """The layout of a one-row report: its columns are the document's fields."""
+    (row,) = rows
+    return row
+
+
+class ReportFolder:
+    """A folder with one file ``<name>.json`` per report. A report appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def save(self, name: str, report: DataFrame, layout: Callable[[list[dict]], dict] = only_row) -> DataFrame:
+        """Compute a report once, save it in place of an earlier one, and return its rows.
+
+        ``layout`` arranges the rows as one document. Null fields are kept.
+        """
+        rows = [row.asDict(recursive=True) for row in report.take(MAX_REPORT_ROWS + 1)]
+        if len(rows) > MAX_REPORT_ROWS:
+            raise ValueError(f"{name} has over {MAX_REPORT_ROWS} rows. Save it as a table instead.")
+        files.write_json(self.spark, self._file(name), _json_numbers(layout(rows)), replace=True)
+        return local_frame(self.spark, rows, report.schema)
+
+    def load(self, name: str) -> dict | None:
+        """The saved report; ``None`` if there is none or it has been cut short."""
+        if not files.exists(self.spark, self._file(name)):
+            return None
+        try:
+            return files.read_json(self.spark, self._file(name))
+        except ValueError:
+            return None
+
+    def _file(self, name: str) -> str:
+        return f"{self.path}/{name}.json"
+
+
+def _json_numbers(value: Any) -> Any:
+    """Null in place of NaN and the infinities, which JSON cannot hold."""
+    if isinstance(value, dict):
+        return {key: _json_numbers(item) for key, item in value.items()}
+    if isinstance(value, (list, tuple)):
+        return [_json_numbers(item) for item in value]
+    return None if isinstance(value, float) and not math.isfinite(value) else value
