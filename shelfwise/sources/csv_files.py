@@ -26,7 +26,12 @@ def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]
     Quoted cells may hold line breaks, so each file is read by one task. If no cell does, set
     ``spark.shelfwise.csv.multiLine`` to ``false`` and large files are read in parallel.
     """
-    reader = spark.read.options(header=True, escape='"', multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"))
+    reader = spark.read.options(
+        header=True,
+        escape='"',
+        multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"),
+        columnNameOfCorruptRecord="_malformed",
+    )
     header = [snake_case(name) for name in reader.csv(path).columns]
     cells = reader.csv(path, StructType([StructField(name, StringType()) for name in (*header, "_malformed")]))
 
