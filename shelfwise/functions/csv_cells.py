@@ -1,7 +1,8 @@
 """Expressions that cut a CSV record into cells and read numbers from them.
 
-Spark's ``from_csv`` repairs stray quotes and accepts numbers such as ``1d`` or `` 7``. An audit
-must report such damage instead, so the accepted forms are spelt out here.
+Spark's ``from_csv`` repairs stray quotes, accepts numbers such as ``1d``, and after some control
+characters misreads the next record. An audit must report damage instead, so the accepted forms are
+spelt out here.
 """
 
 from __future__ import annotations

@@ -20,10 +20,10 @@ START_OF_2018 = 1_514_764_800
 
 def vote_pair(helpful: Column) -> Column:
     """``struct<helpful_votes, total_votes>`` from text such as ``[2, 3]``; null for any other text."""
-    numbers = F.btrim(helpful, F.lit("[]"))
+    comma, end = F.instr(helpful, ","), F.octet_length(helpful)
     votes = F.struct(
-        F.substring_index(numbers, ",", 1).try_cast("bigint").alias("helpful_votes"),
-        F.substring_index(numbers, " ", -1).try_cast("bigint").alias("total_votes"),
+        helpful.substr(F.lit(2), comma - 2).try_cast("bigint").alias("helpful_votes"),
+        helpful.substr(comma + 2, end - comma - 2).try_cast("bigint").alias("total_votes"),
     )
     return F.when(matches(helpful, VOTE_PAIR), votes)
 

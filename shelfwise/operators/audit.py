@@ -20,8 +20,9 @@ from shelfwise.functions.numbers import round_half_even, total
 from shelfwise.operators.correlation import paired, pearson, pool, price_moments, rating_moments
 from shelfwise.operators.distributions import describe
 from shelfwise.operators.frames import stack
+from shelfwise.operators.joins import absent_from
 from shelfwise.operators.quality import missing_flags
-from shelfwise.operators.related import catalog_ids
+from shelfwise.operators.related import distinct_ids
 from shelfwise.session import side_by_side
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.workspace import ScratchTable
@@ -52,8 +53,8 @@ def audit_catalog(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "q2": pool(paired(per_product)).select(F.lit("correlation").alias("item"), pearson().alias("value")),
         "q3": prices.unpivot([], None, "item", "value"),
         "q4": categories.where(F.col("item").isNotNull()),
-        "q5": _any_absent("unreviewed", catalog_ids(listed.rows), reviewed.rows),
-        "q6": _any_absent("dangling", catalog_ids(related), catalog_ids(listed.rows)),
+        "q5": _any_absent("unreviewed", distinct_ids(listed.rows), reviewed.rows),
+        "q6": _any_absent("dangling", distinct_ids(related), distinct_ids(listed.rows)),
     }
     return stack("section", **sections).withColumn("rounded", round_half_even(F.col("value")))
 
@@ -139,5 +140,5 @@ def _missing_percent(table: str, condensed: ScratchTable, flags: dict[str, Colum
 
 
 def _any_absent(item: str, ids: DataFrame, present: DataFrame) -> DataFrame:
-    absent = ids.join(present, "asin", "left_anti")
+    absent = absent_from(ids, present, "asin")
     return absent.agg(F.lit(item).alias("item"), F.signum(F.count("*")).alias("value"))

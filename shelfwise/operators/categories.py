@@ -1,4 +1,4 @@
-"""The catalog by category and by brand."""
+"""The catalog and its reviews by category."""
 
 from __future__ import annotations
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import best_sales_category, best_sales_rank, category_nodes, top_category
-from shelfwise.functions.numbers import finite, or_zero, total
+from shelfwise.functions.numbers import finite, total
 from shelfwise.functions.reviews import utc_year
 from shelfwise.functions.text import title_or_unknown
-from shelfwise.operators.joins import lookup
 from shelfwise.operators.ratings import merged_rating_totals, rating_totals, ratings_per_product
+from shelfwise.operators.sketches import distinct_sketch
 
 
 def with_flat_columns(products: DataFrame) -> DataFrame:
@@ -83,21 +83,21 @@ def merge_category_years(totals: DataFrame) -> DataFrame:
     return per_year.agg(total("review_rows").alias("review_rows"), *merged_rating_totals())
 
 
-def brand_profiles(products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per brand: its rows and their mean price, and the reviews, reviewers and mean rating of its ids."""
-    branded = products.where(F.col("brand") != "")
-    ranges = branded.groupBy("brand").agg(
-        F.count("*").alias("product_rows"), F.avg(finite(F.col("price"))).alias("mean_price")
+def reach_per_category(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Per top-level category: its reviews, and about how many reviewers and products they come from.
+
+    Reviewers are sketched per product and the sketches are united per category. So no review is
+    joined to anything, however many categories its product is listed under.
+    """
+    per_product = reviews.where(F.col("asin").isNotNull()).groupBy("asin").agg(
+        F.count("*").alias("review_rows"), distinct_sketch("reviewer_id").alias("reviewers")
     )
-    brands = branded.select("asin", "brand").distinct()
-    reception = (
-        lookup(reviews.select("asin", "reviewer_id", "overall"), brands, "asin", "inner")
-        .groupBy("brand")
+    return (
+        per_product.join(product_categories(products), "asin")
+        .groupBy("category")
         .agg(
-            F.count("*").alias("review_rows"),
-            F.count_distinct("reviewer_id").alias("reviewers"),
-            F.avg(finite(F.col("overall"))).alias("mean_rating"),
+            total("review_rows").alias("review_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("reviewers")).alias("reviewers_estimate"),
+            F.count("*").alias("products_estimate"),
         )
     )
-    profiles = ranges.join(reception, "brand", "left")
-    return profiles.withColumns({name: or_zero(name) for name in ("review_rows", "reviewers")})

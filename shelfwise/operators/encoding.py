@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate, islice
 
 import numpy as np
@@ -25,6 +24,9 @@ from shelfwise.sources.workspace import ScratchTable
 
 COMPONENTS = 15
 
+# Up to this many categories are numbered in Python. More are numbered by a distributed sort.
+MAX_LOCAL_CATEGORIES = 10_000
+
 
 @dataclass(frozen=True)
 class Component:
@@ -36,24 +38,34 @@ class Component:
 
 @dataclass(frozen=True)
 class CategoryDictionary:
-    """``entries`` holds ``category``, ``category_index`` and ``product_count``, and is all there is to save."""
+    """``entries`` holds ``category``, ``category_index`` and ``product_count``, and is all there is to save.
+
+    ``tiers`` pairs each distinct count with the number of categories that have it, largest count
+    first. There are fewer of them than the square root of twice the number of rows.
+    """
 
     entries: DataFrame
+    tiers: Sequence[tuple[int, int]]
 
     @classmethod
     def fit(cls, frame: DataFrame) -> CategoryDictionary:
         """Number the non-null values of ``category`` from 0 by falling row count, ties by name."""
-        counts = frame.where(F.col("category").isNotNull()).groupBy("category").agg(F.count("*").alias("product_count"))
-        numbered = _numbered(counts, [F.desc("product_count"), F.asc("category")], "category_index")
-        return cls(ScratchTable(numbered.select("category", "category_index", "product_count")).rows)
-
-    @cached_property
-    def tiers(self) -> list[tuple[int, int]]:
-        """Pairs of a row count and the number of categories that have it, largest count first.
+        categorized = frame.where(F.col("category").isNotNull())
+        counts = categorized.groupBy("category").agg(F.count("*").alias("product_count"))
+        order = [F.desc("product_count"), F.asc("category")]
+        leading = counts.orderBy(*order).take(MAX_LOCAL_CATEGORIES + 1)
+        if len(leading) > MAX_LOCAL_CATEGORIES:
+            numbered = _numbered(counts, order, "category_index")
+            return cls.of(ScratchTable(numbered.select("category", "category_index", "product_count")).rows)
+        entries = [{**row.asDict(), "category_index": index} for index, row in enumerate(leading)]
+        schema = "category string, category_index int, product_count bigint"
+        tiers = Counter(row.product_count for row in leading)
+        return cls(local_frame(frame.sparkSession, entries, schema), list(tiers.items()))
 
-        There are fewer distinct counts than the square root of twice the number of rows.
-        """
-        return sorted(map(tuple, self.entries.groupBy("product_count").count().collect()), reverse=True)
+    @classmethod
+    def of(cls, entries: DataFrame) -> CategoryDictionary:
+        """The dictionary with these entries, as read back from where they were saved."""
+        return cls(entries, sorted(map(tuple, entries.groupBy("product_count").count().collect()), reverse=True))
 
     @property
     def size(self) -> int:
@@ -158,7 +170,7 @@ def _helmert_contrast(first_index: int, rank: int) -> Column:
 def _numbered(frame: DataFrame, order: list[Column], name: str) -> DataFrame:
     """Number the rows from 0 in the given order, within ranges that are then laid end to end."""
     ranged = ScratchTable(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())).rows
-    lengths = Counter(dict(ranged.groupBy("_range").count().collect()))
+    lengths = dict(ranged.groupBy("_range").count().collect())
     ranges = sorted(lengths)
     starts = accumulate((lengths[number] for number in ranges), initial=0)
     offsets = [{"_range": number, "_start": start} for number, start in zip(ranges, starts)]

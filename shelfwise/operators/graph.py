@@ -44,7 +44,9 @@ class ProductGraph:
         numbers = nodes.rows.select("asin", "node")
         lists = lookup(identified.select("asin", related_ids(relation).alias("ids")), numbers, "asin", "inner")
         entries = lists.select(F.col("node").alias("source"), F.explode("ids").alias("asin"))
-        links = lookup(entries, numbers, "asin", "inner").select("source", F.col("node").alias("target"))
+        listed = identified.select(F.explode(related_ids(relation)).alias("asin"))
+        found = lookup(entries, numbers, "asin", "inner", skewed_like=listed)
+        links = found.select("source", F.col("node").alias("target"))
         return cls(nodes, links.where(F.col("source") != F.col("target")).distinct())
 
 
@@ -84,10 +86,11 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _links_between_groups(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    grouped = links
     for end in ("source", "target"):
-        links = lookup(links, leaders.toDF(end, f"{end}_group"), end, "inner")
+        grouped = lookup(grouped, leaders.toDF(end, f"{end}_group"), end, "inner", skewed_like=links)
     groups = "source_group", "target_group"
-    between = links.select(F.least(*groups).alias("source"), F.greatest(*groups).alias("target"))
+    between = grouped.select(F.least(*groups).alias("source"), F.greatest(*groups).alias("target"))
     return between.where(F.col("source") != F.col("target")).distinct()
 
 

@@ -22,25 +22,43 @@ ROW_ID = "_row_id"
 HOT_KEY_SAMPLE = 0.02
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join rows with any skew to a table that has few rows per key. Null keys match nothing.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Spark broadcasts a table within
-    the session's size limit by itself. A larger one is joined by a salted shuffle.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that passes the size
+    check is broadcast. A larger one is joined by a salted shuffle, after a pass that finds the hot
+    keys. Where ``rows`` are costly, that pass can read the same key from ``skewed_like`` instead.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     if within_broadcast_limit(table):
-        return rows.join(table, key, how)
-    return SaltedRows.of(rows, key).join(table, how)
+        # Without the hint, adaptive execution may still fall back to a shuffle, and an unsalted one.
+        return rows.join(F.broadcast(table), key, how)
+    return SaltedRows.of(rows, key, skewed_like).join(table, how)
 
 
 def within_broadcast_limit(table: DataFrame) -> bool:
-    """Whether the table passes the size check of ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The size follows from the bytes of the files that the table is computed from, as if no filter
+    or aggregate on the way removed a row. So a table over a large input never passes.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def absent_from(aggregated: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate whose key is not among the distinct ``keys``.
+
+    The optimizer may move an anti join below the aggregate, where the keys are still skewed. It
+    leaves an outer join where it is.
+    """
+    marked = aggregated.join(keys.select(key, F.lit(True).alias("_found")), key, "left")
+    return marked.where(F.col("_found").isNull()).drop("_found")
+
+
 @dataclass(frozen=True)
 class SaltedRows:
     """Rows whose hot keys are cut into slices, ready for any number of joins on that key.
@@ -54,9 +72,9 @@ class SaltedRows:
     slices: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> SaltedRows:
+    def of(cls, rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> SaltedRows:
         """Find the hot keys, null included, in one pass over the key column."""
-        slices = _hot_key_slices(rows, key)
+        slices = _hot_key_slices(rows if skewed_like is None else skewed_like, key)
         if slices is None:
             return cls(rows, key, None)
         # Unlike a random salt, the input partition stays the same when a lost task runs again, and

@@ -13,13 +13,15 @@ from pyspark import cloudpickle
 # The functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The number of scores that a task holds at once.
-SCORES_PER_BLOCK = 1 << 20
+# Scores are taken in blocks that fit the processor's cache.
+SCORES_PER_BLOCK = 1 << 18
+MIN_BLOCK_QUERIES = 32
 KMEANS_ITERATIONS = 8
+RECALL_TRIALS = 1000
 
 
 def nearest_candidates(tile: pa.Table, count: int) -> pa.Table:
-    """For each query row, its ``count`` most similar other candidate rows, as lists in no order."""
+    """For each query row, at least its ``count`` nearest other candidates. A distance is minus the cosine."""
     queries, candidates = tile.filter(tile["is_query"]), tile.filter(tile["is_candidate"])
     ids = candidates["id"].combine_chunks()
     width = min(count + 1, len(ids))
@@ -34,42 +36,53 @@ def nearest_candidates(tile: pa.Table, count: int) -> pa.Table:
     return pa.table({"id": queries["id"], "hits": pa.ListArray.from_arrays(offsets, hits)})
 
 
-def fit_centres(sample: pa.Table, min_members: int) -> pa.Table:
-    """K-means centres for the sample of one cell, each nearest to at least ``min_members`` rows."""
+def fit_centres(sample: pa.Table, min_members: int, recall: float) -> pa.Table:
+    """K-means centres for the sample of one cell, each nearest to at least ``min_members`` rows.
+
+    ``probes`` is how many of them a query must visit to meet its neighbour with chance ``recall``.
+    """
     points = _matrix(sample.sort_by("draw")["unit"]).astype(np.float64)
     origin = points.mean(axis=0)
     points = (points - origin).astype(np.float32)
     centres = points[: sample["branches"][0].as_py()]
     for _ in range(KMEANS_ITERATIONS):
-        nearest = _nearest_centres(points, centres, 1)[:, 0]
+        nearest = _nearest(points, centres, 1)[:, 0]
         members = np.bincount(nearest, minlength=len(centres))
         sums = np.stack([np.bincount(nearest, axis, len(centres)) for axis in points.T], axis=1)
         centres = (sums[members > 0] / members[members > 0, None]).astype(np.float32)
-    members = np.bincount(_nearest_centres(points, centres, 1)[:, 0], minlength=len(centres))
-    centres = centres[members >= min(min_members, members.max())] + origin
-    cell = sample["cell"].take(np.zeros(len(centres), np.int64))
-    return pa.table({"cell": cell, "branch": np.arange(len(centres)), "centre": list(centres)})
-
-
-def route_to_centres(rows: pa.Table, centres: pa.Table, probes: int, max_branches: int) -> pa.Table:
-    """Send each row of a cell to the branch of its nearest centre, and queries on to further ones.
-
-    Going to the n-th nearest multiplies a row's ``detour`` by n, which may not exceed ``probes``.
+    members = np.bincount(_nearest(points, centres, 1)[:, 0], minlength=len(centres))
+    centres = centres[members >= min(min_members, members.max())]
+    return pa.table(
+        {
+            "cell": pa.repeat(sample["cell"][0], len(centres)),
+            "branch": np.arange(len(centres)),
+            "centre": list(centres + origin),
+            "probes": pa.repeat(_probes_needed(points, centres, recall), len(centres)),
+        }
+    )
+
+
+def route_to_centres(rows: pa.Table, centres: pa.Table, max_branches: int) -> pa.Table:
+    """Send each row of a cell to the branch of its nearest centre, and as a query to the next nearest.
+
+    Going to the n-th nearest multiplies a row's ``detour`` by n, and no such step may take it beyond
+    ``probes``. So a query that is only visiting this cell visits fewer of its branches.
     """
     rows = rows.drop_columns("slice")
     if not len(rows):
         return rows
-    positions = _matrix(centres.sort_by("branch")["centre"])
+    positions, probes = _matrix(centres.sort_by("branch")["centre"]), centres["probes"][0].as_py()
     origin = positions.mean(axis=0)
     points = (_matrix(rows["unit"]) - origin).astype(np.float32)
-    nearest = _nearest_centres(points, (positions - origin).astype(np.float32), min(probes, len(positions)))
-    detours = rows["detour"].to_numpy()[:, None] * np.arange(1, nearest.shape[1] + 1, dtype=np.int32)
-    row, rank = np.nonzero(detours <= probes)
+    nearest = _nearest(points, (positions - origin).astype(np.float32), probes)
+    ranks = np.arange(1, probes + 1, dtype=np.int32)
+    detours = rows["detour"].to_numpy()[:, None] * ranks
+    row, place = np.nonzero((detours <= probes) | (ranks == 1))
     routed = rows.take(row)
     changed = {
-        "cell": routed["cell"].to_numpy() * max_branches + nearest[row, rank],
-        "detour": detours[row, rank],
-        "is_candidate": routed["is_candidate"].to_numpy() & (rank == 0),
+        "cell": routed["cell"].to_numpy() * max_branches + nearest[row, place],
+        "detour": detours[row, place],
+        "is_candidate": routed["is_candidate"].to_numpy() & (place == 0),
     }
     return pa.table({name: changed.get(name, routed[name]) for name in routed.column_names})
 
@@ -114,22 +127,34 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _nearest_centres(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    places, scores = _highest_scores(points, centres, count, bias=-0.5 * np.square(centres).sum(axis=1))
-    return np.take_along_axis(places, np.argsort(-scores, axis=1, kind="stable"), axis=1)
+def _probes_needed(points: np.ndarray, centres: np.ndarray, recall: float) -> int:
+    """Try it on the sample. Its rows lie further apart than the cell's, so this errs on the safe side."""
+    trials = points[:RECALL_TRIALS]
+    neighbours = points[_nearest(trials, points, min(2, len(points)))[:, -1]]
+    visits = np.argsort(np.square(centres).sum(axis=1) - 2 * trials @ centres.T, axis=1)
+    needed = 1 + (visits == _nearest(neighbours, centres, 1)).argmax(axis=1)
+    return int(np.quantile(needed, recall, method="higher"))
+
+
+def _nearest(points: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """Per point: the places of its nearest targets by Euclidean distance, nearest first."""
+    return _highest_scores(points, targets, count, bias=-0.5 * np.square(targets).sum(axis=1))[0]
 
 
 def _highest_scores(
     queries: np.ndarray, targets: np.ndarray, count: int, bias: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per query: the places and values of its highest dot products with the targets, in no order."""
-    places, scores = [], []
-    step = max(1, SCORES_PER_BLOCK // len(targets))
+    """Per query: the places and values of its highest dot products with the targets, best first."""
+    places, scores = np.empty((len(queries), count), np.int64), np.empty((len(queries), count), np.float32)
+    step = max(MIN_BLOCK_QUERIES, SCORES_PER_BLOCK // len(targets))
     for start in range(0, len(queries), step):
         block = queries[start : start + step] @ targets.T
         if bias is not None:
             block += bias
-        best = block.argmax(axis=1)[:, None] if count == 1 else np.argpartition(block, -count)[:, -count:].copy()
-        places.append(best)
-        scores.append(np.take_along_axis(block, best, axis=1))
-    return np.concatenate(places), np.concatenate(scores)
+        rows = np.arange(len(block))
+        # For a handful of hits, repeated maxima take half the time of a partial sort.
+        for rank in range(count):
+            best = block.argmax(axis=1)
+            places[start + rows, rank], scores[start + rows, rank] = best, block[rows, best]
+            block[rows, best] = -np.inf
+    return places, scores

@@ -23,18 +23,17 @@ from shelfwise.sources.workspace import ScratchTable
 # A tile holds about this many queries and this many candidates at most.
 TILE_ROWS = 16_384
 
-MAX_BRANCHES = 1024
 MAX_LEVELS = 6
 SAMPLE_PER_BRANCH = 100
 
 
 @dataclass(frozen=True)
 class SearchSettings:
-    """Larger cells and more probes find more of the true neighbours, at more work per row."""
+    """The size that cells are cut to, and the share of true neighbours that each cut must keep in reach."""
 
-    cell_rows: int = 1000
-    probes: int = 4
-    max_branches: int = MAX_BRANCHES
+    cell_rows: int = 2000
+    recall: float = 0.93
+    max_branches: int = 1024
 
 
 def exact_neighbours(queries: DataFrame, candidates: DataFrame, count: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -52,32 +51,25 @@ def approximate_neighbours(vectors: DataFrame, count: int, settings: SearchSetti
     """For every row, ``count`` others that are mostly its most similar ones, at near-linear cost.
 
     K-means splits the rows into cells, and splits again any cell that is still large. A row is a
-    candidate in its own cell and a query in the few nearest ones.
+    candidate in its own cell and a query in the few nearest ones. How many is measured on the data.
     """
-    # Of many equal vectors, one more than ``count`` can fill any list, so the rest are queries only.
-    copy_number = F.row_number().over(Window.partitionBy("unit").orderBy("id"))
-    units = _unit_vectors(vectors)
-    candidates = units.withColumn("copy", copy_number).where(F.col("copy") <= count + 1).select("id", "copy")
-    rows = units.join(candidates, "id", "left").select(
-        "id",
-        "unit",
-        F.lit(1).cast("bigint").alias("cell"),
-        F.lit(1).alias("detour"),
-        F.col("copy").isNotNull().alias("is_candidate"),
+    units = ScratchTable(_unit_vectors(vectors).withColumn("direction", F.xxhash64("unit"))).rows
+    rows = _with_candidates(units, count).select(
+        "id", "unit", F.lit(1).cast("bigint").alias("cell"), F.lit(1).alias("detour"), "is_candidate"
     )
 
     settled = []
     for level in range(MAX_LEVELS + 1):
-        placed = ScratchTable(rows).rows
         is_large = (F.col("candidates") > 4 * settings.cell_rows) & F.lit(level < MAX_LEVELS)
         cells = ScratchTable(
-            placed.groupBy("cell").agg(F.count("*").alias("queries"), F.count_if("is_candidate").alias("candidates")),
+            rows.groupBy("cell").agg(F.count("*").alias("queries"), F.count_if("is_candidate").alias("candidates")),
             large=F.count_if(is_large),
         )
-        settled.append(lookup(placed, cells.rows.where(~is_large), "cell", "inner"))
+        if cells.metrics["large"] < cells.row_count or not cells.row_count:
+            settled.append(lookup(rows, cells.rows.where(~is_large), "cell", "inner"))
         if not cells.metrics["large"]:
             break
-        rows = _split_cells(placed, cells.rows.where(is_large), count, settings)
+        rows = ScratchTable(_split_cells(rows, cells.rows.where(is_large), count, settings)).rows
 
     tiles = {"query_tiles": _tiles("queries"), "candidate_tiles": _tiles("candidates"), "is_query": F.lit(True)}
     return _search_cells(union_all(settled).withColumns(tiles), count)
@@ -90,13 +82,25 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("id", unit.cast("array<float>").alias("unit"))
 
 
+def _with_candidates(units: DataFrame, count: int) -> DataFrame:
+    """Mark which rows may be listed as neighbours. All rows remain queries.
+
+    No clustering can split equal vectors. But ``count + 1`` of them fill any list as well as all of
+    them would, so a large group of copies puts up only several times that many candidates.
+    """
+    enough = max(8 * (count + 1), 64)
+    crowded = ScratchTable(units.groupBy("direction").count().where(F.col("count") > enough)).rows
+    is_drawn = F.pmod(F.xxhash64("direction", "id"), F.col("count")) < enough
+    return lookup(units, crowded, "direction").withColumn("is_candidate", F.coalesce(is_drawn, F.lit(True)))
+
+
 def _tiles(rows: str) -> Column:
     return F.greatest(F.ceil(F.col(rows) / TILE_ROWS), F.lit(1)).cast("int")
 
 
 def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: SearchSettings) -> DataFrame:
     """Fit centres on a bounded sample of each cell, then route all of its rows in bounded slices."""
-    probes, max_branches = settings.probes, settings.max_branches
+    recall, max_branches = settings.recall, settings.max_branches
     branches = F.least(F.ceil(F.col("candidates") / settings.cell_rows), F.lit(max_branches))
     cells = cells.withColumns({"branches": branches, "slices": _tiles("queries")})
     rows = lookup(placed, cells, "cell", "inner")
@@ -107,16 +111,17 @@ def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: Sear
         .select("cell", "branches", "draw", "unit")
     )
     centres = _spread(sample, "cell").applyInArrow(
-        lambda cell: kernels.fit_centres(cell, count + 1), "cell bigint, branch bigint, centre array<double>"
+        lambda cell: kernels.fit_centres(cell, count + 1, recall),
+        "cell bigint, branch bigint, centre array<double>, probes bigint",
     )
     centres_per_slice = centres.join(cells, "cell").select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "branch", "centre"
+        *centres.columns, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     )
     sliced = rows.select(*placed.columns, random_fold("id", folds=F.col("slices"), seed=0).alias("slice"))
     return (
         _spread(sliced, "cell", "slice")
         .cogroup(centres_per_slice.groupBy("cell", "slice"))
-        .applyInArrow(lambda part, found: kernels.route_to_centres(part, found, probes, max_branches), placed.schema)
+        .applyInArrow(lambda part, found: kernels.route_to_centres(part, found, max_branches), placed.schema)
     )
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.catalog import all_related_ids, top_category
 from shelfwise.functions.numbers import finite, or_zero, total
 from shelfwise.functions.text import null_if_empty
-from shelfwise.operators.joins import ROW_ID, lookup, with_row_id
-from shelfwise.operators.related import catalog_ids, related_entries
+from shelfwise.operators.joins import ROW_ID, absent_from, lookup, with_row_id
+from shelfwise.operators.related import distinct_ids, related_entries
 
 
 def missing_flags(frame: DataFrame) -> dict[str, Column]:
@@ -36,14 +36,14 @@ def missing_value_counts(frame: DataFrame) -> DataFrame:
 
 def unreviewed_ids(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """The catalog ids without any review, with their number of rows."""
-    return _rows_per_id(products, "product_rows").join(catalog_ids(reviews), "asin", "left_anti")
+    return absent_from(_rows_per_id(products, "product_rows"), distinct_ids(reviews), "asin")
 
 
 def unlisted_reviewed_ids(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """The reviewed ids that the catalog lacks, with their numbers of reviews and reviewers."""
     identified = reviews.where(F.col("asin").isNotNull()).select("asin", "reviewer_id")
     return (
-        lookup(identified, catalog_ids(products), "asin", "left_anti")
+        lookup(identified, distinct_ids(products), "asin", "left_anti")
         .groupBy("asin")
         .agg(F.count("*").alias("review_rows"), F.count_distinct("reviewer_id").alias("reviewers"))
     )
@@ -54,12 +54,10 @@ def dangling_ids(products: DataFrame) -> DataFrame:
 
     ``has_digit`` marks the ids that a text search for digits would have found too.
     """
+    entries = related_entries(products, []).where(F.col("related_id").isNotNull())
+    mentions = entries.groupBy("related_id", "relation").count()
     return (
-        related_entries(products, [])
-        .where(F.col("related_id").isNotNull())
-        .groupBy("related_id", "relation")
-        .count()
-        .join(catalog_ids(products).withColumnRenamed("asin", "related_id"), "related_id", "left_anti")
+        absent_from(mentions, distinct_ids(products).toDF("related_id"), "related_id")
         .groupBy("related_id")
         .agg(
             total("count").alias("mentions"),
@@ -114,7 +112,7 @@ def gaps_per_category(products: DataFrame, reviews: DataFrame) -> DataFrame:
         finite(F.col("price")).isNull().alias("missing_price"),
     )
     gaps = (
-        lookup(flags, catalog_ids(reviews).withColumn("reviewed", F.lit(True)), "asin")
+        lookup(flags, distinct_ids(reviews).withColumn("reviewed", F.lit(True)), "asin")
         .groupBy("category")
         .agg(
             F.count("*").alias("product_count"),
@@ -128,7 +126,7 @@ def gaps_per_category(products: DataFrame, reviews: DataFrame) -> DataFrame:
         .where(F.col("asin").isNotNull())
     )
     dangling = (
-        lookup(entries, catalog_ids(products), "asin", "left_anti")
+        lookup(entries, distinct_ids(products), "asin", "left_anti")
         .groupBy("category")
         .agg(F.count_distinct(ROW_ID).alias("with_dangling"))
     )

@@ -86,7 +86,8 @@ class ProductEncoder:
         """Read back what ``save`` wrote."""
         saved = files.read_json(spark, f"{folder}/encoder.json")
         words = WordVectors(spark.read.parquet(f"{folder}/word_vectors"), saved["vector_size"])
-        return cls(PriceFill(**saved["prices"]), words, CategoryDictionary(spark.read.parquet(f"{folder}/categories")))
+        categories = CategoryDictionary.of(spark.read.parquet(f"{folder}/categories"))
+        return cls(PriceFill(**saved["prices"]), words, categories)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the encodings into a folder that holds none yet."""

@@ -36,9 +36,10 @@ def merge_ratings(ratings: DataFrame, *further: Column) -> DataFrame:
     return ratings.groupBy("asin").agg(total("count_rating").alias("count_rating"), *merged_rating_totals(), *further)
 
 
-def with_ratings(products: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add ``mean_rating`` and ``count_rating`` to every row. Both are null without reviews."""
-    return lookup(products, ratings_per_product(reviews).select("asin", *RATING_FEATURES), "asin")
+def with_ratings(products: DataFrame, reviews: DataFrame, *, skewed_like: DataFrame | None = None) -> DataFrame:
+    """Add ``mean_rating`` and ``count_rating`` to every row by a ``lookup``. Both are null without reviews."""
+    ratings = ratings_per_product(reviews).select("asin", *RATING_FEATURES)
+    return lookup(products, ratings, "asin", skewed_like=skewed_like)
 
 
 class StoredRatings:

@@ -18,7 +18,7 @@ from shelfwise.operators.joins import aggregate_entries, lookup
 from shelfwise.operators.ratings import ratings_per_product
 
 
-def catalog_ids(products: DataFrame) -> DataFrame:
+def distinct_ids(products: DataFrame) -> DataFrame:
     """The distinct non-null values of ``asin``."""
     return products.select("asin").where(F.col("asin").isNotNull()).distinct()
 
@@ -66,7 +66,7 @@ def inbound_mentions(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFr
     listed = _entries(products, relation).groupBy("asin").agg(
         F.count("*").alias("mentions"), F.count_distinct("lister").alias("listing_products")
     )
-    counted = catalog_ids(products).join(listed, "asin", "left")
+    counted = distinct_ids(products).join(listed, "asin", "left")
     return counted.withColumns({name: or_zero(name) for name in ("mentions", "listing_products")})
 
 

@@ -40,11 +40,10 @@ def approximate_quantiles(
     )
 
 
-def distinct_estimate(name: str, precision_bits: int = 14) -> Column:
-    """Aggregate: the number of distinct non-null values, with a standard error of 0.8% by default."""
+def distinct_sketch(name: str, precision_bits: int = 14) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null values, with a standard error of 0.8% by default."""
     # The sketch would skip empty text, so it is given hashes.
-    hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision_bits))
+    return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), precision_bits)
 
 
 def frequent_values(frame: DataFrame, columns: Sequence[str], share: float, error: float) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfwise.functions.catalog import top_category_from_text
 from shelfwise.functions.csv_cells import is_missing
 from shelfwise.operators import categories
+from shelfwise.operators.brands import brand_profiles
 from shelfwise.operators.categories import with_flat_columns
 from shelfwise.operators.correlation import rating_price_correlation
 from shelfwise.operators.distributions import describe
-from shelfwise.operators.joins import lookup
-from shelfwise.operators.sketches import approximate_quantiles, distinct_estimate
+from shelfwise.operators.sketches import approximate_quantiles
 from shelfwise.sources.csv_records import product_records
 from shelfwise.sources.inputs import PRODUCTS, REVIEWS
 
@@ -86,18 +86,9 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the numbers of distinct reviewers and reviewed products per top-level category."""
-    reviews = REVIEWS.read(spark, data_dir).select("asin", "reviewer_id")
-    return (
-        lookup(reviews, categories.product_categories(PRODUCTS.read(spark, data_dir)), "asin", "inner")
-        .groupBy("category")
-        .agg(
-            F.count("*").alias("review_rows"),
-            distinct_estimate("reviewer_id").alias("reviewers_estimate"),
-            distinct_estimate("asin").alias("products_estimate"),
-        )
-    )
+    return categories.reach_per_category(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
 
 
 def brand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each brand's number of products, mean price, and the number and mean of its ratings."""
-    return categories.brand_profiles(PRODUCTS.read(spark, data_dir), REVIEWS.read(spark, data_dir))
+    return brand_profiles(PRODUCTS.read(spark, data_dir), REVIEWS.read(spark, data_dir))

@@ -46,6 +46,6 @@ def encode_new_products(spark: SparkSession, data_dir: str, output_dir: str | No
     """Store the processed catalog's dictionary, and index the nested catalog by the stored copy."""
     learnt = CategoryDictionary.fit(PROCESSED_PRODUCTS.read(spark, data_dir))
     table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/category_dictionary")
-    stored = CategoryDictionary(table.replace(learnt.entries))
+    stored = CategoryDictionary.of(table.replace(learnt.entries))
     products = PRODUCTS.read(spark, data_dir).select("asin", top_category().alias("category"))
     return stored.index(products).select("asin", "category", "status", "category_index")

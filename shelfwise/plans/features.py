@@ -131,6 +131,7 @@ def product_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     own_features = with_imputed_columns(with_flat_columns(products)).select(
         "asin", "category", "best_sales_rank", "median_imputed_price", "unknown_imputed_title", "related"
     )
-    features = with_list_features(with_ratings(own_features, REVIEWS.read(spark, data_dir)), products)
+    listed = with_list_features(own_features, products)
+    features = with_ratings(listed, REVIEWS.read(spark, data_dir), skewed_like=products)
     table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/product_features")
     return table.replace(features.select(*FEATURE_TABLE_COLUMNS), expected_rows=products.count())

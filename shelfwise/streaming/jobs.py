@@ -13,7 +13,7 @@ from shelfwise.operators.audit import merge_review_totals, review_figures, revie
 from shelfwise.operators.categories import merge_category_years, product_categories, ratings_per_category_year
 from shelfwise.operators.correlation import price_moments
 from shelfwise.operators.ratings import RATING_FEATURES, merge_ratings, ratings_per_product
-from shelfwise.operators.related import catalog_ids
+from shelfwise.operators.related import distinct_ids
 from shelfwise.operators.reviewers import PROFILE_COLUMNS, merge_profiles, mergeable_profiles, with_votes
 from shelfwise.operators.trees import RatingTree, usable_examples
 from shelfwise.sources.csv_records import QUARANTINE, REVIEW_READERS, SKIPPED, CsvRecords
@@ -60,7 +60,7 @@ def stream_product_ratings(
     """
     path = f"{resumable_folder(spark, output_dir)}/current_product_ratings"
     ratings = keep_totals(REVIEWS.stream(spark, data_dir), path, ratings_per_product, merge_ratings, every=every)
-    return catalog_ids(PRODUCTS.read(spark, data_dir)).join(ratings, "asin", "left").select("asin", *RATING_FEATURES)
+    return distinct_ids(PRODUCTS.read(spark, data_dir)).join(ratings, "asin", "left").select("asin", *RATING_FEATURES)
 
 
 def stream_category_year_ratings(

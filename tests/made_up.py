@@ -51,7 +51,9 @@ NUMBER_CELLS = [
     "5", "4.", ".5", "-0", "+3.25", "1e2", "2E-1", "007", "1e999", "1e", ".", " 4", "4 ", "4\n", "1d", "0x10",
     "Infinity", "$14.99", "7,50", "٣", "123456789012345678", "1234567890123456789", "1388534400",
 ]
-TEXT_CELLS = ["0042", "1e5", " NA", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", '"', "#x", "nul\0"]
+TEXT_CELLS = [
+    "0042", "1e5", " NA", 'a "b", c', "back\\slash\\", "two\nlines", "cr\r\nlf", '"', "#x", "a,\0b", "a\uffffb",
+]
 CATEGORY_CELLS = [
     "[['Tools', 'Bolts'], ['Sale']]", "[['Boots, Bags']]", '[["Kids\' Corner"]]', r"[['Kids\' Corner']]",
     r'[["say \"hi\" \'you\'"]]', r"[['Caf\xe9 ́']]", r"[['a\\x41', 'b\\\x41', '\n\r\t']]", "[['tab\there']]",

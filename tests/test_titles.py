@@ -163,3 +163,8 @@ def test_approximate_search_copes_with_copies_and_several_levels(spark):
     settings = SearchSettings(cell_rows=100, max_branches=4)
     vectors = np.vstack([clustered, copies, near_copies, -clustered[:3] * 50])
     assert search(spark, vectors, lambda frame: approximate_neighbours(frame, 10, settings)) >= 0.95
+
+
+def test_approximate_search_looks_further_when_there_are_no_clusters(spark):
+    vectors, settings = np.random.default_rng(6).normal(size=(6000, 16)), SearchSettings(cell_rows=500)
+    assert search(spark, vectors, lambda frame: approximate_neighbours(frame, 10, settings)) >= 0.9
