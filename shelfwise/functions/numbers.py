@@ -7,6 +7,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# One of four folds is the usual hold-out of 25%. Everything random starts from the same seed.
+FOLDS = 4
+SEED = 102
+
 
 def finite(number: Column) -> Column:
     """The number, or null if it is NaN or infinite. Spark orders NaN above infinity."""
@@ -40,7 +44,7 @@ def root_mean_squared_error(label: Column, prediction: Column) -> Column:
     return F.sqrt(F.avg(error * error))
 
 
-def random_fold(*identity: Column | str, folds: int, seed: int) -> Column:
+def random_fold(*identity: Column | str, folds: Column | int = FOLDS, seed: int = SEED) -> Column:
     """A fold from 0 to ``folds - 1``, drawn by hashing the row's identity.
 
     Unlike ``randomSplit``, the draw does not change with row order, file layout or a retried task.

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import total
+from shelfwise.functions.numbers import SEED, total
 from shelfwise.functions.text import title_tokens
 from shelfwise.operators.joins import aggregate_entries, lookup
 from shelfwise.sources.local import local_frame
@@ -31,7 +31,7 @@ class EmbeddingSettings:
     size: int = 16
     window: int = 5
     min_count: int = MIN_COUNT
-    seed: int = 102
+    seed: int = SEED
     max_trained_words: int = 1_000_000
 
 

@@ -1,11 +1,11 @@
-"""Putting results side by side."""
+"""Laying several results out as the rows of one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def stack(label: str, /, **frames: DataFrame) -> DataFrame:
     """All rows of the named frames, with each frame's name in a leading column ``label``."""
     return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def aggregate_to_rows(frame: DataFrame, rows: Iterable[Column], keys: Sequence[Column | str] = ()) -> DataFrame:
+    """Compute several structs of aggregates in one pass, and give a row for each, per group of ``keys``."""
+    together = frame.groupBy(*keys).agg(F.array(*rows).alias("_rows"))
+    return together.select("*", F.inline("_rows")).drop("_rows")

@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import top_category
-from shelfwise.functions.numbers import finite
+from shelfwise.functions.numbers import finite, root_mean_squared_error
 from shelfwise.functions.text import title_or_unknown
 from shelfwise.operators.distributions import describe
+from shelfwise.operators.frames import aggregate_to_rows
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.related import with_list_features
 from shelfwise.sources.workspace import ScratchTable
 
 
@@ -69,5 +71,32 @@ def with_category_median_price(products: DataFrame) -> DataFrame:
     )
 
 
+def fill_errors(products: DataFrame, hidden: Column) -> DataFrame:
+    """Hide the prices of some rows, fill them in by each ``method``, and measure how far off it is."""
+    price = finite(F.col("price"))
+    masked = products.select(
+        "asin", "categories", "related", F.when(~hidden, price).alias("price"), F.when(hidden, price).alias("actual")
+    )
+    fill = PriceFill.fit(masked)
+    trials = with_category_median_price(masked).where(F.col("actual").isNotNull())
+    guesses = with_list_features(trials.select("actual", "imputed_price", "related"), masked)
+    methods = {
+        "mean": F.lit(fill.mean),
+        "median": F.lit(fill.median),
+        "category_median": F.col("imputed_price"),
+        "also_viewed_mean": F.coalesce("mean_price_also_viewed", "imputed_price"),
+    }
+    scores = [
+        F.struct(
+            F.lit(method).alias("method"),
+            F.count("*").alias("hidden_rows"),
+            F.avg(F.abs(F.col("actual") - guess)).alias("mean_absolute_error"),
+            root_mean_squared_error(F.col("actual"), guess).alias("rmse"),
+        )
+        for method, guess in methods.items()
+    ]
+    return aggregate_to_rows(guesses, scores)
+
+
 def _float_price() -> Column:
     return finite(F.col("price").cast("float"))

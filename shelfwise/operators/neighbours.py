@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import random_fold
@@ -117,7 +117,7 @@ def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: Sear
     centres_per_slice = centres.join(cells, "cell").select(
         *centres.columns, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     )
-    sliced = rows.select(*placed.columns, random_fold("id", folds=F.col("slices"), seed=0).alias("slice"))
+    sliced = rows.select(*placed.columns, random_fold("id", folds=F.col("slices")).alias("slice"))
     return (
         _spread(sliced, "cell", "slice")
         .cogroup(centres_per_slice.groupBy("cell", "slice"))
@@ -129,7 +129,7 @@ def _search_cells(rows: DataFrame, count: int) -> DataFrame:
     """Let every query meet every candidate of its cell in exactly one tile, and keep its best hits."""
 
     def tile_numbers(tiles: str, everywhere: str) -> tuple[Column, Column]:
-        own = random_fold("id", folds=F.col(tiles), seed=0)
+        own = random_fold("id", folds=F.col(tiles))
         return own, F.explode(F.when(F.col(everywhere), F.sequence(F.lit(0), F.col(tiles) - 1)).otherwise(F.array(own)))
 
     own_row, tile_rows = tile_numbers("query_tiles", "is_candidate")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.catalog import all_related_ids, top_category
 from shelfwise.functions.numbers import finite, or_zero, total
 from shelfwise.functions.text import null_if_empty
+from shelfwise.operators.frames import aggregate_to_rows, union_all
 from shelfwise.operators.joins import ROW_ID, absent_from, lookup, with_row_id
 from shelfwise.operators.related import distinct_ids, related_entries
 
@@ -30,7 +31,7 @@ def missing_value_counts(frame: DataFrame) -> DataFrame:
         )
         for name, is_missing in missing_flags(frame).items()
     ]
-    counts = frame.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
+    counts = aggregate_to_rows(frame, tallies)
     return counts.withColumn("missing_percent", F.try_divide(100.0 * F.col("missing_rows"), F.col("total_rows")))
 
 
@@ -130,7 +131,7 @@ def gaps_per_category(products: DataFrame, reviews: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(F.count_distinct(ROW_ID).alias("with_dangling"))
     )
-    both = gaps.unionByName(dangling, allowMissingColumns=True)
+    both = union_all([gaps, dangling])
     return both.groupBy("category").agg(*[total(name).alias(name) for name in both.columns if name != "category"])
 
 

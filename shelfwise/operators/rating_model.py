@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import best_sales_rank, top_category
-from shelfwise.functions.numbers import finite, random_fold, ratio_of_sums, total
+from shelfwise.functions.numbers import FOLDS, finite, random_fold, ratio_of_sums, total
 from shelfwise.functions.reviews import START_OF_2018
 from shelfwise.functions.vectors import zeros
 from shelfwise.operators.embeddings import EmbeddingSettings, WordVectors
 from shelfwise.operators.encoding import CategoryDictionary
 from shelfwise.operators.imputation import PriceFill
 from shelfwise.operators.related import with_list_features
-from shelfwise.operators.trees import FOLDS, SEED, DepthSearch, RatingTree
+from shelfwise.operators.trees import DepthSearch, RatingTree
 from shelfwise.session import side_by_side
 from shelfwise.sources import files
 from shelfwise.sources.local import local_frame
@@ -134,7 +134,7 @@ def rating_examples(reviews: DataFrame, product_features: DataFrame, test_from:
     sees neither its own fold nor the validation fold in them, or a tree would read its label there.
     """
     is_test, fold = F.col("unix_review_time") >= test_from, F.col("fold")
-    drawn = F.when(is_test, TEST_FOLD).otherwise(random_fold(*reviews.columns, folds=FOLDS, seed=SEED))
+    drawn = F.when(is_test, TEST_FOLD).otherwise(random_fold(*reviews.columns))
     counted = dated_ratings(reviews).groupBy("asin", drawn.alias("fold"), "overall").agg(F.count("*").alias("weight"))
 
     def visible(amount: Column) -> Column:

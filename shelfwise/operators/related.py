@@ -90,12 +90,13 @@ def price_summary_with_unreferenced(products: DataFrame, relation: str = ALSO_VI
         if_unreferenced("priced_rows").alias("priced_rows"),
     )
     row_counts = [total(name).alias(name) for name in ("count_total", "unreferenced_rows")]
+    null_count = (total("count_total") - F.count(feature)).alias(f"num_nulls_{feature}")
     return (
         lookup(entries, listings, "asin", "inner")
         .unionByName(extra_group, allowMissingColumns=True)
         .groupBy("lister")
         .agg(*row_counts, ratio_of_sums("price_sum", "priced_rows").alias(feature))
-        .agg(*row_counts, *mean_variance(feature), (total("count_total") - F.count(feature)).alias(f"num_nulls_{feature}"))
+        .agg(*row_counts, *mean_variance(feature), null_count)
     )
 
 

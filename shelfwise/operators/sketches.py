@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite, total
+from shelfwise.operators.frames import aggregate_to_rows
 
 # Sketches are merged in this many groups first, so that no task merges one from every input partition.
 MERGE_GROUPS = 512
@@ -32,9 +33,7 @@ def approximate_quantiles(
         return F.struct(F.lit(name).alias("metric"), F.count(value).alias("value_count"), estimates.alias("estimates"))
 
     return (
-        frame.groupBy(*keys)
-        .agg(F.array(*map(sketch, columns)).alias("sketches"))
-        .select(*keys, F.inline("sketches"))
+        aggregate_to_rows(frame, map(sketch, columns), keys)
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
         .select(*keys, "metric", "percent", "value_count", F.get("estimates", "position").alias("estimate"))
     )
@@ -61,17 +60,14 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], share: float, erro
 
     def combine(name: str) -> Column:
         sketch = F.call_function("approx_top_k_combine", F.col(name)["sketch"], F.lit(tracked))
-        top = F.call_function("approx_top_k_estimate", sketch, F.lit(most))
-        return F.struct(F.lit(name).alias("id_column"), total(F.col(name)["rows"]).alias("total_rows"), top.alias("top"))
+        top = F.call_function("approx_top_k_estimate", sketch, F.lit(most)).alias("top")
+        return F.struct(F.lit(name).alias("id_column"), total(F.col(name)["rows"]).alias("total_rows"), top)
 
+    grouped = frame.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+    sketches = grouped.groupBy("_group").agg(*map(accumulate, columns))
     return (
-        frame.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
-        .groupBy("_group")
-        .agg(*map(accumulate, columns))
         # With a key, even a constant one, an empty table yields no row instead of an untyped sketch.
-        .groupBy(F.lit(True))
-        .agg(F.array(*map(combine, columns)).alias("columns"))
-        .select(F.inline("columns"))
+        aggregate_to_rows(sketches, map(combine, columns), [F.lit(True)])
         .select("id_column", "total_rows", F.inline("top").alias("id_value", "estimated_rows"))
         .where(F.col("estimated_rows") >= share * F.col("total_rows"))
         .select("id_column", "id_value", "total_rows", "estimated_rows")

@@ -20,7 +20,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import finite, random_fold, ratio_of_sums, root_mean_squared_error, total
+from shelfwise.functions.numbers import FOLDS, SEED, finite, random_fold, ratio_of_sums, root_mean_squared_error, total
 from shelfwise.functions.vectors import constant_vector, is_complete, zeros
 from shelfwise.session import side_by_side
 from shelfwise.sources import files
@@ -30,8 +30,6 @@ from shelfwise.sources.workspace import scratch_folder
 FEATURE_COUNT = 12
 DEPTH = 5
 CANDIDATE_DEPTHS = (5, 7, 9, 12)
-FOLDS = 4
-SEED = 102
 
 # A smaller gain in variance than this is a rounding error, not a reason to split.
 MIN_GAIN = 1e-12
@@ -141,6 +139,21 @@ class RatingTree:
         squares = sum(node.impurity * node.train_rows for node in self.nodes if node.feature_index is None)
         return math.sqrt(squares / self.train_rows) if self.model else None
 
+    def feature_importance(self, spark: SparkSession) -> DataFrame:
+        """Per feature: the ``splits`` on it, and its share of all squared error that splits removed."""
+        squares = {node.node_id: node.impurity * node.train_rows for node in self.nodes}
+        gains: list[list[float]] = [[] for _ in range(self.model.numFeatures if self.model else 0)]
+        for node in self.nodes:
+            if node.feature_index is not None:
+                children = squares[2 * node.node_id] + squares[2 * node.node_id + 1]
+                gains[node.feature_index].append(squares[node.node_id] - children)
+        removed = sum(map(sum, gains))
+        rows = [
+            {"feature_index": index, "splits": len(own), "importance": sum(own) / removed if own else 0.0}
+            for index, own in enumerate(gains)
+        ]
+        return local_frame(spark, rows, "feature_index int, splits int, importance double")
+
     def node_table(self, spark: SparkSession) -> DataFrame:
         """The nodes as a table."""
         return local_frame(spark, map(asdict, self.nodes), NODE_SCHEMA)

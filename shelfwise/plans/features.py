@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.numbers import random_fold
 from shelfwise.functions.reviews import START_OF_2018
 from shelfwise.functions.text import UNKNOWN_TITLE
 from shelfwise.operators.categories import processed_products, with_flat_columns
 from shelfwise.operators.distributions import mean_variance, mean_variance_nulls, null_count
-from shelfwise.operators.imputation import with_category_median_price, with_imputed_columns
+from shelfwise.operators.imputation import fill_errors, with_category_median_price, with_imputed_columns
 from shelfwise.operators.ratings import StoredRatings, with_ratings
 from shelfwise.operators.related import with_list_features
 from shelfwise.sources.inputs import PRODUCTS, REVIEWS
@@ -116,6 +117,11 @@ def impute_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_category_median_price(products).select("asin", "category", "imputed_price", "price_source")
 
 
+def price_fill_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the ways to fill a price, by hiding the prices of a random quarter of the products."""
+    return fill_errors(PRODUCTS.read(spark, data_dir), hidden=random_fold("asin") == 0)
+
+
 def prepare_processed_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the flat table of id, title and category that the embedding and encoding jobs take."""
     table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/products_processed")

@@ -13,7 +13,7 @@ from shelfwise.sources.inputs import PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEW
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.reports import ReportFolder
 from shelfwise.sources.stored import StoredModel, StoredTable
-from shelfwise.sources.workspace import output_folder
+from shelfwise.sources.workspace import output_folder, resumable_folder
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +94,11 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return RatingTree.fit(_train(spark, data_dir)).node_table(spark)
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which features the depth-5 tree relies on, and so which are worth deriving."""
+    return RatingTree.fit(_train(spark, data_dir)).feature_importance(spark)
+
+
 def tree_errors_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the depth-5 tree's test error down by true rating."""
     return trees.errors_per_rating(RatingTree.fit(_train(spark, data_dir)), _test(spark, data_dir))
@@ -108,6 +113,19 @@ def rating_model_from_catalog(spark: SparkSession, data_dir: str, output_dir: st
     return ReportFolder(spark, folder).save("rating_model_from_catalog", report)
 
 
+def predict_product_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict the next rating of every product, reviewed or not, with the saved catalog model.
+
+    If the output folder holds no model yet, ``rating_model_from_catalog`` runs first.
+    """
+    folder = resumable_folder(spark, output_dir)
+    stored = StoredModel(spark, f"{folder}/catalog_rating_model")
+    if not stored.exists():
+        rating_model_from_catalog(spark, data_dir, folder)
+    model = CatalogRatingModel.load(spark, stored.folder())
+    return model.predict(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+
+
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_examples(RATING_TRAIN.read(spark, data_dir))
 

@@ -21,6 +21,11 @@ def catalog_audit_report(spark: SparkSession, data_dir: str, output_dir: str | N
     return reports.save("catalog_audit_report", audit, audit_document)
 
 
+def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the same six checks on reviews and products that are already typed."""
+    return audit_catalog(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
+
+
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null and NaN values in every column of the typed reviews and products."""
     return stack(

@@ -48,6 +48,11 @@ def reviewer_profile_report(spark: SparkSession, data_dir: str, output_dir: str
     return report.drop("saved")
 
 
+def reviewer_profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give exact summary statistics of the profiles, for reviews that are already typed."""
+    return describe(reviewer_profile(spark, data_dir), PROFILE_METRICS).select("metric", *SUMMARY_FIELDS)
+
+
 def reviewer_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of the profile columns in a single pass."""
     return approximate_quantiles(reviewer_profile(spark, data_dir), PROFILE_METRICS, percents=(25, 50, 75))

@@ -70,7 +70,11 @@ def chain(length, prefix):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(
     ("job", "plain"),
-    [(also_viewed_components, plain_components), (also_viewed_pagerank, plain_pagerank), (propagate_prices, plain_prices)],
+    [
+        (also_viewed_components, plain_components),
+        (also_viewed_pagerank, plain_pagerank),
+        (propagate_prices, plain_prices),
+    ],
 )
 def test_jobs_agree_with_plain_python(spark, request, tables, job, plain):
     data_dir = request.getfixturevalue(tables)

@@ -11,14 +11,14 @@ from shelfwise.sources.inputs import RATING_TRAIN, REVIEWS
 
 
 def test_other_spellings_and_narrower_types_are_accepted(spark):
-    given = spark.sql("SELECT 'x' AS summary, 'P1' AS asin, 'U1' AS reviewerID, 5 AS overall, '' AS helpful, 7 AS unixReviewTime")
-    reviews = REVIEWS.conform(given)
+    names = ["summary", "asin", "reviewerID", "overall", "helpful", "unixReviewTime"]
+    reviews = REVIEWS.conform(spark.sql("SELECT 'x', 'P1', 'U1', 5, '', 7").toDF(*names))
     assert (reviews.dtypes, reviews.collect()) == (list(REVIEWS.columns.items()), [("U1", "P1", 5.0, "", 7)])
 
 
 def test_features_may_come_as_spark_ml_vectors(spark):
     features = array_to_vector(F.array(F.lit(1.0), F.lit(2.0)))
-    given = spark.range(1).select(F.col("id").alias("example_id"), features.alias("features"), F.lit(3.0).alias("overall"))
+    given = spark.range(1).select("id", features, F.lit(3.0)).toDF(*RATING_TRAIN.columns)
     assert RATING_TRAIN.conform(given).collect() == [(0, [1.0, 2.0], 3.0)]
 
 

@@ -19,7 +19,7 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return spark.range(8000).select(F.when(F.col("id") > 0, F.col("id") % 4000).alias("key"), F.col("id").alias("value"))
+    return spark.range(8000).select(F.when(F.col("id") > 0, F.col("id") % 4000), "id").toDF("key", "value")
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])

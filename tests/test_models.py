@@ -12,10 +12,10 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import START_OF_2018
-from shelfwise.operators.rating_model import TEST_FOLD, VALID_FOLD, CatalogRatingModel, rating_examples
-from shelfwise.operators.trees import DepthSearch, example_fold, usable_examples
+from shelfwise.operators.rating_model import TEST_FOLD, VALID_FOLD, rating_examples
+from shelfwise.operators.trees import DepthSearch, RatingTree, example_fold, usable_examples
 from shelfwise.plans import models
-from shelfwise.sources.inputs import PRODUCTS, RATING_TRAIN, REVIEWS
+from shelfwise.sources.inputs import RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.stored import StoredModel
 from tests.made_up import write_tables
@@ -110,6 +110,13 @@ def test_nodes_explain_predictions_and_errors(spark, request, tables):
     assert report.test_rmse == pytest.approx(rmse(test_y, [predict(row) for row in test_x]))
 
 
+def test_feature_importance_equals_that_of_spark_ml(spark, sample_dir):
+    model = RatingTree.fit(usable_examples(RATING_TRAIN.read(spark, sample_dir))).model
+    rows = models.tree_feature_importance(spark, sample_dir).collect()
+    assert [row.importance for row in rows] == pytest.approx(list(model.featureImportances))
+    assert sum(row.splits for row in rows) == model.numNodes // 2
+
+
 def test_one_deep_fit_gives_the_errors_of_four_separate_fits(spark, large_dir):
     examples, held_out = usable_examples(RATING_TRAIN.read(spark, large_dir)), example_fold() == 0
     search = DepthSearch.run(examples, held_out)
@@ -166,7 +173,8 @@ def test_one_training_row_fits_a_tree_but_chooses_no_depth(spark, tmp_path):
     data_dir = write_tables(tmp_path, rating_train=[(1, [1.0] * 12, 3.0)], rating_test=[])
     assert models.rating_tree_report(spark, data_dir).collect() == [(1, 0, 0, 0.0, None)]
     assert models.tree_depth_search(spark, data_dir).first()[3:] == (None,) * 6
-    assert {row[1:] for row in models.tree_depth_cross_validation(spark, data_dir).collect()} == {(1, None, None, False)}
+    rows = models.tree_depth_cross_validation(spark, data_dir).collect()
+    assert {row[1:] for row in rows} == {(1, None, None, False)}
 
 
 def test_the_holdout_is_a_fair_quarter_in_any_layout(spark, sample_dir, tmp_path):
@@ -177,7 +185,8 @@ def test_the_holdout_is_a_fair_quarter_in_any_layout(spark, sample_dir, tmp_path
     for group in (rows, rows[: len(rows) // 2], *by_label):
         held = sum(sides[row["example_id"]] == "valid" for row in group)
         assert abs(held - len(group) / 4) <= 5 * math.sqrt(3 * len(group) / 16)
-    assert dict(models.holdout_split(spark, write_tables(tmp_path, files=5, rating_train=rows[::-1])).collect()) == sides
+    rearranged = write_tables(tmp_path, files=5, rating_train=rows[::-1])
+    assert dict(models.holdout_split(spark, rearranged).collect()) == sides
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
@@ -197,8 +206,10 @@ def test_the_catalog_model_is_tested_on_later_reviews_and_saved(spark, request,
     if tables == "sample_dir":
         assert report.best_depth in (5, 7, 9, 12) and report.test_rmse < report.baseline_rmse
 
-    saved = CatalogRatingModel.load(spark, StoredModel(spark, f"{tmp_path}/catalog_rating_model").folder())
-    predictions = dict(saved.predict(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir)).collect())
+    stored = StoredModel(spark, f"{tmp_path}/catalog_rating_model")
+    saved = stored.folder()
+    predictions = dict(models.predict_product_ratings(spark, data_dir, tmp_path).collect())
+    assert stored.folder() == saved
     assert set(predictions) == {row["asin"] for row in table_rows(data_dir, "products")} - {None}
     assert all(1 <= prediction <= 5 for prediction in predictions.values())
 
@@ -209,7 +220,7 @@ def test_no_example_sees_a_rating_that_it_must_not(spark):
         {"asin": "P1", "overall": float(rng.randint(1, 5)), "unix_review_time": START_OF_2018 + offset}
         for offset in range(-200, 50)
     ]
-    features = local_frame(spark, [{"asin": "P1", "product_features": []}], "asin string, product_features array<double>")
+    features = spark.sql("SELECT 'P1' AS asin, CAST(array() AS ARRAY<DOUBLE>) AS product_features")
     examples = rating_examples(local_frame(spark, rows, REVIEWS.schema), features)
     totals = examples.groupBy("fold").agg(F.sum(F.col("weight") * F.col("overall")), F.sum("weight")).collect()
     assert sum(count for _, _, count in totals) == len(rows)

@@ -154,5 +154,6 @@ def test_frequent_ids_keep_their_bounds(spark, data_dir):
 def test_frequent_values_survive_a_flood_of_single_ones(spark):
     value = F.when(F.col("id") < 4000, "early").when(F.col("id") % 250 == 0, "even").otherwise(F.hex("id"))
     frame = spark.range(0, 1_000_000, 1, 5).select(value.alias("id"), F.lit(None).cast("string").alias("nothing"))
-    found = {row.id_value: row.estimated_rows for row in frequent_values(frame, frame.columns, 0.0035, 0.0004).collect()}
+    frequent = frequent_values(frame, frame.columns, share=0.0035, error=0.0004)
+    found = {row.id_value: row.estimated_rows for row in frequent.collect()}
     assert found == {"early": pytest.approx(4000, abs=400), "even": pytest.approx(3984, abs=400)}

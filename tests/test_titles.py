@@ -142,10 +142,8 @@ def test_words_beyond_the_model_limit_get_vectors_from_their_titles(spark, sampl
 
 
 def search(spark, vectors, find):
-    frame = local_frame(
-        spark, [{"id": str(n), "vector": list(vector)} for n, vector in enumerate(vectors)], "id string, vector array<double>"
-    )
-    rows = find(frame).toArrow().to_pydict()
+    numbered = [{"id": str(number), "vector": list(vector)} for number, vector in enumerate(vectors)]
+    rows = find(local_frame(spark, numbered, "id string, vector array<double>")).toArrow().to_pydict()
     assert sorted(map(int, rows["id"])) == list(range(len(vectors)))
     return recall(rows["id"], vectors[list(map(int, rows["id"]))], rows["neighbours"], rows["similarities"])
 
