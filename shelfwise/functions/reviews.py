@@ -28,6 +28,11 @@ def vote_pair(helpful: Column) -> Column:
     return F.when(matches(helpful, VOTE_PAIR), votes)
 
 
+def vote_text(votes: Column) -> Column:
+    """The text that ``vote_pair`` reads as this pair; null for null."""
+    return F.concat(F.lit("["), votes["helpful_votes"], F.lit(", "), votes["total_votes"], F.lit("]"))
+
+
 def utc_year(epoch_seconds: Column) -> Column:
     """The year in UTC. Null outside the years 1 to 9999, as for a time given in milliseconds."""
     day = F.floor(F.when(epoch_seconds.between(FIRST_SECOND, LAST_SECOND), epoch_seconds) / SECONDS_PER_DAY)

@@ -6,7 +6,7 @@ executor costs part of one step.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from shelfwise.sources.workspace import ScratchTable
 # long tail of steps that chains would take, each with next to nothing to do.
 REMAINDER_LINKS = 200_000
 MAX_UNION_WIDTH = 32
+MIN_LINKS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -117,11 +118,11 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     A score is a base that all nodes share plus what the node received over links. Only the latter
     is stored; the base is whatever brings the total to 1. The links are shuffled once and kept.
     """
-    links = ScratchTable(graph.links).rows
+    stored = ScratchTable(graph.links)
+    links = stored.rows
     degrees = links.groupBy("source").agg(F.count("*").cast("int").alias("out_degree"))
-    salted = SaltedRows.of(lookup(links, degrees, "source", "inner"), "source")
-    placed = salted.rows.repartition(*salted.join_columns).sortWithinPartitions(*salted.join_columns).persist()
-    weighted = replace(salted, rows=placed)
+    salted = SaltedRows.of(lookup(links, degrees, "source", "inner"), "source", skewed_like=links)
+    weighted = salted.persisted(max_partitions=1 + stored.row_count // MIN_LINKS_PER_TASK)
 
     node_count = max(graph.nodes.row_count, 1)
     base, received, latest = 1 / node_count, links.select("source", F.lit(0.0).alias("received")).limit(0), None
@@ -134,7 +135,7 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
             if spent:
                 spent.discard()
     finally:
-        placed.unpersist()
+        weighted.rows.unpersist()
 
     scored = graph.nodes.rows.withColumnRenamed("node", "source").join(degrees, "source", "left")
     return scored.join(received, "source", "left").select(

@@ -7,12 +7,13 @@ side is nearly always an aggregate on the join key, which rules that out, so hot
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfwise.session import shuffle_partitions
 from shelfwise.sources.local import local_frame
 
 SALT = "_salt"
@@ -82,21 +83,27 @@ class SaltedRows:
         salt = F.pmod(F.spark_partition_id(), _slice_count())
         return cls(_with_salt(rows, key, slices, salt), key, slices)
 
-    @property
-    def join_columns(self) -> list[str]:
-        return [self.key] if self.slices is None else [self.key, SALT]
+    def persisted(self, max_partitions: int) -> SaltedRows:
+        """The rows shuffled, sorted and cached, so that further joins move only the other side."""
+        partitions = min(max_partitions, shuffle_partitions(self.rows.sparkSession))
+        placed = self.rows.repartition(partitions, *self._join_columns).sortWithinPartitions(*self._join_columns)
+        return replace(self, rows=placed.persist())
 
     def join(self, table: DataFrame, how: str) -> DataFrame:
         """Join to a table, whose rows for a hot key are repeated once per slice."""
         if self.slices is not None:
             every_salt = F.explode(F.sequence(F.lit(0), _slice_count() - 1))
             table = _with_salt(table, self.key, self.slices, every_salt)
-        return self.rows.join(table, self.join_columns, how).drop(SALT)
+        return self.rows.join(table, self._join_columns, how).drop(SALT)
+
+    @property
+    def _join_columns(self) -> list[str]:
+        return [self.key] if self.slices is None else [self.key, SALT]
 
 
 def _hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
     spark = rows.sparkSession
-    shares = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = 2 * shuffle_partitions(spark)
     counts = (
         rows.select(key)
         .sample(fraction=HOT_KEY_SAMPLE, seed=0)

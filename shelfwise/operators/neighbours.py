@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import random_fold
 from shelfwise.operators import kernels
 from shelfwise.operators.frames import union_all
 from shelfwise.operators.joins import lookup
+from shelfwise.session import shuffle_partitions
 from shelfwise.sources.workspace import ScratchTable
 
 # A tile holds about this many queries and this many candidates at most.
@@ -85,13 +86,13 @@ def _unit_vectors(vectors: DataFrame) -> DataFrame:
 def _with_candidates(units: DataFrame, count: int) -> DataFrame:
     """Mark which rows may be listed as neighbours. All rows remain queries.
 
-    No clustering can split equal vectors. But ``count + 1`` of them fill any list as well as all of
-    them would, so a large group of copies puts up only several times that many candidates.
+    No clustering can split equal vectors. But any list that could be filled from a group of copies
+    can be filled, with the same similarities, from its first ``count + 1``.
     """
-    enough = max(8 * (count + 1), 64)
-    crowded = ScratchTable(units.groupBy("direction").count().where(F.col("count") > enough)).rows
-    is_drawn = F.pmod(F.xxhash64("direction", "id"), F.col("count")) < enough
-    return lookup(units, crowded, "direction").withColumn("is_candidate", F.coalesce(is_drawn, F.lit(True)))
+    copy_number = F.row_number().over(Window.partitionBy("direction").orderBy("id"))
+    last_needed = units.withColumn("copy", copy_number).where(F.col("copy") == count + 1)
+    limits = ScratchTable(last_needed.select("direction", F.col("id").alias("last_id"))).rows
+    return lookup(units, limits, "direction").withColumn("is_candidate", F.col("id") <= F.coalesce("last_id", "id"))
 
 
 def _tiles(rows: str) -> Column:
@@ -111,7 +112,7 @@ def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: Sear
         .select("cell", "branches", "draw", "unit")
     )
     centres = _spread(sample, "cell").applyInArrow(
-        lambda cell: kernels.fit_centres(cell, count + 1, recall),
+        lambda cell: kernels.fit_centres(cell, min_members=2 * (count + 1), recall=recall),
         "cell bigint, branch bigint, centre array<double>, probes bigint",
     )
     centres_per_slice = centres.join(cells, "cell").select(
@@ -154,7 +155,6 @@ def _search_cells(rows: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, *keys: str):
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     """Group over all shuffle partitions. Adaptive execution would size them by bytes, not by work."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)

@@ -59,7 +59,7 @@ class StoredRatings:
 
     def read(self) -> DataFrame:
         """The features, with what the last batch did to each product as ``merge_action``."""
-        last = self.table.applied_batches()[self.SOURCE]
+        last = self.table.last_batch(self.SOURCE)
         action = (
             F.when(F.col("first_batch") == last, "inserted")
             .when(F.col("last_batch") == last, "updated")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite, ratio_of_sums, total
-from shelfwise.functions.reviews import utc_year, vote_pair
+from shelfwise.functions.reviews import utc_year, vote_pair, vote_text
 from shelfwise.operators.categories import product_categories
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ratings import merged_rating_totals, rating_totals
@@ -16,10 +16,17 @@ PROFILE_COLUMNS = ("reviewer_id", *PROFILE_METRICS)
 
 
 def with_votes(reviews: DataFrame) -> DataFrame:
-    """Replace ``helpful``, as text or already read from CSV, by ``helpful_votes`` and ``total_votes``."""
+    """Add ``helpful_votes`` and ``total_votes`` after ``helpful``.
+
+    That column may be text or the pair that a CSV load has read. It is text afterwards.
+    """
+    helpful = F.col("helpful")
     if dict(reviews.dtypes)["helpful"] == "string":
-        reviews = reviews.withColumn("helpful", vote_pair(F.col("helpful")))
-    return reviews.select(["helpful.*" if name == "helpful" else name for name in reviews.columns])
+        both_forms = {"_votes": vote_pair(helpful)}
+    else:
+        both_forms = {"_votes": helpful, "helpful": vote_text(helpful)}
+    names, place = reviews.columns, reviews.columns.index("helpful") + 1
+    return reviews.withColumns(both_forms).select(*names[:place], "_votes.*", *names[place:])
 
 
 def reviewer_profiles(reviews: DataFrame) -> DataFrame:

@@ -16,11 +16,12 @@ from shelfwise.sources.workspace import output_folder, resumable_folder
 def load_review_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw reviews into the table ``reviews``, with malformed records in its quarantine.
 
-    The vote pair becomes two numbers. A missing or unreadable cell becomes null.
+    A missing or unreadable cell becomes null. The vote pair becomes two numbers; the table keeps it
+    as text too, so that it can serve other jobs as their ``reviews``.
     """
     routed = with_votes(review_records(spark, data_dir).routed())
     table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/reviews")
-    return table.replace_routed(routed, part_columns(routed))
+    return table.replace_routed(routed, part_columns(routed)).drop("helpful")
 
 
 def load_product_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

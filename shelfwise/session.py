@@ -25,6 +25,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], Result]], width: int = 4) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster.
 

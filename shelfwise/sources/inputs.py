@@ -6,11 +6,13 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources import files
+from shelfwise.sources.stored import StoredTable
+
 # For a declared type, the narrower types that may stand in for it.
 WIDENED_FROM = {
     "bigint": ("tinyint", "smallint", "int"),
@@ -25,7 +27,10 @@ class InputError(ValueError):
 
 @dataclass(frozen=True)
 class InputTable:
-    """A table that lies in an input folder as the Parquet file or folder ``<name>.parquet``."""
+    """A table in an input folder: the Parquet file or folder ``<name>.parquet``.
+
+    Batch jobs also accept a ``StoredTable`` called ``<name>``, so one job's output is another's input.
+    """
 
     name: str
     columns: Mapping[str, str]
@@ -39,11 +44,12 @@ class InputTable:
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table with its declared columns. Raises ``InputError`` before any row is read."""
-        try:
-            frame = spark.read.parquet(self.path(data_dir))
-        except AnalysisException as error:
-            raise InputError(f"{self.name}: no Parquet table at {self.path(data_dir)}") from error
-        return self.conform(frame)
+        if files.exists(spark, self.path(data_dir)):
+            return self.conform(spark.read.parquet(self.path(data_dir)))
+        stored = StoredTable(spark, f"{data_dir}/{self.name}")
+        if not stored.exists():
+            raise InputError(f"{self.name}: no Parquet table at {self.path(data_dir)}")
+        return self.conform(stored.read())
 
     def stream(self, spark: SparkSession, data_dir: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table as a stream of the files that arrive in it."""

@@ -44,18 +44,23 @@ class _Versioned:
         while self._has_version(beyond):
             beyond *= 2
         version = bisect.bisect_left(range(1, beyond), True, key=lambda number: not self._has_version(number))
-        return version, files.read_json(self.spark, self._note(version)) if version else {}
+        return version, files.read_json(self.spark, self._note_file(version)) if version else {}
 
-    def _published(self) -> dict:
+    def _note(self) -> dict:
         version, note = self._latest()
         if not version:
             raise FileNotFoundError(f"Nothing has been saved at {self.path}")
         return note
 
+    def _publish(self, note: dict, after: int | None = None) -> None:
+        """With ``after``, fail if another writer has published since that version."""
+        version = self._latest()[0] if after is None else after
+        files.write_json(self.spark, self._note_file(version + 1), note)
+
     def _has_version(self, version: int) -> bool:
-        return files.exists(self.spark, self._note(version))
+        return files.exists(self.spark, self._note_file(version))
 
-    def _note(self, version: int) -> str:
+    def _note_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010d}.json"
 
 
@@ -67,118 +72,103 @@ class StoredModel(_Versioned):
         """Give a new folder to write into, and publish it if the block ends without an error."""
         folder = uuid.uuid4().hex
         yield f"{self.path}/{folder}"
-        version, _ = self._latest()
-        files.write_json(self.spark, self._note(version + 1), {"folder": folder})
+        self._publish({"folder": folder})
 
     def folder(self) -> str:
         """The folder published last."""
-        return f"{self.path}/{self._published()['folder']}"
+        return f"{self.path}/{self._note()['folder']}"
+
+
+class _Segmented(_Versioned):
+    """Parquet rows in ``<segment>/part=<name>``. A note lists the ``segments`` and each part's schema."""
+
+    def _write(self, parts: Mapping[str, DataFrame]) -> dict:
+        """Write a new segment, and return the note of a table that consists of just that."""
+        segment = uuid.uuid4().hex
+        for part, frame in parts.items():
+            frame.write.parquet(f"{self.path}/{segment}/{PART}={part}")
+        return _segment_note(segment, parts)
+
+    def _read(self, note: dict, part: str) -> DataFrame:
+        folders = [f"{self.path}/{segment}/{PART}={part}" for segment in note["segments"]]
+        reader = self.spark.read.schema(StructType.fromJson(note["schemas"][part]))
+        return reader.parquet(*[folder for folder in folders if files.exists(self.spark, folder)])
+
 
+def _segment_note(segment: str, parts: Mapping[str, DataFrame]) -> dict:
+    return {"segments": [segment], "schemas": {part: frame.schema.jsonValue() for part, frame in parts.items()}}
 
-class StoredTable(_Versioned):
-    """A Parquet table. Side tables, such as a quarantine, are further parts and change with it."""
+
+class StoredTable(_Segmented):
+    """A Parquet table that is replaced as a whole, together with any side tables such as a quarantine."""
 
     def read(self, part: str = ROWS) -> DataFrame:
         """The current rows of the table, or of one of its side tables."""
-        stored = self._published()["parts"][part]
-        folders = [self._folder(segment, part) for segment in stored["segments"]]
-        return self.spark.read.schema(StructType.fromJson(stored["schema"])).parquet(*folders)
+        return self._read(self._note(), part)
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Make these the table's only rows, and return them as stored.
 
         If their number is not the expected one, the previous rows stay and a ``ValueError`` is raised.
         """
-        segment = self._write({ROWS: rows})
-        if expected_rows is not None:
-            written = self.spark.read.schema(rows.schema).parquet(self._folder(segment, ROWS)).count()
-            if written != expected_rows:
-                raise ValueError(f"{self.path} would have {written} rows instead of {expected_rows}.")
-        self._publish(segment, {ROWS: rows}, self._latest(), keep_rows=False)
-        return self.read()
+        note = self._write({ROWS: rows})
+        written = self._read(note, ROWS)
+        if expected_rows is not None and (found := written.count()) != expected_rows:
+            raise ValueError(f"{self.path} would have {found} rows instead of {expected_rows}.")
+        self._publish(note)
+        return written
 
     def replace_routed(self, routed: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-        """Like ``replace``, but in one pass over rows that name their part in the column ``part``.
+        """Replace the table and its side tables in one pass over rows that name theirs in the column ``part``.
 
         ``columns`` lists the columns of each part.
         """
         segment = uuid.uuid4().hex
         routed.write.partitionBy(PART).parquet(f"{self.path}/{segment}")
-        parts = {part: routed.select(*names) for part, names in columns.items()}
-        self._publish(segment, parts, self._latest(), keep_rows=False)
-        return self.read()
+        note = _segment_note(segment, {part: routed.select(*names) for part, names in columns.items()})
+        self._publish(note)
+        return self._read(note, ROWS)
 
-    def _write(self, parts: Mapping[str, DataFrame]) -> str:
-        segment = uuid.uuid4().hex
-        for part, frame in parts.items():
-            frame.write.parquet(self._folder(segment, part))
-        return segment
-
-    def _publish(
-        self,
-        segment: str,
-        parts: Mapping[str, DataFrame],
-        base: tuple[int, dict],
-        *,
-        keep_rows: bool,
-        batch: Batch | None = None,
-    ) -> None:
-        version, note = base
-        stored = dict(note.get("parts", {})) if keep_rows else {}
-        for part, frame in parts.items():
-            earlier = stored.get(part, {}).get("segments", [])
-            written = [segment] if files.exists(self.spark, self._folder(segment, part)) else []
-            stored[part] = {"segments": earlier + written, "schema": frame.schema.jsonValue()}
-        batches = note.get("batches", {}) | ({batch.source: batch.number} if batch else {})
-        files.write_json(self.spark, self._note(version + 1), {"batches": batches, "parts": stored})
 
-    def _folder(self, segment: str, part: str) -> str:
-        return f"{self.path}/{segment}/{PART}={part}"
-
-
-class KeyedTable(StoredTable):
-    """A table with one current row per key, where an upsert costs only as much as its own rows.
+class KeyedTable(_Segmented):
+    """A table with one current row per key, which an upsert does not have to rewrite.
 
     ``merge`` reduces any rows of the table's schema to one per key. An upsert writes the changed
-    keys as a new segment and reading merges the segments. Once there are ``max_segments``, the
-    next upsert first folds them into one.
+    keys as a new segment, and reading merges the segments. Whenever ``fan_in`` segments have the
+    same level they are folded into one of the next, so a row is rewritten only a few times ever.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], max_segments: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], fan_in: int = 8):
         super().__init__(spark, path)
         self.merge = merge
-        self.max_segments = max_segments
+        self.fan_in = fan_in
 
     def read(self, part: str = ROWS) -> DataFrame:
         """The current row of every key, or all rows of a side table."""
-        segments = super().read(part)
-        return self.merge(segments) if part == ROWS and self._segment_count() > 1 else segments
-
-    def applied_batches(self) -> dict[str, int]:
-        """For each source, the number of its last batch that the table holds."""
-        return self._latest()[1].get("batches", {})
+        return self._read(self._note(), part)
 
-    def holds(self, batch: Batch) -> bool:
-        """Whether the batch has been applied."""
-        return self.applied_batches().get(batch.source, -1) >= batch.number
+    def last_batch(self, source: str) -> int:
+        """The number of the last batch from the source that has been applied."""
+        return self._note()["batches"][source]
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None, **side_rows: DataFrame) -> None:
         """Merge in one row per changed key and append to the side tables, unless the batch is known."""
-        if batch and self.holds(batch):
-            return
-        if self._segment_count() >= self.max_segments:
-            self.compact()
-        base, parts = self._latest(), {ROWS: changes, **side_rows}
-        self._publish(self._write(parts), parts, base, keep_rows=True, batch=batch)
-
-    def compact(self) -> None:
-        """Fold all segments into one, so that reading needs no merge."""
-        base = self._latest()
-        parts = {part: self.read(part) for part in self._published()["parts"]}
-        self._publish(self._write(parts), parts, base, keep_rows=False)
-
-    def _segment_count(self) -> int:
         version, note = self._latest()
-        return len(note["parts"][ROWS]["segments"]) if version else 0
+        batches = note.get("batches", {})
+        if batch:
+            if batches.get(batch.source, -1) >= batch.number:
+                return
+            batches[batch.source] = batch.number
+
+        added = self._write({ROWS: changes, **side_rows})
+        segments, levels = note.get("segments", []) + added["segments"], note.get("levels", []) + [0]
+        newest = slice(-self.fan_in, None)
+        while levels[newest] == [levels[-1]] * self.fan_in:
+            folded = added | {"segments": segments[newest]}
+            segments[newest] = self._write({part: self._read(folded, part) for part in folded["schemas"]})["segments"]
+            levels[newest] = [levels[-1] + 1]
+        self._publish(added | {"segments": segments, "levels": levels, "batches": batches}, after=version)
+
+    def _read(self, note: dict, part: str) -> DataFrame:
+        rows = super()._read(note, part)
+        return self.merge(rows) if part == ROWS and len(note["segments"]) > 1 else rows

@@ -34,7 +34,7 @@ def keep_totals(
     """Upsert each batch's totals into a ``KeyedTable``, and return the current totals.
 
     The table is the only state, so it may hold far more keys than executors could, and a batch
-    costs in proportion to its own rows. The batch number is published together with its totals,
+    writes only the keys that it changes. The batch number is published together with its totals,
     so a batch that runs again after a stop is not counted twice. ``after_batch`` is given the
     current totals at least once per batch.
     """

@@ -1,21 +1,33 @@
 """Every job whose result SQL can state gives exactly that result, with the same columns and types."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfwise.cli import all_jobs
 from shelfwise.equivalents import equivalent_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings
 
-pytestmark = pytest.mark.parametrize("job", equivalent_sql())
+SCENARIOS = {
+    "sample tables": ("sample_dir", {}),
+    "awkward rows, salted joins": ("awkward_dir", {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    "empty tables": ("empty_dir", {}),
+}
 
 
-def test_on_the_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, sample_dir), job, sample_dir)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(spark, request):
+    """The outcome for each job. Small jobs mostly wait on planning, so they are run several at a time."""
+    tables, settings = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(tables)
 
+    def compare(job):
+        assert_matches_sql(all_jobs()[job](spark, data_dir), job, data_dir)
 
-def test_on_awkward_rows_with_salted_joins(spark, awkward_dir, without_broadcast, job):
-    assert_matches_sql(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in equivalent_sql()}
 
 
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(all_jobs()[job](spark, empty_dir), job, empty_dir)
+@pytest.mark.parametrize("job", equivalent_sql())
+def test_a_job_equals_its_sql(comparisons, job):
+    comparisons[job].result()

@@ -7,7 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfwise import cli
+from shelfwise.plans.features import prepare_processed_products
+from shelfwise.plans.loading import load_product_csv, load_review_csv
+from shelfwise.plans.reviewers import reviewer_profile_summary
+from shelfwise.plans.titles import title_tokens
 from shelfwise.sources.inputs import RATING_TRAIN, REVIEWS
+from tests.support import assert_matches_sql
 
 
 def test_other_spellings_and_narrower_types_are_accepted(spark):
@@ -22,6 +27,14 @@ def test_features_may_come_as_spark_ml_vectors(spark):
     assert RATING_TRAIN.conform(given).collect() == [(0, [1.0, 2.0], 3.0)]
 
 
+def test_loaded_tables_serve_as_inputs(spark, awkward_dir, tmp_path):
+    load_review_csv(spark, awkward_dir, tmp_path)
+    assert_matches_sql(reviewer_profile_summary(spark, tmp_path), "reviewer_profile_report", awkward_dir)
+    load_product_csv(spark, awkward_dir, tmp_path)
+    processed = prepare_processed_products(spark, tmp_path, tmp_path)
+    assert title_tokens(spark, tmp_path).count() == processed.count() > 0
+
+
 def test_a_job_saves_its_report_and_its_result(spark, awkward_dir, tmp_path):
     cli.main(["flatten_catalog_report", "--input", awkward_dir, "--output", str(tmp_path), "--result", f"{tmp_path}/r"])
     saved = json.loads((tmp_path / "flatten_catalog_report.json").read_text())

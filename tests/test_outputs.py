@@ -64,12 +64,14 @@ def test_a_half_saved_model_is_not_published(spark, tmp_path):
     assert stored.folder() == complete
 
 
-def test_a_keyed_table_applies_each_batch_once_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), max_segments=2)
-    for number in (0, 1, 1, 2, 0, 3):
+def test_a_keyed_table_applies_each_batch_once_and_leaves_large_segments_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), fan_in=2)
+    files_after = {}
+    for number in (0, 1, 1, 2, 0, 3, 4, 5):
         table.upsert(spark.range(0, number + 1, 1, 1).withColumn("n", F.lit(1).cast("bigint")), Batch("s", number))
-    assert_same_rows(table.read().collect(), [(0, 4), (1, 3), (2, 2), (3, 1)])
-    assert len(table.read().inputFiles()) == 2
+        files_after[number] = set(table.read().inputFiles())
+    assert_same_rows(table.read().collect(), [(key, 6 - key) for key in range(6)])
+    assert len(files_after[5]) == 2 and files_after[3] < files_after[5]
 
 
 def test_a_report_keeps_null_fields_and_is_replaced(spark, tmp_path):
@@ -100,7 +102,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_deliveries_merge_in_any_order_and_count_once(spark, awkward_dir, tmp_path, monkeypatch):
     catalog, delivered = StoredCatalog(spark, f"{tmp_path}/catalog"), product_records(spark, awkward_dir)
-    catalog.table.max_segments = 2
+    catalog.table.fan_in = 2
     catalog.merge(delivered.where(F.col("file_name") == "part_2.csv"))
     before = catalog.read().count()
     with monkeypatch.context() as patched, pytest.raises(Stopped):
