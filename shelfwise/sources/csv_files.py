@@ -10,7 +10,7 @@ from shelfwise.functions.csv_cells import quote
 from shelfwise.sources.inputs import snake_case
 from shelfwise.sources.local import local_frame
 
-MULTI_LINE_SETTING = "spark.shelfwise.csv.multiLine"
+CSV_OPTIONS = {"header": True, "escape": '"', "columnNameOfCorruptRecord": "_malformed"}
 
 # A record id is the file's number followed by this many bits for the place in the file.
 PLACE_BITS = 40
@@ -23,24 +23,28 @@ def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]
 
     ``record_id`` rises within a file, and from file to file in the order of their names.
 
-    Quoted cells may hold line breaks, so each file is read by one task. If no cell does, set
-    ``spark.shelfwise.csv.multiLine`` to ``false`` and large files are read in parallel.
+    A file whose quoted cells hold line breaks cannot be split and is read by one task. A first pass
+    finds those files, so that all others are read in parallel however large they are.
     """
-    reader = spark.read.options(
-        header=True,
-        escape='"',
-        multiLine=spark.conf.get(MULTI_LINE_SETTING, "true"),
-        columnNameOfCorruptRecord="_malformed",
-    )
-    header = [snake_case(name) for name in reader.csv(path).columns]
-    cells = reader.csv(path, StructType([StructField(name, StringType()) for name in (*header, "_malformed")]))
-
-    numbered = [{"file_name": name, "_number": number} for number, name in enumerate(sorted(cells.inputFiles()))]
-    place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
-    text = F.coalesce("_malformed", F.concat_ws(",", *[quote(F.col(name)) for name in header]))
-    records = (
-        cells.select(F.input_file_name().alias("file_name"), place.alias("_place"), text.alias("csv_text"))
-        .join(local_frame(spark, numbered, "file_name string, _number bigint"), "file_name")
-        .select((F.shiftleft("_number", PLACE_BITS) + F.col("_place")).alias("record_id"), "file_name", "csv_text")
-    )
-    return records, header
+    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    header = [snake_case(name) for name in names]
+    schema = StructType([StructField(name, StringType()) for name in (*names, "_malformed")])
+
+    file_name = F.col("_metadata.file_path")
+    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    found = sorted(spark.read.text(path).groupBy(file_name).agg(F.bool_or(has_open_quote)).collect())
+    has_line_breaks = file_name.isin([name for name, spans_lines in found if spans_lines])
+
+    def read(multi_line: bool) -> DataFrame:
+        # Spark checks every file's header against the schema, which an unnamed index column would fail.
+        reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, enforceSchema="_c0" in names)
+        cells = reader.csv(path, schema)
+        place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
+        text = F.coalesce("_malformed", F.concat_ws(",", *[quote(F.col(f"`{name}`")) for name in names]))
+        chosen = cells.where(has_line_breaks == multi_line)
+        return chosen.select(file_name.alias("file_name"), place.alias("_place"), text.alias("csv_text"))
+
+    starts = [{"file_name": name, "_start": number << PLACE_BITS} for number, (name, _) in enumerate(found)]
+    texts = read(multi_line=False).union(read(multi_line=True))
+    records = texts.join(local_frame(spark, starts, "file_name string, _start bigint"), "file_name")
+    return records.select((F.col("_start") + F.col("_place")).alias("record_id"), "file_name", "csv_text"), header

@@ -18,7 +18,6 @@ from shelfwise.functions.csv_cells import MISSING_MARKERS
 from shelfwise.plans.loading import csv_rejects, load_product_csv, load_review_csv
 from shelfwise.plans.quality import catalog_audit_report
 from shelfwise.plans.reviewers import reviewer_profile_report
-from shelfwise.sources.csv_files import MULTI_LINE_SETTING
 from shelfwise.sources.csv_records import CsvRecords, review_records
 from shelfwise.sources.inputs import PRODUCTS, InputError
 from shelfwise.sources.local import local_frame
@@ -272,13 +271,28 @@ def test_files_that_lack_a_column_are_refused(spark, tmp_path):
         review_records(spark, str(tmp_path))
 
 
-def test_a_file_read_in_parallel_keeps_its_order(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", [["number"], *[[number] for number in range(5000)]])
-    with session_settings(spark, {MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "4096"}):
+def test_only_files_with_line_breaks_in_cells_are_read_by_one_task(spark, tmp_path):
+    texts = {"a.csv": [f"one {n}" for n in range(3000)], "b.csv": [f"two\n{n}" for n in range(3000)]}
+    for name, cells in texts.items():
+        write_csv(tmp_path / name, [["text"], *[[cell] for cell in cells]])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = CsvRecords.from_files(spark, str(tmp_path), {}).cells().withColumn("task", F.spark_partition_id())
         found = rows.orderBy("record_id").collect()
-    assert [int(row.number) for row in found] == list(range(5000))
-    assert len({row.record_id for row in found}) == 5000 and len({row.task for row in found}) > 1
+    assert [row.text for row in found] == texts["a.csv"] + texts["b.csv"]
+    assert len({row.record_id for row in found}) == 6000
+    assert len({row.task for row in found[:3000]}) > len({row.task for row in found[3000:]}) == 1
+
+
+def test_a_file_with_another_header_is_not_read_as_if_it_matched(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [["x", "y"], [1, 2]])
+    write_csv(tmp_path / "b.csv", [["y", "x"], [2, 1]])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        CsvRecords.from_files(spark, str(tmp_path), {}).cells().collect()
+
+
+def test_a_leading_index_column_needs_no_name(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [["", "x.y"], [0, "a"]])
+    assert CsvRecords.from_files(spark, str(tmp_path), {}).cells().select("_c0", "x_y").collect() == [("0", "a")]
 
 
 def test_types_are_inferred_except_where_text_is_forced(spark, tmp_path):
