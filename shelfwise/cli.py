@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -67,6 +68,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the named job. Without ``--result``, show the first rows of what it returns."""
     parser = build_parser()
     given = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfwise").setLevel(logging.INFO)
     options = {name: value for name, value in vars(given).items() if name in JOB_OPTIONS}
     try:
         result = all_jobs()[given.job](build_session(given.master), given.input, **options)

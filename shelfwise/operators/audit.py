@@ -20,9 +20,8 @@ from shelfwise.functions.numbers import round_half_even, total
 from shelfwise.operators.correlation import paired, pearson, pool, price_moments, rating_moments
 from shelfwise.operators.distributions import describe
 from shelfwise.operators.frames import stack
-from shelfwise.operators.joins import absent_from
+from shelfwise.operators.joins import absent_from, distinct_ids
 from shelfwise.operators.quality import missing_flags
-from shelfwise.operators.related import distinct_ids
 from shelfwise.session import side_by_side
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.workspace import ScratchTable

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import ALSO_VIEWED, related_ids
 from shelfwise.functions.numbers import finite, or_zero, total
-from shelfwise.operators import kernels
+from shelfwise.operators import graph_tasks
 from shelfwise.operators.frames import union_all
 from shelfwise.operators.joins import SaltedRows, lookup
 from shelfwise.sources.workspace import ScratchTable
@@ -63,7 +63,7 @@ def connected_components(graph: ProductGraph, remainder_links: int = REMAINDER_L
         if contractions and links.row_count <= remainder_links:
             remainder = links.rows.groupBy(F.lit(True))
             contractions.append(
-                ScratchTable(remainder.applyInArrow(kernels.merge_linked_nodes, "node bigint, leader bigint"))
+                ScratchTable(remainder.applyInArrow(graph_tasks.merge_linked_nodes, "node bigint, leader bigint"))
             )
             break
         contractions.append(ScratchTable(_choose_leaders(links.rows, seed=len(contractions))))
@@ -161,7 +161,7 @@ def propagated_prices(graph: ProductGraph, remainder_links: int = REMAINDER_LINK
         if step > 1 and waiting.row_count <= remainder_links:
             remainder = lookup(links, prices, "target").groupBy(F.lit(True))
             schema = "node bigint, price double, step int"
-            filled.append(remainder.applyInArrow(lambda rows: kernels.spread_prices(rows, step), schema))
+            filled.append(remainder.applyInArrow(lambda rows: graph_tasks.spread_prices(rows, step), schema))
             break
         offers = lookup(links, prices, "target", "inner").groupBy(F.col("source").alias("node"))
         reached = ScratchTable(offers.agg(F.avg("price").alias("price"), F.lit(step).alias("step")))

@@ -6,6 +6,7 @@ side is nearly always an aggregate on the join key, which rules that out, so hot
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, replace
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from shelfwise.session import shuffle_partitions
 from shelfwise.sources.local import local_frame
 
+log = logging.getLogger(__name__)
+
 SALT = "_salt"
 ROW_ID = "_row_id"
 
@@ -50,6 +53,11 @@ def within_broadcast_limit(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def distinct_ids(products: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``asin``."""
+    return products.select("asin").where(F.col("asin").isNotNull()).distinct()
+
+
 def absent_from(aggregated: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of an aggregate whose key is not among the distinct ``keys``.
 
@@ -117,6 +125,7 @@ def _hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
         for row in counts[1:]
         if shares * row.seen > counts[0].seen
     ]
+    log.info("Joining on %s by a shuffle, with %d hot keys salted.", key, len(hot))
     schema = StructType().add("_hot_key", rows.schema[key].dataType).add("_slices", "integer")
     return local_frame(spark, hot, schema) if hot else None
 

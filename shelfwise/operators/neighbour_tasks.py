@@ -1,9 +1,8 @@
-"""The few steps that run in Python inside a task, each on a group whose size the caller bounds."""
+"""The matrix work of the neighbour search, run in tasks on groups whose size the caller bounds."""
 
 from __future__ import annotations
 
 import sys
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -87,42 +86,6 @@ def route_to_centres(rows: pa.Table, centres: pa.Table, max_branches: int) -> pa
     return pa.table({name: changed.get(name, routed[name]) for name in routed.column_names})
 
 
-def merge_linked_nodes(links: pa.Table) -> pa.Table:
-    """A common ``leader`` for all nodes that the links connect, by union-find."""
-    leaders: dict[int, int] = {}
-
-    def find(node: int) -> int:
-        while leaders.setdefault(node, node) != node:
-            leaders[node] = leaders[leaders[node]]
-            node = leaders[node]
-        return node
-
-    for source, target in zip(links["source"].to_pylist(), links["target"].to_pylist()):
-        leaders[find(source)] = find(target)
-    return pa.table({"node": list(leaders), "leader": [find(node) for node in leaders]})
-
-
-def spread_prices(links: pa.Table, first_step: int) -> pa.Table:
-    """Price the sources of links breadth first, starting from the targets that come with a ``price``."""
-    listers, frontier = defaultdict(list), {}
-    for source, target, price in zip(*(links[name].to_pylist() for name in ("source", "target", "price"))):
-        listers[target].append(source)
-        if price is not None:
-            frontier[target] = price
-    filled, step = {}, first_step
-    while frontier:
-        offers = defaultdict(list)
-        for target, price in frontier.items():
-            for source in listers[target]:
-                if source not in filled:
-                    offers[source].append(price)
-        frontier = {node: sum(prices) / len(prices) for node, prices in offers.items()}
-        filled |= {node: {"node": node, "price": price, "step": step} for node, price in frontier.items()}
-        step += 1
-    schema = pa.schema({"node": pa.int64(), "price": pa.float64(), "step": pa.int32()})
-    return pa.Table.from_pylist(list(filled.values()), schema)
-
-
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import random_fold
-from shelfwise.operators import kernels
+from shelfwise.operators import neighbour_tasks
 from shelfwise.operators.frames import union_all
 from shelfwise.operators.joins import lookup
 from shelfwise.session import shuffle_partitions
@@ -112,7 +112,7 @@ def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: Sear
         .select("cell", "branches", "draw", "unit")
     )
     centres = _spread(sample, "cell").applyInArrow(
-        lambda cell: kernels.fit_centres(cell, min_members=2 * (count + 1), recall=recall),
+        lambda cell: neighbour_tasks.fit_centres(cell, min_members=2 * (count + 1), recall=recall),
         "cell bigint, branch bigint, centre array<double>, probes bigint",
     )
     centres_per_slice = centres.join(cells, "cell").select(
@@ -122,7 +122,7 @@ def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: Sear
     return (
         _spread(sliced, "cell", "slice")
         .cogroup(centres_per_slice.groupBy("cell", "slice"))
-        .applyInArrow(lambda part, found: kernels.route_to_centres(part, found, max_branches), placed.schema)
+        .applyInArrow(lambda part, found: neighbour_tasks.route_to_centres(part, found, max_branches), placed.schema)
     )
 
 
@@ -143,7 +143,7 @@ def _search_cells(rows: DataFrame, count: int) -> DataFrame:
         .select("cell", "tile_row", "tile_column", "id", "unit", "is_query", "is_candidate")
     )
     hits = _spread(tiled, "cell", "tile_row", "tile_column").applyInArrow(
-        lambda tile: kernels.nearest_candidates(tile, count),
+        lambda tile: neighbour_tasks.nearest_candidates(tile, count),
         "id string, hits array<struct<distance: float, id: string>>",
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, count)

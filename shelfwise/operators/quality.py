@@ -9,8 +9,8 @@ from shelfwise.functions.catalog import all_related_ids, top_category
 from shelfwise.functions.numbers import finite, or_zero, total
 from shelfwise.functions.text import null_if_empty
 from shelfwise.operators.frames import aggregate_to_rows, union_all
-from shelfwise.operators.joins import ROW_ID, absent_from, lookup, with_row_id
-from shelfwise.operators.related import distinct_ids, related_entries
+from shelfwise.operators.joins import ROW_ID, absent_from, distinct_ids, lookup, with_row_id
+from shelfwise.operators.related import related_entries
 
 
 def missing_flags(frame: DataFrame) -> dict[str, Column]:

@@ -14,15 +14,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.catalog import ALSO_VIEWED, related_ids, top_category
 from shelfwise.functions.numbers import finite, or_zero, ratio_of_sums, total
 from shelfwise.operators.distributions import mean_variance
-from shelfwise.operators.joins import aggregate_entries, lookup
+from shelfwise.operators.joins import aggregate_entries, distinct_ids, lookup
 from shelfwise.operators.ratings import ratings_per_product
 
 
-def distinct_ids(products: DataFrame) -> DataFrame:
-    """The distinct non-null values of ``asin``."""
-    return products.select("asin").where(F.col("asin").isNotNull()).distinct()
-
-
 def related_entries(products: DataFrame, columns: Sequence[Column | str] = ("asin",)) -> DataFrame:
     """One row per ``relation`` and ``related_id`` of each product. What has no entry gives nulls."""
     lists = products.select(*columns, F.explode_outer("related").alias("relation", "ids"))

@@ -1,35 +1,23 @@
-"""Regression trees that predict a rating, and the choice of their depth.
-
-Examples are rows with ``features`` (``array<double>``) and the label ``overall``.
-
-A greedy tree never looks ahead, so on the same rows the tree of depth 5 is the top of the tree of
-depth 12. All candidate depths therefore come from one fit and are scored in one pass, which takes
-12 passes over the examples where separate fits of 5, 7, 9 and 12 would take 33.
-"""
+"""A regression tree that predicts a rating: Spark ML's, with readable nodes and a movable depth limit."""
 
 from __future__ import annotations
 
 import math
-import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import FOLDS, SEED, finite, random_fold, ratio_of_sums, root_mean_squared_error, total
+from shelfwise.functions.numbers import SEED, ratio_of_sums, total
 from shelfwise.functions.vectors import constant_vector, is_complete, zeros
-from shelfwise.session import side_by_side
 from shelfwise.sources import files
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.workspace import scratch_folder
 
-FEATURE_COUNT = 12
 DEPTH = 5
-CANDIDATE_DEPTHS = (5, 7, 9, 12)
 
 # A smaller gain in variance than this is a rounding error, not a reason to split.
 MIN_GAIN = 1e-12
@@ -37,21 +25,6 @@ MIN_GAIN = 1e-12
 NODE_SCHEMA = "node_id int, feature_index int, threshold double, train_rows bigint, prediction double, impurity double"
 
 
-def usable_examples(examples: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
-    """The rows with a finite label and a complete vector of finite features."""
-    return examples.where(is_usable(feature_count))
-
-
-def is_usable(feature_count: int = FEATURE_COUNT) -> Column:
-    """Whether an example has a finite label and a complete vector of finite features."""
-    return finite(F.col("overall")).isNotNull() & is_complete(F.col("features"), feature_count)
-
-
-def example_fold(folds: int = FOLDS, seed: int = SEED) -> Column:
-    """The fold of an example, drawn from its ``example_id``. Fold 0 serves as the single hold-out."""
-    return random_fold("example_id", folds=folds, seed=seed)
-
-
 @dataclass(frozen=True)
 class Node:
     """The root has id 1. Rows whose feature is at most the threshold go from i to 2i, others to 2i + 1."""
@@ -207,102 +180,3 @@ def _read_nodes(spark: SparkSession, model_path: str) -> dict[int, Node]:
         rows, impurity = int(row["impurityStats"][0]), max(row["impurity"], 0.0)
         nodes[node_id] = Node(node_id, feature_index, threshold, rows, row["prediction"], impurity)
     return nodes
-
-
-@dataclass(frozen=True)
-class DepthSearch:
-    """Trees of several depths, fitted on the same rows and compared on the same held-out ones."""
-
-    deepest: RatingTree
-    valid_rows: int
-    valid_rmse: Mapping[int, float | None]
-
-    @classmethod
-    def run(cls, examples: DataFrame, held_out: Column, depths: Sequence[int] = CANDIDATE_DEPTHS) -> DepthSearch:
-        """Fit on the usable examples that are not ``held_out``, and validate on those that are."""
-        deepest = RatingTree.fit(examples.where(~held_out), max(depths))
-        return cls(deepest, *deepest.evaluate_depths(examples.where(held_out), depths))
-
-    @property
-    def train_rows(self) -> int:
-        """The examples on both sides of the split."""
-        return self.deepest.train_rows + self.valid_rows
-
-    @property
-    def best_depth(self) -> int | None:
-        """``None`` if either side of the split is empty."""
-        return _lowest_error(self.valid_rmse)
-
-    @property
-    def best_tree(self) -> RatingTree:
-        """The winner as it was validated, not fitted again. Without one, a tree that predicts null."""
-        return RatingTree(None, {}, 0) if self.best_depth is None else self.deepest.limited_to(self.best_depth)
-
-
-def cross_validate_depths(
-    examples: DataFrame, depths: Sequence[int] = CANDIDATE_DEPTHS, folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
-    """Per depth: its error on each held-out fold, their mean, and whether it is the ``chosen`` one."""
-    spark, fold = examples.sparkSession, example_fold(folds, seed)
-    searches = side_by_side(spark, [partial(DepthSearch.run, examples, fold == held, depths) for held in range(folds)])
-    complete = all(search.valid_rows for search in searches)
-    errors = {depth: [search.valid_rmse[depth] for search in searches] if complete else None for depth in depths}
-    means = {depth: statistics.fmean(errors[depth]) if complete else None for depth in depths}
-    rows = [
-        {
-            "max_depth": depth,
-            "train_rows": searches[0].train_rows,
-            "fold_rmse": errors[depth],
-            "mean_rmse": means[depth],
-            "chosen": depth == _lowest_error(means),
-        }
-        for depth in depths
-    ]
-    schema = "max_depth int, train_rows bigint, fold_rmse array<double>, mean_rmse double, chosen boolean"
-    return local_frame(spark, rows, schema)
-
-
-def _lowest_error(errors: Mapping[int, float | None]) -> int | None:
-    """The depth with the lowest error. The smaller depth wins a tie."""
-    scored = [depth for depth in sorted(errors) if errors[depth] is not None]
-    return min(scored, key=errors.get, default=None)
-
-
-def errors_per_rating(tree: RatingTree, examples: DataFrame) -> DataFrame:
-    """Per true rating: the tree's mean prediction and error, beside the error of predicting the mean."""
-    label = F.col("overall")
-    return (
-        tree.score(examples)
-        .groupBy(label)
-        .agg(
-            F.count("*").alias("test_rows"),
-            F.abs(label - F.lit(tree.train_mean)).alias("baseline_rmse"),
-            F.avg("prediction").alias("mean_prediction"),
-            root_mean_squared_error(label, F.col("prediction")).alias("rmse"),
-        )
-    )
-
-
-def feature_statistics(examples: DataFrame, feature_count: int = FEATURE_COUNT) -> DataFrame:
-    """Per element of ``features``: its statistics over the usable rows and its correlation with the label."""
-    value, label = F.col("value"), F.col("label")
-    flagged = examples.withColumn("usable", is_usable(feature_count))
-    # One blank row makes every element appear even if there are no examples.
-    padded = flagged.unionByName(local_frame(examples.sparkSession, [{}], "usable boolean"), allowMissingColumns=True)
-    elements = padded.select("*", F.explode(F.lit(list(range(feature_count)))).alias("feature_index")).select(
-        "feature_index",
-        "usable",
-        F.when(F.col("usable"), F.get("features", "feature_index")).alias("value"),
-        F.when(F.col("usable"), F.col("overall")).alias("label"),
-    )
-    both_vary = (F.min(value) < F.max(value)) & (F.min(label) < F.max(label))
-    correlation = F.try_divide(F.covar_pop(value, label), F.stddev_pop(value) * F.stddev_pop(label))
-    return elements.groupBy("feature_index").agg(
-        F.count_if("usable").alias("usable_rows"),
-        F.count_if(~F.col("usable")).alias("ignored_rows"),
-        F.avg(value).alias("mean_value"),
-        F.var_samp(value).alias("variance_value"),
-        F.min(value).alias("min_value"),
-        F.max(value).alias("max_value"),
-        F.when(both_vary, correlation).alias("label_correlation"),
-    )

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.functions.catalog import top_category
 from shelfwise.operators.encoding import CategoryDictionary
 from shelfwise.sources.inputs import PROCESSED_PRODUCTS, PRODUCTS
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.stored import StoredTable
-from shelfwise.sources.workspace import output_folder
+from shelfwise.sources.outputs import OutputFolder
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +37,13 @@ def category_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_encoding_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the mean one-hot vector and the mean reduced vector of all products with a category."""
     report = CategoryDictionary.fit(PROCESSED_PRODUCTS.read(spark, data_dir)).mean_vectors()
-    return ReportFolder(spark, output_folder(spark, data_dir, output_dir)).save("category_encoding_report", report)
+    return OutputFolder.of(spark, data_dir, output_dir).save_report("category_encoding_report", report)
 
 
 def encode_new_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the processed catalog's dictionary, and index the nested catalog by the stored copy."""
     learnt = CategoryDictionary.fit(PROCESSED_PRODUCTS.read(spark, data_dir))
-    table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/category_dictionary")
+    table = OutputFolder.of(spark, data_dir, output_dir).table("category_dictionary")
     stored = CategoryDictionary.of(table.replace(learnt.entries))
     products = PRODUCTS.read(spark, data_dir).select("asin", top_category().alias("category"))
     return stored.index(products).select("asin", "category", "status", "category_index")

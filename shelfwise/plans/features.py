@@ -14,9 +14,7 @@ from shelfwise.operators.imputation import fill_errors, with_category_median_pri
 from shelfwise.operators.ratings import StoredRatings, with_ratings
 from shelfwise.operators.related import with_list_features
 from shelfwise.sources.inputs import PRODUCTS, REVIEWS
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.stored import StoredTable
-from shelfwise.sources.workspace import output_folder, resumable_folder
+from shelfwise.sources.outputs import OutputFolder
 
 FEATURE_TABLE_COLUMNS = (
     "asin",
@@ -43,7 +41,7 @@ def product_ratings_report(spark: SparkSession, data_dir: str, output_dir: str |
         *mean_variance_nulls("mean_rating"),
         *mean_variance_nulls("count_rating"),
     )
-    return ReportFolder(spark, output_folder(spark, data_dir, output_dir)).save("product_ratings_report", report)
+    return OutputFolder.of(spark, data_dir, output_dir).save_report("product_ratings_report", report)
 
 
 def merge_product_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +49,7 @@ def merge_product_ratings(spark: SparkSession, data_dir: str, output_dir: str |
 
     The merge reads only that batch. A batch that an earlier run has merged is skipped.
     """
-    stored = StoredRatings(spark, f"{resumable_folder(spark, output_dir)}/product_ratings")
+    stored = StoredRatings(spark, OutputFolder.resumable(spark, output_dir).path("product_ratings"))
     reviews, time = REVIEWS.read(spark, data_dir), F.col("unix_review_time")
     stored.merge(reviews.where(time < START_OF_2018), batch_number=0)
     stored.merge(reviews.where((time >= START_OF_2018) | time.isNull()), batch_number=1)
@@ -74,7 +72,7 @@ def flatten_catalog_report(spark: SparkSession, data_dir: str, output_dir: str |
         null_count("best_sales_category"),
         F.count_distinct("best_sales_category").alias("count_distinct_best_sales_category"),
     )
-    return ReportFolder(spark, output_folder(spark, data_dir, output_dir)).save("flatten_catalog_report", report)
+    return OutputFolder.of(spark, data_dir, output_dir).save_report("flatten_catalog_report", report)
 
 
 def also_viewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,7 @@ def also_viewed_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         *mean_variance_nulls("mean_price_also_viewed"),
         *mean_variance_nulls("count_also_viewed"),
     )
-    return ReportFolder(spark, output_folder(spark, data_dir, output_dir)).save("also_viewed_report", report)
+    return OutputFolder.of(spark, data_dir, output_dir).save_report("also_viewed_report", report)
 
 
 def impute_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +106,7 @@ def impute_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
         *mean_variance_nulls("median_imputed_price"),
         F.count_if(F.col("unknown_imputed_title") == UNKNOWN_TITLE).alias("num_unknown_titles"),
     )
-    return ReportFolder(spark, output_folder(spark, data_dir, output_dir)).save("impute_report", report)
+    return OutputFolder.of(spark, data_dir, output_dir).save_report("impute_report", report)
 
 
 def impute_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def price_fill_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_processed_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the flat table of id, title and category that the embedding and encoding jobs take."""
-    table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/products_processed")
+    table = OutputFolder.of(spark, data_dir, output_dir).table("products_processed")
     return table.replace(processed_products(PRODUCTS.read(spark, data_dir)))
 
 
@@ -139,5 +137,5 @@ def product_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     )
     listed = with_list_features(own_features, products)
     features = with_ratings(listed, REVIEWS.read(spark, data_dir), skewed_like=products)
-    table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/product_features")
+    table = OutputFolder.of(spark, data_dir, output_dir).table("product_features")
     return table.replace(features.select(*FEATURE_TABLE_COLUMNS), expected_rows=products.count())

@@ -9,8 +9,7 @@ from shelfwise.operators.deliveries import StoredCatalog
 from shelfwise.operators.frames import stack
 from shelfwise.operators.reviewers import with_votes
 from shelfwise.sources.csv_records import part_columns, product_records, review_records
-from shelfwise.sources.stored import StoredTable
-from shelfwise.sources.workspace import output_folder, resumable_folder
+from shelfwise.sources.outputs import OutputFolder
 
 
 def load_review_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -20,7 +19,7 @@ def load_review_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     as text too, so that it can serve other jobs as their ``reviews``.
     """
     routed = with_votes(review_records(spark, data_dir).routed())
-    table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/reviews")
+    table = OutputFolder.of(spark, data_dir, output_dir).table("reviews")
     return table.replace_routed(routed, part_columns(routed)).drop("helpful")
 
 
@@ -31,7 +30,7 @@ def load_product_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     returned as lists of entries, which shows their order.
     """
     routed = product_records(spark, data_dir).routed()
-    table = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/products")
+    table = OutputFolder.of(spark, data_dir, output_dir).table("products")
     products = table.replace_routed(routed, part_columns(routed))
     return products.withColumns({name: F.map_entries(name) for name in ("sales_rank", "related")})
 
@@ -43,7 +42,7 @@ def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         reviews=review_records(spark, data_dir).rejects(),
         products=product_records(spark, data_dir).rejects(),
     )
-    return StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/csv_rejects").replace(rejects)
+    return OutputFolder.of(spark, data_dir, output_dir).table("csv_rejects").replace(rejects)
 
 
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The backlog is merged first and the newest file after it. Files merged by an earlier run are skipped.
     """
-    catalog = StoredCatalog(spark, f"{resumable_folder(spark, output_dir)}/catalog")
+    catalog = StoredCatalog(spark, OutputFolder.resumable(spark, output_dir).path("catalog"))
     delivered = product_records(spark, data_dir)
     is_newest = F.col("file_name") == delivered.records.agg(F.max("file_name")).first()[0]
     catalog.merge(delivered.where(~is_newest))

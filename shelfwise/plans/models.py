@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import trees
+from shelfwise.operators.evaluation import baseline_errors
+from shelfwise.operators.examples import example_fold, usable_examples
 from shelfwise.operators.frames import stack
-from shelfwise.operators.rating_model import CatalogRatingModel, baseline_errors
-from shelfwise.operators.trees import DepthSearch, RatingTree, example_fold, usable_examples
+from shelfwise.operators.rating_model import CatalogRatingModel
+from shelfwise.operators.selection import DepthSearch
+from shelfwise.operators.trees import RatingTree
 from shelfwise.sources.inputs import PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.stored import StoredModel, StoredTable
-from shelfwise.sources.workspace import output_folder, resumable_folder
+from shelfwise.sources.outputs import OutputFolder
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def rating_tree_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         "test_rmse": test_rmse,
     }
     schema = "train_rows bigint, test_rows bigint, depth int, train_rmse double, test_rmse double"
-    reports = ReportFolder(spark, output_folder(spark, data_dir, output_dir))
-    return reports.save("rating_tree_report", local_frame(spark, [row], schema))
+    output = OutputFolder.of(spark, data_dir, output_dir)
+    return output.save_report("rating_tree_report", local_frame(spark, [row], schema))
 
 
 def tree_depth_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,8 +70,8 @@ def tree_depth_search(spark: SparkSession, data_dir: str, output_dir: str | None
         "train_rows bigint, valid_rows bigint, test_rows bigint, "
         f"{', '.join(f'{name} double' for name in errors)}, best_depth int, test_rmse double"
     )
-    reports = ReportFolder(spark, output_folder(spark, data_dir, output_dir))
-    return reports.save("tree_depth_search", local_frame(spark, [row], schema))
+    output = OutputFolder.of(spark, data_dir, output_dir)
+    return output.save_report("tree_depth_search", local_frame(spark, [row], schema))
 
 
 def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +81,12 @@ def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def tree_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the depth-5 tree, then store what the saved tree predicts for every test example."""
-    folder = output_folder(spark, data_dir, output_dir)
-    stored = StoredModel(spark, f"{folder}/rating_tree")
+    output = OutputFolder.of(spark, data_dir, output_dir)
+    stored = output.model("rating_tree")
     with stored.replace() as model_folder:
         RatingTree.fit(_train(spark, data_dir)).save(spark, model_folder)
     scored = RatingTree.load(spark, stored.folder()).score(RATING_TEST.read(spark, data_dir))
-    table = StoredTable(spark, f"{folder}/tree_predictions")
+    table = output.table("tree_predictions")
     return table.replace(scored.select("example_id", "scored", "prediction"))
 
 
@@ -106,11 +107,11 @@ def tree_errors_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_model_from_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive product features, tune a tree on reviews before 2018, test it on later ones, and save it all."""
-    folder = output_folder(spark, data_dir, output_dir)
+    output = OutputFolder.of(spark, data_dir, output_dir)
     model, report = CatalogRatingModel.tune(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
-    with StoredModel(spark, f"{folder}/catalog_rating_model").replace() as model_folder:
+    with output.model("catalog_rating_model").replace() as model_folder:
         model.save(spark, model_folder)
-    return ReportFolder(spark, folder).save("rating_model_from_catalog", report)
+    return output.save_report("rating_model_from_catalog", report)
 
 
 def predict_product_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -118,10 +119,10 @@ def predict_product_ratings(spark: SparkSession, data_dir: str, output_dir: str
 
     If the output folder holds no model yet, ``rating_model_from_catalog`` runs first.
     """
-    folder = resumable_folder(spark, output_dir)
-    stored = StoredModel(spark, f"{folder}/catalog_rating_model")
+    output = OutputFolder.resumable(spark, output_dir)
+    stored = output.model("catalog_rating_model")
     if not stored.exists():
-        rating_model_from_catalog(spark, data_dir, folder)
+        rating_model_from_catalog(spark, data_dir, output.root)
     model = CatalogRatingModel.load(spark, stored.folder())
     return model.predict(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
 

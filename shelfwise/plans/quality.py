@@ -10,15 +10,14 @@ from shelfwise.operators.frames import stack
 from shelfwise.operators.sketches import frequent_values
 from shelfwise.sources.csv_records import product_records, review_records
 from shelfwise.sources.inputs import PRODUCTS, REVIEWS
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.workspace import output_folder
+from shelfwise.sources.outputs import OutputFolder
 
 
 def catalog_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit gaps, prices, categories and broken ids in the raw CSV, and save one nested report."""
     audit = audit_catalog(review_records(spark, data_dir).typed(), product_records(spark, data_dir).typed())
-    reports = ReportFolder(spark, output_folder(spark, data_dir, output_dir))
-    return reports.save("catalog_audit_report", audit, audit_document)
+    output = OutputFolder.of(spark, data_dir, output_dir)
+    return output.save_report("catalog_audit_report", audit, audit_document)
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:

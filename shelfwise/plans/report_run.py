@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,8 +12,9 @@ from shelfwise.plans import encoding, features, models, titles
 from shelfwise.session import side_by_side
 from shelfwise.sources.inputs import PROCESSED_PRODUCTS, PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.workspace import resumable_folder
+from shelfwise.sources.outputs import OutputFolder
+
+log = logging.getLogger(__name__)
 
 
 def run_report_tasks(
@@ -25,7 +27,7 @@ def run_report_tasks(
     for table in (REVIEWS, PRODUCTS, PROCESSED_PRODUCTS, RATING_TRAIN, RATING_TEST):
         table.read(spark, data_dir)
 
-    reports = ReportFolder(spark, resumable_folder(spark, output_dir))
+    output = OutputFolder.resumable(spark, output_dir)
     # The slowest come first, so that the others run beside them.
     tasks = {
         "title_embedding_report": partial(titles.title_embedding_report, words=words),
@@ -37,10 +39,11 @@ def run_report_tasks(
         "product_ratings_report": features.product_ratings_report,
         "flatten_catalog_report": features.flatten_catalog_report,
     }
-    pending = [task for name, task in tasks.items() if _rows_used(reports.load(name)) is None]
-    side_by_side(spark, [partial(task, spark, data_dir, reports.path) for task in pending])
+    pending = [name for name in tasks if _rows_used(output.load_report(name)) is None]
+    log.info("Running %d of %d tasks: %s", len(pending), len(tasks), ", ".join(pending))
+    side_by_side(spark, [partial(tasks[name], spark, data_dir, output.root) for name in pending])
 
-    used = {name: _rows_used(reports.load(name)) for name in tasks}
+    used = {name: _rows_used(output.load_report(name)) for name in tasks}
     rows = [{"task": name, "reports_saved": int(used[name] is not None), "rows_used": used[name]} for name in tasks]
     return local_frame(spark, rows, "task string, reports_saved int, rows_used bigint")
 

@@ -12,8 +12,7 @@ from shelfwise.operators.reviewers import PROFILE_METRICS, reviewer_profiles
 from shelfwise.operators.sketches import approximate_quantiles
 from shelfwise.sources.csv_records import review_records
 from shelfwise.sources.inputs import PRODUCTS, REVIEWS
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.workspace import output_folder
+from shelfwise.sources.outputs import OutputFolder
 
 # The columns of the profile summary, and their names in the saved report.
 SUMMARY_FIELDS = {
@@ -40,7 +39,7 @@ def reviewer_profile_report(spark: SparkSession, data_dir: str, output_dir: str
     """
     summary = describe(reviewer_profiles(review_records(spark, data_dir).typed()), PROFILE_METRICS)
     saved = F.struct(*[round_half_even(F.col(name)).alias(field) for name, field in SUMMARY_FIELDS.items()])
-    report = ReportFolder(spark, output_folder(spark, data_dir, output_dir)).save(
+    report = OutputFolder.of(spark, data_dir, output_dir).save_report(
         "reviewer_profile_report",
         summary.select("metric", *SUMMARY_FIELDS, saved.alias("saved")),
         _summary_document,

@@ -12,9 +12,7 @@ from shelfwise.operators.embeddings import WordVectors, vocabulary
 from shelfwise.operators.similarity import nearest_products, synonyms
 from shelfwise.sources.inputs import PROCESSED_PRODUCTS
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.stored import StoredTable
-from shelfwise.sources.workspace import output_folder
+from shelfwise.sources.outputs import OutputFolder
 
 QUERY_WORDS = ("red", "gear", "small")
 
@@ -39,7 +37,7 @@ def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_synonyms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store word vectors, and list every word with its vector and its ten nearest words."""
     learnt = WordVectors.fit(PROCESSED_PRODUCTS.read(spark, data_dir))
-    vectors = StoredTable(spark, f"{output_folder(spark, data_dir, output_dir)}/word_vectors").replace(learnt.table)
+    vectors = OutputFolder.of(spark, data_dir, output_dir).table("word_vectors").replace(learnt.table)
     return synonyms(vectors.select("word"), vectors)
 
 
@@ -53,10 +51,10 @@ def title_embedding_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Sequence[str] = QUERY_WORDS
 ) -> DataFrame:
     """Store a vector for every title, and save the vocabulary size and ten synonyms for each given word."""
-    folder = output_folder(spark, data_dir, output_dir)
+    output = OutputFolder.of(spark, data_dir, output_dir)
     titles = PROCESSED_PRODUCTS.read(spark, data_dir).select("asin", "title")
     learnt = WordVectors.fit(titles)
-    embedded = StoredTable(spark, f"{folder}/title_vectors").replace(learnt.embed_titles(titles))
+    embedded = output.table("title_vectors").replace(learnt.embed_titles(titles))
     asked = local_frame(spark, [{"word": word} for word in dict.fromkeys(words)], "word string")
     report = synonyms(asked, learnt.table).select(
         F.col("word").alias("query_word"),
@@ -66,7 +64,7 @@ def title_embedding_report(
         "synonyms",
         "similarities",
     )
-    return ReportFolder(spark, folder).save("title_embedding_report", report, lambda rows: _document(rows, words))
+    return output.save_report("title_embedding_report", report, lambda rows: _document(rows, words))
 
 
 def _document(rows: list[dict], words: Sequence[str]) -> dict:

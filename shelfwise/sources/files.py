@@ -1,4 +1,4 @@
-"""Small JSON files on any file system that Spark can reach."""
+"""Folders and small JSON files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted."""
+    file_system, location = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a JSON file."""
     file_system, location = locate(spark, path)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,7 @@ class InputTable:
 
     def stream(self, spark: SparkSession, data_dir: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
+        self._check_streamable(spark, data_dir)
         # A plain path must name a folder. A pattern matches a single file as well.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
@@ -72,6 +74,17 @@ class InputTable:
             raise InputError(f"{self.name}: {'; '.join(problems)}")
         return frame.select([_widen(*found[name], wanted).alias(name) for name, wanted in self.columns.items()])
 
+    def _check_streamable(self, spark: SparkSession, data_dir: str) -> None:
+        """A stream reads by the declared names, and would take a column spelt otherwise for nulls."""
+        try:
+            names = spark.read.parquet(self.path(data_dir)).columns
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return
+            raise InputError(f"{self.name}: no Parquet table at {self.path(data_dir)}") from error
+        if absent := [name for name in self.columns if name not in names]:
+            raise InputError(f"{self.name}: a stream needs the columns {', '.join(absent)} under these names")
+
 
 def snake_case(name: str) -> str:
     """``reviewer_id`` for ``reviewerID`` or ``Reviewer id``."""

@@ -1,13 +1,15 @@
 """Outputs that change in one step, on plain Parquet folders.
 
-A change is written to a new folder and then published by a small, numbered JSON note that names
-the folders in use. A job that stops halfway has published nothing, readers of an earlier version
-are not disturbed, and nothing is ever deleted. Each output has one writer at a time.
+A change is written to a new folder, a *segment*, and then published by a small, numbered JSON note
+that names the segments in use. A job that stops halfway has published nothing, readers of an earlier
+version are not disturbed, and nothing is ever deleted. Each output has one writer at a time.
 """
 
 from __future__ import annotations
 
 import bisect
+import logging
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -18,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from shelfwise.sources import files
 
+log = logging.getLogger(__name__)
+
 PART = "part"
 ROWS = "rows"
 
@@ -38,6 +42,12 @@ class _Versioned:
         """Whether anything has been published."""
         return self._has_version(1)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped jobs, which their owner may remove while no job runs."""
+        in_use = self._note()["segments"]
+        names = files.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if re.fullmatch("[0-9a-f]{32}", name) and name not in in_use]
+
     def _latest(self) -> tuple[int, dict]:
         """The newest version and its note, found by bisection since a stream leaves very many."""
         beyond = 1
@@ -56,6 +66,7 @@ class _Versioned:
         """With ``after``, fail if another writer has published since that version."""
         version = self._latest()[0] if after is None else after
         files.write_json(self.spark, self._note_file(version + 1), note)
+        log.info("Published version %d of %s.", version + 1, self.path)
 
     def _has_version(self, version: int) -> bool:
         return files.exists(self.spark, self._note_file(version))
@@ -70,13 +81,13 @@ class StoredModel(_Versioned):
     @contextmanager
     def replace(self) -> Iterator[str]:
         """Give a new folder to write into, and publish it if the block ends without an error."""
-        folder = uuid.uuid4().hex
-        yield f"{self.path}/{folder}"
-        self._publish({"folder": folder})
+        segment = uuid.uuid4().hex
+        yield f"{self.path}/{segment}"
+        self._publish({"segments": [segment]})
 
     def folder(self) -> str:
         """The folder published last."""
-        return f"{self.path}/{self._note()['folder']}"
+        return f"{self.path}/{self._note()['segments'][0]}"
 
 
 class _Segmented(_Versioned):
@@ -157,6 +168,7 @@ class KeyedTable(_Segmented):
         batches = note.get("batches", {})
         if batch:
             if batches.get(batch.source, -1) >= batch.number:
+                log.info("Skipping %s, which %s already holds.", batch, self.path)
                 return
             batches[batch.source] = batch.number
 

@@ -1,8 +1,7 @@
-"""The cluster's shared folder: default outputs, and intermediate tables that cut lineage."""
+"""The cluster's shared folder, and the intermediate tables in it that cut lineage."""
 
 from __future__ import annotations
 
-import hashlib
 import re
 import tempfile
 import uuid
@@ -30,18 +29,6 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{folder.rstrip('/')}/shelfwise"
 
 
-def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
-    """Where a job saves what a rerun replaces: by default one folder per input folder."""
-    if output_dir:
-        return str(output_dir)
-    return f"{shared_folder(spark)}/output-{hashlib.sha256(str(data_dir).encode()).hexdigest()[:16]}"
-
-
-def resumable_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """Where a job keeps progress: by default a new folder, so that only a named one is resumed."""
-    return str(output_dir) if output_dir else f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new, empty folder that is removed again when the application ends."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from shelfwise.operators.audit import merge_review_totals, review_figures, review_totals
 from shelfwise.operators.categories import merge_category_years, product_categories, ratings_per_category_year
 from shelfwise.operators.correlation import price_moments
+from shelfwise.operators.examples import usable_examples
+from shelfwise.operators.joins import distinct_ids
 from shelfwise.operators.ratings import RATING_FEATURES, merge_ratings, ratings_per_product
-from shelfwise.operators.related import distinct_ids
 from shelfwise.operators.reviewers import PROFILE_COLUMNS, merge_profiles, mergeable_profiles, with_votes
-from shelfwise.operators.trees import RatingTree, usable_examples
+from shelfwise.operators.trees import RatingTree
 from shelfwise.sources.csv_records import QUARANTINE, REVIEW_READERS, SKIPPED, CsvRecords
 from shelfwise.sources.inputs import PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEW_RECORDS, REVIEWS
-from shelfwise.sources.reports import ReportFolder
-from shelfwise.sources.stored import PART, ROWS, StoredModel
-from shelfwise.sources.workspace import ScratchTable, resumable_folder
+from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.stored import PART, ROWS
+from shelfwise.sources.workspace import ScratchTable
 from shelfwise.streaming.sinks import append_rows, keep_totals
 
 
@@ -33,7 +34,7 @@ def stream_review_ingest(
     to ``part=quarantine``.
     """
     routed = with_votes(CsvRecords(REVIEW_RECORDS.stream(spark, data_dir), REVIEW_READERS).routed())
-    ingested = append_rows(routed, f"{resumable_folder(spark, output_dir)}/ingested_reviews", [PART], every)
+    ingested = append_rows(routed, OutputFolder.resumable(spark, output_dir).path("ingested_reviews"), [PART], every)
     return ingested.groupBy("file_name").agg(
         F.count_if(F.col(PART) == SKIPPED).alias("skipped_records"),
         F.count_if(F.col(PART) == QUARANTINE).alias("malformed_records"),
@@ -46,7 +47,7 @@ def stream_reviewer_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep every reviewer's profile current."""
-    path = f"{resumable_folder(spark, output_dir)}/current_reviewer_profiles"
+    path = OutputFolder.resumable(spark, output_dir).path("current_reviewer_profiles")
     profiles = keep_totals(REVIEWS.stream(spark, data_dir), path, mergeable_profiles, merge_profiles, every=every)
     return profiles.select(*PROFILE_COLUMNS)
 
@@ -58,7 +59,7 @@ def stream_product_ratings(
 
     Ratings of unlisted ids are stored too, so a product that is listed later has its whole history.
     """
-    path = f"{resumable_folder(spark, output_dir)}/current_product_ratings"
+    path = OutputFolder.resumable(spark, output_dir).path("current_product_ratings")
     ratings = keep_totals(REVIEWS.stream(spark, data_dir), path, ratings_per_product, merge_ratings, every=every)
     return distinct_ids(PRODUCTS.read(spark, data_dir)).join(ratings, "asin", "left").select("asin", *RATING_FEATURES)
 
@@ -70,7 +71,7 @@ def stream_category_year_ratings(
     categories = ScratchTable(product_categories(PRODUCTS.read(spark, data_dir))).rows
     totals = keep_totals(
         REVIEWS.stream(spark, data_dir),
-        f"{resumable_folder(spark, output_dir)}/current_category_year_ratings",
+        OutputFolder.resumable(spark, output_dir).path("current_category_year_ratings"),
         lambda reviews: ratings_per_category_year(reviews, categories),
         merge_category_years,
         every=every,
@@ -82,14 +83,14 @@ def stream_review_audit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep a report of missing values, reviews of unlisted ids and the rating-price correlation current."""
-    reports = ReportFolder(spark, resumable_folder(spark, output_dir))
+    output = OutputFolder.resumable(spark, output_dir)
     prices = ScratchTable(price_moments(PRODUCTS.read(spark, data_dir))).rows
     totals = keep_totals(
         REVIEWS.stream(spark, data_dir),
-        f"{reports.path}/current_review_audit",
+        output.path("current_review_audit"),
         lambda reviews: review_totals(reviews, prices),
         merge_review_totals,
-        after_batch=lambda so_far: reports.save("stream_review_audit", review_figures(so_far)),
+        after_batch=lambda so_far: output.save_report("stream_review_audit", review_figures(so_far)),
         every=every,
     )
     return review_figures(totals)
@@ -99,10 +100,10 @@ def stream_tree_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score test examples as they arrive. The first run fits and saves the tree that all runs use."""
-    folder = resumable_folder(spark, output_dir)
-    stored = StoredModel(spark, f"{folder}/scoring_tree")
+    output = OutputFolder.resumable(spark, output_dir)
+    stored = output.model("scoring_tree")
     if not stored.exists():
         with stored.replace() as model_folder:
             RatingTree.fit(usable_examples(RATING_TRAIN.read(spark, data_dir))).save(spark, model_folder)
     scored = RatingTree.load(spark, stored.folder()).score(RATING_TEST.stream(spark, data_dir))
-    return append_rows(scored.select("example_id", "scored", "prediction"), f"{folder}/scored_examples", every=every)
+    return append_rows(scored.select("example_id", "scored", "prediction"), output.path("scored_examples"), every=every)

@@ -12,8 +12,10 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import START_OF_2018
+from shelfwise.operators.examples import example_fold, usable_examples
 from shelfwise.operators.rating_model import TEST_FOLD, VALID_FOLD, rating_examples
-from shelfwise.operators.trees import DepthSearch, RatingTree, example_fold, usable_examples
+from shelfwise.operators.selection import DepthSearch
+from shelfwise.operators.trees import RatingTree
 from shelfwise.plans import models
 from shelfwise.sources.inputs import RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame

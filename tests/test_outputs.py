@@ -17,7 +17,7 @@ from shelfwise.sources import files
 from shelfwise.sources.csv_records import product_records
 from shelfwise.sources.inputs import REVIEWS, InputError
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.reports import ReportFolder
+from shelfwise.sources.outputs import OutputFolder
 from shelfwise.sources.stored import Batch, KeyedTable, StoredModel, StoredTable
 from shelfwise.sources.workspace import SHARED_FOLDER_SETTING, ScratchTable, shared_folder
 from tests.made_up import write_tables
@@ -41,6 +41,8 @@ def test_replacing_a_table_does_not_disturb_its_readers(spark, tmp_path):
     versions = [table.replace(spark.range(size)) for size in range(5)]
     assert [ids(version) for version in versions] == [list(range(size)) for size in range(5)]
     assert ids(table.read()) == [0, 1, 2, 3]
+    unused = table.unused_folders()
+    assert len(unused) == 4 and not any(folder in path for folder in unused for path in table.read().inputFiles())
 
 
 def test_a_failed_or_refused_write_leaves_the_previous_rows(spark, tmp_path):
@@ -75,13 +77,13 @@ def test_a_keyed_table_applies_each_batch_once_and_leaves_large_segments_alone(s
 
 
 def test_a_report_keeps_null_fields_and_is_replaced(spark, tmp_path):
-    reports = ReportFolder(spark, str(tmp_path))
-    assert reports.load("r") is None
-    reports.save("r", spark.range(1))
+    output = OutputFolder(spark, str(tmp_path))
+    assert output.load_report("r") is None
+    output.save_report("r", spark.range(1))
     row = {"text": "Café", "nothing": None, "numbers": [1.5, math.inf]}
-    returned = reports.save("r", local_frame(spark, [row], "text string, nothing int, numbers array<double>"))
+    returned = output.save_report("r", local_frame(spark, [row], "text string, nothing int, numbers array<double>"))
     assert returned.first().asDict() == row
-    assert reports.load("r") == row | {"numbers": [1.5, None]}
+    assert output.load_report("r") == row | {"numbers": [1.5, None]}
     assert [path.name for path in tmp_path.iterdir()] == ["r.json"]
 
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfwise.plans.loading import load_review_csv
 from shelfwise.plans.models import tree_predictions
+from shelfwise.sources.inputs import InputError
 from shelfwise.sources.stored import KeyedTable, StoredTable
 from shelfwise.streaming import jobs
 from tests.made_up import awkward_tables, write_tables
@@ -90,6 +91,12 @@ def test_streams_start_before_any_file_has_arrived(spark, tmp_path):
     assert jobs.stream_review_ingest(spark, data_dir).isEmpty()
 
 
+def test_a_stream_refuses_a_table_that_it_would_read_as_nulls(spark, tmp_path):
+    spark.range(1).toDF("reviewerID").write.parquet(f"{tmp_path}/reviews.parquet")
+    with pytest.raises(InputError, match="reviewer_id"):
+        jobs.stream_reviewer_profile(spark, tmp_path)
+
+
 def test_with_an_interval_a_job_runs_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path, reviews=[("U1", "P1", 1.0, None, None)])
     versions = tmp_path / "out" / "current_reviewer_profiles" / "_versions"
