@@ -116,8 +116,11 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     """Per ``asin``: ``out_degree`` and a ``score``. Products without links pass theirs to everyone.
 
     A score is a base that all nodes share plus what the node received over links. Only the latter
-    is stored; the base is whatever brings the total to 1. The links are shuffled once and kept.
+    is stored; the base is whatever brings the total to 1. Scores are reckoned in units of the base,
+    so every iteration runs the same compiled code over the links, which are shuffled once and kept.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("The damping must be at least 0 and below 1.")
     stored = ScratchTable(graph.links)
     links = stored.rows
     degrees = links.groupBy("source").agg(F.count("*").cast("int").alias("out_degree"))
@@ -125,21 +128,23 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     weighted = salted.persisted(max_partitions=1 + stored.row_count // MIN_LINKS_PER_TASK)
 
     node_count = max(graph.nodes.row_count, 1)
-    base, received, latest = 1 / node_count, links.select("source", F.lit(0.0).alias("received")).limit(0), None
+    base, received, spent = 1 / node_count, links.select("source", F.lit(0.0).alias("received")).limit(0), None
+    score = 1 + damping * or_zero("received")
     try:
         for _ in range(iterations):
-            share = (base + damping * or_zero("received")) / F.col("out_degree")
             arriving = weighted.join(received, "left").groupBy(F.col("target").alias("source"))
-            spent, latest = latest, ScratchTable(arriving.agg(F.sum(share).alias("received")), sum=total("received"))
-            base, received = (1 - damping * latest.metrics["sum"]) / node_count, latest.rows
+            sums = ScratchTable(arriving.agg(F.sum(score / F.col("out_degree")).alias("sum")), all=total("sum"))
+            earlier_base, base = base, (1 - damping * base * sums.metrics["all"]) / node_count
+            received = sums.rows.select("source", (F.col("sum") * (earlier_base / base)).alias("received"))
             if spent:
                 spent.discard()
+            spent = sums
     finally:
         weighted.rows.unpersist()
 
     scored = graph.nodes.rows.withColumnRenamed("node", "source").join(degrees, "source", "left")
     return scored.join(received, "source", "left").select(
-        "asin", or_zero("out_degree").alias("out_degree"), (base + damping * or_zero("received")).alias("score")
+        "asin", or_zero("out_degree").alias("out_degree"), (base * score).alias("score")
     )
 
 

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import trees
-from shelfwise.operators.evaluation import baseline_errors
-from shelfwise.operators.examples import example_fold, usable_examples
+from shelfwise.operators.evaluation import baseline_errors, errors_per_rating
+from shelfwise.operators.examples import example_fold, feature_statistics, usable_examples
 from shelfwise.operators.frames import stack
 from shelfwise.operators.rating_model import CatalogRatingModel
-from shelfwise.operators.selection import DepthSearch
+from shelfwise.operators.selection import DepthSearch, cross_validate_depths
 from shelfwise.operators.trees import RatingTree
 from shelfwise.sources.inputs import PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame
@@ -27,8 +26,8 @@ def feature_vector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give statistics of each feature in the training and the test examples, to check both before a fit."""
     return stack(
         "dataset",
-        train=trees.feature_statistics(RATING_TRAIN.read(spark, data_dir)),
-        test=trees.feature_statistics(RATING_TEST.read(spark, data_dir)),
+        train=feature_statistics(RATING_TRAIN.read(spark, data_dir)),
+        test=feature_statistics(RATING_TEST.read(spark, data_dir)),
     )
 
 
@@ -76,7 +75,7 @@ def tree_depth_search(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the tree depths over four rotating hold-outs, for a steadier choice than one split gives."""
-    return trees.cross_validate_depths(_train(spark, data_dir))
+    return cross_validate_depths(_train(spark, data_dir))
 
 
 def tree_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,7 +101,7 @@ def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_errors_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the depth-5 tree's test error down by true rating."""
-    return trees.errors_per_rating(RatingTree.fit(_train(spark, data_dir)), _test(spark, data_dir))
+    return errors_per_rating(RatingTree.fit(_train(spark, data_dir)), _test(spark, data_dir))
 
 
 def rating_model_from_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
