@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfwise.session import shuffle_partitions
 from shelfwise.sources.local import local_frame
+from shelfwise.sources.workspace import ScratchTable
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +56,18 @@ def within_broadcast_limit(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+@contextmanager
+def kept_for_joins(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Compute a table with few rows per key once, and hold it so that repeated joins do not shuffle it."""
+    rows = ScratchTable(table).rows
+    if not within_broadcast_limit(rows):
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key).persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def distinct_ids(products: DataFrame) -> DataFrame:
     """The distinct non-null values of ``asin``."""
     return products.select("asin").where(F.col("asin").isNotNull()).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite, ratio_of_sums, total
@@ -10,6 +10,7 @@ from shelfwise.functions.reviews import utc_year, vote_pair, vote_text
 from shelfwise.operators.categories import product_categories
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ratings import merged_rating_totals, rating_totals
+from shelfwise.sources.workspace import ScratchTable
 
 PROFILE_METRICS = ("number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes")
 PROFILE_COLUMNS = ("reviewer_id", *PROFILE_METRICS)
@@ -100,19 +101,34 @@ def category_mix(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per reviewer: the number of top-level categories reviewed, and the most reviewed one.
 
     A review counts once under each category of its product. Ties go to the first name.
+
+    The id with the most categories may be a placeholder that has all of them and many reviews. Its
+    reviews are joined to its first category only, and credited to the others in the last step.
     """
-    signed = reviews.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", "asin")
     categories = product_categories(products).where(F.col("category").isNotNull())
-    main = F.min(F.struct(-F.col("count"), "category"))
-    return (
-        lookup(signed, categories, "asin", "inner")
-        .groupBy("reviewer_id", "category")
-        .count()
-        .groupBy("reviewer_id")
-        .agg(
-            F.count("*").cast("int").alias("category_count"),
-            main["category"].alias("main_category"),
-            F.max("count").alias("main_reviews"),
-            (F.max("count") / F.sum("count")).alias("main_share"),
-        )
+    spans = categories.groupBy("asin").agg(F.count("*").alias("width"), F.min("category"))
+    widest, width, first = spans.orderBy(F.desc("width"), "asin").first() or ("", 0, "")
+    is_widest, is_spanned = F.col("asin") == widest, F.col("spanned").isNotNull()
+    spanned = categories.where(is_widest).select("category", F.lit(True).alias("spanned"))
+    joined_to = lookup(categories.where(~is_widest | (F.col("category") == first)), spanned, "category")
+
+    signed = reviews.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", "asin")
+    counted = (
+        lookup(signed, ScratchTable(joined_to).rows, "asin", "inner")
+        .groupBy("reviewer_id", "category", "spanned")
+        .agg(F.count_if(~is_widest).alias("direct"), F.count_if(is_widest).alias("credit"))
+    )
+
+    def best(among: Column, bonus: Column) -> Column:
+        top = F.min(F.when(among, F.struct((-F.col("direct")).alias("order"), "category")))
+        return F.when(top.isNotNull(), top.withField("order", top["order"] - bonus))
+
+    credit = F.sum("credit")
+    main = F.least(best(is_spanned, credit), best(~is_spanned, F.lit(0)))
+    category_count = F.count_if(~is_spanned) + F.when(credit > 0, width).otherwise(F.count_if(is_spanned))
+    return counted.groupBy("reviewer_id").agg(
+        category_count.cast("int").alias("category_count"),
+        main["category"].alias("main_category"),
+        (-main["order"]).alias("main_reviews"),
+        (-main["order"] / (F.sum("direct") + credit * width)).alias("main_share"),
     )

@@ -21,6 +21,9 @@ WIDENED_FROM = {
     "array<double>": ("array<float>", "vector"),
 }
 
+# A backlog is streamed in batches of this size: enough to fill the cluster, little to repeat after a stop.
+BATCH_BYTES_PER_CORE = 1 << 30
+
 
 class InputError(ValueError):
     """An input table is absent or does not have the declared columns."""
@@ -52,12 +55,13 @@ class InputTable:
             raise InputError(f"{self.name}: no Parquet table at {self.path(data_dir)}")
         return self.conform(stored.read())
 
-    def stream(self, spark: SparkSession, data_dir: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
         self._check_streamable(spark, data_dir)
         # A plain path must name a folder. A pattern matches a single file as well.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_bytes_per_batch)
+        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(pattern)
 

@@ -13,7 +13,7 @@ from shelfwise.operators.audit import merge_review_totals, review_figures, revie
 from shelfwise.operators.categories import merge_category_years, product_categories, ratings_per_category_year
 from shelfwise.operators.correlation import price_moments
 from shelfwise.operators.examples import usable_examples
-from shelfwise.operators.joins import distinct_ids
+from shelfwise.operators.joins import distinct_ids, kept_for_joins
 from shelfwise.operators.ratings import RATING_FEATURES, merge_ratings, ratings_per_product
 from shelfwise.operators.reviewers import PROFILE_COLUMNS, merge_profiles, mergeable_profiles, with_votes
 from shelfwise.operators.trees import RatingTree
@@ -21,7 +21,6 @@ from shelfwise.sources.csv_records import QUARANTINE, REVIEW_READERS, SKIPPED, C
 from shelfwise.sources.inputs import PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEW_RECORDS, REVIEWS
 from shelfwise.sources.outputs import OutputFolder
 from shelfwise.sources.stored import PART, ROWS
-from shelfwise.sources.workspace import ScratchTable
 from shelfwise.streaming.sinks import append_rows, keep_totals
 
 
@@ -68,14 +67,14 @@ def stream_category_year_ratings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep review counts and mean ratings per top-level category and year current."""
-    categories = ScratchTable(product_categories(PRODUCTS.read(spark, data_dir))).rows
-    totals = keep_totals(
-        REVIEWS.stream(spark, data_dir),
-        OutputFolder.resumable(spark, output_dir).path("current_category_year_ratings"),
-        lambda reviews: ratings_per_category_year(reviews, categories),
-        merge_category_years,
-        every=every,
-    )
+    with kept_for_joins(product_categories(PRODUCTS.read(spark, data_dir)), "asin") as categories:
+        totals = keep_totals(
+            REVIEWS.stream(spark, data_dir),
+            OutputFolder.resumable(spark, output_dir).path("current_category_year_ratings"),
+            lambda reviews: ratings_per_category_year(reviews, categories),
+            merge_category_years,
+            every=every,
+        )
     return totals.select("category", "review_year", "review_rows", "mean_rating")
 
 
@@ -84,15 +83,15 @@ def stream_review_audit(
 ) -> DataFrame:
     """Keep a report of missing values, reviews of unlisted ids and the rating-price correlation current."""
     output = OutputFolder.resumable(spark, output_dir)
-    prices = ScratchTable(price_moments(PRODUCTS.read(spark, data_dir))).rows
-    totals = keep_totals(
-        REVIEWS.stream(spark, data_dir),
-        output.path("current_review_audit"),
-        lambda reviews: review_totals(reviews, prices),
-        merge_review_totals,
-        after_batch=lambda so_far: output.save_report("stream_review_audit", review_figures(so_far)),
-        every=every,
-    )
+    with kept_for_joins(price_moments(PRODUCTS.read(spark, data_dir)), "asin") as prices:
+        totals = keep_totals(
+            REVIEWS.stream(spark, data_dir),
+            output.path("current_review_audit"),
+            lambda reviews: review_totals(reviews, prices),
+            merge_review_totals,
+            after_batch=lambda so_far: output.save_report("stream_review_audit", review_figures(so_far)),
+            every=every,
+        )
     return review_figures(totals)
 
 
