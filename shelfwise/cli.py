@@ -33,6 +33,7 @@ JOB_MODULES = (
 JOB_OPTIONS = {
     "output_dir": ("--output", {"required": True, "metavar": "FOLDER", "help": "where the job saves its work"}),
     "words": ("--words", {"nargs": "+", "metavar": "WORD", "help": "the words to find synonyms for"}),
+    "feature_count": ("--features", {"type": int, "metavar": "N", "help": "features per example, if not 12"}),
     "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"}),
 }
 

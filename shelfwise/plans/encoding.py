@@ -17,14 +17,14 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every product with a category that category's index and one-hot vector."""
-    products = PROCESSED_PRODUCTS.read(spark, data_dir).select("asin", "category")
+    products = PROCESSED_PRODUCTS.read(spark, data_dir, "asin", "category")
     encoded = CategoryDictionary.fit(products).encode(products, components=0)
     return encoded.select("asin", "category", "category_index", "category_one_hot")
 
 
 def category_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every product with a category its one-hot vector reduced to 15 principal components."""
-    products = PROCESSED_PRODUCTS.read(spark, data_dir).select("asin", "category")
+    products = PROCESSED_PRODUCTS.read(spark, data_dir, "asin", "category")
     encoded = CategoryDictionary.fit(products).encode(products)
     return encoded.select("asin", "category", "category_index", "category_pca")
 

@@ -31,7 +31,7 @@ FEATURE_TABLE_COLUMNS = (
 
 def product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every catalog row the mean and the number of its product's ratings."""
-    return with_ratings(PRODUCTS.read(spark, data_dir).select("asin"), REVIEWS.read(spark, data_dir))
+    return with_ratings(PRODUCTS.read(spark, data_dir, "asin"), REVIEWS.read(spark, data_dir, "asin", "overall"))
 
 
 def product_ratings_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def merge_product_ratings(spark: SparkSession, data_dir: str, output_dir: str |
 
 def flatten_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the nested categories and sales ranks into three plain columns."""
-    flat = with_flat_columns(PRODUCTS.read(spark, data_dir))
+    flat = with_flat_columns(PRODUCTS.read(spark, data_dir, "asin", "categories", "sales_rank"))
     return flat.select("asin", "category", "best_sales_category", "best_sales_rank")
 
 
@@ -77,7 +77,7 @@ def flatten_catalog_report(spark: SparkSession, data_dir: str, output_dir: str |
 
 def also_viewed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every catalog row the length and the mean price of its also-viewed list."""
-    products = PRODUCTS.read(spark, data_dir)
+    products = PRODUCTS.read(spark, data_dir, "asin", "price", "related")
     features = with_list_features(products.select("asin", "related"), products)
     return features.select("asin", "mean_price_also_viewed", "count_also_viewed")
 
@@ -94,7 +94,7 @@ def also_viewed_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def impute_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing prices by the mean and by the median, and missing titles by ``'unknown'``."""
-    imputed = with_imputed_columns(PRODUCTS.read(spark, data_dir))
+    imputed = with_imputed_columns(PRODUCTS.read(spark, data_dir, "asin", "title", "price"))
     return imputed.select("asin", "mean_imputed_price", "median_imputed_price", "unknown_imputed_title")
 
 
@@ -111,7 +111,7 @@ def impute_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def impute_price_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing prices with the median of the product's category, or else of the catalog."""
-    products = PRODUCTS.read(spark, data_dir).select("asin", "categories", "price")
+    products = PRODUCTS.read(spark, data_dir, "asin", "categories", "price")
     return with_category_median_price(products).select("asin", "category", "imputed_price", "price_source")
 
 
@@ -136,6 +136,6 @@ def product_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
         "asin", "category", "best_sales_rank", "median_imputed_price", "unknown_imputed_title", "related"
     )
     listed = with_list_features(own_features, products)
-    features = with_ratings(listed, REVIEWS.read(spark, data_dir), skewed_like=products)
+    features = with_ratings(listed, REVIEWS.read(spark, data_dir, "asin", "overall"), skewed_like=products)
     table = OutputFolder.of(spark, data_dir, output_dir).table("product_features")
     return table.replace(features.select(*FEATURE_TABLE_COLUMNS), expected_rows=products.count())

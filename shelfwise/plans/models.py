@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.evaluation import baseline_errors, errors_per_rating
-from shelfwise.operators.examples import example_fold, feature_statistics, usable_examples
+from shelfwise.operators.examples import FEATURE_COUNT, example_fold, feature_statistics, usable_examples
 from shelfwise.operators.frames import stack
 from shelfwise.operators.rating_model import CatalogRatingModel
 from shelfwise.operators.selection import DepthSearch, cross_validate_depths
@@ -22,12 +22,12 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return RATING_TRAIN.read(spark, data_dir).select("example_id", side.alias("side"))
 
 
-def feature_vector_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vector_summary(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Give statistics of each feature in the training and the test examples, to check both before a fit."""
     return stack(
         "dataset",
-        train=feature_statistics(RATING_TRAIN.read(spark, data_dir)),
-        test=feature_statistics(RATING_TEST.read(spark, data_dir)),
+        train=feature_statistics(RATING_TRAIN.read(spark, data_dir), feature_count),
+        test=feature_statistics(RATING_TEST.read(spark, data_dir), feature_count),
     )
 
 
@@ -36,10 +36,12 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_errors(REVIEWS.read(spark, data_dir))
 
 
-def rating_tree_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rating_tree_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_count: int = FEATURE_COUNT
+) -> DataFrame:
     """Fit the depth-5 rating tree, and save its error on the training and the test examples."""
-    tree = RatingTree.fit(_train(spark, data_dir))
-    test_rows, test_rmse = tree.evaluate(_test(spark, data_dir))
+    tree = RatingTree.fit(_train(spark, data_dir, feature_count))
+    test_rows, test_rmse = tree.evaluate(_test(spark, data_dir, feature_count))
     row = {
         "train_rows": tree.train_rows,
         "test_rows": test_rows,
@@ -52,10 +54,12 @@ def rating_tree_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     return output.save_report("rating_tree_report", local_frame(spark, [row], schema))
 
 
-def tree_depth_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_depth_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_count: int = FEATURE_COUNT
+) -> DataFrame:
     """Choose a tree depth on a 25% hold-out, score the winner on the test examples, and save all errors."""
-    search = DepthSearch.run(_train(spark, data_dir), held_out=example_fold() == 0)
-    test_rows, test_rmse = search.best_tree.evaluate(_test(spark, data_dir))
+    search = DepthSearch.run(_train(spark, data_dir, feature_count), held_out=example_fold() == 0)
+    test_rows, test_rmse = search.best_tree.evaluate(_test(spark, data_dir, feature_count))
     errors = {f"valid_rmse_depth_{depth}": rmse for depth, rmse in search.valid_rmse.items()}
     row = {
         "train_rows": search.train_rows,
@@ -73,35 +77,38 @@ def tree_depth_search(spark: SparkSession, data_dir: str, output_dir: str | None
     return output.save_report("tree_depth_search", local_frame(spark, [row], schema))
 
 
-def tree_depth_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_depth_cross_validation(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Compare the tree depths over four rotating hold-outs, for a steadier choice than one split gives."""
-    return cross_validate_depths(_train(spark, data_dir))
+    return cross_validate_depths(_train(spark, data_dir, feature_count))
 
 
-def tree_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_count: int = FEATURE_COUNT
+) -> DataFrame:
     """Fit and save the depth-5 tree, then store what the saved tree predicts for every test example."""
     output = OutputFolder.of(spark, data_dir, output_dir)
     stored = output.model("rating_tree")
     with stored.replace() as model_folder:
-        RatingTree.fit(_train(spark, data_dir)).save(spark, model_folder)
+        RatingTree.fit(_train(spark, data_dir, feature_count)).save(spark, model_folder)
     scored = RatingTree.load(spark, stored.folder()).score(RATING_TEST.read(spark, data_dir))
     table = output.table("tree_predictions")
     return table.replace(scored.select("example_id", "scored", "prediction"))
 
 
-def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_nodes(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Export the depth-5 tree as a table of nodes, so that its rules can be read and checked."""
-    return RatingTree.fit(_train(spark, data_dir)).node_table(spark)
+    return RatingTree.fit(_train(spark, data_dir, feature_count)).node_table(spark)
 
 
-def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_feature_importance(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Show which features the depth-5 tree relies on, and so which are worth deriving."""
-    return RatingTree.fit(_train(spark, data_dir)).feature_importance(spark)
+    return RatingTree.fit(_train(spark, data_dir, feature_count)).feature_importance(spark)
 
 
-def tree_errors_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_errors_by_rating(spark: SparkSession, data_dir: str, feature_count: int = FEATURE_COUNT) -> DataFrame:
     """Break the depth-5 tree's test error down by true rating."""
-    return errors_per_rating(RatingTree.fit(_train(spark, data_dir)), _test(spark, data_dir))
+    tree = RatingTree.fit(_train(spark, data_dir, feature_count))
+    return errors_per_rating(tree, _test(spark, data_dir, feature_count))
 
 
 def rating_model_from_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -126,9 +133,9 @@ def predict_product_ratings(spark: SparkSession, data_dir: str, output_dir: str
     return model.predict(REVIEWS.read(spark, data_dir), PRODUCTS.read(spark, data_dir))
 
 
-def _train(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_examples(RATING_TRAIN.read(spark, data_dir))
+def _train(spark: SparkSession, data_dir: str, feature_count: int) -> DataFrame:
+    return usable_examples(RATING_TRAIN.read(spark, data_dir), feature_count)
 
 
-def _test(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_examples(RATING_TEST.read(spark, data_dir))
+def _test(spark: SparkSession, data_dir: str, feature_count: int) -> DataFrame:
+    return usable_examples(RATING_TEST.read(spark, data_dir), feature_count)

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.operators.examples import FEATURE_COUNT
 from shelfwise.plans import encoding, features, models, titles
 from shelfwise.session import side_by_side
 from shelfwise.sources.inputs import PROCESSED_PRODUCTS, PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEWS
@@ -18,21 +19,27 @@ log = logging.getLogger(__name__)
 
 
 def run_report_tasks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Sequence[str] = titles.QUERY_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    words: Sequence[str] = titles.QUERY_WORDS,
+    feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Run those of the eight feature and model reports that the output folder does not hold yet.
 
     All inputs are checked before any task starts. The result is read from the saved reports.
     """
-    for table in (REVIEWS, PRODUCTS, PROCESSED_PRODUCTS, RATING_TRAIN, RATING_TEST):
+    REVIEWS.read(spark, data_dir, "asin", "overall")
+    PRODUCTS.read(spark, data_dir, "asin", "title", "price", "categories", "sales_rank", "related")
+    for table in (PROCESSED_PRODUCTS, RATING_TRAIN, RATING_TEST):
         table.read(spark, data_dir)
 
     output = OutputFolder.resumable(spark, output_dir)
     # The slowest come first, so that the others run beside them.
     tasks = {
         "title_embedding_report": partial(titles.title_embedding_report, words=words),
-        "tree_depth_search": models.tree_depth_search,
-        "rating_tree_report": models.rating_tree_report,
+        "tree_depth_search": partial(models.tree_depth_search, feature_count=feature_count),
+        "rating_tree_report": partial(models.rating_tree_report, feature_count=feature_count),
         "category_encoding_report": encoding.category_encoding_report,
         "impute_report": features.impute_report,
         "also_viewed_report": features.also_viewed_report,

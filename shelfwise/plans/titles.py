@@ -30,7 +30,7 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn word vectors from all titles, and embed every title as the mean of its words."""
-    titles = PROCESSED_PRODUCTS.read(spark, data_dir).select("asin", "title")
+    titles = PROCESSED_PRODUCTS.read(spark, data_dir, "asin", "title")
     return WordVectors.fit(titles).embed_titles(titles)
 
 
@@ -52,7 +52,7 @@ def title_embedding_report(
 ) -> DataFrame:
     """Store a vector for every title, and save the vocabulary size and ten synonyms for each given word."""
     output = OutputFolder.of(spark, data_dir, output_dir)
-    titles = PROCESSED_PRODUCTS.read(spark, data_dir).select("asin", "title")
+    titles = PROCESSED_PRODUCTS.read(spark, data_dir, "asin", "title")
     learnt = WordVectors.fit(titles)
     embedded = output.table("title_vectors").replace(learnt.embed_titles(titles))
     asked = local_frame(spark, [{"word": word} for word in dict.fromkeys(words)], "word string")

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from shelfwise.sources import files
 from shelfwise.sources.stored import StoredTable
 
-# For a declared type, the narrower types that may stand in for it.
-WIDENED_FROM = {
+# For a declared type, the other types that may stand in for it.
+ALSO_ACCEPTED = {
     "bigint": ("tinyint", "smallint", "int"),
-    "double": ("tinyint", "smallint", "int", "float"),
+    "double": ("tinyint", "smallint", "int", "bigint", "float"),
     "array<double>": ("array<float>", "vector"),
 }
 
@@ -34,10 +34,12 @@ class InputTable:
     """A table in an input folder: the Parquet file or folder ``<name>.parquet``.
 
     Batch jobs also accept a ``StoredTable`` called ``<name>``, so one job's output is another's input.
+    Where the column ``optional_id`` is absent, they put a hash of the row in its place.
     """
 
     name: str
     columns: Mapping[str, str]
+    optional_id: str | None = None
 
     @property
     def schema(self) -> str:
@@ -46,14 +48,14 @@ class InputTable:
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table with its declared columns. Raises ``InputError`` before any row is read."""
+    def read(self, spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+        """The named columns, or all declared ones. Raises ``InputError`` before any row is read."""
         if files.exists(spark, self.path(data_dir)):
-            return self.conform(spark.read.parquet(self.path(data_dir)))
+            return self.conform(spark.read.parquet(self.path(data_dir)), *names)
         stored = StoredTable(spark, f"{data_dir}/{self.name}")
         if not stored.exists():
             raise InputError(f"{self.name}: no Parquet table at {self.path(data_dir)}")
-        return self.conform(stored.read())
+        return self.conform(stored.read(), *names)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
@@ -65,18 +67,21 @@ class InputTable:
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         return reader.option("maxFileAge", "36500d").parquet(pattern)
 
-    def conform(self, frame: DataFrame) -> DataFrame:
-        """Pick the declared columns, whether spelt ``sales_rank`` or ``salesRank``, and check their types."""
+    def conform(self, frame: DataFrame, *names: str) -> DataFrame:
+        """Pick the columns, whether spelt ``sales_rank`` or ``salesRank``, and check their types."""
+        wanted = {name: self.columns[name] for name in names or self.columns}
+        if self.optional_id in wanted and self.optional_id not in map(snake_case, frame.columns):
+            frame = frame.withColumn(self.optional_id, F.xxhash64("*"))
         found = {snake_case(name): (name, data_type) for name, data_type in frame.dtypes}
         problems = []
-        for name, declared in self.columns.items():
+        for name, declared in wanted.items():
             if name not in found:
                 problems.append(f"column {name} is absent")
-            elif found[name][1] not in (declared, *WIDENED_FROM.get(declared, ())):
+            elif found[name][1] not in (declared, *ALSO_ACCEPTED.get(declared, ())):
                 problems.append(f"column {name} is {found[name][1]}, not {declared}")
         if problems:
             raise InputError(f"{self.name}: {'; '.join(problems)}")
-        return frame.select([_widen(*found[name], wanted).alias(name) for name, wanted in self.columns.items()])
+        return frame.select([_converted(*found[name], declared).alias(name) for name, declared in wanted.items()])
 
     def _check_streamable(self, spark: SparkSession, data_dir: str) -> None:
         """A stream reads by the declared names, and would take a column spelt otherwise for nulls."""
@@ -95,7 +100,7 @@ def snake_case(name: str) -> str:
     return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|\W+", "_", name.strip()).lower()
 
 
-def _widen(name: str, found: str, declared: str) -> Column:
+def _converted(name: str, found: str, declared: str) -> Column:
     if found == "vector":
         return vector_to_array(F.col(name))
     return F.col(name) if found == declared else F.col(name).cast(declared)
@@ -128,8 +133,8 @@ PROCESSED_PRODUCTS = InputTable(
 )
 
 _EXAMPLE_COLUMNS = {"example_id": "bigint", "features": "array<double>", "overall": "double"}
-RATING_TRAIN = InputTable("rating_train", _EXAMPLE_COLUMNS)
-RATING_TEST = InputTable("rating_test", _EXAMPLE_COLUMNS)
+RATING_TRAIN = InputTable("rating_train", _EXAMPLE_COLUMNS, optional_id="example_id")
+RATING_TEST = InputTable("rating_test", _EXAMPLE_COLUMNS, optional_id="example_id")
 
 _RECORD_COLUMNS = {"record_id": "bigint", "file_name": "string", "csv_text": "string"}
 REVIEW_RECORDS = InputTable("review_csv", _RECORD_COLUMNS)

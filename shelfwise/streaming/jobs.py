@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.audit import merge_review_totals, review_figures, review_totals
 from shelfwise.operators.categories import merge_category_years, product_categories, ratings_per_category_year
 from shelfwise.operators.correlation import price_moments
-from shelfwise.operators.examples import usable_examples
+from shelfwise.operators.examples import FEATURE_COUNT, usable_examples
 from shelfwise.operators.joins import distinct_ids, kept_for_joins
 from shelfwise.operators.ratings import RATING_FEATURES, merge_ratings, ratings_per_product
 from shelfwise.operators.reviewers import PROFILE_COLUMNS, merge_profiles, mergeable_profiles, with_votes
@@ -96,13 +96,18 @@ def stream_review_audit(
 
 
 def stream_tree_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    feature_count: int = FEATURE_COUNT,
 ) -> DataFrame:
     """Score test examples as they arrive. The first run fits and saves the tree that all runs use."""
     output = OutputFolder.resumable(spark, output_dir)
     stored = output.model("scoring_tree")
     if not stored.exists():
+        tree = RatingTree.fit(usable_examples(RATING_TRAIN.read(spark, data_dir), feature_count))
         with stored.replace() as model_folder:
-            RatingTree.fit(usable_examples(RATING_TRAIN.read(spark, data_dir))).save(spark, model_folder)
+            tree.save(spark, model_folder)
     scored = RatingTree.load(spark, stored.folder()).score(RATING_TEST.stream(spark, data_dir))
     return append_rows(scored.select("example_id", "scored", "prediction"), output.path("scored_examples"), every=every)

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from shelfwise import cli
+from shelfwise.operators.examples import usable_examples
 from shelfwise.plans.features import prepare_processed_products
 from shelfwise.plans.loading import load_product_csv, load_review_csv
 from shelfwise.plans.reviewers import reviewer_profile_summary
@@ -27,6 +28,24 @@ def test_features_may_come_as_spark_ml_vectors(spark):
     assert RATING_TRAIN.conform(given).collect() == [(0, [1.0, 2.0], 3.0)]
 
 
+def test_the_report_run_needs_only_the_columns_that_it_uses(spark, awkward_dir, tmp_path):
+    def copy(table, change):
+        change(spark.read.parquet(f"{awkward_dir}/{table}.parquet")).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    def three_features(examples):
+        vector = array_to_vector(F.slice("features", 1, 3))
+        return usable_examples(examples).select(vector.alias("features"), "overall")
+
+    copy("reviews", lambda rows: rows.select("asin", F.col("overall").cast("float")))
+    copy("products", lambda rows: rows.drop("brand").withColumnRenamed("sales_rank", "salesRank"))
+    copy("products_processed", lambda rows: rows)
+    copy("rating_train", three_features)
+    copy("rating_test", three_features)
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    cli.main(["run_report_tasks", *folders, "--features", "3"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "run_report_tasks", awkward_dir)
+
+
 def test_loaded_tables_serve_as_inputs(spark, awkward_dir, tmp_path):
     load_review_csv(spark, awkward_dir, tmp_path)
     assert_matches_sql(reviewer_profile_summary(spark, tmp_path), "reviewer_profile_report", awkward_dir)
