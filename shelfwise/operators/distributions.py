@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite, ratio_of_sums, total
+from shelfwise.operators.frames import union_all
+from shelfwise.sources.local import local_frame
 from shelfwise.sources.workspace import ScratchTable
 
 QUANTILES = {"min": 0.0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "max": 1.0}
@@ -36,12 +38,6 @@ def null_count(name: str) -> Column:
     return F.count_if(F.col(name).isNull()).alias(f"num_nulls_{name}")
 
 
-def long_form(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row of ``keys``, ``metric`` and ``value`` per row and column; null for NaN and infinities."""
-    numbers = frame.select(*keys, *[finite(F.col(name).cast("double")).alias(name) for name in columns])
-    return numbers.unpivot(list(keys), list(columns), "metric", "value")
-
-
 def describe(
     frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), *, range_rows: int = RANGE_ROWS
 ) -> DataFrame:
@@ -56,27 +52,32 @@ def describe(
     ranges, and each range that holds none of the wanted positions is reduced to one row.
     """
     series = [*keys, "metric"]
-    values = long_form(frame, columns, keys).withColumn("rows", F.lit(1))
+    values = _long_form(frame, columns, keys).withColumn("rows", F.lit(1))
     if not keys:
-        every_metric = frame.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("metric"))
-        values = values.unionByName(every_metric, allowMissingColumns=True)
+        # A blank row for each column makes it appear even if the input is empty.
+        blanks = local_frame(frame.sparkSession, [{"metric": name} for name in columns], "metric string")
+        values = union_all([values, blanks])
     counted = values.groupBy(*series, "value").agg(total("rows").alias("rows"), F.lit(0.0).alias("scatter"))
     return _statistics(_narrowed(ScratchTable(counted), series, range_rows), series)
 
 
+def _long_form(frame: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """One row of ``keys``, ``metric`` and ``value`` per row and column; null for NaN and infinities."""
+    numbers = frame.select(*keys, *[finite(F.col(name).cast("double")).alias(name) for name in columns])
+    return numbers.unpivot(list(keys), list(columns), "metric", "value")
+
+
 def _narrowed(histogram: ScratchTable, series: list[str], range_rows: int) -> DataFrame:
+    """The histogram with the same statistics, but with no series longer than a few ranges."""
     while histogram.row_count > RANGES_PER_TASK * range_rows:
         rows_per_range = max(range_rows, math.ceil(histogram.row_count / MAX_RANGES))
         longest = histogram.rows.groupBy(*series).count().agg(F.max("count")).first()[0]
         if longest <= RANGES_PER_TASK * rows_per_range:
             break
-        ranges = math.ceil(histogram.row_count / rows_per_range)
-        ranged = ScratchTable(
-            histogram.rows.repartitionByRange(ranges, *series, "value").withColumn("range", F.spark_partition_id())
-        )
-        histogram.discard()
-        histogram = ScratchTable(_reduce_unwanted_ranges(ranged.rows, series))
-        ranged.discard()
+        ranges = histogram.rows.repartitionByRange(math.ceil(histogram.row_count / rows_per_range), *series, "value")
+        # Range bounds come from a sample, so the ranges are written down before they are read twice.
+        ranged = ScratchTable(ranges.withColumn("range", F.spark_partition_id()), replacing=histogram)
+        histogram = ScratchTable(_reduce_unwanted_ranges(ranged.rows, series), replacing=ranged)
     return histogram.rows
 
 

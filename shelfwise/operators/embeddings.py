@@ -11,12 +11,16 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import SEED, total
 from shelfwise.functions.text import title_tokens
+from shelfwise.operators.frames import union_all
 from shelfwise.operators.joins import aggregate_entries, lookup
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.workspace import ScratchTable
 
 MIN_COUNT = 100
 
+# The vectors of this many words may be broadcast, for training and for embedding: about 200 MB.
+MAX_BROADCAST_WORDS = 1_000_000
+
 # Each training task fits a copy of the model and the copies are averaged. So a task needs enough
 # text to learn from, and more tasks than cores are used only to keep each one short.
 MIN_TRAINING_TASKS = 4
@@ -32,7 +36,7 @@ class EmbeddingSettings:
     window: int = 5
     min_count: int = MIN_COUNT
     seed: int = SEED
-    max_trained_words: int = 1_000_000
+    max_trained_words: int = MAX_BROADCAST_WORDS
 
 
 def vocabulary(titles: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -43,9 +47,10 @@ def vocabulary(titles: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A table of ``word`` and ``vector``, which is all there is to save, and the length of a vector."""
+    """A table of ``word`` and ``vector``, with the number of its rows and the length of a vector."""
 
     table: DataFrame
+    word_count: int
     size: int
 
     @classmethod
@@ -55,17 +60,18 @@ class WordVectors:
         If there are more words than Word2Vec may hold, it trains the most frequent ones, and each
         of the others gets the mean vector of the titles that it stands in.
         """
-        spark = titles.sparkSession
         words = ScratchTable(vocabulary(titles, settings.min_count), tokens=total("occurrences"))
         if not words.row_count:
-            return cls(local_frame(spark, [], "word string, vector array<double>"), settings.size)
-        if words.row_count <= settings.max_trained_words:
-            return cls(_train(titles, settings, settings.min_count, words.metrics["tokens"]), settings.size)
-
-        threshold = _lowest_trainable_count(words.rows, settings.max_trained_words)
-        trained = cls(_train(titles, settings, threshold, words.metrics["tokens"]), settings.size)
-        rare = trained._from_context(titles, words.rows.where(F.col("occurrences") < threshold), settings.seed)
-        return cls(ScratchTable(trained.table.unionByName(rare)).rows, settings.size)
+            table = local_frame(titles.sparkSession, [], "word string, vector array<double>")
+        elif words.row_count <= settings.max_trained_words:
+            table = _train(titles, settings, settings.min_count, words.metrics["tokens"]).rows
+        else:
+            threshold = _lowest_trainable_count(words.rows, settings.max_trained_words)
+            frequent = _train(titles, settings, threshold, words.metrics["tokens"])
+            trained = cls(frequent.rows, frequent.row_count, settings.size)
+            rare = trained._from_context(titles, words.rows.where(F.col("occurrences") < threshold), settings.seed)
+            table = ScratchTable(union_all([trained.table, rare])).rows
+        return cls(table, words.row_count, settings.size)
 
     def embed_titles(self, frame: DataFrame) -> DataFrame:
         """Add ``token_count``, ``known_count`` and ``title_vector`` to every row.
@@ -73,14 +79,18 @@ class WordVectors:
         The vector is the mean over all tokens, where a word outside the vocabulary counts as zeros.
         """
         tokenized = frame.withColumn("_tokens", title_tokens(F.col("title")))
-        return aggregate_entries(tokenized, "_tokens", self.table, "word", **self._pooling())
+        return aggregate_entries(tokenized, "_tokens", self.table, "word", counted_small=self._few, **self._pooling())
 
     def embed_products(self, frame: DataFrame) -> DataFrame:
         """The same columns as one row per non-null ``asin``, over the tokens of all of its titles."""
         identified = frame.where(F.col("asin").isNotNull())
         tokens = identified.select("asin", F.explode(title_tokens(F.col("title"))).alias("word"))
         pooling = [aggregate.alias(name) for name, aggregate in self._pooling().items()]
-        return lookup(tokens, self.table, "word").groupBy("asin").agg(*pooling)
+        return lookup(tokens, self.table, "word", counted_small=self._few).groupBy("asin").agg(*pooling)
+
+    @property
+    def _few(self) -> bool:
+        return self.word_count <= MAX_BROADCAST_WORDS
 
     def _pooling(self) -> dict[str, Column]:
         means = [total(F.get("vector", place)) / F.count("*") for place in range(self.size)]
@@ -102,7 +112,7 @@ class WordVectors:
         return lookup(contexts, words, "word", "left_semi").groupBy("word").agg(vector.alias("vector"))
 
 
-def _train(titles: DataFrame, settings: EmbeddingSettings, min_count: int, tokens: int) -> DataFrame:
+def _train(titles: DataFrame, settings: EmbeddingSettings, min_count: int, tokens: int) -> ScratchTable:
     cores = titles.sparkSession.sparkContext.defaultParallelism
     tasks = max(MIN_TRAINING_TASKS, min(cores, tokens // MIN_TOKENS_PER_TASK), tokens // MAX_TOKENS_PER_TASK)
     trainer = Word2Vec(
@@ -114,7 +124,7 @@ def _train(titles: DataFrame, settings: EmbeddingSettings, min_count: int, token
         numPartitions=tasks,
     )
     model = trainer.fit(titles.select(title_tokens(F.col("title")).alias("tokens")))
-    return ScratchTable(model.getVectors().select("word", vector_to_array("vector").alias("vector"))).rows
+    return ScratchTable(model.getVectors().select("word", vector_to_array("vector").alias("vector")))
 
 
 def _lowest_trainable_count(words: DataFrame, limit: int) -> int:

@@ -6,9 +6,12 @@ executor costs part of one step.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,14 +64,11 @@ def connected_components(graph: ProductGraph, remainder_links: int = REMAINDER_L
     links, contractions = ScratchTable(graph.links), []
     while links.row_count:
         if contractions and links.row_count <= remainder_links:
-            remainder = links.rows.groupBy(F.lit(True))
-            contractions.append(
-                ScratchTable(remainder.applyInArrow(graph_tasks.merge_linked_nodes, "node bigint, leader bigint"))
-            )
+            leaders = _in_one_task(links.rows, graph_tasks.merge_linked_nodes, "node bigint, leader bigint")
+            contractions.append(ScratchTable(leaders))
             break
         contractions.append(ScratchTable(_choose_leaders(links.rows, seed=len(contractions))))
-        spent, links = links, ScratchTable(_links_between_groups(links.rows, contractions[-1].rows))
-        spent.discard()
+        links = ScratchTable(_links_between_groups(links.rows, contractions[-1].rows), replacing=links)
 
     members = graph.nodes.rows.select("asin", F.col("node").alias("leader"))
     members = _with_family(members, _families(contractions), level=0)
@@ -77,6 +77,7 @@ def connected_components(graph: ProductGraph, remainder_links: int = REMAINDER_L
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Per linked node: whichever of itself and its neighbours has the lowest hash."""
     source_hash, target_hash = F.xxhash64(F.lit(seed), "source"), F.xxhash64(F.lit(seed), "target")
     offers = links.select(
         F.explode(F.array("source", "target")).alias("node"),
@@ -128,17 +129,15 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     weighted = salted.persisted(max_partitions=1 + stored.row_count // MIN_LINKS_PER_TASK)
 
     node_count = max(graph.nodes.row_count, 1)
-    base, received, spent = 1 / node_count, links.select("source", F.lit(0.0).alias("received")).limit(0), None
+    base, received, sums = 1 / node_count, links.select("source", F.lit(0.0).alias("received")).limit(0), None
     score = 1 + damping * or_zero("received")
+    passed_on = F.sum(score / F.col("out_degree")).alias("sum")
     try:
         for _ in range(iterations):
-            arriving = weighted.join(received, "left").groupBy(F.col("target").alias("source"))
-            sums = ScratchTable(arriving.agg(F.sum(score / F.col("out_degree")).alias("sum")), all=total("sum"))
+            arrived = weighted.join(received, "left").groupBy("target").agg(passed_on)
+            sums = ScratchTable(arrived, replacing=sums, all=total("sum"))
             earlier_base, base = base, (1 - damping * base * sums.metrics["all"]) / node_count
-            received = sums.rows.select("source", (F.col("sum") * (earlier_base / base)).alias("received"))
-            if spent:
-                spent.discard()
-            spent = sums
+            received = sums.rows.select("target", F.col("sum") * (earlier_base / base)).toDF("source", "received")
     finally:
         weighted.rows.unpersist()
 
@@ -156,17 +155,14 @@ def propagated_prices(graph: ProductGraph, remainder_links: int = REMAINDER_LINK
     """
     nodes = graph.nodes.rows
     frontier = nodes.where(F.col("price").isNotNull()).select("node", "price", F.lit(0).alias("step"))
-    filled, links, spent = [frontier], graph.links, None
+    filled, links, waiting = [frontier], graph.links, None
     for step in count(1):
-        waiting = ScratchTable(lookup(links, frontier.select(F.col("node").alias("source")), "source", "left_anti"))
-        if spent:
-            spent.discard()
-        links, spent = waiting.rows, waiting
-        prices = frontier.select(F.col("node").alias("target"), "price")
+        unserved = lookup(links, frontier.select(F.col("node").alias("source")), "source", "left_anti")
+        waiting = ScratchTable(unserved, replacing=waiting)
+        links, prices = waiting.rows, frontier.select(F.col("node").alias("target"), "price")
         if step > 1 and waiting.row_count <= remainder_links:
-            remainder = lookup(links, prices, "target").groupBy(F.lit(True))
-            schema = "node bigint, price double, step int"
-            filled.append(remainder.applyInArrow(lambda rows: graph_tasks.spread_prices(rows, step), schema))
+            spread = partial(graph_tasks.spread_prices, first_step=step)
+            filled.append(_in_one_task(lookup(links, prices, "target"), spread, "node bigint, price double, step int"))
             break
         offers = lookup(links, prices, "target", "inner").groupBy(F.col("source").alias("node"))
         reached = ScratchTable(offers.agg(F.avg("price").alias("price"), F.lit(step).alias("step")))
@@ -179,3 +175,8 @@ def propagated_prices(graph: ProductGraph, remainder_links: int = REMAINDER_LINK
 
     prices = union_all(filled).toDF("node", "filled_price", "fill_round")
     return nodes.join(prices, "node", "left").select("asin", "filled_price", "fill_round")
+
+
+def _in_one_task(remainder: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Only for links that have been counted and found few."""
+    return remainder.groupBy(F.lit(True)).applyInArrow(lambda links: finish(links), schema)

@@ -30,17 +30,24 @@ HOT_KEY_SAMPLE = 0.02
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "left", *, skewed_like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    *,
+    counted_small: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows with any skew to a table that has few rows per key. Null keys match nothing.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table that passes the size
-    check is broadcast. A larger one is joined by a salted shuffle, after a pass that finds the hot
-    keys. Where ``rows`` are costly, that pass can read the same key from ``skewed_like`` instead.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table is broadcast if it passes
+    the size check here, or if the caller has counted it and says so by ``counted_small``. Any other
+    is joined by a salted shuffle, after a pass that finds the hot keys. Where ``rows`` are costly,
+    that pass can read the same key from ``skewed_like`` instead.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
-    if within_broadcast_limit(table):
+    if counted_small or within_broadcast_limit(table):
         # Without the hint, adaptive execution may still fall back to a shuffle, and an unsalted one.
         return rows.join(F.broadcast(table), key, how)
     return SaltedRows.of(rows, key, skewed_like).join(table, how)
@@ -163,7 +170,9 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*order).withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def aggregate_entries(rows: DataFrame, entries: str, table: DataFrame, key: str, **results: Column) -> DataFrame:
+def aggregate_entries(
+    rows: DataFrame, entries: str, table: DataFrame, key: str, *, counted_small: bool = False, **results: Column
+) -> DataFrame:
     """Replace each row's list ``entries`` by aggregates over the rows of ``table`` that it names.
 
     Every row stays, with or without a list. Its other columns travel beside its first entry only,
@@ -174,7 +183,7 @@ def aggregate_entries(rows: DataFrame, entries: str, table: DataFrame, key: str,
     is_first = F.coalesce("_position", F.lit(0)) == 0
     narrow = unnested.select(ROW_ID, F.when(is_first, F.struct(*kept)).alias("_row"), "_entry")
     return (
-        lookup(narrow, table.withColumnRenamed(key, "_entry"), "_entry")
+        lookup(narrow, table.withColumnRenamed(key, "_entry"), "_entry", counted_small=counted_small)
         .groupBy(ROW_ID)
         .agg(
             F.first("_row", ignorenulls=True).alias("_row"),

@@ -51,7 +51,7 @@ class ProductEncoder:
     def load(cls, spark: SparkSession, folder: str) -> ProductEncoder:
         """Read back what ``save`` wrote."""
         saved = files.read_json(spark, f"{folder}/encoder.json")
-        words = WordVectors(spark.read.parquet(f"{folder}/word_vectors"), saved["vector_size"])
+        words = WordVectors(spark.read.parquet(f"{folder}/word_vectors"), saved["word_count"], saved["vector_size"])
         categories = CategoryDictionary.of(spark.read.parquet(f"{folder}/categories"))
         return cls(PriceFill(**saved["prices"]), words, categories)
 
@@ -59,7 +59,7 @@ class ProductEncoder:
         """Write the encodings into a folder that holds none yet."""
         self.words.table.write.parquet(f"{folder}/word_vectors")
         self.categories.entries.write.parquet(f"{folder}/categories")
-        saved = {"prices": asdict(self.prices), "vector_size": self.words.size}
+        saved = {"prices": asdict(self.prices), "word_count": self.words.word_count, "vector_size": self.words.size}
         files.write_json(spark, f"{folder}/encoder.json", saved)
 
     def encode(self, products: DataFrame) -> DataFrame:

@@ -32,8 +32,10 @@ def approximate_quantiles(
         estimates = F.percentile_approx(value, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
         return F.struct(F.lit(name).alias("metric"), F.count(value).alias("value_count"), estimates.alias("estimates"))
 
+    # One task merges a group's sketches, so their number follows the cluster's size and not the data's.
+    fewer_partitions = frame.coalesce(2 * frame.sparkSession.sparkContext.defaultParallelism)
     return (
-        aggregate_to_rows(frame, map(sketch, columns), keys)
+        aggregate_to_rows(fewer_partitions, map(sketch, columns), keys)
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
         .select(*keys, "metric", "percent", "value_count", F.get("estimates", "position").alias("estimate"))
     )

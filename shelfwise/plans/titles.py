@@ -59,7 +59,7 @@ def title_embedding_report(
     report = synonyms(asked, learnt.table).select(
         F.col("word").alias("query_word"),
         F.lit(embedded.count()).cast("bigint").alias("count_total"),
-        F.lit(learnt.table.count()).cast("bigint").alias("size_vocabulary"),
+        F.lit(learnt.word_count).cast("bigint").alias("size_vocabulary"),
         "synonym_count",
         "synonyms",
         "similarities",

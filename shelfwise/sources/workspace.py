@@ -43,10 +43,10 @@ class ScratchTable:
 
     It outlives any executor, starts a fresh lineage and has a true size, by which Spark decides
     whether to broadcast it. ``row_count`` and the aggregates given as ``metrics`` are taken during
-    the write and cost no further pass.
+    the write and cost no further pass. In a loop, ``replacing`` names the table to discard afterwards.
     """
 
-    def __init__(self, frame: DataFrame, **metrics: Column):
+    def __init__(self, frame: DataFrame, replacing: ScratchTable | None = None, **metrics: Column):
         spark = frame.sparkSession
         observation = Observation()
         aggregates = [metric.alias(name) for name, metric in {"row_count": F.count("*"), **metrics}.items()]
@@ -55,6 +55,8 @@ class ScratchTable:
         self.rows: DataFrame = spark.read.schema(frame.schema).parquet(f"{self._folder}/rows")
         self.metrics: dict = observation.get
         self.row_count: int = self.metrics["row_count"]
+        if replacing:
+            replacing.discard()
 
     def discard(self) -> None:
         """Free the space now instead of when the application ends."""

@@ -87,7 +87,8 @@ def test_long_chains_are_followed_to_their_end(spark, tmp_path):
     assert_same_rows(propagate_prices(spark, data_dir).collect(), plain_prices(data_dir))
 
 
-def test_distributed_steps_alone_reach_the_same_results(spark, sample_dir):
+def test_distributed_steps_alone_reach_the_same_results(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("shelfwise.operators.graph.MAX_UNION_WIDTH", 3)
     graph = ProductGraph.of(PRODUCTS.read(spark, sample_dir))
     assert_same_rows(connected_components(graph, remainder_links=0).collect(), plain_components(sample_dir))
     assert_same_rows(propagated_prices(graph, remainder_links=0).collect(), plain_prices(sample_dir))
