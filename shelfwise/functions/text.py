@@ -23,6 +23,11 @@ def title_or_unknown(title: Column) -> Column:
     return F.coalesce(null_if_empty(title), F.lit(UNKNOWN_TITLE))
 
 
+def neutral_lower(text: Column) -> Column:
+    """Lower case by Unicode's language-neutral rules. Plain ``lower`` follows the JVM's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def title_tokens(title: Column) -> Column:
     """The lower-cased title cut at every space. Empty tokens stay, so joining them restores it."""
-    return F.split(F.lower(title_or_unknown(title)), " ", -1)
+    return F.split(neutral_lower(title_or_unknown(title)), " ", -1)

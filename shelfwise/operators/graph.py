@@ -20,6 +20,7 @@ from shelfwise.functions.numbers import finite, or_zero, total
 from shelfwise.operators import graph_tasks
 from shelfwise.operators.frames import union_all
 from shelfwise.operators.joins import SaltedRows, lookup
+from shelfwise.sources.local import local_frame
 from shelfwise.sources.workspace import ScratchTable
 
 # When an iteration has worked its links down to this many, one task finishes them. That saves the
@@ -129,7 +130,8 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     weighted = salted.persisted(max_partitions=1 + stored.row_count // MIN_LINKS_PER_TASK)
 
     node_count = max(graph.nodes.row_count, 1)
-    base, received, sums = 1 / node_count, links.select("source", F.lit(0.0).alias("received")).limit(0), None
+    base, sums = 1 / node_count, None
+    received = local_frame(links.sparkSession, [], "source bigint, received double")
     score = 1 + damping * or_zero("received")
     passed_on = F.sum(score / F.col("out_degree")).alias("sum")
     try:

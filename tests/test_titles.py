@@ -60,7 +60,16 @@ def recall(ids, vectors, neighbours, similarities):
     return (listed >= np.partition(cosines, -count)[:, [-count]] - 1e-5).mean()
 
 
-def test_lower_casing_is_language_neutral_and_long_titles_stay_whole(spark, tmp_path):
+@pytest.fixture
+def turkish_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    before = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    yield
+    locale.setDefault(before)
+
+
+def test_lower_casing_is_language_neutral_and_long_titles_stay_whole(spark, tmp_path, turkish_locale):
     titles = ["İI ΟΔΟΣ ẞ", "A B\tC  D ", "Word " * 5000]
     data_dir = write_tables(tmp_path, products_processed=[(None, title, None) for title in titles])
     assert_same_rows(title_tokens(spark, data_dir).collect(), [(None, tokens(title)) for title in titles])
