@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from shelfwise.sources.workspace import ScratchTable
 
 VALID_FOLD = 0
 TEST_FOLD = -1
-# Stands for an absent feature. All real values are at least 0, so one split sets it apart.
+# Stands for an absent feature. It lies below any real count, price or rank, so one split sets it apart.
 ABSENT = -1.0
 
 
@@ -91,17 +92,20 @@ class ProductEncoder:
 
 
 def rating_examples(reviews: DataFrame, product_features: DataFrame, test_from: int = START_OF_2018) -> DataFrame:
-    """Weighted examples of ``fold``, ``overall``, ``weight`` and ``features`` for the listed products.
+    """One weighted example per listed product and ``fold`` of its reviews.
 
-    Reviews of one product with the same fold and rating have the same features, so they become one
-    row with a weight. Even the most reviewed product makes only a few rows.
+    These reviews have the same features, so a tree splits and predicts alike whether it sees each of
+    them or only their number (``weight``) and mean (``overall``). Even the most reviewed product
+    makes five rows. The ``variance`` within a row is error that no tree can remove.
 
     The features begin with the mean and count of the product's training ratings. A training example
     sees neither its own fold nor the validation fold in them, or a tree would read its label there.
     """
     is_test, fold = F.col("unix_review_time") >= test_from, F.col("fold")
     drawn = F.when(is_test, TEST_FOLD).otherwise(random_fold(*reviews.columns))
-    counted = dated_ratings(reviews).groupBy("asin", drawn.alias("fold"), "overall").agg(F.count("*").alias("weight"))
+    counted = dated_ratings(reviews).groupBy("asin", drawn.alias("fold")).agg(
+        F.count("*").alias("weight"), F.avg("overall").alias("overall"), F.var_pop("overall").alias("variance")
+    )
 
     def visible(amount: Column) -> Column:
         def in_fold(number: int) -> Column:
@@ -115,7 +119,8 @@ def rating_examples(reviews: DataFrame, product_features: DataFrame, test_from:
     return (
         counted.withColumn("rating_features", _vector([F.try_divide(stars, count), count]))
         .join(product_features, "asin")
-        .select("fold", "overall", "weight", F.concat("rating_features", "product_features").alias("features"))
+        .withColumn("features", F.concat("rating_features", "product_features"))
+        .select("fold", "weight", "overall", "variance", "features")
     )
 
 
@@ -141,14 +146,18 @@ class CatalogRatingModel:
         train, test = examples.where(fold != TEST_FOLD), examples.where(fold == TEST_FOLD)
 
         search = DepthSearch.run(train, fold == VALID_FOLD)
-        test_rows, test_rmse = search.best_tree.evaluate(test)
+        test_rows, error_of_means = search.best_tree.evaluate(test)
         miss = label - train.agg(ratio_of_sums(weight * label, weight)).scalar()
+        within, baseline = test.agg(
+            F.sqrt(ratio_of_sums(weight * F.col("variance"), weight)),
+            F.sqrt(ratio_of_sums(weight * (F.col("variance") + miss**2), weight)),
+        ).first()
         report = {
             "train_rows": search.train_rows,
             "test_rows": test_rows,
             "best_depth": search.best_depth,
-            "test_rmse": test_rmse,
-            "baseline_rmse": test.agg(F.sqrt(ratio_of_sums(weight * miss**2, weight))).first()[0],
+            "test_rmse": None if error_of_means is None else math.hypot(error_of_means, within),
+            "baseline_rmse": baseline,
         }
         schema = "train_rows bigint, test_rows bigint, best_depth int, test_rmse double, baseline_rmse double"
         return cls(encoder, search.best_tree), local_frame(reviews.sparkSession, [report], schema)

@@ -177,6 +177,8 @@ def _read_nodes(spark: SparkSession, model_path: str) -> dict[int, Node]:
         if row["leftChild"] >= 0:
             feature_index, (threshold,) = row["split"]["featureIndex"], row["split"]["leftCategoriesOrThreshold"]
             pending += [(saved[row["rightChild"]], 2 * node_id + 1), (saved[row["leftChild"]], 2 * node_id)]
-        rows, impurity = int(row["impurityStats"][0]), max(row["impurity"], 0.0)
-        nodes[node_id] = Node(node_id, feature_index, threshold, rows, row["prediction"], impurity)
+        # The saved impurity is -1 in a leaf for which no split was possible, so it is worked out anew.
+        rows, labels, squares = row["impurityStats"]
+        impurity = max((squares - labels * labels / rows) / rows, 0.0)
+        nodes[node_id] = Node(node_id, feature_index, threshold, int(rows), row["prediction"], impurity)
     return nodes

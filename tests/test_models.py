@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.reviews import START_OF_2018
 from shelfwise.operators.examples import example_fold, usable_examples
-from shelfwise.operators.rating_model import TEST_FOLD, VALID_FOLD, rating_examples
+from shelfwise.operators.rating_model import TEST_FOLD, VALID_FOLD, CatalogRatingModel, rating_examples
 from shelfwise.operators.selection import DepthSearch
 from shelfwise.operators.trees import RatingTree
 from shelfwise.plans import models
-from shelfwise.sources.inputs import RATING_TRAIN, REVIEWS
+from shelfwise.sources.inputs import PRODUCTS, RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.stored import StoredModel
 from tests.made_up import write_tables
@@ -161,6 +161,14 @@ def test_a_constant_label_gives_a_single_leaf(spark, tmp_path):
     assert_same_rows(models.tree_nodes(spark, data_dir).collect(), [(1, None, None, 500, 4.1, 0.0)])
 
 
+def test_a_leaf_that_cannot_be_split_keeps_its_variance(spark, tmp_path):
+    rows = [(number, [float(number % 2)] * 12, 1.0 + number % 4) for number in range(40)]
+    data_dir = write_tables(tmp_path, rating_train=rows, rating_test=rows)
+    expected = [(1, 40, 2.5, 1.25), (2, 20, 2.0, 1.0), (3, 20, 3.0, 1.0)]
+    assert_same_rows(models.tree_nodes(spark, data_dir).drop("feature_index", "threshold").collect(), expected)
+    assert models.rating_tree_report(spark, data_dir).collect() == [(40, 40, 1, 1.0, 1.0)]
+
+
 def test_what_lacks_training_rows_is_null(spark, tmp_path):
     example = (1, [1.0] * 12, 3.0)
     data_dir = write_tables(tmp_path, rating_train=[(1, [1.0], 3.0)], rating_test=[example])
@@ -215,6 +223,12 @@ def test_the_catalog_model_is_tested_on_later_reviews_and_saved(spark, request,
     assert set(predictions) == {row["asin"] for row in table_rows(data_dir, "products")} - {None}
     assert all(1 <= prediction <= 5 for prediction in predictions.values())
 
+    reviews, is_later = REVIEWS.read(spark, data_dir), F.col("unix_review_time") >= START_OF_2018
+    forecast = CatalogRatingModel.load(spark, saved).predict(reviews.where(~is_later), PRODUCTS.read(spark, data_dir))
+    tested = reviews.where(is_later).join(forecast, "asin").collect()
+    misses = np.array([row.overall - row.prediction for row in tested if is_finite(row.overall)])
+    assert report.test_rmse == (pytest.approx(rmse(misses, 0)) if len(misses) else None)
+
 
 def test_no_example_sees_a_rating_that_it_must_not(spark):
     rng = random.Random(8)
