@@ -52,14 +52,14 @@ class CategoryDictionary:
         """Number the non-null values of ``category`` from 0 by falling row count, ties by name."""
         categorized = frame.where(F.col("category").isNotNull())
         counts = categorized.groupBy("category").agg(F.count("*").alias("product_count"))
-        order = [F.desc("product_count"), F.asc("category")]
-        leading = counts.orderBy(*order).take(MAX_LOCAL_CATEGORIES + 1)
-        if len(leading) > MAX_LOCAL_CATEGORIES:
-            numbered = _numbered(counts, order, "category_index")
+        found = counts.take(MAX_LOCAL_CATEGORIES + 1)
+        if len(found) > MAX_LOCAL_CATEGORIES:
+            numbered = _numbered(counts, [F.desc("product_count"), F.asc("category")], "category_index")
             return cls.of(ScratchTable(numbered.select("category", "category_index", "product_count")).rows)
-        entries = [{**row.asDict(), "category_index": index} for index, row in enumerate(leading)]
+        found.sort(key=lambda row: (-row.product_count, row.category))
+        entries = [{**row.asDict(), "category_index": index} for index, row in enumerate(found)]
         schema = "category string, category_index int, product_count bigint"
-        tiers = Counter(row.product_count for row in leading)
+        tiers = Counter(row.product_count for row in found)
         return cls(local_frame(frame.sparkSession, entries, schema), list(tiers.items()))
 
     @classmethod

@@ -7,14 +7,12 @@ side is nearly always an aggregate on the join key, which rules that out, so hot
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelfwise.session import shuffle_partitions
 from shelfwise.sources.local import local_frame
@@ -134,22 +132,14 @@ class SaltedRows:
 def _hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
     spark = rows.sparkSession
     shares = 2 * shuffle_partitions(spark)
-    counts = (
-        rows.select(key)
-        .sample(fraction=HOT_KEY_SAMPLE, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("seen"))
-        .orderBy(F.desc("is_total"), F.desc("seen"))
-        .take(1 + shares)
-    )
-    hot = [
-        {"_hot_key": row[key], "_slices": math.ceil(shares * row.seen / counts[0].seen)}
-        for row in counts[1:]
-        if shares * row.seen > counts[0].seen
-    ]
-    log.info("Joining on %s by a shuffle, with %d hot keys salted.", key, len(hot))
-    schema = StructType().add("_hot_key", rows.schema[key].dataType).add("_slices", "integer")
-    return local_frame(spark, hot, schema) if hot else None
+    sample = rows.select(F.col(key).alias("_hot_key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy("_hot_key").count()
+    filled = F.ceil(shares * F.col("count") / counts.agg(F.sum("count")).scalar()).cast("int")
+    hot = counts.select("_hot_key", filled.alias("_slices")).where(F.col("_slices") > 1)
+    # Both sides of the join must see the very same list, so it is fetched and not computed twice.
+    found = [row.asDict() for row in hot.collect()]
+    log.info("Joining on %s by a shuffle, with %d hot keys salted.", key, len(found))
+    return local_frame(spark, found, hot.schema) if found else None
 
 
 def _slice_count() -> Column:

@@ -115,7 +115,9 @@ def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: Sear
         lambda cell: neighbour_tasks.fit_centres(cell, min_members=2 * (count + 1), recall=recall),
         "cell bigint, branch bigint, centre array<double>, probes bigint",
     )
-    centres_per_slice = centres.join(cells, "cell").select(
+    # A large cell has very many slices, so its centres are copied for them by many tasks.
+    dealt = centres.join(cells, "cell").repartition(shuffle_partitions(cells.sparkSession), "cell", "branch")
+    centres_per_slice = dealt.select(
         *centres.columns, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     )
     sliced = rows.select(*placed.columns, random_fold("id", folds=F.col("slices")).alias("slice"))
