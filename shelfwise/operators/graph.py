@@ -71,8 +71,8 @@ def connected_components(graph: ProductGraph, remainder_links: int = REMAINDER_L
         contractions.append(ScratchTable(_choose_leaders(links.rows, seed=len(contractions))))
         links = ScratchTable(_links_between_groups(links.rows, contractions[-1].rows), replacing=links)
 
-    members = graph.nodes.rows.select("asin", F.col("node").alias("leader"))
-    members = _with_family(members, _families(contractions), level=0)
+    alone = graph.nodes.rows.select("asin", F.col("node").alias("leader"))
+    members = ScratchTable(_with_family(alone, _families(contractions), level=0).select("asin", "family")).rows
     families = members.groupBy("family").agg(F.min("asin").alias("component"), F.count("*").alias("component_size"))
     return lookup(members, ScratchTable(families).rows, "family").select("asin", "component", "component_size")
 

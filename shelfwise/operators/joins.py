@@ -73,9 +73,9 @@ def kept_for_joins(table: DataFrame, key: str) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def distinct_ids(products: DataFrame) -> DataFrame:
+def distinct_ids(frame: DataFrame) -> DataFrame:
     """The distinct non-null values of ``asin``."""
-    return products.select("asin").where(F.col("asin").isNotNull()).distinct()
+    return frame.select("asin").where(F.col("asin").isNotNull()).distinct()
 
 
 def absent_from(aggregated: DataFrame, keys: DataFrame, key: str) -> DataFrame:

@@ -15,6 +15,8 @@ from shelfwise.sources.workspace import ScratchTable
 PROFILE_METRICS = ("number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes")
 PROFILE_COLUMNS = ("reviewer_id", *PROFILE_METRICS)
 
+MAX_BROADCAST_CATEGORIES = 100_000
+
 
 def with_votes(reviews: DataFrame) -> DataFrame:
     """Add ``helpful_votes`` and ``total_votes`` after ``helpful``.
@@ -105,19 +107,20 @@ def category_mix(reviews: DataFrame, products: DataFrame) -> DataFrame:
     The id with the most categories may be a placeholder that has all of them and many reviews. Its
     reviews are joined to its first category only, and credited to the others in the last step.
     """
-    categories = product_categories(products).where(F.col("category").isNotNull())
+    categories = ScratchTable(product_categories(products).where(F.col("category").isNotNull())).rows
     spans = categories.groupBy("asin").agg(F.count("*").alias("width"), F.min("category"))
     widest, width, first = spans.orderBy(F.desc("width"), "asin").first() or ("", 0, "")
     is_widest, is_spanned = F.col("asin") == widest, F.col("spanned").isNotNull()
     spanned = categories.where(is_widest).select("category", F.lit(True).alias("spanned"))
-    joined_to = lookup(categories.where(~is_widest | (F.col("category") == first)), spanned, "category")
+    joined_to = categories.where(~is_widest | (F.col("category") == first))
 
     signed = reviews.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", "asin")
-    counted = (
-        lookup(signed, ScratchTable(joined_to).rows, "asin", "inner")
-        .groupBy("reviewer_id", "category", "spanned")
+    per_category = (
+        lookup(signed, joined_to, "asin", "inner")
+        .groupBy("reviewer_id", "category")
         .agg(F.count_if(~is_widest).alias("direct"), F.count_if(is_widest).alias("credit"))
     )
+    counted = lookup(per_category, spanned, "category", counted_small=width <= MAX_BROADCAST_CATEGORIES)
 
     def best(among: Column, bonus: Column) -> Column:
         top = F.min(F.when(among, F.struct((-F.col("direct")).alias("order"), "category")))
