@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.session import shuffle_partitions
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.workspace import ScratchTable
+from shelfwise.sources.workspace import Counted, ScratchTable
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +26,13 @@ ROW_ID = "_row_id"
 # The share of the rows that is counted to find hot keys. It steers balance only, never the result.
 HOT_KEY_SAMPLE = 0.02
 
+# Files can compress to almost nothing, so a table must have few rows as well as few bytes to be broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Counted,
     key: str,
     how: str = "left",
     *,
@@ -45,18 +48,26 @@ def lookup(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
+    frame = table.rows if isinstance(table, Counted) else table
     if counted_small or within_broadcast_limit(table):
         # Without the hint, adaptive execution may still fall back to a shuffle, and an unsalted one.
-        return rows.join(F.broadcast(table), key, how)
-    return SaltedRows.of(rows, key, skewed_like).join(table, how)
+        return rows.join(F.broadcast(frame), key, how)
+    # Without this hint, Spark would broadcast a table of many rows because its files are small.
+    return SaltedRows.of(rows, key, skewed_like).join(frame.hint("merge") if _has_few_bytes(frame) else frame, how)
 
 
-def within_broadcast_limit(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+def within_broadcast_limit(table: DataFrame | Counted) -> bool:
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold`` and ``MAX_BROADCAST_ROWS``.
 
-    The size follows from the bytes of the files that the table is computed from, as if no filter
-    or aggregate on the way removed a row. So a table over a large input never passes.
+    The bytes are Spark's estimate from the files that the table is computed from. Rows are counted
+    only if those files are small, so the count is cheap.
     """
+    if isinstance(table, Counted):
+        return table.row_count <= MAX_BROADCAST_ROWS and _has_few_bytes(table.rows)
+    return _has_few_bytes(table) and table.count() <= MAX_BROADCAST_ROWS
+
+
+def _has_few_bytes(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
@@ -64,8 +75,9 @@ def within_broadcast_limit(table: DataFrame) -> bool:
 @contextmanager
 def kept_for_joins(table: DataFrame, key: str) -> Iterator[DataFrame]:
     """Compute a table with few rows per key once, and hold it so that repeated joins do not shuffle it."""
-    rows = ScratchTable(table).rows
-    if not within_broadcast_limit(rows):
+    stored = ScratchTable(table)
+    rows = stored.rows
+    if not within_broadcast_limit(stored):
         rows = rows.repartition(shuffle_partitions(rows.sparkSession), key).sortWithinPartitions(key).persist()
     try:
         yield rows
@@ -148,7 +160,7 @@ def _slice_count() -> Column:
 
 def _with_salt(frame: DataFrame, key: str, slices: DataFrame, salt: Column) -> DataFrame:
     marked = frame.join(F.broadcast(slices), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    return marked.select(*frame.columns, salt.alias(SALT))
+    return marked.withColumn(SALT, salt).drop("_hot_key", "_slices")
 
 
 def with_row_id(rows: DataFrame) -> DataFrame:

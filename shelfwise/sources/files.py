@@ -16,6 +16,19 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    return locate(spark, path)[1].toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that must not exist yet."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = locate(spark, path)
@@ -28,16 +41,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """The content of a JSON file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = _without_checksums(file_system).open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a JSON file."""
+    return json.loads(read_bytes(spark, path))
+
+
 def write_json(spark: SparkSession, path: str, content: Any, *, replace: bool = False) -> None:
     """Write a JSON file under a hidden name and then rename it, so that nobody sees half of it."""
     file_system, location = locate(spark, path)

@@ -33,7 +33,9 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-class _Versioned:
+class Versioned:
+    """What all outputs made of segments and notes have in common."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -75,7 +77,7 @@ class _Versioned:
         return f"{self.path}/_versions/{version:010d}.json"
 
 
-class StoredModel(_Versioned):
+class StoredModel(Versioned):
     """A folder of files that belong together, such as a model and its encodings."""
 
     @contextmanager
@@ -90,7 +92,7 @@ class StoredModel(_Versioned):
         return f"{self.path}/{self._note()['segments'][0]}"
 
 
-class _Segmented(_Versioned):
+class _Segmented(Versioned):
     """Parquet rows in ``<segment>/part=<name>``. A note lists the ``segments`` and each part's schema."""
 
     def _write(self, parts: Mapping[str, DataFrame]) -> dict:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-class ScratchTable:
+@dataclass
+class Counted:
+    """Rows whose number is known to be at most ``row_count``."""
+
+    rows: DataFrame
+    row_count: int
+
+    def named(self, *names: str) -> Counted:
+        """The same rows under other column names."""
+        return Counted(self.rows.toDF(*names), self.row_count)
+
+    def select(self, *columns: Column | str) -> Counted:
+        """Some columns of the same rows."""
+        return Counted(self.rows.select(*columns), self.row_count)
+
+
+class ScratchTable(Counted):
     """A DataFrame computed once and written to the shared folder.
 
     It outlives any executor, starts a fresh lineage and has a true size, by which Spark decides
@@ -51,9 +68,8 @@ class ScratchTable:
         aggregates = [metric.alias(name) for name, metric in {"row_count": F.count("*"), **metrics}.items()]
         self._folder = scratch_folder(spark)
         frame.observe(observation, *aggregates).write.parquet(f"{self._folder}/rows")
-        self.rows: DataFrame = spark.read.schema(frame.schema).parquet(f"{self._folder}/rows")
         self.metrics: dict = observation.get
-        self.row_count: int = self.metrics["row_count"]
+        super().__init__(spark.read.schema(frame.schema).parquet(f"{self._folder}/rows"), self.metrics["row_count"])
         if replacing:
             replacing.discard()
 
