@@ -15,12 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfwise.llm.tasks.arrays import binary_array, flat_bytes, list_array, list_lengths, offsets_of, steps
 
 # A worker remembers the ids of words in at most this much memory. A forgotten word is encoded again.
 REMEMBERED_BYTES = 24 << 20
 LIBRARY_CALL_BYTES = 1 << 17
+JOINED_WORDS = 100
 
 
 class TextEncoder:
@@ -64,11 +66,13 @@ class TextEncoder:
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ask the library only for words that are new to this worker, which saves most of its work."""
         data, text_offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, text_offsets)
+        is_cut = _safe_cuts(data)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
         self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_each(self._words[known:].cast(pa.string()))])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_new(self._words[known:])])
         lists = self._word_ids.take(numbered.indices[known:])
         while self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
             # The words that were met first are mostly the frequent ones.
@@ -76,6 +80,22 @@ class TextEncoder:
             self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
         return lists.flatten().to_numpy(), offsets_of(list_lengths(lists))[np.searchsorted(cuts, text_offsets)]
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """The library takes half the time for words that are joined. The tokens' lengths part them again."""
+        data, bounds = flat_bytes(words)
+        is_break = ~_safe_cuts(data)[bounds]
+        is_break[::JOINED_WORDS] = True
+        ids = self._encode_each(binary_array(data, bounds[is_break]).cast(pa.string())).flatten().to_numpy()
+        return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """The length of each id's token. A byte-level vocabulary spells each byte as one character."""
+        settings = json.loads(self.definition)
+        lengths = {token_id: len(token) for token, token_id in settings["model"]["vocab"].items()}
+        lengths |= {token["id"]: len(token["content"].encode()) for token in settings.get("added_tokens", [])}
+        return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for step in steps(pc.binary_length(texts).to_numpy(), LIBRARY_CALL_BYTES):
@@ -98,14 +118,16 @@ class TextEncoder:
 
 
 def _keeps_words_apart(settings: dict) -> bool:
-    """Whether the tokenizer gives the same ids when a text is cut wherever white space begins."""
-    splitter = settings.get("pre_tokenizer") or {}
+    """Whether the tokenizer keeps every byte, and gives the same ids for a text cut where white space begins."""
+    splitter, model = settings.get("pre_tokenizer") or {}, settings["model"]
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not settings["model"].get("dropout")
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or token["single_word"] or {" ", "\n"} & set(token["content"])
             for token in settings.get("added_tokens", [])
@@ -113,8 +135,8 @@ def _keeps_words_apart(settings: dict) -> bool:
     )
 
 
-def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and each space or line feed that follows something other than white space.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each offset, whether it is that of a space or line feed after something other than white space.
 
     In UTF-8, all white space beyond ASCII begins with one of the bytes C2, E1, E2 and E3. There is no
     cut after any such character, which only makes a few words longer.
@@ -123,5 +145,5 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     third_last = data[blanks - 3]
     after_word = (data[blanks - 1] > 0x20) & (data[blanks - 2] != 0xC2) & ((third_last < 0xE1) | (third_last > 0xE3))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[blanks[after_word]] = is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    is_cut[blanks[after_word]] = True
+    return is_cut
