@@ -24,7 +24,8 @@ LOOKS_LIKE = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph i
 
 # Digits and signs that are written in place of letters.
 AS_LETTERS = str.maketrans("01345789@$!", "oieastbgasi")
-STAND_IN_RUN = re.compile(r"[0-9@$!]+")
+# A pattern that begins with a plain class is searched several times faster than one that begins with a repeat.
+STAND_IN_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
 SIGNS = "@$!"
 
 EXCEPTION = None
