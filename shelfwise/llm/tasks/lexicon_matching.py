@@ -27,6 +27,7 @@ AS_LETTERS = str.maketrans("01345789@$!", "oieastbgasi")
 # A pattern that begins with a plain class is searched several times faster than one that begins with a repeat.
 STAND_IN_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
 SIGNS = "@$!"
+INVISIBLE = "Cf"
 
 EXCEPTION = None
 
@@ -35,10 +36,12 @@ class _CharacterFolds(dict):
     """A table for ``str.translate`` that works out each character when it is first met."""
 
     def __missing__(self, code: int) -> str:
-        plain = unicodedata.normalize("NFKD", LOOKS_LIKE.get(chr(code), chr(code)))
-        lowered = "".join(LOOKS_LIKE.get(part, part) for part in plain).casefold()
-        visible = (part for part in lowered if unicodedata.category(part) not in ("Mn", "Mc", "Me", "Cf"))
-        self[code] = "".join(LOOKS_LIKE.get(part, part) if part.isalnum() or part in SIGNS else " " for part in visible)
+        character = chr(code)
+        if (category := unicodedata.category(character))[0] in "LMN" or character in SIGNS:
+            lowered = LOOKS_LIKE.get(character, character).lower()
+            self[code] = LOOKS_LIKE.get(lowered, lowered)
+        else:
+            self[code] = "" if category == INVISIBLE else " "
         return self[code]
 
 
@@ -46,8 +49,11 @@ _FOLDS = _CharacterFolds()
 
 
 def folded_words(text: str) -> list[str]:
-    """The words of a text without case, accents, invisible characters, homoglyphs and stand-ins for letters."""
-    return STAND_IN_RUN.sub(_read_stand_ins, text.translate(_FOLDS)).split()
+    """The words of a text without case, width, invisible characters, homoglyphs and stand-ins for letters.
+
+    Accents stay, because in many languages they alone tell an insult from a harmless word.
+    """
+    return STAND_IN_RUN.sub(_read_stand_ins, unicodedata.normalize("NFKC", text).translate(_FOLDS)).split()
 
 
 def _read_stand_ins(run: re.Match) -> str:
