@@ -44,6 +44,16 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
+def set_aside(docs: DataFrame) -> list[Column]:
+    """All columns under numbered names, which leaves every other name free for an operator's own use."""
+    return [F.col(f"`{name.replace('`', '``')}`").alias(f"_{place}") for place, name in enumerate(docs.columns)]
+
+
+def restored(docs: DataFrame, **changed: Column) -> list[Column]:
+    """The columns that were set aside, under their own names and some with new values."""
+    return [changed.get(name, F.col(f"_{place}")).alias(name) for place, name in enumerate(docs.columns)]
+
+
 def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have ``kept`` set in ``verdicts``.
 
@@ -53,9 +63,9 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     identity = F.struct("doc_id", "text_hash").alias("identity")
     tallies = verdicts.groupBy(identity).agg(F.bool_or("kept").alias("stays"), F.count("*").alias("repeats"))
     listed = ScratchTable(tallies.where(~F.col("stays") | (F.col("repeats") > 1)), repeated=F.count_if("stays"))
-    rows = docs.select(F.struct("doc_id", text_hash()).alias("identity"), F.struct("*").alias("row"))
+    rows = docs.select(F.struct("doc_id", text_hash()).alias("identity"), *set_aside(docs))
     marked = lookup(rows, listed, "identity", skewed_like=verdicts.select(identity))
     kept = marked.where(F.col("stays").isNull())
     if listed.metrics["repeated"]:
         kept = kept.unionByName(marked.where("stays").dropDuplicates(["identity"]))
-    return kept.select("row.*")
+    return kept.select(restored(docs))

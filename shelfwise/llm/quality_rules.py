@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import BLANKS, whole_text
+from shelfwise.llm.documents import BLANKS, restored, set_aside, whole_text
 from shelfwise.llm.expressions import let, share
 
 SYMBOL = "[#*$%&|<>]"
@@ -99,7 +99,7 @@ def keep_quality(
     docs: DataFrame, rules: Sequence[Rule] = PROSE_RULES, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """The rows that break no rule, with their columns unchanged."""
-    return docs.select(F.struct("*").alias("row"), _assessment(rules, stop_words)).where("kept").select("row.*")
+    return docs.select(*set_aside(docs), _assessment(rules, stop_words)).where("kept").select(restored(docs))
 
 
 def _assessment(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import SEED
-from shelfwise.llm.documents import whole_text
+from shelfwise.llm.documents import restored, set_aside, whole_text
 from shelfwise.llm.expressions import running_totals
 from shelfwise.llm.secret_candidates import CONTEXT_CHARACTERS, DICTIONARY, cut_at_candidates, features, neighbours
 
@@ -26,11 +26,11 @@ MAJORITY = 0.5
 
 def findings_to_label(docs: DataFrame, path_column: str | None = None) -> DataFrame:
     """A row per candidate, as ``SecretForest.fit`` takes them once people have added ``is_secret``."""
-    rows = _cut(docs, path_column).select("*", F.posexplode("cut.values").alias("place", "value"))
+    rows = _cut(docs, path_column, "doc_id").select("*", F.posexplode("cut.values").alias("place", "value"))
     before, after = neighbours(F.col("cut"), F.col("place"))
     size = F.lit(CONTEXT_CHARACTERS)
     context = F.right(before, size).alias("before"), F.left(after, size).alias("after")
-    return rows.select("row.doc_id", "value", *context, "path")
+    return rows.select("doc_id", "value", *context, "path")
 
 
 @dataclass(frozen=True)
@@ -65,8 +65,9 @@ class SecretForest:
     def score(self, findings: DataFrame) -> DataFrame:
         """Findings with the share of the trees that take them for secrets, as ``score``."""
         described = features(*map(F.col, ("value", "before", "after", "path")), self.dictionary)
-        rows = findings.drop("score").select(F.struct("*").alias("row"), _once(F.array(*described.values()), "f"))
-        return rows.select("row.*", F.expr(self._vote_share).alias("score"))
+        unscored = findings.drop("score")
+        rows = unscored.select(*set_aside(unscored), _once(F.array(*described.values()), "f"))
+        return rows.select(*restored(unscored), F.expr(self._vote_share).alias("score"))
 
     def scan(self, docs: DataFrame, path_column: str | None = None, mask: str = MASK) -> DataFrame:
         """Per row: ``doc_id``, its ``findings`` and the ``redacted`` text, with the mask for each secret.
@@ -85,32 +86,33 @@ class SecretForest:
             return F.struct(*[field.alias(name) for name, field in fields.items()])
 
         findings = F.transform(ends, finding).alias("findings")
-        return self._scored(docs, path_column).select("row.doc_id", findings, _redacted(mask).alias("redacted"))
+        scored = self._scored(_cut(docs, path_column, "doc_id"))
+        return scored.select("doc_id", findings, F.coalesce(_redacted(mask), "text").alias("redacted"))
 
     def redact(self, docs: DataFrame, path_column: str | None = None, mask: str = MASK) -> DataFrame:
         """All rows and columns, with the mask for each secret in ``text``. A column ``n_chars`` follows the change."""
-        rows = self._scored(docs, path_column).select("row", _once(_redacted(mask), "redacted"))
-        row = F.col("row").withField("text", F.col("redacted"))
+        rows = self._scored(_cut(docs, path_column, *set_aside(docs))).withColumn("redacted", _redacted(mask))
+        changed = {"text": F.coalesce("redacted", "text")}
         if "n_chars" in docs.columns:
-            recounted = F.when(F.col("redacted") != F.col("row.text"), F.length("redacted"))
-            row = row.withField("n_chars", F.coalesce(recounted.cast(docs.schema["n_chars"].dataType), "row.n_chars"))
-        return rows.select(row.alias("row")).select("row.*")
+            recounted = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+            changed["n_chars"] = F.coalesce(recounted, restored(docs)[docs.columns.index("n_chars")])
+        return rows.select(restored(docs, **changed))
 
     @property
     def _vote_share(self) -> str:
         return f"({' + '.join(self.trees)}) / {len(self.trees)}"
 
-    def _scored(self, docs: DataFrame, path_column: str | None) -> DataFrame:
+    def _scored(self, rows: DataFrame) -> DataFrame:
         def describe(value: Column, place: Column) -> Column:
             return F.array(*features(value, *neighbours(F.col("cut"), place), F.col("path"), self.dictionary).values())
 
-        described = _cut(docs, path_column).withColumn("described", F.transform("cut.values", describe))
-        return described.select("row", "cut", _once(F.expr(f"transform(described, f -> {self._vote_share})"), "scores"))
+        described = rows.withColumn("described", F.transform("cut.values", describe))
+        return described.select("*", _once(F.expr(f"transform(described, f -> {self._vote_share})"), "scores"))
 
 
-def _cut(docs: DataFrame, path_column: str | None) -> DataFrame:
+def _cut(docs: DataFrame, path_column: str | None, *carried: Column | str) -> DataFrame:
     path = (F.col(path_column) if path_column else F.lit(None)).cast("string")
-    return docs.select(F.struct("*").alias("row"), path.alias("path"), _once(cut_at_candidates(whole_text()), "cut"))
+    return docs.select(*carried, "text", path.alias("path"), _once(cut_at_candidates(whole_text()), "cut"))
 
 
 def _once(value: Column, name: str) -> Column:
@@ -119,9 +121,10 @@ def _once(value: Column, name: str) -> Column:
 
 
 def _redacted(mask: str) -> Column:
+    """Null for a text without a secret."""
     shown = F.zip_with("cut.values", "scores", lambda value, score: F.when(score >= MAJORITY, mask).otherwise(value))
     rebuilt = F.concat_ws("", F.zip_with("cut.gaps", shown, lambda gap, value: F.concat_ws("", gap, value)))
-    return F.when(F.array_max("scores") >= MAJORITY, rebuilt).otherwise(F.col("row.text"))
+    return F.when(F.array_max("scores") >= MAJORITY, rebuilt)
 
 
 def _as_sql(lines: Iterator[str]) -> str:
