@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,9 +34,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, calls: Iterable[Callable[[], Result]], width: int = 4) -> list[Result]:
     """Run independent Spark actions at once, so that one's last tasks do not idle the cluster.
 
-    The calls inherit the caller's job group and tags. All of them run to their end before the
-    first failure, if any, is raised.
+    The calls inherit the caller's job group, tags and scratch scope. All of them run to their end before
+    the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(call)) for call in calls]
     return [future.result() for future in futures]

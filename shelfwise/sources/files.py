@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -35,6 +36,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def signature(frame: DataFrame) -> str:
+    """A digest of the names, sizes and dates of the files behind a DataFrame. None of them is opened."""
+    listing = frame.sparkSession.read.format("binaryFile").load(sorted(map(unquote, frame.inputFiles())))
+    return str(tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, sorted."""
     file_system, location = locate(spark, folder)

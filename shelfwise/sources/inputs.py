@@ -73,6 +73,7 @@ class InputTable:
         if self.optional_id in wanted and self.optional_id not in map(snake_case, frame.columns):
             frame = frame.withColumn(self.optional_id, F.xxhash64("*"))
         found = {snake_case(name): (name, data_type) for name, data_type in frame.dtypes}
+        found |= {name: (name, data_type) for name, data_type in frame.dtypes if name in wanted}
         problems = []
         for name, declared in wanted.items():
             if name not in found:

@@ -2,7 +2,7 @@
 
 A change is written to a new folder, a *segment*, and then published by a small, numbered JSON note
 that names the segments in use. A job that stops halfway has published nothing, readers of an earlier
-version are not disturbed, and nothing is ever deleted. Each output has one writer at a time.
+version are not disturbed, and nothing is deleted unasked. Each output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -39,6 +39,7 @@ class Versioned:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._own_segments: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -50,6 +51,22 @@ class Versioned:
         names = files.list_names(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if re.fullmatch("[0-9a-f]{32}", name) and name not in in_use]
 
+    def free_replaced(self, keep_versions: int = 2) -> None:
+        """Delete the segments that this very object wrote and that none of the newest versions uses."""
+        newest, _ = self._latest()
+        kept = range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1)
+        notes = [files.read_json(self.spark, self._note_file(version)) for version in kept]
+        in_use = {segment for note in notes for segment in note["segments"]}
+        for segment in self._own_segments - in_use:
+            file_system, location = files.locate(self.spark, f"{self.path}/{segment}")
+            file_system.delete(location, True)
+        self._own_segments &= in_use
+
+    def _new_segment(self) -> str:
+        segment = uuid.uuid4().hex
+        self._own_segments.add(segment)
+        return segment
+
     def _latest(self) -> tuple[int, dict]:
         """The newest version and its note, found by bisection since a stream leaves very many."""
         beyond = 1
@@ -83,7 +100,7 @@ class StoredModel(Versioned):
     @contextmanager
     def replace(self) -> Iterator[str]:
         """Give a new folder to write into, and publish it if the block ends without an error."""
-        segment = uuid.uuid4().hex
+        segment = self._new_segment()
         yield f"{self.path}/{segment}"
         self._publish({"segments": [segment]})
 
@@ -97,7 +114,7 @@ class _Segmented(Versioned):
 
     def _write(self, parts: Mapping[str, DataFrame]) -> dict:
         """Write a new segment, and return the note of a table that consists of just that."""
-        segment = uuid.uuid4().hex
+        segment = self._new_segment()
         for part, frame in parts.items():
             frame.write.parquet(f"{self.path}/{segment}/{PART}={part}")
         return _segment_note(segment, parts)
@@ -119,28 +136,34 @@ class StoredTable(_Segmented):
         """The current rows of the table, or of one of its side tables."""
         return self._read(self._note(), part)
 
-    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
-        """Make these the table's only rows, and return them as stored.
+    def origin(self) -> str | None:
+        """What the current rows were made from, if there are any and their writer said so."""
+        return self._latest()[1].get("origin")
+
+    def replace(
+        self, rows: DataFrame, expected_rows: int | None = None, origin: str | None = None, **side_rows: DataFrame
+    ) -> DataFrame:
+        """Make these the only rows of the table and its side tables, and return the table's as stored.
 
         If their number is not the expected one, the previous rows stay and a ``ValueError`` is raised.
         """
-        note = self._write({ROWS: rows})
+        note = self._write({ROWS: rows, **side_rows})
         written = self._read(note, ROWS)
         if expected_rows is not None and (found := written.count()) != expected_rows:
             raise ValueError(f"{self.path} would have {found} rows instead of {expected_rows}.")
-        self._publish(note)
+        self._publish(note | {"origin": origin})
         return written
 
     def replace_routed(self, routed: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
         """Replace the table and its side tables in one pass over rows that name theirs in the column ``part``.
 
-        ``columns`` lists the columns of each part.
+        ``columns`` lists the columns of each part. The rows of the first are returned as stored.
         """
-        segment = uuid.uuid4().hex
+        segment = self._new_segment()
         routed.write.partitionBy(PART).parquet(f"{self.path}/{segment}")
         note = _segment_note(segment, {part: routed.select(*names) for part, names in columns.items()})
         self._publish(note)
-        return self._read(note, ROWS)
+        return self._read(note, next(iter(columns)))
 
 
 class KeyedTable(_Segmented):
@@ -183,6 +206,15 @@ class KeyedTable(_Segmented):
             levels[newest] = [levels[-1] + 1]
         self._publish(added | {"segments": segments, "levels": levels, "batches": batches}, after=version)
 
+    def compact(self) -> str:
+        """Fold all segments into one, and return a plain Parquet folder with the current row of every key."""
+        version, note = self._latest()
+        if len(self._note()["segments"]) > 1:
+            folded = self._write({part: self._read(note, part) for part in note["schemas"]})
+            note |= {"segments": folded["segments"], "levels": [max(note["levels"]) + 1]}
+            self._publish(note, after=version)
+        return f"{self.path}/{note['segments'][0]}/{PART}={ROWS}"
+
     def _read(self, note: dict, part: str) -> DataFrame:
         rows = super()._read(note, part)
         return self.merge(rows) if part == ROWS and len(note["segments"]) > 1 else rows

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,31 +15,44 @@ from shelfwise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[dict[str, SparkSession]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's corner of the folder that every executor can reach.
 
-    Only a session on a single machine may leave the setting out. It then gets a temporary folder.
+    Only a session on a single machine may leave the setting out. It then uses its warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
-        folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/shelfwise"
+    if not folder and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    return f"{(folder or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/shelfwise"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder that is removed again when the application ends."""
+    """Make a new, empty folder that is removed again when its ``scratch_scope`` or the application ends."""
     path = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made_in_scope.get({})[path] = spark
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch folders that a block or a decorated function makes. No result may still read from them."""
+    made: dict[str, SparkSession] = {}
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder, spark in made.items():
+            _free(spark, folder)
+
+
 @dataclass
 class Counted:
     """Rows whose number is known to be at most ``row_count``."""
@@ -67,14 +82,24 @@ class ScratchTable(Counted):
         observation = Observation()
         aggregates = [metric.alias(name) for name, metric in {"row_count": F.count("*"), **metrics}.items()]
         self._folder = scratch_folder(spark)
-        frame.observe(observation, *aggregates).write.parquet(f"{self._folder}/rows")
+        self.path = f"{self._folder}/rows"
+        frame.observe(observation, *aggregates).write.parquet(self.path)
         self.metrics: dict = observation.get
-        super().__init__(spark.read.schema(frame.schema).parquet(f"{self._folder}/rows"), self.metrics["row_count"])
+        super().__init__(spark.read.schema(frame.schema).parquet(self.path), self.metrics["row_count"])
         if replacing:
             replacing.discard()
 
     def discard(self) -> None:
         """Free the space now instead of when the application ends."""
-        file_system, location = files.locate(self.rows.sparkSession, self._folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _free(self.rows.sparkSession, self._folder)
+
+    def outlive_scope(self) -> ScratchTable:
+        """Exempt the table from the ``scratch_scope`` that it was made in."""
+        _made_in_scope.get({}).pop(self._folder, None)
+        return self
+
+
+def _free(spark: SparkSession, scratch: str) -> None:
+    file_system, location = files.locate(spark, scratch)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -12,6 +12,9 @@ from shelfwise.sources.stored import Batch, KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Running totals stay readable for this many batches after they have been replaced. Then their files are freed.
+KEPT_VERSIONS = 10
+
 
 def append_rows(stream: DataFrame, path: str, partition_by: Sequence[str] = (), every: str | None = None) -> DataFrame:
     """Append the stream's rows to a Parquet table, and return the whole table.
@@ -43,6 +46,7 @@ def keep_totals(
 
     def absorb(rows: DataFrame, batch: Batch | None) -> None:
         table.upsert(summarize(rows), batch)
+        table.free_replaced(KEPT_VERSIONS)
         if after_batch:
             after_batch(table.read())
 
