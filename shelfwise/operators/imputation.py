@@ -65,7 +65,7 @@ def with_category_median_price(products: DataFrame) -> DataFrame:
     }
     source = F.coalesce(*[F.when(price.isNotNull(), name) for name, price in candidates.items()], F.lit("none"))
     return (
-        lookup(categorized, medians.rows, "category")
+        lookup(categorized, medians, "category")
         .withColumns({"imputed_price": F.coalesce(*candidates.values()), "price_source": source})
         .drop("lower_median")
     )

@@ -29,6 +29,8 @@ HOT_KEY_SAMPLE = 0.02
 # Files can compress to almost nothing, so a table must have few rows as well as few bytes to be broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
+BLOCK_ROWS = 256
+
 
 def lookup(
     rows: DataFrame,
@@ -172,24 +174,34 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*order).withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def aggregate_entries(
-    rows: DataFrame, entries: str, table: DataFrame, key: str, *, counted_small: bool = False, **results: Column
-) -> DataFrame:
+def aggregate_entries(rows: DataFrame, entries: str, table: DataFrame, key: str, **results: Column) -> DataFrame:
     """Replace each row's list ``entries`` by aggregates over the rows of ``table`` that it names.
 
-    Every row stays, with or without a list. Its other columns travel beside its first entry only,
-    so the cost is linear in the size of the row. Entries that name nothing see null columns.
+    Every row stays, with or without a list. Entries that name nothing see null columns. The other columns
+    travel with each entry as grouping keys, which leaves only numbers to a hash aggregate, so keep them narrow.
     """
     kept = [name for name in rows.columns if name != entries]
-    unnested = with_row_id(rows).select(ROW_ID, *kept, F.posexplode_outer(entries).alias("_position", "_entry"))
-    is_first = F.coalesce("_position", F.lit(0)) == 0
-    narrow = unnested.select(ROW_ID, F.when(is_first, F.struct(*kept)).alias("_row"), "_entry")
-    return (
-        lookup(narrow, table.withColumnRenamed(key, "_entry"), "_entry", counted_small=counted_small)
-        .groupBy(ROW_ID)
-        .agg(
-            F.first("_row", ignorenulls=True).alias("_row"),
-            *[aggregate.alias(name) for name, aggregate in results.items()],
-        )
-        .select("_row.*", *results)
-    )
+    unnested = with_row_id(rows).select(ROW_ID, *kept, F.explode_outer(entries).alias("_entry"))
+    bare = rows.select(F.explode_outer(entries).alias("_entry"))
+    found = lookup(unnested, table.withColumnRenamed(key, "_entry"), "_entry", skewed_like=bare)
+    return found.groupBy(ROW_ID, *kept).agg(*[result.alias(name) for name, result in results.items()]).drop(ROW_ID)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """An inner join that is dealt out by the rows that it makes, for keys that are frequent on both sides.
+
+    Each side of a key is cut into blocks, and every two blocks meet under a join key of their own.
+    """
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(key).agg(F.ceil(F.count("*") / block_rows).alias(name))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        places = {own: F.pmod(F.xxhash64(*side.columns), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        # A stated number of partitions is not reduced by adaptive execution, which sees only the input.
+        return lookup(side, grid, key, "inner").withColumns(places).repartition(partitions, *columns)
+
+    columns, partitions = [key, "_left", "_right"], shuffle_partitions(left.sparkSession)
+    grid = ScratchTable(blocks(left, "_left").join(blocks(right, "_right"), key))
+    pairs = dealt(left, "_left", "_right").join(dealt(right, "_right", "_left").hint("merge"), columns)
+    return pairs.drop("_left", "_right")

@@ -1,9 +1,19 @@
 """Lookups give the rows of a plain join, and spread a hot key over many tasks."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import ROW_ID, SALT, SaltedRows, aggregate_entries, lookup, with_row_id
+from shelfwise.operators.joins import (
+    ROW_ID,
+    SALT,
+    SaltedRows,
+    aggregate_entries,
+    join_many_to_many,
+    lookup,
+    with_row_id,
+)
+from shelfwise.operators.ordering import with_totals_before
 from shelfwise.sources.local import local_frame
 from tests.support import assert_same_rows, session_settings
 
@@ -58,3 +68,31 @@ def test_list_aggregates_keep_every_row_and_copy(spark):
     table = local_frame(spark, [{"id": "a", "n": 1}, {"id": "b", "n": 10}, {"n": 100}], "id string, n int")
     result = aggregate_entries(rows, "ids", table, "id", total=F.sum("n"))
     assert_same_rows(result.collect(), [(None, 12), (None, 12), (None, None), (None, None)])
+
+
+def test_a_table_of_many_ids_is_not_broadcast_however_well_it_compresses(spark, skewed, tmp_path):
+    def is_broadcast(table):
+        joined = lookup(skewed.select("id"), table, "id")
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    spark.range(1_500_000).write.parquet(f"{tmp_path}/ids", compression="zstd")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 3_000_000
+    ids = spark.read.parquet(f"{tmp_path}/ids")
+    assert is_broadcast(ids.where("id < 1000")) and not is_broadcast(ids)
+
+
+def test_a_key_that_is_hot_on_both_sides_is_dealt_out_by_its_pairs(spark):
+    def side(name):
+        return spark.range(1000).select(F.when(F.col("id") < 900, 0).otherwise(F.col("id")), "id").toDF("key", name)
+
+    pairs = join_many_to_many(side("left"), side("right"), "key", block_rows=50)
+    per_task = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert pairs.distinct().count() == sum(per_task) == 900 * 900 + 100 and max(per_task) < sum(per_task) / 5
+
+
+def test_running_totals_carry_a_hot_key_from_range_to_range(spark, skewed):
+    before = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        running = with_totals_before(skewed, ["id"], ["key"], earlier=F.col("id")).rows
+    compared = running.withColumn("plain", F.coalesce(F.sum("id").over(before), F.lit(0)))
+    assert compared.where("earlier = plain").count() == running.count() == ROWS
