@@ -1,33 +1,28 @@
 """The graph in which products name each other: families, centrality and prices passed along links.
 
-Every step of an iteration ends in a table in the shared folder, so plans stay short and a lost
-executor costs part of one step.
+Iterations write their state to the shared folder at least every few steps, so plans stay short and a
+lost executor costs part of those steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import ALSO_VIEWED, related_ids
 from shelfwise.functions.numbers import finite, or_zero, total
-from shelfwise.operators import graph_tasks
+from shelfwise.operators.components import component_labels
 from shelfwise.operators.frames import union_all
-from shelfwise.operators.joins import SaltedRows, lookup
+from shelfwise.operators.joins import SaltedRows, absent_from, lookup
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.workspace import ScratchTable
+from shelfwise.sources.workspace import Counted, ScratchTable
 
-# When an iteration has worked its links down to this many, one task finishes them. That saves the
-# long tail of steps that chains would take, each with next to nothing to do.
-REMAINDER_LINKS = 200_000
 MAX_UNION_WIDTH = 32
 MIN_LINKS_PER_TASK = 100_000
+ITERATIONS_PER_WRITE = 4
 
 
 @dataclass(frozen=True)
@@ -46,7 +41,7 @@ class ProductGraph:
         identified = products.where(F.col("asin").isNotNull())
         priced = identified.groupBy("asin").agg(F.avg(finite(F.col("price"))).alias("price"))
         nodes = ScratchTable(priced.withColumn("node", F.monotonically_increasing_id()))
-        numbers = nodes.rows.select("asin", "node")
+        numbers = nodes.select("asin", "node")
         lists = lookup(identified.select("asin", related_ids(relation).alias("ids")), numbers, "asin", "inner")
         entries = lists.select(F.col("node").alias("source"), F.explode("ids").alias("asin"))
         listed = identified.select(F.explode(related_ids(relation)).alias("asin"))
@@ -55,63 +50,15 @@ class ProductGraph:
         return cls(nodes, links.where(F.col("source") != F.col("target")).distinct())
 
 
-def connected_components(graph: ProductGraph, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
-    """Per ``asin``: the smallest id that it reaches in either direction, and the size of that family.
-
-    This is randomized contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each node joins whichever of itself and its neighbours has the lowest hash,
-    and links are redrawn between these groups. Any graph, even a chain, shrinks by a steady factor.
-    """
-    links, contractions = ScratchTable(graph.links), []
-    while links.row_count:
-        if contractions and links.row_count <= remainder_links:
-            leaders = _in_one_task(links.rows, graph_tasks.merge_linked_nodes, "node bigint, leader bigint")
-            contractions.append(ScratchTable(leaders))
-            break
-        contractions.append(ScratchTable(_choose_leaders(links.rows, seed=len(contractions))))
-        links = ScratchTable(_links_between_groups(links.rows, contractions[-1].rows), replacing=links)
-
-    alone = graph.nodes.rows.select("asin", F.col("node").alias("leader"))
-    members = ScratchTable(_with_family(alone, _families(contractions), level=0).select("asin", "family")).rows
-    families = members.groupBy("family").agg(F.min("asin").alias("component"), F.count("*").alias("component_size"))
-    return lookup(members, ScratchTable(families).rows, "family").select("asin", "component", "component_size")
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Per linked node: whichever of itself and its neighbours has the lowest hash."""
-    source_hash, target_hash = F.xxhash64(F.lit(seed), "source"), F.xxhash64(F.lit(seed), "target")
-    offers = links.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.when(source_hash < target_hash, F.col("source")).otherwise(F.col("target")).alias("leader"),
-        F.least(source_hash, target_hash).alias("hash"),
+def connected_components(graph: ProductGraph) -> DataFrame:
+    """Per ``asin``: the smallest id that it reaches in either direction, and the size of that family."""
+    labels = component_labels(graph.links)
+    labelled = graph.nodes.rows.join(labels.rows, "node", "left")
+    members = ScratchTable(labelled.select("asin", F.coalesce("label", "node").alias("family")), replacing=labels)
+    families = members.rows.groupBy("family").agg(
+        F.min("asin").alias("component"), F.count("*").alias("component_size")
     )
-    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
-
-
-def _links_between_groups(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    grouped = links
-    for end in ("source", "target"):
-        grouped = lookup(grouped, leaders.toDF(end, f"{end}_group"), end, "inner", skewed_like=links)
-    groups = "source_group", "target_group"
-    between = grouped.select(F.least(*groups).alias("source"), F.greatest(*groups).alias("target"))
-    return between.where(F.col("source") != F.col("target")).distinct()
-
-
-def _families(contractions: list[ScratchTable]) -> DataFrame | None:
-    """The ``family`` of every linked node, by undoing the contractions from the last to the first."""
-    families = None
-    for level, contraction in reversed(list(enumerate(contractions, 1))):
-        expanded = _with_family(contraction.rows, families, level).select(F.col("node").alias("leader"), "family")
-        families = expanded if families is None else ScratchTable(expanded).rows
-    return families
-
-
-def _with_family(groups: DataFrame, families: DataFrame | None, level: int) -> DataFrame:
-    """A group that had no links left is a family of its own, known by its level and leader."""
-    own = F.struct(F.lit(level).alias("level"), "leader")
-    if families is None:
-        return groups.withColumn("family", own)
-    return lookup(groups, families, "leader").withColumn("family", F.coalesce("family", own))
+    return lookup(members.rows, Counted(families, members.row_count), "family").drop("family")
 
 
 def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -124,61 +71,79 @@ def pagerank(graph: ProductGraph, iterations: int = 20, damping: float = 0.85) -
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
     stored = ScratchTable(graph.links)
-    links = stored.rows
-    degrees = links.groupBy("source").agg(F.count("*").cast("int").alias("out_degree"))
-    salted = SaltedRows.of(lookup(links, degrees, "source", "inner"), "source", skewed_like=links)
+    degrees = ScratchTable(stored.rows.groupBy("source").agg(F.count("*").cast("int").alias("out_degree")))
+    salted = SaltedRows.of(lookup(stored.rows, degrees, "source", "inner"), "source", skewed_like=stored.rows)
     weighted = salted.persisted(max_partitions=1 + stored.row_count // MIN_LINKS_PER_TASK)
 
     node_count = max(graph.nodes.row_count, 1)
-    base, sums = 1 / node_count, None
-    received = local_frame(links.sparkSession, [], "source bigint, received double")
+    base, written, cached = 1 / node_count, None, []
+    received = local_frame(stored.rows.sparkSession, [], "source bigint, received double")
     score = 1 + damping * or_zero("received")
     passed_on = F.sum(score / F.col("out_degree")).alias("sum")
     try:
-        for _ in range(iterations):
-            arrived = weighted.join(received, "left").groupBy("target").agg(passed_on)
-            sums = ScratchTable(arrived, replacing=sums, all=total("sum"))
-            earlier_base, base = base, (1 - damping * base * sums.metrics["all"]) / node_count
-            received = sums.rows.select("target", F.col("sum") * (earlier_base / base)).toDF("source", "received")
+        for left in reversed(range(iterations)):
+            sums = weighted.join(received, "left").groupBy("target").agg(passed_on)
+            if left % ITERATIONS_PER_WRITE:
+                cached.append(sums.persist())
+                passed = sums.agg(total("sum")).first()[0]
+            else:
+                latest = ScratchTable(sums, all=total("sum"))
+                _release(cached)
+                if written:
+                    written.discard()
+                sums, passed, written = latest.rows, latest.metrics["all"], latest
+            earlier_base, base = base, (1 - damping * base * passed) / node_count
+            received = sums.select("target", F.col("sum") * (earlier_base / base)).toDF("source", "received")
     finally:
-        weighted.rows.unpersist()
+        _release([weighted.rows, *cached])
+        stored.discard()
 
-    scored = graph.nodes.rows.withColumnRenamed("node", "source").join(degrees, "source", "left")
+    scored = graph.nodes.rows.withColumnRenamed("node", "source").join(degrees.rows, "source", "left")
     return scored.join(received, "source", "left").select(
         "asin", or_zero("out_degree").alias("out_degree"), (base * score).alias("score")
     )
 
 
-def propagated_prices(graph: ProductGraph, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def propagated_prices(graph: ProductGraph) -> DataFrame:
     """Per ``asin``: ``filled_price``, and as ``fill_round`` the number of links that it came over.
 
-    A product without a price takes the mean of those of its neighbours that got theirs earliest.
-    Each step joins only the newly priced nodes to only the links whose source still waits.
+    A product without a price takes the mean of those of its neighbours that got theirs earliest. The links
+    of such products are shuffled by target once and kept. A step moves only the newly priced nodes to them.
     """
     nodes = graph.nodes.rows
-    frontier = nodes.where(F.col("price").isNotNull()).select("node", "price", F.lit(0).alias("step"))
-    filled, links, waiting = [frontier], graph.links, None
-    for step in count(1):
-        unserved = lookup(links, frontier.select(F.col("node").alias("source")), "source", "left_anti")
-        waiting = ScratchTable(unserved, replacing=waiting)
-        links, prices = waiting.rows, frontier.select(F.col("node").alias("target"), "price")
-        if step > 1 and waiting.row_count <= remainder_links:
-            spread = partial(graph_tasks.spread_prices, first_step=step)
-            filled.append(_in_one_task(lookup(links, prices, "target"), spread, "node bigint, price double, step int"))
-            break
-        offers = lookup(links, prices, "target", "inner").groupBy(F.col("source").alias("node"))
-        reached = ScratchTable(offers.agg(F.avg("price").alias("price"), F.lit(step).alias("step")))
-        if not reached.row_count:
-            break
-        frontier = reached.rows
-        filled.append(frontier)
-        if len(filled) > MAX_UNION_WIDTH:
-            filled = [ScratchTable(union_all(filled)).rows]
-
-    prices = union_all(filled).toDF("node", "filled_price", "fill_round")
+    priced = nodes.where(F.col("price").isNotNull()).select("node", "price", F.lit(0).alias("step"))
+    served = Counted(priced.select(F.col("node").alias("source")), graph.nodes.row_count)
+    stored = ScratchTable(graph.links)
+    waiting = ScratchTable(lookup(stored.rows, served, "source", "left_anti"), replacing=stored)
+    links = SaltedRows.of(waiting.rows, "target").persisted(1 + waiting.row_count // MIN_LINKS_PER_TASK)
+    frontier, filled = priced, []
+    try:
+        for step in count(1):
+            offers = links.join(frontier.select(F.col("node").alias("target"), "price"), "inner")
+            means = offers.groupBy(F.col("source").alias("node")).agg(F.avg("price").alias("price"))
+            if filled:
+                means = absent_from(means, _together(filled), "node")
+            if len(filled) >= MAX_UNION_WIDTH:
+                filled = [ScratchTable(_together(filled))]
+            filled.append(ScratchTable(means.withColumn("step", F.lit(step))))
+            if not filled[-1].row_count:
+                break
+            frontier = filled[-1].rows
+    finally:
+        links.rows.unpersist()
+        waiting.discard()
+
+    prices = union_all([priced, _together(filled)]).toDF("node", "filled_price", "fill_round")
     return nodes.join(prices, "node", "left").select("asin", "filled_price", "fill_round")
 
 
-def _in_one_task(remainder: DataFrame, finish: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Only for links that have been counted and found few."""
-    return remainder.groupBy(F.lit(True)).applyInArrow(lambda links: finish(links), schema)
+def _release(cached: list[DataFrame]) -> None:
+    """The newest first, since Spark plans anew whatever is cached on top of a frame that it drops."""
+    while cached:
+        cached.pop().unpersist()
+
+
+def _together(tables: list[ScratchTable]) -> DataFrame:
+    """The rows of tables with one schema, in a single scan."""
+    first = tables[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*[table.path for table in tables])

@@ -7,9 +7,11 @@ from collections import defaultdict
 
 import pytest
 
+from shelfwise.operators import components
 from shelfwise.operators.graph import ProductGraph, connected_components, pagerank, propagated_prices
 from shelfwise.plans.related import also_viewed_components, also_viewed_pagerank, propagate_prices
 from shelfwise.sources.inputs import PRODUCTS
+from shelfwise.sources.workspace import ScratchTable
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, table_rows
 
@@ -81,17 +83,28 @@ def test_jobs_agree_with_plain_python(spark, request, tables, job, plain):
     assert_same_rows(job(spark, data_dir).collect(), plain(data_dir))
 
 
-def test_long_chains_are_followed_to_their_end(spark, tmp_path):
+def test_a_long_chain_is_one_family(spark, tmp_path):
     data_dir = write_tables(tmp_path, products=chain(1500, "A") + chain(40, "B"))
     assert_same_rows(also_viewed_components(spark, data_dir).collect(), plain_components(data_dir))
-    assert_same_rows(propagate_prices(spark, data_dir).collect(), plain_prices(data_dir))
 
 
-def test_distributed_steps_alone_reach_the_same_results(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr("shelfwise.operators.graph.MAX_UNION_WIDTH", 3)
-    graph = ProductGraph.of(PRODUCTS.read(spark, sample_dir))
-    assert_same_rows(connected_components(graph, remainder_links=0).collect(), plain_components(sample_dir))
-    assert_same_rows(propagated_prices(graph, remainder_links=0).collect(), plain_prices(sample_dir))
+def test_a_chain_of_rising_numbers_shrinks_by_a_steady_factor(spark, monkeypatch):
+    steps, leaders = [], components._leaders
+    monkeypatch.setattr(components, "_leaders", lambda links, step: steps.append(step) or leaders(links, step))
+    labels = components.component_labels(spark.range(200).selectExpr("id AS source", "id + 1 AS target"))
+    assert labels.row_count == 201 and len({row.label for row in labels.rows.collect()}) == 1 and len(steps) < 15
+
+
+def test_prices_reach_the_end_of_a_chain_and_only_newly_priced_nodes_are_written(spark, tmp_path, monkeypatch):
+    class Recorded(ScratchTable):
+        def __init__(self, frame, *further, **named):
+            written.append(frame.columns)
+            super().__init__(frame, *further, **named)
+
+    written, data_dir = [], write_tables(tmp_path, products=chain(70, "A") + chain(40, "B"))
+    monkeypatch.setattr("shelfwise.operators.graph.ScratchTable", Recorded)
+    assert_same_rows(propagate_prices(spark, data_dir).collect(), plain_prices(data_dir))
+    assert written.count(["source", "target"]) == 2 and len(written) > 35
 
 
 def test_a_hub_is_salted_without_changing_results(spark, tmp_path, without_broadcast):
@@ -102,4 +115,4 @@ def test_a_hub_is_salted_without_changing_results(spark, tmp_path, without_broad
     graph = ProductGraph.of(PRODUCTS.read(spark, data_dir))
     assert_same_rows(connected_components(graph).collect(), plain_components(data_dir))
     assert_same_rows(pagerank(graph, iterations=3).collect(), plain_pagerank(data_dir, iterations=3))
-    assert_same_rows(propagated_prices(graph, remainder_links=0).collect(), plain_prices(data_dir))
+    assert_same_rows(propagated_prices(graph).collect(), plain_prices(data_dir))
