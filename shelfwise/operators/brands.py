@@ -2,45 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite, total
+from shelfwise.operators.audiences import split_off_shared
 from shelfwise.operators.frames import union_all
 from shelfwise.operators.joins import lookup
-from shelfwise.operators.ratings import merged_rating_totals, rating_totals
+from shelfwise.operators.ratings import merged_rating_totals, ratings_per_product
 from shelfwise.sources.workspace import ScratchTable
 
-# An id under more brands than this, such as a supplier's placeholder, is *shared*.
-SHARED_FROM_BRANDS = 4
-# Each of the most widely shared ids gets one bit of a BIGINT. Any others are joined like ordinary ids.
-MAX_SHARED_IDS = 62
-
 
 def brand_profiles(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per brand: its rows and their mean price, and the reviews, reviewers and mean rating of its ids.
 
-    A review belongs to every brand that lists its product. Reviews of ordinary ids are simply
-    joined to their brands. That would repeat each review of a shared id for all of its brands, so
-    those are counted apart, and just as exactly.
+    A review belongs to every brand that lists its product. Reviews are summed per product before they
+    meet the brands, and reviewers of ids under many brands are counted by audience.
     """
-    branded = products.where(F.col("brand") != "")
-    ranges = branded.groupBy("brand").agg(
+    branded = products.where(F.col("brand") != "").withColumnRenamed("brand", "label")
+    listings = branded.groupBy("label").agg(
         F.count("*").alias("product_rows"), F.avg(finite(F.col("price"))).alias("mean_price")
     )
-    brands = branded.where(F.col("asin").isNotNull()).select("asin", "brand").distinct()
-    reviews = reviews.select("asin", "reviewer_id", "overall")
-
-    widths = brands.groupBy("asin").count().where(F.col("count") > SHARED_FROM_BRANDS)
-    shared_ids = [row.asin for row in widths.orderBy(F.desc("count"), "asin").take(MAX_SHARED_IDS)]
-    if shared_ids:
-        parts = _reception_with_shared_ids(reviews, brands, shared_ids)
-    else:
-        parts = [_reception(lookup(reviews, brands, "asin", "inner"), F.col("reviewer_id"))]
-
+    brands = ScratchTable(branded.where(F.col("asin").isNotNull()).select("asin", "label").distinct())
+    ratings = lookup(brands.rows, ratings_per_product(reviews), "asin", "inner")
     return (
-        union_all([ranges, *parts])
-        .groupBy("brand")
+        union_all([listings, ratings.withColumnRenamed("count_rating", "review_rows"), _reviewers(reviews, brands)])
+        .groupBy(F.col("label").alias("brand"))
         .agg(
             F.max("mean_price").alias("mean_price"),
             *[total(name).alias(name) for name in ("product_rows", "review_rows", "reviewers")],
@@ -50,52 +37,14 @@ def brand_profiles(products: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def _reception(branded_reviews: DataFrame, reviewer: Column) -> DataFrame:
-    return branded_reviews.groupBy("brand").agg(
-        F.count("*").alias("review_rows"), F.count_distinct(reviewer).alias("reviewers"), *rating_totals()
-    )
-
-
-def _reception_with_shared_ids(reviews: DataFrame, brands: DataFrame, shared_ids: list[str]) -> list[DataFrame]:
-    """Totals per brand that add up to the right ones.
-
-    Brands and reviewers each get a mask of the shared ids that they list or review. Where two masks
-    overlap, the reviewer is the brand's, which is settled per distinct mask and not per person.
-    An ordinary review then adds its reviewer only if the masks do not overlap.
-    """
-    is_shared = F.col("asin").isin(shared_ids)
-    bits = F.lit([1 << place for place in range(len(shared_ids))]).cast("array<bigint>")
-    bit = F.map_from_arrays(F.lit(shared_ids), bits)[F.col("asin")]
-    shared_brands, shared_reviews = brands.where(is_shared), reviews.where(is_shared)
-    brand_masks = ScratchTable(shared_brands.groupBy("brand").agg(F.bit_or(bit).alias("listed"))).rows
-    signed = shared_reviews.where(F.col("reviewer_id").isNotNull())
-    reviewer_masks = ScratchTable(signed.groupBy("reviewer_id").agg(F.bit_or(bit).alias("reviewed"))).rows
-
-    def each_bit(mask: str) -> Column:
-        return F.explode(F.filter(bits, lambda one: F.col(mask).bitwiseAND(one) != 0))
-
-    common = F.col("listed").bitwiseAND(F.col("reviewed"))
-    audiences = reviewer_masks.groupBy("reviewed").count().withColumn("bit", each_bit("reviewed"))
-    ranges = brand_masks.select("listed").distinct().withColumn("bit", each_bit("listed"))
-    reached = (
-        lookup(audiences, ranges, "bit", "inner")
-        # Two masks meet once per common bit, and count at the lowest.
-        .where(F.col("bit") == common.bitwiseAND(-common))
-        .groupBy("listed")
-        .agg(F.sum("count").alias("reviewers"))
-    )
-    shared_totals = shared_reviews.groupBy("asin").agg(F.count("*").alias("review_rows"), *rating_totals())
-
-    ordinary = lookup(
-        lookup(reviews.where(~is_shared), reviewer_masks, "reviewer_id"),
-        lookup(brands.where(~is_shared), brand_masks, "brand"),
-        "asin",
-        "inner",
-        skewed_like=reviews.where(~is_shared),
-    )
-    new_reviewer = F.when(F.coalesce(common, F.lit(0)) == 0, F.col("reviewer_id"))
-    return [
-        lookup(brand_masks, reached, "listed").drop("listed"),
-        lookup(shared_brands, ScratchTable(shared_totals).rows, "asin").drop("asin"),
-        _reception(ordinary, new_reviewer),
-    ]
+def _reviewers(reviews: DataFrame, brands: ScratchTable) -> DataFrame:
+    """Numbers of ``reviewers`` that add up to each brand's distinct ones."""
+    ordinary, audiences = split_off_shared(reviews, brands)
+    distinct_reviewers = F.count_distinct("reviewer_id").alias("reviewers")
+    if not audiences:
+        return ordinary.groupBy("label").agg(distinct_reviewers)
+    grouped = lookup(ordinary, audiences.members, "reviewer_id", skewed_like=reviews).groupBy("audience", "label")
+    whole = audiences.credits.rows.withColumnRenamed("members", "reviewers")
+    # Where a whole audience counts, those of its members who also came by an ordinary id are among them.
+    both = union_all([grouped.agg(distinct_reviewers), whole])
+    return both.groupBy("audience", "label").agg(F.max("reviewers").alias("reviewers")).drop("audience")

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.numbers import finite, ratio_of_sums, total
+from shelfwise.functions.numbers import finite, or_zero, ratio_of_sums, total
 from shelfwise.functions.reviews import utc_year, vote_pair, vote_text
+from shelfwise.operators.audiences import split_off_shared
 from shelfwise.operators.categories import product_categories
+from shelfwise.operators.frames import union_all
 from shelfwise.operators.joins import lookup
 from shelfwise.operators.ratings import merged_rating_totals, rating_totals
-from shelfwise.sources.workspace import ScratchTable
+from shelfwise.sources.workspace import Counted, ScratchTable
 
 PROFILE_METRICS = ("number_products_rated", "avg_ratings", "reviewing_since", "helpful_votes", "total_votes")
 PROFILE_COLUMNS = ("reviewer_id", *PROFILE_METRICS)
 
-MAX_BROADCAST_CATEGORIES = 100_000
-
 
 def with_votes(reviews: DataFrame) -> DataFrame:
     """Add ``helpful_votes`` and ``total_votes`` after ``helpful``.
@@ -102,36 +102,39 @@ def cohorts(reviews: DataFrame) -> DataFrame:
 def category_mix(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Per reviewer: the number of top-level categories reviewed, and the most reviewed one.
 
-    A review counts once under each category of its product. Ties go to the first name.
-
-    The id with the most categories may be a placeholder that has all of them and many reviews. Its
-    reviews are joined to its first category only, and credited to the others in the last step.
+    A review counts once under each category of its product. Ties go to the first name. Reviews of ids
+    under many categories are summed up per audience, and a member's other reviews are added to that.
     """
-    categories = ScratchTable(product_categories(products).where(F.col("category").isNotNull())).rows
-    spans = categories.groupBy("asin").agg(F.count("*").alias("width"), F.min("category"))
-    widest, width, first = spans.orderBy(F.desc("width"), "asin").first() or ("", 0, "")
-    is_widest, is_spanned = F.col("asin") == widest, F.col("spanned").isNotNull()
-    spanned = categories.where(is_widest).select("category", F.lit(True).alias("spanned"))
-    joined_to = categories.where(~is_widest | (F.col("category") == first))
-
-    signed = reviews.where(F.col("reviewer_id").isNotNull()).select("reviewer_id", "asin")
-    per_category = (
-        lookup(signed, joined_to, "asin", "inner")
-        .groupBy("reviewer_id", "category")
-        .agg(F.count_if(~is_widest).alias("direct"), F.count_if(is_widest).alias("credit"))
-    )
-    counted = lookup(per_category, spanned, "category", counted_small=width <= MAX_BROADCAST_CATEGORIES)
-
-    def best(among: Column, bonus: Column) -> Column:
-        top = F.min(F.when(among, F.struct((-F.col("direct")).alias("order"), "category")))
-        return F.when(top.isNotNull(), top.withField("order", top["order"] - bonus))
-
-    credit = F.sum("credit")
-    main = F.least(best(is_spanned, credit), best(~is_spanned, F.lit(0)))
-    category_count = F.count_if(~is_spanned) + F.when(credit > 0, width).otherwise(F.count_if(is_spanned))
-    return counted.groupBy("reviewer_id").agg(
-        category_count.cast("int").alias("category_count"),
-        main["category"].alias("main_category"),
-        (-main["order"]).alias("main_reviews"),
-        (-main["order"] / (F.sum("direct") + credit * width)).alias("main_share"),
+    labels = ScratchTable(product_categories(products).where(F.col("category").isNotNull()).toDF("asin", "label"))
+    ordinary, audiences = split_off_shared(reviews, labels)
+    direct = F.count("*").alias("direct")
+    if not audiences:
+        parts = ordinary.groupBy("reviewer_id", "label").agg(direct).withColumns(_mix_part(F.lit(0)))
+    else:
+        members, credits = audiences.members, audiences.credits
+        pair = F.struct("audience", "label").alias("pair")
+        grouped = lookup(ordinary, members, "reviewer_id", skewed_like=reviews).groupBy("reviewer_id", "label", pair)
+        own = lookup(ScratchTable(grouped.agg(direct)).rows, credits.select(pair, "credit"), "pair")
+        credited = credits.rows.withColumnRenamed("credit", "direct").withColumns(_mix_part(F.lit(0)))
+        shared = _summed_mix(credited, "audience")
+        inherited = lookup(members.rows, Counted(shared, credits.row_count), "audience")
+        parts = union_all([own.withColumns(_mix_part(or_zero("credit"))), inherited])
+    main_reviews = -F.col("main.order")
+    return _summed_mix(parts, "reviewer_id").select(
+        "reviewer_id",
+        F.col("categories").cast("int").alias("category_count"),
+        F.col("main.label").alias("main_category"),
+        main_reviews.alias("main_reviews"),
+        (main_reviews / F.col("direct")).alias("main_share"),
     )
+
+
+def _mix_part(credit: Column) -> dict[str, Column]:
+    """What ``direct`` reviews under a ``label`` add to a mix that already has ``credit`` reviews under it."""
+    main = F.struct((-F.col("direct") - credit).alias("order"), "label")
+    return {"categories": (credit == 0).cast("bigint"), "main": main}
+
+
+def _summed_mix(parts: DataFrame, key: str) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in ("categories", "direct")]
+    return parts.groupBy(key).agg(*sums, F.min("main").alias("main"))
