@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite, total
+from shelfwise.functions.structs import record
 from shelfwise.operators.frames import aggregate_to_rows
 
 # Sketches are merged in this many groups first, so that no task merges one from every input partition.
@@ -20,22 +21,26 @@ def approximate_quantiles(
     columns: Sequence[str],
     percents: Sequence[int],
     keys: Sequence[str] = (),
-    rank_error: float = 0.0002,
+    precision: int = 16_384,
 ) -> DataFrame:
     """Per group, column (``metric``) and ``percent``: the exact ``value_count`` and an ``estimate``.
 
-    The estimate is a finite value of the column whose rank is within ``rank_error`` of the wanted one.
+    The estimate is a finite value of the column, from a KLL sketch (Karnin, Lang and Liberty, 2016). With
+    99% confidence, its rank is off by less than about 3 rows in ``precision``.
     """
 
-    def sketch(name: str) -> Column:
+    def accumulate(name: str) -> Column:
         value = finite(F.col(name).cast("double"))
-        estimates = F.percentile_approx(value, [percent / 100 for percent in percents], math.ceil(1 / rank_error))
-        return F.struct(F.lit(name).alias("metric"), F.count(value).alias("value_count"), estimates.alias("estimates"))
+        return record(sketch=F.kll_sketch_agg_double(value, precision), n=F.count(value)).alias(name)
+
+    def combine(name: str) -> Column:
+        count, sketch = total(F.col(name)["n"]), F.kll_merge_agg_double(F.col(name)["sketch"], precision)
+        estimates = F.kll_sketch_get_quantile_double(sketch, F.lit([percent / 100 for percent in percents]))
+        return record(metric=F.lit(name), value_count=count, estimates=F.when(count > 0, estimates))
 
-    # One task merges a group's sketches, so their number follows the cluster's size and not the data's.
-    fewer_partitions = frame.coalesce(2 * frame.sparkSession.sparkContext.defaultParallelism)
+    sketches = frame.withColumn("_group", _merge_group()).groupBy(*keys, "_group").agg(*map(accumulate, columns))
     return (
-        aggregate_to_rows(fewer_partitions, map(sketch, columns), keys)
+        aggregate_to_rows(sketches, map(combine, columns), keys)
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
         .select(*keys, "metric", "percent", "value_count", F.get("estimates", "position").alias("estimate"))
     )
@@ -65,7 +70,7 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], share: float, erro
         top = F.call_function("approx_top_k_estimate", sketch, F.lit(most)).alias("top")
         return F.struct(F.lit(name).alias("id_column"), total(F.col(name)["rows"]).alias("total_rows"), top)
 
-    grouped = frame.withColumn("_group", F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+    grouped = frame.withColumn("_group", _merge_group())
     sketches = grouped.groupBy("_group").agg(*map(accumulate, columns))
     return (
         # With a key, even a constant one, an empty table yields no row instead of an untyped sketch.
@@ -74,3 +79,7 @@ def frequent_values(frame: DataFrame, columns: Sequence[str], share: float, erro
         .where(F.col("estimated_rows") >= share * F.col("total_rows"))
         .select("id_column", "id_value", "total_rows", "estimated_rows")
     )
+
+
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))

@@ -39,7 +39,7 @@ def scanned_columns(plan):
         ("helpful_votes_by_rating", 1, ["overall helpful"]),
         ("super_category_counts", 1, ["categories"]),
         ("super_category_counts_text", 1, ["csv_text"]),
-        ("category_quantiles_approx", 1, ["price categories sales_rank"]),
+        ("category_quantiles_approx", 2, ["price categories sales_rank"]),
         ("frequent_ids_approx", 2, ["reviewer_id asin"]),
         ("unreviewed_products", 2, ["asin", "asin"]),
         ("product_ratings", 3, ["asin", "asin overall"]),
@@ -61,3 +61,12 @@ def test_a_large_category_is_cut_to_its_top_before_the_shuffle(spark, sample_dir
 def test_a_filter_on_a_cell_does_not_split_the_record_again(spark, sample_dir, explain):
     plan = explain(reviewer_profiles(review_records(spark, sample_dir).typed()))
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_list_features_are_aggregated_by_hash(spark, sample_dir, explain):
+    assert "SortAggregate" not in explain(all_jobs()["also_viewed_features"](spark, sample_dir))
+
+
+@pytest.mark.parametrize("job", ["category_quantiles_approx", "reviewer_quartiles_approx"])
+def test_sketches_are_taken_by_as_many_tasks_as_there_are(spark, sample_dir, explain, job):
+    assert "Coalesce" not in operators(explain(all_jobs()[job](spark, sample_dir)))
