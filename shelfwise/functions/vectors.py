@@ -1,12 +1,16 @@
-"""Expressions on vectors, which are plain ``array<double>`` columns."""
+"""Expressions on vectors, which are plain ``array<double>`` columns unless they are meant for Spark ML."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shelfwise.functions.structs import record
 
 
 def zeros(size: Column | int) -> Column:
@@ -19,6 +23,12 @@ def one_hot(index: Column, size: int) -> Column:
     return F.concat(zeros(index), F.array(F.lit(1.0)), zeros(size - 1 - index))
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A sparse vector of Spark ML from ascending indices. Reading JSON is the one way to make that type in SQL."""
+    fields = record(type=F.lit(0), size=F.lit(size), indices=indices, values=values)
+    return F.from_json(F.to_json(record(vector=fields)), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def constant_vector(numbers: Sequence[float]) -> Column:
     """A literal vector, handed to the JVM in one piece because it may be thousands of numbers long."""
     return F.split(F.lit(",".join(repr(float(number)) for number in numbers)), ",").cast("array<double>")

@@ -8,25 +8,22 @@ would read it several times and hold all labels and a square matrix over them in
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.vectors import one_hot
+from shelfwise.functions.vectors import one_hot, sparse_vector
 from shelfwise.operators.joins import lookup
+from shelfwise.operators.ordering import with_totals_before
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.workspace import ScratchTable
+from shelfwise.sources.workspace import Counted
 
 COMPONENTS = 15
 
-# Up to this many categories are numbered in Python. More are numbered by a distributed sort.
-MAX_LOCAL_CATEGORIES = 10_000
-
 
 @dataclass(frozen=True)
 class Component:
@@ -52,15 +49,9 @@ class CategoryDictionary:
         """Number the non-null values of ``category`` from 0 by falling row count, ties by name."""
         categorized = frame.where(F.col("category").isNotNull())
         counts = categorized.groupBy("category").agg(F.count("*").alias("product_count"))
-        found = counts.take(MAX_LOCAL_CATEGORIES + 1)
-        if len(found) > MAX_LOCAL_CATEGORIES:
-            numbered = _numbered(counts, [F.desc("product_count"), F.asc("category")], "category_index")
-            return cls.of(ScratchTable(numbered.select("category", "category_index", "product_count")).rows)
-        found.sort(key=lambda row: (-row.product_count, row.category))
-        entries = [{**row.asDict(), "category_index": index} for index, row in enumerate(found)]
-        schema = "category string, category_index int, product_count bigint"
-        tiers = Counter(row.product_count for row in found)
-        return cls(local_frame(frame.sparkSession, entries, schema), list(tiers.items()))
+        numbered = with_totals_before(counts, [F.desc("product_count"), F.asc("category")], earlier=F.lit(1))
+        index = F.col("earlier").cast("int").alias("category_index")
+        return cls.of(numbered.rows.select("category", index, "product_count"))
 
     @classmethod
     def of(cls, entries: DataFrame) -> CategoryDictionary:
@@ -88,19 +79,24 @@ class CategoryDictionary:
             .when(F.col("category").isNull(), "missing")
             .otherwise("unseen")
         )
-        found = lookup(frame, self.entries.select("category", "category_index"), "category")
+        found = lookup(frame, Counted(self.entries.select("category", "category_index"), self.size), "category")
         return found.withColumns({"status": status, "category_index": F.coalesce("category_index", F.lit(self.size))})
 
-    def encode(self, frame: DataFrame, components: int = COMPONENTS, *, keep_unknown: bool = False) -> DataFrame:
+    def encode(
+        self, frame: DataFrame, components: int = COMPONENTS, *, keep_unknown: bool = False, sparse: bool = False
+    ) -> DataFrame:
         """Add ``category_index``, ``category_one_hot`` and ``category_pca``.
 
         ``category_pca`` is the one-hot vector, not centred, projected on the leading components.
-        Rows without a known category are dropped, or kept with nulls.
+        Rows without a known category are dropped, or kept with nulls. With ``sparse``, the
+        one-hot vector is a sparse one for Spark ML instead of an array.
         """
         loadings = F.array(*[component.loading for component in self.components(components)]).cast("array<double>")
         encodings = self.entries.select("category", "category_index", loadings.alias("category_pca"))
-        encoded = lookup(frame, encodings, "category", "left" if keep_unknown else "inner")
-        return encoded.withColumn("category_one_hot", one_hot(F.col("category_index"), self.size))
+        encoded = lookup(frame, Counted(encodings, self.size), "category", "left" if keep_unknown else "inner")
+        index = F.col("category_index")
+        vector = sparse_vector(self.size, F.array(index), F.lit([1.0])) if sparse else one_hot(index, self.size)
+        return encoded.withColumn("category_one_hot", F.when(index.isNotNull(), vector))
 
     def mean_vectors(self, components: int = COMPONENTS) -> DataFrame:
         """One row: the number of rows learnt from, and the mean of both their encodings."""
@@ -165,15 +161,3 @@ def _helmert_contrast(first_index: int, rank: int) -> Column:
     """The unit vector that sets ``rank`` consecutive categories against the one after them."""
     offset, length = F.col("category_index") - first_index, math.sqrt(rank * (rank + 1))
     return F.when(offset.between(0, rank - 1), 1 / length).when(offset == rank, -rank / length).otherwise(0.0)
-
-
-def _numbered(frame: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Number the rows from 0 in the given order, within ranges that are then laid end to end."""
-    ranged = ScratchTable(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())).rows
-    lengths = dict(ranged.groupBy("_range").count().collect())
-    ranges = sorted(lengths)
-    starts = accumulate((lengths[number] for number in ranges), initial=0)
-    offsets = [{"_range": number, "_start": start} for number, start in zip(ranges, starts)]
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    started = ranged.join(local_frame(frame.sparkSession, offsets, "_range int, _start int"), "_range")
-    return started.withColumn(name, F.col("_start") + place - 1).drop("_range", "_start")

@@ -8,6 +8,7 @@ from shelfwise.functions.catalog import top_category
 from shelfwise.operators.encoding import CategoryDictionary
 from shelfwise.sources.inputs import PROCESSED_PRODUCTS, PRODUCTS
 from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.workspace import scratch_scope
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,17 +30,20 @@ def category_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("asin", "category", "category_index", "category_pca")
 
 
+@scratch_scope()
 def category_pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of the one-hot variance each of the 15 principal components keeps."""
     return CategoryDictionary.fit(PROCESSED_PRODUCTS.read(spark, data_dir)).explained_variance()
 
 
+@scratch_scope()
 def category_encoding_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the mean one-hot vector and the mean reduced vector of all products with a category."""
     report = CategoryDictionary.fit(PROCESSED_PRODUCTS.read(spark, data_dir)).mean_vectors()
     return OutputFolder.of(spark, data_dir, output_dir).save_report("category_encoding_report", report)
 
 
+@scratch_scope()
 def encode_new_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the processed catalog's dictionary, and index the nested catalog by the stored copy."""
     learnt = CategoryDictionary.fit(PROCESSED_PRODUCTS.read(spark, data_dir))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PCA, OneHotEncoder, StringIndexer
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import functions as F
 
@@ -97,3 +98,10 @@ def test_more_categories_than_a_covariance_matrix_could_hold(spark):
     encoded = dictionary.encode(dictionary.entries.select("category"))
     vectors = np.array(encoded.select("category_pca").toArrow()[0].to_pylist())
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(15), atol=1e-9)
+
+
+def test_one_hot_vectors_can_be_sparse_ones_of_spark_ml(spark, tmp_path):
+    products = PROCESSED_PRODUCTS.read(spark, with_counts(tmp_path, [1, 2]))
+    encoded = CategoryDictionary.fit(products).encode(products, keep_unknown=True, sparse=True)
+    vectors = dict(encoded.select("category", "category_one_hot").collect())
+    assert vectors == {"C1": SparseVector(2, {0: 1.0}), "C0": SparseVector(2, {1: 1.0}), None: None}
