@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -11,32 +13,31 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import SEED, total
 from shelfwise.functions.text import title_tokens
-from shelfwise.operators.frames import union_all
+from shelfwise.operators.embedding_tasks import mean_vectors
 from shelfwise.operators.joins import aggregate_entries, lookup
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.workspace import ScratchTable
+from shelfwise.sources.workspace import Counted, ScratchTable
 
 MIN_COUNT = 100
+TRAINING_PARTITIONS = 4
 
-# The vectors of this many words may be broadcast, for training and for embedding: about 200 MB.
-MAX_BROADCAST_WORDS = 1_000_000
-
-# Each training task fits a copy of the model and the copies are averaged. So a task needs enough
-# text to learn from, and more tasks than cores are used only to keep each one short.
-MIN_TRAINING_TASKS = 4
-MIN_TOKENS_PER_TASK = 250_000
-MAX_TOKENS_PER_TASK = 100_000_000
+# A model of up to this many numbers, about 250 MB with its words, is broadcast. A larger one is joined.
+MAX_BROADCAST_NUMBERS = 16_000_000
 
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """How word vectors are learnt. ``max_trained_words`` bounds the model that Word2Vec broadcasts."""
+    """How word vectors are learnt.
+
+    Each of the ``partitions`` trains a copy of the model on its share of the titles, and the copies are
+    averaged. More are faster but each needs enough text: allow some ten million tokens for each.
+    """
 
     size: int = 16
     window: int = 5
     min_count: int = MIN_COUNT
     seed: int = SEED
-    max_trained_words: int = MAX_BROADCAST_WORDS
+    partitions: int = TRAINING_PARTITIONS
 
 
 def vocabulary(titles: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -55,42 +56,63 @@ class WordVectors:
 
     @classmethod
     def fit(cls, titles: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> WordVectors:
-        """Learn a skip-gram vector for every vocabulary word from all titles.
+        """Learn a skip-gram vector for every word of the ``vocabulary``, from all titles."""
+        trainer = Word2Vec(
+            inputCol="tokens",
+            vectorSize=settings.size,
+            windowSize=settings.window,
+            minCount=settings.min_count,
+            seed=settings.seed,
+            numPartitions=settings.partitions,
+        )
+        try:
+            model = trainer.fit(titles.select(title_tokens(F.col("title")).alias("tokens")))
+        except IllegalArgumentException:
+            # Word2Vec refuses an empty vocabulary. Asking first would cost every run another pass.
+            if not vocabulary(titles, settings.min_count).isEmpty():
+                raise
+            return cls(local_frame(titles.sparkSession, [], "word string, vector array<double>"), 0, settings.size)
+        learnt = ScratchTable(model.getVectors().select("word", vector_to_array("vector").alias("vector")))
+        return cls(learnt.rows, learnt.row_count, settings.size)
 
-        If there are more words than Word2Vec may hold, it trains the most frequent ones, and each
-        of the others gets the mean vector of the titles that it stands in.
-        """
-        words = ScratchTable(vocabulary(titles, settings.min_count), tokens=total("occurrences"))
-        if not words.row_count:
-            table = local_frame(titles.sparkSession, [], "word string, vector array<double>")
-        elif words.row_count <= settings.max_trained_words:
-            table = _train(titles, settings, settings.min_count, words.metrics["tokens"]).rows
-        else:
-            threshold = _lowest_trainable_count(words.rows, settings.max_trained_words)
-            frequent = _train(titles, settings, threshold, words.metrics["tokens"])
-            trained = cls(frequent.rows, frequent.row_count, settings.size)
-            rare = trained._from_context(titles, words.rows.where(F.col("occurrences") < threshold), settings.seed)
-            table = ScratchTable(union_all([trained.table, rare])).rows
-        return cls(table, words.row_count, settings.size)
+    @classmethod
+    def of(cls, table: DataFrame) -> WordVectors:
+        """The model in a table, as read back from where it was saved."""
+        word_count, size = table.agg(F.count("*"), F.max(F.size("vector"))).first()
+        return cls(table, word_count, size or EmbeddingSettings.size)
 
     def embed_titles(self, frame: DataFrame) -> DataFrame:
         """Add ``token_count``, ``known_count`` and ``title_vector`` to every row.
 
         The vector is the mean over all tokens, where a word outside the vocabulary counts as zeros.
+        With a model that can be broadcast, no title is sorted or shuffled.
         """
-        tokenized = frame.withColumn("_tokens", title_tokens(F.col("title")))
-        return aggregate_entries(tokenized, "_tokens", self.table, "word", counted_small=self._few, **self._pooling())
+        tokens = title_tokens(F.col("title"))
+        if not self._is_small:
+            tokenized = frame.withColumn("_tokens", tokens)
+            return aggregate_entries(tokenized, "_tokens", self.table, "word", **self._pooling())
+        table = self.table.toArrow()
+        places = {word: place for place, word in enumerate(table["word"].to_pylist())}
+        vectors = table["vector"].combine_chunks().flatten().to_numpy().reshape(-1, self.size)
+        model = frame.sparkSession.sparkContext.broadcast((places, vectors))
+
+        @F.arrow_udf("token_count int, known_count int, title_vector array<double>")
+        def embed(token_lists: pa.Array) -> pa.Array:
+            return mean_vectors(token_lists, *model.value)
+
+        return frame.withColumn("_embedded", embed(tokens)).select("*", "_embedded.*").drop("_embedded")
 
     def embed_products(self, frame: DataFrame) -> DataFrame:
         """The same columns as one row per non-null ``asin``, over the tokens of all of its titles."""
         identified = frame.where(F.col("asin").isNotNull())
         tokens = identified.select("asin", F.explode(title_tokens(F.col("title"))).alias("word"))
         pooling = [aggregate.alias(name) for name, aggregate in self._pooling().items()]
-        return lookup(tokens, self.table, "word", counted_small=self._few).groupBy("asin").agg(*pooling)
+        found = lookup(tokens, Counted(self.table, self.word_count), "word", counted_small=self._is_small)
+        return found.groupBy("asin").agg(*pooling)
 
     @property
-    def _few(self) -> bool:
-        return self.word_count <= MAX_BROADCAST_WORDS
+    def _is_small(self) -> bool:
+        return self.word_count * self.size <= MAX_BROADCAST_NUMBERS
 
     def _pooling(self) -> dict[str, Column]:
         means = [total(F.get("vector", place)) / F.count("*") for place in range(self.size)]
@@ -99,42 +121,3 @@ class WordVectors:
             "known_count": F.count("vector").cast("int"),
             "title_vector": F.array(*means),
         }
-
-    def _from_context(self, titles: DataFrame, words: DataFrame, seed: int) -> DataFrame:
-        def element(place: int) -> Column:
-            # A trace of noise gives a direction even to a word that never meets a trained one.
-            noise = F.xxhash64(F.lit(seed), "word", F.lit(place)) / 2.0**63 * 1e-6
-            return F.avg(F.get("title_vector", place)) + noise
-
-        embedded = self.embed_titles(titles.select("title"))
-        contexts = embedded.select(F.explode(title_tokens(F.col("title"))).alias("word"), "title_vector")
-        vector = F.array(*map(element, range(self.size)))
-        return lookup(contexts, words, "word", "left_semi").groupBy("word").agg(vector.alias("vector"))
-
-
-def _train(titles: DataFrame, settings: EmbeddingSettings, min_count: int, tokens: int) -> ScratchTable:
-    cores = titles.sparkSession.sparkContext.defaultParallelism
-    tasks = max(MIN_TRAINING_TASKS, min(cores, tokens // MIN_TOKENS_PER_TASK), tokens // MAX_TOKENS_PER_TASK)
-    trainer = Word2Vec(
-        inputCol="tokens",
-        vectorSize=settings.size,
-        windowSize=settings.window,
-        minCount=min_count,
-        seed=settings.seed,
-        numPartitions=tasks,
-    )
-    model = trainer.fit(titles.select(title_tokens(F.col("title")).alias("tokens")))
-    return ScratchTable(model.getVectors().select("word", vector_to_array("vector").alias("vector")))
-
-
-def _lowest_trainable_count(words: DataFrame, limit: int) -> int:
-    """The lowest number of occurrences that at most ``limit`` words reach."""
-    threshold, reached = None, 0
-    for occurrences, count in words.groupBy("occurrences").count().orderBy(F.desc("occurrences")).take(limit):
-        reached += count
-        if reached > limit:
-            break
-        threshold = occurrences
-    if threshold is None:
-        raise ValueError(f"More than {limit} words share the highest count. Raise max_trained_words.")
-    return threshold

@@ -17,6 +17,8 @@ SCORES_PER_BLOCK = 1 << 18
 MIN_BLOCK_QUERIES = 32
 KMEANS_ITERATIONS = 8
 RECALL_TRIALS = 1000
+# More than 32-bit arithmetic can be off in a cosine.
+COSINE_SLACK = 1e-5
 
 
 def nearest_candidates(tile: pa.Table, count: int) -> pa.Table:
@@ -43,12 +45,7 @@ def fit_centres(sample: pa.Table, min_members: int, recall: float) -> pa.Table:
     points = _matrix(sample.sort_by("draw")["unit"]).astype(np.float64)
     origin = points.mean(axis=0)
     points = (points - origin).astype(np.float32)
-    centres = points[: sample["branches"][0].as_py()]
-    for _ in range(KMEANS_ITERATIONS):
-        nearest = _nearest(points, centres, 1)[:, 0]
-        members = np.bincount(nearest, minlength=len(centres))
-        sums = np.stack([np.bincount(nearest, axis, len(centres)) for axis in points.T], axis=1)
-        centres = (sums[members > 0] / members[members > 0, None]).astype(np.float32)
+    centres = _kmeans(points, sample["branches"][0].as_py())
     members = np.bincount(_nearest(points, centres, 1)[:, 0], minlength=len(centres))
     centres = centres[members >= min(min_members, members.max())]
     return pa.table(
@@ -86,8 +83,48 @@ def route_to_centres(rows: pa.Table, centres: pa.Table, max_branches: int) -> pa
     return pa.table({name: changed.get(name, routed[name]) for name in routed.column_names})
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    return vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1)
+def cell_centres(sample: pa.ChunkedArray, count: int) -> np.ndarray:
+    """At most ``count`` k-means centres for a sample in random order."""
+    return _kmeans(_matrix(sample), count).astype(np.float64)
+
+
+def own_cells(units: pa.Array, centres: np.ndarray) -> pa.Array:
+    """The number of each vector's nearest centre."""
+    return pa.array(_relative_distances(units, centres).argmin(axis=1))
+
+
+def other_cells_in_reach(units: pa.Array, least_cosines: pa.Array, centres: np.ndarray) -> pa.Array:
+    """Per vector: the other cells that could hold one with at least this cosine.
+
+    All of a cell lies beyond the plane halfway between its centre and that of the vector's own cell.
+    """
+    distances = _relative_distances(units, centres)
+    own, lengths = distances.argmin(axis=1), np.square(centres).sum(axis=1)
+    apart = np.sqrt(np.maximum(lengths[:, None] + lengths - 2 * centres @ centres.T, 0))
+    reach = np.sqrt(np.maximum(2 - 2 * least_cosines.to_numpy(), 0) + 2 * COSINE_SLACK)
+    in_reach = distances - distances.min(axis=1, keepdims=True) <= 2 * apart[own] * reach[:, None]
+    in_reach[np.arange(len(own)), own] = False
+    offsets = np.concatenate([[0], np.cumsum(in_reach.sum(axis=1))]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.nonzero(in_reach)[1].copy())
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _relative_distances(units: pa.Array, centres: np.ndarray) -> np.ndarray:
+    """Squared distances to the centres, less each vector's own squared length."""
+    return np.square(centres).sum(axis=1) - 2 * _matrix(units).astype(np.float64) @ centres.T
+
+
+def _kmeans(points: np.ndarray, count: int) -> np.ndarray:
+    centres = points[:count]
+    for _ in range(KMEANS_ITERATIONS):
+        nearest = _nearest(points, centres, 1)[:, 0]
+        members = np.bincount(nearest, minlength=len(centres))
+        sums = np.stack([np.bincount(nearest, axis, len(centres)) for axis in points.T], axis=1)
+        centres = (sums[members > 0] / members[members > 0, None]).astype(np.float32)
+    return centres
 
 
 def _probes_needed(points: np.ndarray, centres: np.ndarray, recall: float) -> int:

@@ -1,6 +1,6 @@
 """Nearest neighbours by cosine, exact or approximate.
 
-Both searches take rows of a unique ``id`` and a ``vector`` that is not all zeros. They return
+The searches take rows of a unique ``id`` and a ``vector`` that is not all zeros. They return
 ``id``, ``neighbours`` and ``similarities``, best first and without the row itself. Spark deals the
 rows into tiles of bounded size, a task scores a tile by matrix products, and only each query's
 best hits leave the task.
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ class SearchSettings:
 
 
 def exact_neighbours(queries: DataFrame, candidates: DataFrame, count: int, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """The ``count`` candidates most similar to each query. For a vocabulary, not for a catalog."""
+    """The ``count`` candidates most similar to each of a few queries, which meet all of them."""
     query_tiles, candidate_tiles = (max(1, math.ceil(side.count() / tile_rows)) for side in (queries, candidates))
     sides = [
         _unit_vectors(side).withColumns({"is_query": F.lit(is_query), "is_candidate": F.lit(not is_query)})
@@ -48,13 +49,49 @@ def exact_neighbours(queries: DataFrame, candidates: DataFrame, count: int, tile
     return _search_cells(union_all(sides).withColumns(one_cell), count)
 
 
+def all_exact_neighbours(vectors: DataFrame, count: int, cell_rows: int = TILE_ROWS) -> DataFrame:
+    """For every row of a stored table, exactly the ``count`` others that are most similar to it.
+
+    K-means cuts the rows into cells, and each row first searches its own. It then visits only those
+    other cells whose border is nearer to it than the last of the hits that it has.
+    """
+    units = _unit_vectors(vectors)
+    branches = min(math.ceil(vectors.count() / cell_rows), SearchSettings.max_branches)
+    if branches <= 1:
+        return exact_neighbours(vectors, vectors, count)
+    sample = units.orderBy(F.xxhash64("id")).limit(SAMPLE_PER_BRANCH * branches).toArrow()
+    centres = neighbour_tasks.cell_centres(sample["unit"], branches)
+
+    @F.arrow_udf("bigint")
+    def own_cell(unit: pa.Array) -> pa.Array:
+        return neighbour_tasks.own_cells(unit, centres)
+
+    @F.arrow_udf("array<bigint>")
+    def cells_in_reach(unit: pa.Array, least_cosine: pa.Array) -> pa.Array:
+        return neighbour_tasks.other_cells_in_reach(unit, least_cosine, centres)
+
+    def hits(queries: DataFrame) -> DataFrame:
+        roles = {"is_query": F.col("is_query").isNotNull(), "is_candidate": F.col("is_query").isNull()}
+        rows = union_all([queries.withColumn("is_query", F.lit(True)), placed]).withColumns(roles)
+        sizes = rows.groupBy("cell").agg(F.count_if("is_query").alias("q"), F.count_if("is_candidate").alias("c"))
+        tiles = sizes.select("cell", _tiles("q").alias("query_tiles"), _tiles("c").alias("candidate_tiles"))
+        return _tile_hits(rows.join(F.broadcast(tiles), "cell"), count)
+
+    placed = ScratchTable(units.withColumn("cell", own_cell("unit"))).rows
+    at_home = ScratchTable(_best_hits(hits(placed), count)).rows
+    least_cosine = F.coalesce(-F.get("hits", count - 1)["distance"], F.lit(-1.0))
+    visits = placed.join(at_home, "id").select("id", "unit", cells_in_reach("unit", least_cosine).alias("cells"))
+    visitors = ScratchTable(visits).rows.select("id", "unit", F.explode("cells").alias("cell"))
+    return _as_lists(_best_hits(union_all([at_home, hits(visitors)]), count))
+
+
 def approximate_neighbours(vectors: DataFrame, count: int, settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """For every row, ``count`` others that are mostly its most similar ones, at near-linear cost.
+    """For every row of a stored table, ``count`` others that are mostly its most similar, at near-linear cost.
 
     K-means splits the rows into cells, and splits again any cell that is still large. A row is a
     candidate in its own cell and a query in the few nearest ones. How many is measured on the data.
     """
-    units = ScratchTable(_unit_vectors(vectors).withColumn("direction", F.xxhash64("unit"))).rows
+    units = _unit_vectors(vectors).withColumn("direction", F.xxhash64("unit"))
     rows = _with_candidates(units, count).select(
         "id", "unit", F.lit(1).cast("bigint").alias("cell"), F.lit(1).alias("detour"), "is_candidate"
     )
@@ -129,7 +166,11 @@ def _split_cells(placed: DataFrame, cells: DataFrame, count: int, settings: Sear
 
 
 def _search_cells(rows: DataFrame, count: int) -> DataFrame:
-    """Let every query meet every candidate of its cell in exactly one tile, and keep its best hits."""
+    return _as_lists(_best_hits(_tile_hits(rows, count), count))
+
+
+def _tile_hits(rows: DataFrame, count: int) -> DataFrame:
+    """Let every query meet every candidate of its cell in exactly one tile, and give its best ``hits`` in each."""
 
     def tile_numbers(tiles: str, everywhere: str) -> tuple[Column, Column]:
         own = random_fold("id", folds=F.col(tiles))
@@ -144,17 +185,19 @@ def _search_cells(rows: DataFrame, count: int) -> DataFrame:
         .withColumn("is_candidate", F.col("is_candidate") & (F.col("tile_column") == own_column))
         .select("cell", "tile_row", "tile_column", "id", "unit", "is_query", "is_candidate")
     )
-    hits = _spread(tiled, "cell", "tile_row", "tile_column").applyInArrow(
+    return _spread(tiled, "cell", "tile_row", "tile_column").applyInArrow(
         lambda tile: neighbour_tasks.nearest_candidates(tile, count),
         "id string, hits array<struct<distance: float, id: string>>",
     )
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, count)
-    cosines = F.transform("best.distance", lambda distance: F.greatest(F.least(-distance, F.lit(1.0)), F.lit(-1.0)))
-    return (
-        hits.groupBy("id")
-        .agg(best.alias("best"))
-        .select("id", F.col("best.id").alias("neighbours"), cosines.alias("similarities"))
-    )
+
+
+def _best_hits(hits: DataFrame, count: int) -> DataFrame:
+    return hits.groupBy("id").agg(F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, count).alias("hits"))
+
+
+def _as_lists(best: DataFrame) -> DataFrame:
+    cosines = F.transform("hits.distance", lambda distance: F.greatest(F.least(-distance, F.lit(1.0)), F.lit(-1.0)))
+    return best.select("id", F.col("hits.id").alias("neighbours"), cosines.alias("similarities"))
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:

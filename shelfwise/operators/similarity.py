@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.embeddings import WordVectors
-from shelfwise.operators.neighbours import approximate_neighbours, exact_neighbours
+from shelfwise.operators.neighbours import all_exact_neighbours, approximate_neighbours, exact_neighbours
 from shelfwise.sources.workspace import ScratchTable
 
 
@@ -18,8 +18,12 @@ def synonyms(words: DataFrame, word_vectors: DataFrame, count: int = 10) -> Data
     asked = words.join(word_vectors, "word", "left")
     queries = asked.where(F.col("vector").isNotNull())
     nearest = exact_neighbours(queries.toDF("id", "vector"), word_vectors.toDF("id", "vector"), count)
-    found = asked.join(nearest.withColumnRenamed("id", "word"), "word", "left")
-    return found.select("word", "vector", *_lists("synonym_count", "synonyms"))
+    return _with_synonyms(asked, nearest)
+
+
+def all_synonyms(word_vectors: DataFrame, count: int = 10) -> DataFrame:
+    """The same for every word of the vocabulary."""
+    return _with_synonyms(word_vectors, all_exact_neighbours(word_vectors.toDF("id", "vector"), count))
 
 
 def nearest_products(titles: DataFrame, words: WordVectors, count: int = 10) -> DataFrame:
@@ -31,6 +35,11 @@ def nearest_products(titles: DataFrame, words: WordVectors, count: int = 10) ->
     return found.select("asin", "title_vector", *_lists("neighbour_count", "neighbours"))
 
 
+def _with_synonyms(words: DataFrame, nearest: DataFrame) -> DataFrame:
+    found = words.join(nearest.withColumnRenamed("id", "word"), "word", "left")
+    return found.select("word", "vector", *_lists("synonym_count", "synonyms"))
+
+
 def _lists(count_name: str, list_name: str) -> list[Column]:
     neighbours, similarities = (F.coalesce(name, F.array()) for name in ("neighbours", "similarities"))
     return [F.array_size(neighbours).alias(count_name), neighbours.alias(list_name), similarities.alias("similarities")]

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text
-from shelfwise.operators.embeddings import WordVectors, vocabulary
-from shelfwise.operators.similarity import nearest_products, synonyms
-from shelfwise.sources.inputs import PROCESSED_PRODUCTS
+from shelfwise.operators.embeddings import TRAINING_PARTITIONS, EmbeddingSettings, WordVectors, vocabulary
+from shelfwise.operators.frames import stack
+from shelfwise.operators.similarity import all_synonyms, nearest_products, synonyms
+from shelfwise.sources import files
+from shelfwise.sources.inputs import PROCESSED_PRODUCTS, PRODUCTS
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.workspace import scratch_scope
 
 QUERY_WORDS = ("red", "gear", "small")
 
@@ -28,35 +31,69 @@ def title_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocabulary(PROCESSED_PRODUCTS.read(spark, data_dir))
 
 
-def title_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def title_vectors(spark: SparkSession, data_dir: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Learn word vectors from all titles, and embed every title as the mean of its words."""
     titles = PROCESSED_PRODUCTS.read(spark, data_dir, "asin", "title")
-    return WordVectors.fit(titles).embed_titles(titles)
+    return _learn(titles, partitions).embed_titles(titles)
 
 
-def word_synonyms(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def word_synonyms(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, partitions: int = TRAINING_PARTITIONS
+) -> DataFrame:
     """Learn and store word vectors, and list every word with its vector and its ten nearest words."""
-    learnt = WordVectors.fit(PROCESSED_PRODUCTS.read(spark, data_dir))
-    vectors = OutputFolder.of(spark, data_dir, output_dir).table("word_vectors").replace(learnt.table)
-    return synonyms(vectors.select("word"), vectors)
+    titles = PROCESSED_PRODUCTS.read(spark, data_dir, "title")
+    table = OutputFolder.of(spark, data_dir, output_dir).table("word_vectors")
+    return all_synonyms(table.replace(_learn(titles, partitions).table, origin=files.signature(titles)))
 
 
-def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def reuse_word_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    words: Sequence[str] = QUERY_WORDS,
+    partitions: int = TRAINING_PARTITIONS,
+) -> DataFrame:
+    """Embed the nested catalog's titles and look up synonyms, with the word vectors in the output folder.
+
+    Vectors are learnt from the processed catalog only if that folder has none. The default folder's are
+    also learnt anew when the files of the processed catalog have changed.
+    """
+    table = OutputFolder.of(spark, data_dir, output_dir).table("word_vectors")
+    if not (output_dir and table.exists()):
+        training = PROCESSED_PRODUCTS.read(spark, data_dir, "title")
+        if table.origin() != (origin := files.signature(training)):
+            table.replace(_learn(training, partitions).table, origin=origin)
+    model = WordVectors.of(table.read())
+
+    nearest = synonyms(_word_table(spark, words), model.table).drop("vector", "synonym_count")
+    known = model.table.join(F.broadcast(nearest), "word", "left").withColumnRenamed("word", "item")
+    titles = PRODUCTS.read(spark, data_dir, "title").select(text.title_or_unknown(F.col("title")).alias("title"))
+    embedded = model.embed_titles(titles.distinct()).withColumnsRenamed({"title": "item", "title_vector": "vector"})
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("synonyms", "similarities")]
+    both = stack("kind", word=known.withColumn("known_count", F.lit(1)), title=embedded)
+    return both.select("kind", "item", "known_count", "vector", *lists)
+
+
+def similar_products(spark: SparkSession, data_dir: str, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
     """Find for every product the ten whose titles are nearest in meaning, by approximate search."""
     titles = PROCESSED_PRODUCTS.read(spark, data_dir)
-    return nearest_products(titles, WordVectors.fit(titles))
+    return nearest_products(titles, _learn(titles, partitions))
 
 
+@scratch_scope()
 def title_embedding_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, words: Sequence[str] = QUERY_WORDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    words: Sequence[str] = QUERY_WORDS,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Store a vector for every title, and save the vocabulary size and ten synonyms for each given word."""
     output = OutputFolder.of(spark, data_dir, output_dir)
     titles = PROCESSED_PRODUCTS.read(spark, data_dir, "asin", "title")
-    learnt = WordVectors.fit(titles)
+    learnt = _learn(titles, partitions)
     embedded = output.table("title_vectors").replace(learnt.embed_titles(titles))
-    asked = local_frame(spark, [{"word": word} for word in dict.fromkeys(words)], "word string")
-    report = synonyms(asked, learnt.table).select(
+    report = synonyms(_word_table(spark, words), learnt.table).select(
         F.col("word").alias("query_word"),
         F.lit(embedded.count()).cast("bigint").alias("count_total"),
         F.lit(learnt.word_count).cast("bigint").alias("size_vocabulary"),
@@ -67,6 +104,14 @@ def title_embedding_report(
     return output.save_report("title_embedding_report", report, lambda rows: _document(rows, words))
 
 
+def _learn(titles: DataFrame, partitions: int) -> WordVectors:
+    return WordVectors.fit(titles, EmbeddingSettings(partitions=partitions))
+
+
+def _word_table(spark: SparkSession, words: Sequence[str]) -> DataFrame:
+    return local_frame(spark, [{"word": word} for word in dict.fromkeys(words)], "word string")
+
+
 def _document(rows: list[dict], words: Sequence[str]) -> dict:
     pairs = {row["query_word"]: list(zip(row["synonyms"], row["similarities"])) for row in rows}
     return {

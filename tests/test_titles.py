@@ -5,11 +5,26 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.operators.embeddings import EmbeddingSettings, WordVectors
-from shelfwise.operators.neighbours import SearchSettings, approximate_neighbours, exact_neighbours
-from shelfwise.plans.titles import similar_products, title_embedding_report, title_tokens, title_vectors, word_synonyms
+from shelfwise.operators.neighbour_tasks import cell_centres, other_cells_in_reach
+from shelfwise.operators.neighbours import (
+    SearchSettings,
+    all_exact_neighbours,
+    approximate_neighbours,
+    exact_neighbours,
+)
+from shelfwise.plans.titles import (
+    reuse_word_vectors,
+    similar_products,
+    title_embedding_report,
+    title_tokens,
+    title_vectors,
+    title_vocabulary,
+    word_synonyms,
+)
 from shelfwise.sources.inputs import PROCESSED_PRODUCTS
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.stored import StoredTable
@@ -132,22 +147,45 @@ def test_word_vectors_reflect_usage(spark, large_dir):
     assert sum(bool(re.fullmatch("black|white|blue|green|grey|pink|yellow", word)) for word in synonyms["red"]) >= 4
 
 
-def test_words_beyond_the_model_limit_get_vectors_from_their_titles(spark, sample_dir):
+def test_the_trained_words_are_the_vocabulary_and_a_joined_model_embeds_alike(spark, sample_dir, monkeypatch):
     titles = PROCESSED_PRODUCTS.read(spark, sample_dir)
-    vectors = dict(WordVectors.fit(titles, EmbeddingSettings(max_trained_words=20)).table.collect())
-    assert sorted(vectors) == sorted(plain_vocabulary(sample_dir))
-    assert len(set(map(tuple, vectors.values()))) == len(vectors) and all(map(any, vectors.values()))
-
-    token_lists = [tokens(row["title"]) for row in table_rows(sample_dir, "products_processed")]
-    counts = Counter(word for words in token_lists for word in words)
-    trained = {word for word in vectors if counts[word] > counts.most_common(21)[-1][1]}
-    contexts = defaultdict(list)
-    for words in token_lists:
-        title_vector = np.mean([vectors[word] if word in trained else np.zeros(16) for word in words], axis=0)
-        for word in words:
-            contexts[word].append(title_vector)
-    for word in vectors.keys() - trained:
-        np.testing.assert_allclose(vectors[word], np.mean(contexts[word], axis=0), atol=2e-6)
+    model = WordVectors.fit(titles, EmbeddingSettings(partitions=2))
+    assert_same_rows(model.table.select("word").collect(), title_vocabulary(spark, sample_dir).select("word").collect())
+    broadcast = model.embed_titles(titles)
+    assert not re.search("Exchange|Sort", broadcast._jdf.queryExecution().executedPlan().toString())
+    monkeypatch.setattr("shelfwise.operators.embeddings.MAX_BROADCAST_NUMBERS", 0)
+    assert_same_rows(model.embed_titles(titles).collect(), broadcast.collect())
+
+
+def test_saved_vectors_embed_another_catalog_without_learning_again(spark, data_dir, tmp_path, monkeypatch):
+    vectors = {row.word: row.vector for row in word_synonyms(spark, data_dir, tmp_path / "model").collect()}
+    monkeypatch.setattr(WordVectors, "fit", None)
+    titles = ["Red  GEAR", "Red  GEAR", "red  gear", "never seen", "", None]
+    other = write_tables(tmp_path / "other", products=[{"title": title} for title in titles])
+    rows = reuse_word_vectors(spark, other, tmp_path / "model", words=["red", "no such word"]).collect()
+
+    def cosine(word):
+        return np.dot(vectors[word], vectors["red"]) / np.linalg.norm(vectors[word]) / np.linalg.norm(vectors["red"])
+
+    nearest = {"red": sorted(vectors.keys() - {"red"}, key=cosine, reverse=True)[:10]} if "red" in vectors else {}
+    expected = [("word", word, 1, vector, nearest.get(word, [])) for word, vector in vectors.items()]
+    for title in {title or "unknown" for title in titles}:
+        mean = np.mean([vectors.get(word, np.zeros(16)) for word in tokens(title)], axis=0)
+        expected.append(("title", title, sum(word in vectors for word in tokens(title)), list(mean), []))
+    assert_same_rows([row[:5] for row in rows], expected)
+    assert all(row.similarities == pytest.approx(list(map(cosine, row.synonyms)), abs=1e-5) for row in rows)
+
+
+def test_the_default_model_is_learnt_once_for_each_state_of_its_input(spark, tmp_path, monkeypatch):
+    def words():
+        return {row.item for row in reuse_word_vectors(spark, str(tmp_path)).collect()}
+
+    fits, fit = [], WordVectors.fit
+    monkeypatch.setattr(WordVectors, "fit", lambda *arguments: fits.append(1) or fit(*arguments))
+    write_tables(tmp_path, products=[], products_processed=[{"title": "red"}] * 100)
+    assert words() == words() == {"red"} and len(fits) == 1
+    write_tables(tmp_path, products_processed=[{"title": "blue"}] * 100)
+    assert words() == {"red", "blue"}
 
 
 def search(spark, vectors, find):
@@ -162,6 +200,17 @@ def test_exact_search_is_exact_across_tiles(spark):
     assert search(spark, vectors, lambda frame: exact_neighbours(frame, frame, 10, tile_rows=40)) == 1
 
 
+def test_searching_only_the_cells_in_reach_is_exact_and_skips_most(spark):
+    rng = np.random.default_rng(7)
+    clustered = rng.normal(size=(20, 16))[rng.integers(20, size=1500)] + rng.normal(size=(1500, 16)) * 0.3
+    vectors = np.vstack([clustered, rng.normal(size=(100, 16)), np.tile(clustered[0], (50, 1))])
+    assert search(spark, vectors, lambda frame: all_exact_neighbours(frame, 10, cell_rows=40)) == 1
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    column, tenth = pa.array(units.tolist()), pa.array(np.sort(units @ units.T)[:, -11])
+    assert len(other_cells_in_reach(column, tenth, cell_centres(column, 40)).flatten()) < len(units) * 40 / 4
+
+
 def test_approximate_search_copes_with_copies_and_several_levels(spark):
     rng = np.random.default_rng(5)
     clustered = rng.normal(size=(40, 16))[rng.integers(40, size=4000)] + rng.normal(size=(4000, 16)) * 0.4
