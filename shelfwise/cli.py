@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,51 +30,67 @@ JOB_MODULES = (
     loading, quality, catalog, reviewers, features, related, titles, encoding, models, report_run, streams,
 )
 
+
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 # The options that a job gets if its function has a parameter of that name.
 JOB_OPTIONS = {
     "output_dir": ("--output", {"required": True, "metavar": "FOLDER", "help": "where the job saves its work"}),
     "words": ("--words", {"nargs": "+", "metavar": "WORD", "help": "the words to find synonyms for"}),
     "feature_count": ("--features", {"type": int, "metavar": "N", "help": "features per example, if not 12"}),
     "every": ("--every", {"metavar": "INTERVAL", "help": "keep running, with a batch every '1 minute' or so"}),
+    "batch": ("--batch", {"metavar": "NAME", "help": "a new name for the input's reviews, such as their date"}),
+    "partitions": ("--partitions", {"type": int, "metavar": "N", "help": "tasks that train word vectors, if not 4"}),
+    "csv_paths": ("--csv", {"type": _pair, "nargs": "+", "metavar": "NAME=PATH", "help": "the CSV files to load"}),
+    "column_types": ("--types", {"type": _pair, "nargs": "+", "metavar": "COLUMN=TYPE", "help": "not to be inferred"}),
 }
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    modules: Sequence[ModuleType] = JOB_MODULES, job_options: Mapping[str, tuple] = JOB_OPTIONS
+) -> argparse.ArgumentParser:
     """One sub-command per job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="shelfwise", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, metavar="FOLDER", help="the folder of the input tables")
         command.add_argument("--result", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--master", help="the Spark master, if spark-submit has not set one")
-        for parameter, (flag, settings) in JOB_OPTIONS.items():
+        for parameter, (flag, settings) in job_options.items():
             if parameter in inspect.signature(job).parameters:
                 command.add_argument(flag, dest=parameter, default=argparse.SUPPRESS, **settings)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+    job_options: Mapping[str, tuple] = JOB_OPTIONS,
+) -> None:
     """Run the named job. Without ``--result``, show the first rows of what it returns."""
-    parser = build_parser()
+    parser = build_parser(modules, job_options)
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfwise").setLevel(logging.INFO)
-    options = {name: value for name, value in vars(given).items() if name in JOB_OPTIONS}
+    options = {name: value for name, value in vars(given).items() if name in job_options}
     try:
-        result = all_jobs()[given.job](build_session(given.master), given.input, **options)
+        result = all_jobs(modules)[given.job](build_session(given.master), given.input, **options)
     except InputError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if given.result:

@@ -20,7 +20,8 @@ MISSING_MARKERS = (
 )
 
 # Possessive repeats keep matching linear in time and constant in stack depth for cells of any length.
-CELL = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+CELL = rf'(?>"{QUOTED_TEXT}"|[^,"\r\n]*+)'
 WHOLE_NUMBER = r"[+-]?[0-9]{1,18}"
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -30,6 +31,16 @@ def has_cells(record: Column, count: int) -> Column:
     return matches(record, ",".join([CELL] * count))
 
 
+def opens_cell(line: Column) -> Column:
+    """Whether the line is valid cells and then a quoted one that goes on in the next line."""
+    return matches(line, f'(?:{CELL},)*+"{QUOTED_TEXT}')
+
+
+def closes_cell(line: Column) -> Column:
+    """Whether the line is the end of a quoted cell and then valid cells."""
+    return matches(line, f'{QUOTED_TEXT}"(?:,{CELL})*+')
+
+
 def split_cells(record: Column) -> Column:
     """The cells of a well-formed record, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({CELL})"), 1)
@@ -41,12 +52,6 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def quote(text: Column) -> Column:
-    """A cell that holds the text; an empty one for null."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
-
-
 def is_missing(text: Column) -> Column:
     """Whether the text is empty or one of the markers for a missing value."""
     return text.isin(*MISSING_MARKERS)

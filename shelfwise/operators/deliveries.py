@@ -14,13 +14,11 @@ from shelfwise.sources.stored import KeyedTable
 
 
 def latest_listings(listings: DataFrame) -> DataFrame:
-    """Per ``asin``: the whole row with the greatest ``record_id``, and the sum of all ``versions``."""
+    """Per ``asin``: the whole row that came last by ``delivery`` and ``record_id``, and the sum of all ``versions``."""
     content = [name for name in listings.columns if name not in ("asin", "versions")]
-    return (
-        listings.groupBy("asin")
-        .agg(F.max_by(F.struct(*content), "record_id").alias("latest"), total("versions").alias("versions"))
-        .select("asin", "latest.*", "versions")
-    )
+    latest = F.max_by(F.struct(*content), F.struct("delivery", "record_id")).alias("latest")
+    merged = listings.groupBy("asin").agg(latest, total("versions").alias("versions"))
+    return merged.select("asin", "latest.*", "versions")
 
 
 class StoredCatalog:
@@ -38,10 +36,11 @@ class StoredCatalog:
         if self.table.exists():
             unseen = lookup(delivered.records, self.table.read("deliveries"), "file_name", "left_anti")
             delivered = replace(delivered, records=unseen)
+        delivery = F.col("file_name") if delivered.ids_restart else F.lit("")
         listings = (
             delivered.typed()
             .where(F.col("asin").isNotNull())
-            .select("record_id", *delivered.readers, F.lit(1).alias("versions"))
+            .select(delivery.alias("delivery"), "record_id", *delivered.readers, F.lit(1).alias("versions"))
         )
         self.table.upsert(latest_listings(listings), deliveries=delivered.records.select("file_name").distinct())
 

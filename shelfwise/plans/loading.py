@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators.deliveries import StoredCatalog
 from shelfwise.operators.frames import stack
 from shelfwise.operators.reviewers import with_votes
-from shelfwise.sources.csv_records import part_columns, product_records, review_records
+from shelfwise.session import side_by_side
+from shelfwise.sources.csv_records import INFERRED_READERS, CsvRecords, part_columns, product_records, review_records
 from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.workspace import scratch_scope
 
 
+@scratch_scope()
 def load_review_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load raw reviews into the table ``reviews``, with malformed records in its quarantine.
 
@@ -23,6 +29,7 @@ def load_review_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.replace_routed(routed, part_columns(routed)).drop("helpful")
 
 
+@scratch_scope()
 def load_product_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw catalog into the table ``products``, with malformed records in its quarantine.
 
@@ -35,6 +42,35 @@ def load_product_csv(spark: SparkSession, data_dir: str, output_dir: str | None
     return products.withColumns({name: F.map_entries(name) for name in ("sales_rank", "related")})
 
 
+@scratch_scope()
+def load_csv_inferred(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_paths: Mapping[str, str] | None = None,
+    column_types: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Load CSV without a declared schema into tables ``<source>_inferred``, and list them cell by cell.
+
+    ``csv_paths`` names a file, folder or pattern for each source; by default the sources are the input folder's
+    raw reviews and products. Types follow from all cells, unless ``column_types`` states them. By default
+    it states that ``brand`` is text.
+    """
+    output = OutputFolder.of(spark, data_dir, output_dir)
+    if csv_paths:
+        sources = {source: CsvRecords.from_files(spark, path, {}) for source, path in dict(csv_paths).items()}
+    else:
+        sources = {"reviews": review_records(spark, data_dir), "products": product_records(spark, data_dir)}
+
+    def load(source: str) -> DataFrame:
+        routed = sources[source].with_inferred_types({"brand": "string"} | dict(column_types or {})).routed()
+        return _cell_by_cell(output.table(f"{source}_inferred").replace_routed(routed, part_columns(routed)))
+
+    loaded = side_by_side(spark, [partial(load, source) for source in sources])
+    return stack("source", **dict(zip(sources, loaded)))
+
+
+@scratch_scope()
 def csv_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every record and cell that a load cannot read, so that damage is not taken for missing data."""
     rejects = stack(
@@ -54,6 +90,7 @@ def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@scratch_scope()
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge delivered product files into the table ``catalog``, which has one current row per product.
 
@@ -65,3 +102,12 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     catalog.merge(delivered.where(~is_newest))
     catalog.merge(delivered.where(is_newest))
     return catalog.read().select("asin", "record_id", "title", "brand", "price", "versions")
+
+
+def _cell_by_cell(table: DataFrame) -> DataFrame:
+    def cell(name: str, own_type: str) -> Column:
+        values = [F.col(name) if kind == own_type else F.lit(None).cast(kind) for kind in sorted(INFERRED_READERS)]
+        return F.struct(F.lit(name), F.lit(own_type), *values).cast(f"struct<{fields}>")
+
+    fields = "column_name string, column_type string, " + ", ".join(f"{k}_value {k}" for k in sorted(INFERRED_READERS))
+    return table.select("record_id", F.inline(F.array(*[cell(*column) for column in table.drop("record_id").dtypes])))

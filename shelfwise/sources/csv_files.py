@@ -1,50 +1,122 @@
-"""CSV files as they lie on disk, read into one row per record."""
+"""CSV files as they lie on disk, read into one row per record.
+
+Files are read as lines, in parallel however large they are. Lines are joined only where together they make
+a well-formed record, so a quote that is never closed costs its own line and no other.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from shelfwise.functions.csv_cells import quote
-from shelfwise.sources.inputs import snake_case
-from shelfwise.sources.local import local_frame
 
-CSV_OPTIONS = {"header": True, "escape": '"', "columnNameOfCorruptRecord": "_malformed"}
+from shelfwise.functions.csv_cells import closes_cell, has_cells, opens_cell, split_cells, unquote
+from shelfwise.operators.joins import lookup
+from shelfwise.operators.ordering import with_totals_before
+from shelfwise.sources import files
+from shelfwise.sources.inputs import InputError, snake_case
+from shelfwise.sources.workspace import ScratchTable
 
-# A record id is the file's number followed by this many bits for the place in the file.
-PLACE_BITS = 40
-# ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
-ROW_IN_PARTITION = (1 << 33) - 1
+# Quotes that are further apart than this many lines are taken for two stray ones, and not for one cell.
+MAX_RECORD_LINES = 1_000_000
 
 
 def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
-    """The records of CSV files that share one header, and that header in snake case.
+    """The records of a file, folder or pattern of CSV files that share one header, and that header in snake case.
 
-    ``record_id`` rises within a file, and from file to file in the order of their names.
-
-    A file whose quoted cells hold line breaks cannot be split and is read by one task. A first pass
-    finds those files, so that all others are read in parallel however large they are.
+    ``file_name`` is the path below a given folder. ``record_id`` is the number of the record's first line,
+    counted through all files in the order of their names.
     """
-    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    header = [snake_case(name) for name in names]
-    schema = StructType([StructField(name, StringType()) for name in (*names, "_malformed")])
-
-    file_name = F.col("_metadata.file_path")
-    has_open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-    found = sorted(spark.read.text(path).groupBy(file_name).agg(F.bool_or(has_open_quote)).collect())
-    has_line_breaks = file_name.isin([name for name, spans_lines in found if spans_lines])
-
-    def read(multi_line: bool) -> DataFrame:
-        # Spark checks every file's header against the schema, which an unnamed index column would fail.
-        reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, enforceSchema="_c0" in names)
-        cells = reader.csv(path, schema)
-        place = F.col("_metadata.file_block_start") + F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION)
-        text = F.coalesce("_malformed", F.concat_ws(",", *[quote(F.col(f"`{name}`")) for name in names]))
-        chosen = cells.where(has_line_breaks == multi_line)
-        return chosen.select(file_name.alias("file_name"), place.alias("_place"), text.alias("csv_text"))
-
-    starts = [{"file_name": name, "_start": number << PLACE_BITS} for number, (name, _) in enumerate(found)]
-    texts = read(multi_line=False).union(read(multi_line=True))
-    records = texts.join(local_frame(spark, starts, "file_name string, _start bigint"), "file_name")
-    return records.select((F.col("_start") + F.col("_place")).alias("record_id"), "file_name", "csv_text"), header
+    text = F.col("value")
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.struct(_file_name(spark, path).alias("file_name"), "_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+        text.alias("line"),
+        ((F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1).alias("has_open_quote"),
+    )
+    # Row numbers depend on how files are dealt to tasks, so the lines are written down before they are read twice.
+    stored = ScratchTable(raw, open_quotes=F.count_if("has_open_quote"))
+    lines = _numbered(stored.rows)
+    spellings, header = _header(lines, path)
+    records = lines.select("record_id", "file_name", _without_line_end(F.col("line")).alias("csv_text"))
+    if stored.metrics["open_quotes"] > 1:
+        joined = ScratchTable(_records_over_several_lines(lines, len(header))).rows
+        covered = ScratchTable(joined.select(F.explode(F.sequence("record_id", "last")).alias("record_id")))
+        records = lookup(records, covered, "record_id", "left_anti").unionByName(joined.select(records.columns))
+    return records.where(~F.col("csv_text").isin(spellings)), header
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    """The same wherever the delivery lies, so that a later run recognises a file and knows its order."""
+    file_system, root = files.locate(spark, path)
+    while not file_system.isDirectory(root):
+        root = root.getParent()
+    full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    below_root = F.substr(F.regexp_replace(full_path, r"^[^/]*:(//[^/]*)?", ""), F.lit(len(root.toUri().getPath()) + 1))
+    return F.ltrim(below_root, F.lit("/"))
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy("split").agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+    placed = with_totals_before(splits, ["split"], lines_before=F.col("lines"))
+    place = F.col("row") - F.col("first_row")
+    return lookup(lines, placed, "split").select(
+        (F.col("lines_before") + place).alias("record_id"),
+        "split.file_name",
+        "line",
+        "has_open_quote",
+        ((F.col("split.file_block_start") == 0) & (place == 0)).alias("is_header"),
+    )
+
+
+def _header(lines: DataFrame, path: str) -> tuple[list[str], list[str]]:
+    """The distinct first lines of the files, and the column names that they must all stand for."""
+    first_lines = lines.where("is_header").select(_without_line_end(F.col("line")).alias("line")).distinct()
+    spellings, headers = [], set()
+    for line, cells in first_lines.select("line", F.transform(split_cells(F.col("line")), unquote)).toLocalIterator():
+        spellings.append(line)
+        headers.add(tuple(snake_case(cell) or f"_c{place}" for place, cell in enumerate(cells)))
+        if len(headers) > 1:
+            raise InputError(f"{path}: the files have different headers, {spellings[0]!r} and {line!r}")
+    if not headers:
+        raise InputError(f"{path}: no CSV file with a header")
+    (header,) = headers
+    if len(set(header)) < len(header):
+        raise InputError(f"{path}: the header {spellings[0]!r} has a name twice")
+    return spellings, list(header)
+
+
+def _records_over_several_lines(lines: DataFrame, cell_count: int) -> DataFrame:
+    """The well-formed records from a line ``record_id`` to a later line ``last``."""
+    spans = _spans(lines.where("has_open_quote"))
+    members = ScratchTable(spans.withColumn("record_id", F.explode(F.sequence("first", "last"))))
+    in_order = F.sort_array(F.collect_list(F.struct("record_id", "line")))["line"]
+    texts = (
+        lookup(lines, members, "record_id", "inner")
+        .groupBy("file_name", "first", "last", "may_overlap")
+        .agg(_without_line_end(F.concat_ws("\n", in_order)).alias("csv_text"))
+        .where(has_cells(F.col("csv_text"), cell_count))
+    )
+    # A line such as a lone quote could end one record or begin the next. Of a run that overlaps so, every other holds.
+    rivals = Window.partitionBy("file_name", F.when(~F.col("may_overlap"), F.col("first"))).orderBy("first")
+    number, begins_run = F.row_number().over(rivals), ~F.lag("last").over(rivals).eqNullSafe(F.col("first"))
+    marked = texts.withColumns({"number": number, "run_start": F.when(begins_run, number)})
+    chosen = marked.withColumn("in_run", F.col("number") - F.max("run_start").over(rivals)).where("in_run % 2 = 0")
+    return chosen.select(F.col("first").alias("record_id"), "file_name", "csv_text", "last")
+
+
+def _spans(odd_lines: DataFrame) -> DataFrame:
+    """Each line that leaves a cell open, paired with the file's next line with an open quote if that can close it."""
+    line, stretch = _without_line_end(F.col("line")), F.floor(F.col("record_id") / MAX_RECORD_LINES)
+    own = F.struct("record_id", opens_cell(line).alias("opens"), closes_cell(line).alias("closes"))
+    # A line is also shown to the stretch before its own, so no window is longer than two stretches.
+    stretches = F.posexplode(F.array(stretch, stretch - 1)).alias("ahead", "stretch")
+    shown = odd_lines.select("file_name", own.alias("own"), stretches)
+    in_stretch = Window.partitionBy("file_name", "stretch").orderBy("own.record_id")
+    paired = shown.withColumn("next", F.lead("own").over(in_stretch))
+    first, last = F.col("own.record_id"), F.col("next.record_id")
+    fitting = paired.where("ahead = 0 AND own.opens AND next.closes").where(last - first < MAX_RECORD_LINES)
+    return fitting.select(first.alias("first"), last.alias("last"), F.expr("own.closes OR next.opens AS may_overlap"))
+
+
+def _without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

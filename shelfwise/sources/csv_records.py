@@ -27,12 +27,13 @@ from shelfwise.functions.csv_cells import (
 from shelfwise.functions.reviews import vote_pair
 from shelfwise.sources import files
 from shelfwise.sources.csv_files import read_csv_files
-from shelfwise.sources.inputs import PRODUCT_RECORDS, REVIEW_RECORDS, InputError, InputTable
+from shelfwise.sources.inputs import PRODUCT_RECORDS, REVIEW_RECORDS, InputError, InputTable, snake_case
 from shelfwise.sources.stored import PART, ROWS
 
 QUARANTINE = "quarantine"
 SKIPPED = "skipped"
 QUARANTINE_COLUMNS = ("record_id", "file_name", "csv_text")
+RESERVED_NAMES = (*QUARANTINE_COLUMNS, PART, "missing", "damaged")
 
 # A reader turns a cell's text into its value, and into null if the cell is missing or unreadable.
 CellReader = Callable[[Column], Column]
@@ -58,10 +59,15 @@ INFERRED_READERS: dict[str, CellReader] = {"string": present_text, "double": dec
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """Rows of ``record_id``, ``file_name`` and ``csv_text``, with a reader for each column of the header."""
+    """Rows of ``record_id``, ``file_name`` and ``csv_text``, with a reader for each column of the header.
+
+    Records are in order of their ids. If ``ids_restart``, as for files on disk, each delivery numbers its
+    records anew, and between deliveries the file names give the order.
+    """
 
     records: DataFrame
     readers: Mapping[str, CellReader]
+    ids_restart: bool = False
 
     @classmethod
     def from_files(cls, spark: SparkSession, path: str, readers: Mapping[str, CellReader]) -> CsvRecords:
@@ -69,7 +75,7 @@ class CsvRecords:
         records, header = read_csv_files(spark, path)
         if absent := [name for name in readers if name not in header]:
             raise InputError(f"{path}: the header lacks {', '.join(absent)}")
-        return cls(records, {name: readers.get(name, present_text) for name in header})
+        return cls(records, {_free_name(name): readers.get(name, present_text) for name in header}, ids_restart=True)
 
     def where(self, condition: Column) -> CsvRecords:
         """The records that meet a condition on their id, file or text."""
@@ -149,10 +155,13 @@ class CsvRecords:
             .withColumn("inferred_type", inferred)
         )
 
-    def with_inferred_types(self, text_columns: Sequence[str] = ()) -> CsvRecords:
-        """The same records, to be read by the types that ``column_types`` finds."""
-        found = {row.column_name: row.inferred_type for row in self.column_types(text_columns).collect()}
-        return replace(self, readers={name: INFERRED_READERS[found[name]] for name in self.readers})
+    def with_inferred_types(self, overrides: Mapping[str, str] | None = None) -> CsvRecords:
+        """The same records, to be read by the types that ``column_types`` finds or that ``overrides`` names."""
+        stated = {_free_name(snake_case(name)): kind for name, kind in (overrides or {}).items()}
+        if unknown := set(stated.values()) - INFERRED_READERS.keys():
+            raise InputError(f"A column can be {', '.join(INFERRED_READERS)}, but not {', '.join(sorted(unknown))}.")
+        types = {row.column_name: row.inferred_type for row in self.column_types().collect()} | stated
+        return replace(self, readers={name: INFERRED_READERS[types[name]] for name in self.readers})
 
     def _cut(self, explode: Callable[[Column], Column]) -> DataFrame:
         text = F.col("csv_text")
@@ -187,6 +196,11 @@ def product_records(spark: SparkSession, data_dir: str) -> CsvRecords:
     return _read(spark, data_dir, PRODUCT_RECORDS, PRODUCT_READERS)
 
 
+def _free_name(name: str) -> str:
+    """A column that is named like one of a record's own gets an underscore at its end."""
+    return f"{name}_" if name in RESERVED_NAMES else name
+
+
 def _read(spark: SparkSession, data_dir: str, table: InputTable, readers: Mapping[str, CellReader]) -> CsvRecords:
     csv_folder = f"{data_dir}/{table.name}"
     if not files.exists(spark, table.path(data_dir)) and files.exists(spark, csv_folder):

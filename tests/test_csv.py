@@ -13,9 +13,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise import cli
 from shelfwise.functions import literals
 from shelfwise.functions.csv_cells import MISSING_MARKERS
-from shelfwise.plans.loading import csv_rejects, load_product_csv, load_review_csv
+from shelfwise.plans.loading import csv_rejects, load_csv_inferred, load_product_csv, load_review_csv, upsert_catalog
 from shelfwise.plans.quality import catalog_audit_report
 from shelfwise.plans.reviewers import reviewer_profile_report
 from shelfwise.sources.csv_records import CsvRecords, review_records
@@ -26,6 +27,7 @@ from tests.made_up import CATEGORY_CELLS, PRODUCT_HEADER, RANK_CELLS, RELATED_CE
 from tests.support import assert_same_rows, session_settings, table_rows
 
 SOURCES = {"reviews": ("review_csv", REVIEW_HEADER), "products": ("product_csv", PRODUCT_HEADER)}
+QUOTED_VOTES = '"[1, 2]"'
 
 
 def split(text):
@@ -271,23 +273,55 @@ def test_files_that_lack_a_column_are_refused(spark, tmp_path):
         review_records(spark, str(tmp_path))
 
 
-def test_only_files_with_line_breaks_in_cells_are_read_by_one_task(spark, tmp_path):
-    texts = {"a.csv": [f"one {n}" for n in range(3000)], "b.csv": [f"two\n{n}" for n in range(3000)]}
+def test_files_are_read_by_many_tasks_despite_line_breaks_and_stray_quotes(spark, tmp_path):
+    texts = {"a.csv": [f"one {n}" for n in range(3000)], "b.csv": [f'two\r\n\n"{n}' for n in range(3000)]}
     for name, cells in texts.items():
         write_csv(tmp_path / name, [["text"], *[[cell] for cell in cells]])
+    with (tmp_path / "a.csv").open("a") as file:
+        file.write('"never closed\n')
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         rows = CsvRecords.from_files(spark, str(tmp_path), {}).cells().withColumn("task", F.spark_partition_id())
         found = rows.orderBy("record_id").collect()
     assert [row.text for row in found] == texts["a.csv"] + texts["b.csv"]
-    assert len({row.record_id for row in found}) == 6000
-    assert len({row.task for row in found[:3000]}) > len({row.task for row in found[3000:]}) == 1
+    assert len({row.record_id for row in found}) == 6000 and len({row.task for row in found[:3000]}) > 3
+
+
+def test_a_bad_line_in_a_file_costs_no_other_record(spark, tmp_path):
+    # The damage is made up for the test: two records that are cut off, and two with stray quotes.
+    good = [f'U{n},P1,5,{"NA" if n < 50 else QUOTED_VOTES},{n}' for n in range(100)] + ['"U\r\n100",P1,5,,100']
+    bad = ['U,P1,5,"[1, ', 'U,P1,4,"[2', 'U,5" nail,4,,1', 'U,"P"1,4,,1']
+    lines = [REVIEW_HEADER, good[0], bad[0], *good[1:30], bad[1], *good[30:70], *bad[2:], *good[70:]]
+    (tmp_path / "review_csv").mkdir()
+    (tmp_path / "review_csv/a.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
+    loaded = load_review_csv(spark, str(tmp_path), tmp_path / "out").orderBy("record_id").collect()
+    assert [row.unix_review_time for row in loaded] == list(range(101)) and loaded[-1].reviewer_id == "U\r\n100"
+    quarantine = StoredTable(spark, f"{tmp_path}/out/reviews").read("quarantine")
+    assert [row[1:] for row in sorted(quarantine.collect())] == [("a.csv", text) for text in bad]
+
+
+def test_a_lone_quote_belongs_to_one_record(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", [["text"], ["\n"], ["plain"], ["\n"], ["\nx\n"]])
+    cells = CsvRecords.from_files(spark, f"{tmp_path}/*.csv", {}).cells().orderBy("record_id").collect()
+    assert [(row.file_name, row.text) for row in cells] == [("a.csv", text) for text in ("\n", "plain", "\n", "\nx\n")]
+
+
+def test_a_later_file_wins_across_runs_and_counts_once(spark, tmp_path):
+    def deliver(folder, name, *titles):
+        rows = [["P1", title, "", "", "", "", ""] for title in titles]
+        (tmp_path / folder).mkdir()
+        write_csv(tmp_path / folder / "product_csv" / name, [PRODUCT_HEADER.split(","), *rows])
+        return upsert_catalog(spark, str(tmp_path / folder), tmp_path / "out").select("title", "versions").collect()
+
+    assert deliver("z 1+", "2024-01.csv", "oldest", "old") == [("old", 2)]
+    assert deliver("y", "2024-02.csv", "new") == [("new", 3)]
+    assert deliver("x", "2024-01.csv", "oldest", "old") == [("new", 3)]
 
 
 def test_a_file_with_another_header_is_not_read_as_if_it_matched(spark, tmp_path):
     write_csv(tmp_path / "a.csv", [["x", "y"], [1, 2]])
     write_csv(tmp_path / "b.csv", [["y", "x"], [2, 1]])
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        CsvRecords.from_files(spark, str(tmp_path), {}).cells().collect()
+    with pytest.raises(InputError, match="different headers"):
+        CsvRecords.from_files(spark, str(tmp_path), {})
 
 
 def test_a_leading_index_column_needs_no_name(spark, tmp_path):
@@ -295,9 +329,24 @@ def test_a_leading_index_column_needs_no_name(spark, tmp_path):
     assert CsvRecords.from_files(spark, str(tmp_path), {}).cells().select("_c0", "x_y").collect() == [("0", "a")]
 
 
-def test_types_are_inferred_except_where_text_is_forced(spark, tmp_path):
-    write_csv(tmp_path / "a.csv", [["n", "x", "name", "brand"], ["1", "1", "1", "0042"], ["NA", "2.5", "b", "7"]])
-    records = CsvRecords.from_files(spark, str(tmp_path), {}).with_inferred_types(text_columns=["brand"])
-    typed = records.typed().select("n", "x", "name", "brand")
-    assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string"]
-    assert_same_rows(typed.collect(), [(1, 1.0, "1", "0042"), (None, 2.5, "b", "7")])
+def test_types_are_inferred_except_where_they_are_stated(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,x,name,brand,part\n1,1,1,0042,1\nNA,2.5,b,7,?\n")
+    folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    cli.main(["load_csv_inferred", *folders, "--csv", f"stock={tmp_path}/a.csv", "--types", "part=double"])
+    typed = StoredTable(spark, f"{tmp_path}/out/stock_inferred").read().drop("record_id")
+    assert dict(typed.dtypes) == {"n": "bigint", "x": "double", "name": "string", "brand": "string", "part_": "double"}
+    assert_same_rows(typed.collect(), [(1, 1.0, "1", "0042", 1.0), (None, 2.5, "b", "7", None)])
+
+
+def test_the_inferred_load_returns_every_cell_in_its_column_type(spark, data_dir):
+    readers, expected = {"bigint": READ["unix_review_time"], "double": decimal, "string": str}, []
+    for source, (_, header) in SOURCES.items():
+        loaded, _ = read_plainly(data_dir, source)
+        for name in header.split(","):
+            texts = [row["cells"][name] for row in loaded]
+            fitting = [kind for kind, read in readers.items() if all(read(text) is not None for text in texts if text)]
+            own = fitting[0] if any(texts) and name != "brand" else "string"
+            for row, text in zip(loaded, texts):
+                values = [read(text) if text and kind == own else None for kind, read in readers.items()]
+                expected.append((source, row["record_id"], name, own, *values))
+    assert_same_rows(load_csv_inferred(spark, data_dir).collect(), expected)
