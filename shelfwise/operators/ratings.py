@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import finite, ratio_of_sums, total
 from shelfwise.operators.joins import lookup
+from shelfwise.sources.inputs import InputError
+from shelfwise.sources.local import local_frame
 from shelfwise.sources.stored import Batch, KeyedTable
+from shelfwise.sources.workspace import ScratchTable
 
 RATING_FEATURES = ("mean_rating", "count_rating")
 
@@ -43,7 +46,7 @@ def with_ratings(products: DataFrame, reviews: DataFrame, *, skewed_like: DataFr
 
 
 class StoredRatings:
-    """Rating features that absorb numbered batches of reviews without reading earlier ones again."""
+    """Rating features that absorb named batches of reviews without reading earlier ones again."""
 
     SOURCE = "reviews"
 
@@ -51,11 +54,25 @@ class StoredRatings:
         batch_span = F.min("first_batch").alias("first_batch"), F.max("last_batch").alias("last_batch")
         self.table = KeyedTable(spark, path, lambda ratings: merge_ratings(ratings, *batch_span))
 
-    def merge(self, reviews: DataFrame, batch_number: int) -> None:
-        """Merge in a batch. A number that is not above the last one merged changes nothing."""
-        number = F.lit(batch_number).cast("bigint")
-        changes = ratings_per_product(reviews).withColumns({"first_batch": number, "last_batch": number})
-        self.table.upsert(changes, Batch(self.SOURCE, batch_number))
+    def merge(self, reviews: DataFrame, batch: str) -> None:
+        """Merge in a batch under a name that is new, such as its date.
+
+        A batch that is offered again changes nothing. Other reviews under a used name raise ``InputError``.
+        """
+        content = F.bit_xor(F.xxhash64("asin", "count_rating", "rated_rows", F.round("rating_sum", 3)))
+        changes = ScratchTable(ratings_per_product(reviews), digest=content)
+        digest, stored = changes.metrics["digest"], self.table.exists()
+        known = stored and self.table.read("batches").where(F.col("name") == batch).first()
+        try:
+            if not known:
+                number = self.table.last_batch(self.SOURCE) + 1 if stored else 0
+                span = dict.fromkeys(("first_batch", "last_batch"), F.lit(number).cast("bigint"))
+                named = local_frame(self.table.spark, [{"name": batch, "digest": digest}], "name string, digest bigint")
+                self.table.upsert(changes.rows.withColumns(span), Batch(self.SOURCE, number), batches=named)
+            elif known.digest != digest:
+                raise InputError(f"Other reviews were merged as {batch!r}. Merge only new reviews, under a new name.")
+        finally:
+            changes.discard()
 
     def read(self) -> DataFrame:
         """The features, with what the last batch did to each product as ``merge_action``."""

@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.catalog import top_category
 from shelfwise.functions.numbers import random_fold
 from shelfwise.functions.reviews import START_OF_2018
 from shelfwise.functions.text import UNKNOWN_TITLE
 from shelfwise.operators.categories import processed_products, with_flat_columns
 from shelfwise.operators.distributions import mean_variance, mean_variance_nulls, null_count
+from shelfwise.operators.feature_vectors import VectorLayout
 from shelfwise.operators.imputation import fill_errors, with_category_median_price, with_imputed_columns
 from shelfwise.operators.ratings import StoredRatings, with_ratings
 from shelfwise.operators.related import with_list_features
-from shelfwise.sources.inputs import PRODUCTS, REVIEWS
+from shelfwise.operators.title_classifier import TitleClassifier
+from shelfwise.sources.inputs import PROCESSED_PRODUCTS, PRODUCTS, REVIEWS
 from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.workspace import ScratchTable, scratch_scope
 
 FEATURE_TABLE_COLUMNS = (
     "asin",
@@ -44,15 +48,22 @@ def product_ratings_report(spark: SparkSession, data_dir: str, output_dir: str |
     return OutputFolder.of(spark, data_dir, output_dir).save_report("product_ratings_report", report)
 
 
-def merge_product_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the rating features of the reviews before 2018, then merge in all others as a new batch.
+def merge_product_ratings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Merge the input's reviews into the stored rating features, without reading earlier ones again.
 
-    The merge reads only that batch. A batch that an earlier run has merged is skipped.
+    ``batch`` names them. Without a name they are taken for a first load, and merged as the history before
+    2018 and a batch of all others. A batch that an earlier run has merged is skipped, and other reviews
+    under its name are refused.
     """
     stored = StoredRatings(spark, OutputFolder.resumable(spark, output_dir).path("product_ratings"))
     reviews, time = REVIEWS.read(spark, data_dir), F.col("unix_review_time")
-    stored.merge(reviews.where(time < START_OF_2018), batch_number=0)
-    stored.merge(reviews.where((time >= START_OF_2018) | time.isNull()), batch_number=1)
+    if batch is None:
+        stored.merge(reviews.where(time < START_OF_2018), "before 2018")
+        stored.merge(reviews.where((time >= START_OF_2018) | time.isNull()), "from 2018")
+    else:
+        stored.merge(reviews, batch)
     return stored.read()
 
 
@@ -98,6 +109,7 @@ def impute_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputed.select("asin", "mean_imputed_price", "median_imputed_price", "unknown_imputed_title")
 
 
+@scratch_scope()
 def impute_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save summary statistics of the filled columns."""
     report = impute_products(spark, data_dir).agg(
@@ -126,6 +138,7 @@ def prepare_processed_products(spark: SparkSession, data_dir: str, output_dir: s
     return table.replace(processed_products(PRODUCTS.read(spark, data_dir)))
 
 
+@scratch_scope()
 def product_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one table with the rating, category, rank, also-viewed and filled columns of every row.
 
@@ -135,7 +148,31 @@ def product_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     own_features = with_imputed_columns(with_flat_columns(products)).select(
         "asin", "category", "best_sales_rank", "median_imputed_price", "unknown_imputed_title", "related"
     )
-    listed = with_list_features(own_features, products)
+    # The rows are numbered and written down, so that their titles need not travel with every list entry.
+    numbered = ScratchTable(own_features.withColumn("number", F.monotonically_increasing_id())).rows
+    listed = numbered.drop("related").join(with_list_features(numbered.select("number", "related"), products), "number")
     features = with_ratings(listed, REVIEWS.read(spark, data_dir, "asin", "overall"), skewed_like=products)
     table = OutputFolder.of(spark, data_dir, output_dir).table("product_features")
     return table.replace(features.select(*FEATURE_TABLE_COLUMNS), expected_rows=products.count())
+
+
+@scratch_scope()
+def product_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every catalog row's rating, rank, price, category and brand as one sparse vector for Spark ML.
+
+    The table's part ``legend`` says what each position stands for. The result shows the stored vectors.
+    """
+    products = PRODUCTS.read(spark, data_dir, "asin", "brand", "price", "categories", "sales_rank")
+    layout = VectorLayout.fit(products)
+    vectors = layout.assemble(products, REVIEWS.read(spark, data_dir, "asin", "overall"))
+    table = OutputFolder.of(spark, data_dir, output_dir).table("product_feature_vectors")
+    parts = [F.unwrap_udt("features")[name].alias(f"vector_{name}") for name in ("size", "indices", "values")]
+    return table.replace(vectors, legend=layout.legend()).select("asin", *parts)
+
+
+def impute_category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn categories from the processed catalog's titles, and fill those that the nested catalog lacks."""
+    classifier = TitleClassifier.fit(PROCESSED_PRODUCTS.read(spark, data_dir, "title", "category"))
+    products = PRODUCTS.read(spark, data_dir, "asin", "title", "categories")
+    predicted = classifier.predict(products.select("asin", "title", top_category().alias("category")))
+    return predicted.withColumn("imputed_category", F.coalesce("category", "predicted_category"))

@@ -1,15 +1,20 @@
 """Features on a catalog small enough to work out by hand, and checks that SQL cannot state."""
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
-from shelfwise.operators import brands
 from shelfwise.operators.imputation import fill_errors
-from shelfwise.plans import catalog, features, related
+from shelfwise.operators.joins import join_many_to_many
+from shelfwise.plans import catalog, features, related, reviewers
 from shelfwise.sources.inputs import PRODUCTS
+from shelfwise.sources.stored import StoredTable
 from tests.made_up import write_tables
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, table_rows
 
 CATALOG = [
     (
@@ -53,7 +58,49 @@ def test_the_category_median_is_a_better_fill_than_the_catalog_mean(spark, large
     assert errors["category_median"] < errors["mean"]
 
 
-def test_brand_profiles_stay_exact_with_more_shared_ids_than_bits(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(brands, "SHARED_FROM_BRANDS", 1)
-    monkeypatch.setattr(brands, "MAX_SHARED_IDS", 12)
-    assert_matches_sql(catalog.brand_profile(spark, awkward_dir), "brand_profile", awkward_dir)
+@pytest.mark.parametrize("job", [catalog.brand_profile, reviewers.reviewer_category_mix])
+def test_a_hundred_wide_ids_do_not_multiply_their_reviews(spark, tmp_path, monkeypatch, job):
+    def listing(asin, label):
+        return {"asin": asin, "brand": f"L{label}", "categories": [[f"L{label}"]]}
+
+    def recorded(*arguments):
+        joined.append((pairs := join_many_to_many(*arguments)).count())
+        return pairs
+
+    rng, joined = random.Random(9), []
+    products = [listing(f"W{number}", number + place) for number in range(100) for place in range(100)]
+    products += [listing(f"N{number}", number * 3) for number in range(100)]
+    reviews = [(f"U{number}", f"W{number % 100}", 4.0) for number in range(20_000)]
+    reviews += [(f"U{rng.randrange(60)}", f"{rng.choice('WN')}{rng.randrange(100)}", 1.0) for _ in range(200)]
+    data_dir = write_tables(tmp_path, files=2, products=products, reviews=[*reviews, ("V", "N1", 2.0)])
+    monkeypatch.setattr("shelfwise.operators.audiences.join_many_to_many", recorded)
+    assert_matches_sql(job(spark, data_dir), job.__name__, data_dir)
+    assert joined[0] < 2 * len(reviews), "a plain join would make 100 rows per review"
+
+
+def test_stored_feature_vectors_fit_a_model_and_have_a_legend(spark, tmp_path):
+    features.product_feature_vectors(spark, write_tables(tmp_path, products=CATALOG, reviews=[]), tmp_path)
+    table = StoredTable(spark, f"{tmp_path}/product_feature_vectors")
+    assert all(isinstance(row.features, SparseVector) for row in table.read().collect())
+    assert DecisionTreeRegressor(seed=1).fit(table.read().withColumn("label", F.lit(1.0))).numFeatures == 8
+    assert sorted(table.read("legend").collect())[3:] == [
+        (3, "price", None),
+        (4, "category", "Tools"),
+        (5, "category", "Clothing, Shoes"),
+        (6, "brand", "Acme"),
+        (7, "brand", "007"),
+    ]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_categories_are_predicted_from_titles(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = features.impute_category_from_title(spark, data_dir).collect()
+    assert_same_rows([row[:2] for row in rows], [(r["asin"], r["title"]) for r in table_rows(data_dir, "products")])
+    learnt = {row["category"] for row in table_rows(data_dir, "products_processed")} - {None, ""}
+    predictions = {((row.title or "unknown").lower(), row.predicted_category) for row in rows}
+    assert len(dict(predictions)) == len(predictions) and {category for _, category in predictions} <= learnt
+    assert all(row.imputed_category == (row.category or row.predicted_category) for row in rows)
+    if tables == "sample_dir":
+        worded = [row for row in rows if row.category in learnt and len((row.title or "").split()) >= 3]
+        assert np.mean([row.predicted_category == row.category for row in worded]) >= 0.88

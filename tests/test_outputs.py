@@ -19,7 +19,7 @@ from shelfwise.sources.inputs import REVIEWS, InputError
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.outputs import OutputFolder
 from shelfwise.sources.stored import Batch, KeyedTable, StoredModel, StoredTable
-from shelfwise.sources.workspace import SHARED_FOLDER_SETTING, ScratchTable, shared_folder
+from shelfwise.sources.workspace import SHARED_FOLDER_SETTING, ScratchTable, scratch_scope, shared_folder
 from tests.made_up import write_tables
 from tests.support import assert_matches_sql, assert_same_rows
 
@@ -96,6 +96,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_job_with_a_stored_result_frees_its_intermediate_tables(spark, awkward_dir):
+    earlier = ScratchTable(spark.range(1))
+    before = set(files.list_names(spark, shared_folder(spark)))
+    with scratch_scope():
+        kept = ScratchTable(spark.range(2)).outlive_scope()
+    vectors = features.product_feature_vectors(spark, awkward_dir)
+    left = [name for name in set(files.list_names(spark, shared_folder(spark))) - before if name.startswith("scratch")]
+    assert len(left) == 1 and (earlier.rows.count(), kept.rows.count(), vectors.count()) == (1, 2, 300)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
@@ -125,17 +135,46 @@ def test_a_ratings_merge_needs_only_its_batch_and_can_be_repeated(spark, tmp_pat
         return local_frame(spark, [{"asin": asin, "overall": stars} for asin, stars in ratings], REVIEWS.schema)
 
     stored, batch = StoredRatings(spark, str(tmp_path)), reviews(("B", 5.0), ("B", None), ("C", None))
-    stored.merge(reviews(("A", 1.0), ("B", 2.0)), 0)
+    stored.merge(reviews(("A", 1.0), ("B", 2.0)), "first")
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(files, "write_json", stop)
-        stored.merge(batch, 1)
+        stored.merge(batch, "second")
     assert_same_rows(stored.read().collect(), [("A", 1.0, 1, "inserted"), ("B", 2.0, 1, "inserted")])
     for _ in range(2):
-        stored.merge(batch, 1)
+        stored.merge(batch, "second")
         expected = [("A", 1.0, 1, "unchanged"), ("B", 3.5, 3, "updated"), ("C", None, 1, "inserted")]
         assert_same_rows(stored.read().collect(), expected)
 
 
+def test_a_later_run_merges_a_third_batch_and_refuses_a_changed_one(spark, tmp_path):
+    def merged(folder, batch=None):
+        return features.merge_product_ratings(spark, folder, tmp_path / "out", batch).collect()
+
+    first = write_tables(tmp_path / "first", reviews=[("U", "A", 1.0, None, 0), ("U", "B", 2.0, None, None)])
+    later = write_tables(tmp_path / "later", reviews=[("U", "A", 4.0, None, 5), ("U", "C", 5.0, None, 5)])
+    merged(first)
+    expected = [("A", 2.5, 2, "updated"), ("B", 2.0, 1, "unchanged"), ("C", 5.0, 1, "inserted")]
+    for _ in range(2):
+        assert_same_rows(merged(later, "2024-02"), expected)
+    write_tables(tmp_path / "first", reviews=[("U", "D", 3.0, None, None)])
+    with pytest.raises(InputError, match="from 2018"):
+        merged(first)
+
+
+def test_a_keyed_table_compacts_to_plain_parquet_and_frees_only_its_own_segments(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), lambda rows: rows.distinct())
+
+    opened().upsert(spark.range(2))
+    foreign, table = opened().compact(), opened()
+    table.upsert(spark.range(3))
+    assert ids(spark.read.parquet(table.compact())) == [0, 1, 2]
+    table.free_replaced(keep_versions=2)
+    assert len(table.unused_folders()) == 2
+    table.free_replaced(keep_versions=1)
+    assert [f"{folder}/part=rows" for folder in table.unused_folders()] == [foreign] and ids(table.read()) == [0, 1, 2]
+
+
 def test_a_stopped_report_run_resumes_with_the_incomplete_tasks(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(features, "impute_report", stop)
