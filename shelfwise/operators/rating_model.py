@@ -100,6 +100,7 @@ def rating_examples(reviews: DataFrame, product_features: DataFrame, test_from:
 
     The features begin with the mean and count of the product's training ratings. A training example
     sees neither its own fold nor the validation fold in them, or a tree would read its label there.
+    Counts are scaled up to all folds, so that a threshold means the same in fitting, testing and use.
     """
     is_test, fold = F.col("unix_review_time") >= test_from, F.col("fold")
     drawn = F.when(is_test, TEST_FOLD).otherwise(random_fold(*reviews.columns))
@@ -116,8 +117,9 @@ def rating_examples(reviews: DataFrame, product_features: DataFrame, test_from:
         return sum(map(in_fold, range(FOLDS)))
 
     count, stars = visible(F.col("weight")), visible(F.col("weight") * F.col("overall"))
+    visible_folds = F.when(fold == TEST_FOLD, FOLDS).when(fold == VALID_FOLD, FOLDS - 1).otherwise(FOLDS - 2)
     return (
-        counted.withColumn("rating_features", _vector([F.try_divide(stars, count), count]))
+        counted.withColumn("rating_features", _vector([F.try_divide(stars, count), count * FOLDS / visible_folds]))
         .join(product_features, "asin")
         .withColumn("features", F.concat("rating_features", "product_features"))
         .select("fold", "weight", "overall", "variance", "features")

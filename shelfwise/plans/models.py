@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.reviews import START_OF_2018
 from shelfwise.operators.evaluation import baseline_errors, errors_per_rating
 from shelfwise.operators.examples import FEATURE_COUNT, example_fold, feature_statistics, usable_examples
 from shelfwise.operators.frames import stack
+from shelfwise.operators.history import with_rating_history
 from shelfwise.operators.rating_model import CatalogRatingModel
 from shelfwise.operators.selection import DepthSearch, cross_validate_depths
 from shelfwise.operators.trees import RatingTree
 from shelfwise.sources.inputs import PRODUCTS, RATING_TEST, RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.stored import PART
+from shelfwise.sources.workspace import scratch_scope
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +35,21 @@ def feature_vector_summary(spark: SparkSession, data_dir: str, feature_count: in
     )
 
 
+@scratch_scope()
+def review_history_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store reviews as examples whose rating features use only earlier ratings.
+
+    The table ``review_examples`` has those before 2018 in its part ``train`` and the others in ``test``.
+    """
+    reviews = REVIEWS.read(spark, data_dir, "reviewer_id", "asin", "unix_review_time", "overall")
+    examples = with_rating_history(reviews)
+    dataset = F.when(F.col("unix_review_time") < START_OF_2018, "train").otherwise("test")
+    table = OutputFolder.of(spark, data_dir, output_dir).table("review_examples")
+    table.replace_routed(examples.withColumn(PART, dataset), dict.fromkeys(("train", "test"), examples.columns))
+    stored = stack("dataset", train=table.read("train"), test=table.read("test"))
+    return stored.select(*reviews.columns, "dataset", *examples.drop(*reviews.columns).columns)
+
+
 def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the error of predicting later ratings by plain means: the yardstick for any rating model."""
     return baseline_errors(REVIEWS.read(spark, data_dir))
@@ -111,6 +130,7 @@ def tree_errors_by_rating(spark: SparkSession, data_dir: str, feature_count: int
     return errors_per_rating(tree, _test(spark, data_dir, feature_count))
 
 
+@scratch_scope()
 def rating_model_from_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive product features, tune a tree on reviews before 2018, test it on later ones, and save it all."""
     output = OutputFolder.of(spark, data_dir, output_dir)
@@ -125,7 +145,7 @@ def predict_product_ratings(spark: SparkSession, data_dir: str, output_dir: str
 
     If the output folder holds no model yet, ``rating_model_from_catalog`` runs first.
     """
-    output = OutputFolder.resumable(spark, output_dir)
+    output = OutputFolder.of(spark, data_dir, output_dir)
     stored = output.model("catalog_rating_model")
     if not stored.exists():
         rating_model_from_catalog(spark, data_dir, output.root)

@@ -11,8 +11,10 @@ from shelfwise.operators.sketches import frequent_values
 from shelfwise.sources.csv_records import product_records, review_records
 from shelfwise.sources.inputs import PRODUCTS, REVIEWS
 from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.workspace import scratch_scope
 
 
+@scratch_scope()
 def catalog_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Audit gaps, prices, categories and broken ids in the raw CSV, and save one nested report."""
     audit = audit_catalog(review_records(spark, data_dir).typed(), product_records(spark, data_dir).typed())

@@ -13,6 +13,7 @@ from shelfwise.operators.sketches import approximate_quantiles
 from shelfwise.sources.csv_records import review_records
 from shelfwise.sources.inputs import PRODUCTS, REVIEWS
 from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.workspace import scratch_scope
 
 # The columns of the profile summary, and their names in the saved report.
 SUMMARY_FIELDS = {
@@ -32,6 +33,7 @@ def reviewer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviewer_profiles(REVIEWS.read(spark, data_dir))
 
 
+@scratch_scope()
 def reviewer_profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the reviewers in the raw CSV, and save exact summary statistics of the profiles.
 

@@ -243,4 +243,13 @@ def test_no_example_sees_a_rating_that_it_must_not(spark):
     for example in examples.collect():
         hidden = {TEST_FOLD} if example.fold == TEST_FOLD else {TEST_FOLD, VALID_FOLD, example.fold}
         stars, count = np.sum([row[1:] for row in totals if row.fold not in hidden], axis=0)
-        assert example.features == pytest.approx([stars / count, count])
+        assert example.features == pytest.approx([stars / count, count * 4 / (5 - len(hidden))])
+        assert example.features[1] == pytest.approx(200, rel=0.2), "every fold must see the count on one scale"
+
+
+def test_predictions_use_the_model_that_was_saved_with_default_arguments(spark, tmp_path, monkeypatch):
+    reviews = [(f"U{number}", "P1", 4.0, None, number) for number in range(40)]
+    data_dir = write_tables(tmp_path, products=[{"asin": "P1"}], reviews=reviews)
+    models.rating_model_from_catalog(spark, data_dir)
+    monkeypatch.setattr(CatalogRatingModel, "tune", None)
+    assert models.predict_product_ratings(spark, data_dir).collect() == [("P1", 4.0)]
