@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import id_type, ids_and_texts
 from shelfwise.llm.tasks import to_workers
 from shelfwise.llm.tasks.pieces import cut_documents
 from shelfwise.llm.vocabularies import load_encoder
-from shelfwise.operators.joins import lookup
 from shelfwise.sources import files
 
 
@@ -37,47 +36,31 @@ class LengthBuckets:
         """
         if max_length < 1 or max_length.bit_count() != 1:
             raise ValueError("The greatest length must be a power of two.")
-        spark, buckets = docs.sparkSession, cls(docs.sparkSession, path)
-        encoder = to_workers(spark, load_encoder(spark, tokenizer))
-        schema = f"doc_id {id_type(docs)}, start long, doc_tokens long, ids binary, task long, rank long, length long"
-        cut = partial(cut_documents, encoder=encoder, end_id=end_id, max_length=max_length)
-        writer = ids_and_texts(docs).mapInArrow(cut, schema).write.option("parquet.enable.dictionary#ids", "false")
-        writer.partitionBy("length").parquet(f"{path}/sequences")
-        sizes = buckets._number(spark.read.schema(schema).parquet(f"{path}/sequences"))
-        files.write_json(spark, f"{path}/buckets.json", {"schema": schema, "sizes": sizes})
-        return buckets
+        spark = docs.sparkSession
+        encoder = load_encoder(spark, tokenizer)
+        cut = partial(cut_documents, encoder=to_workers(spark, encoder), end_id=end_id, max_length=max_length)
+        schema = f"doc_id {id_type(docs)}, start bigint, doc_tokens bigint, ids binary, length bigint"
+        pieces = ids_and_texts(docs).mapInArrow(cut, schema).withColumn("sequence_id", F.monotonically_increasing_id())
+        pieces.write.option("parquet.enable.dictionary#ids", "false").partitionBy("length").parquet(f"{path}/sequences")
+        description = {"schema": pieces.schema.toDDL(), "tokenizer": encoder.version, "end_id": end_id}
+        files.write_json(spark, f"{path}/buckets.json", description)
+        return cls(spark, path)
 
     def sizes(self) -> dict[int, int]:
         """The number of sequences of each length."""
-        return dict(self._description()["sizes"])
+        return dict(self.sequences().groupBy("length").count().collect())
 
     def sequences(self) -> DataFrame:
         """``sequence_id``, ``length``, ``ids`` and the origin: ``doc_id``, ``start`` in it and its ``doc_tokens``.
 
-        ``ids`` holds little-endian unsigned 32-bit integers. Sequences are numbered from 0 without gaps,
-        bucket after bucket from the longest. A filter on ``length`` reads only that bucket's files.
+        ``ids`` holds little-endian unsigned 32-bit integers. Sequence ids are unique and stored, but not
+        consecutive. A filter on ``length`` reads only that bucket's files.
         """
-        stored = self.spark.read.schema(self._description()["schema"]).parquet(f"{self.path}/sequences")
-        first_ids = self.spark.read.parquet(f"{self.path}/first_ids")
-        placed = lookup(stored.withColumn("run", F.struct("length", "task")), first_ids, "run", "inner")
-        sequence_id = (F.col("first_id") + F.col("rank")).alias("sequence_id")
-        return placed.select(sequence_id, "length", "ids", "doc_id", "start", "doc_tokens")
+        schema = files.read_json(self.spark, f"{self.path}/buckets.json")["schema"]
+        return self.spark.read.schema(schema).parquet(f"{self.path}/sequences")
 
     def listing(self) -> DataFrame:
         """The sequences as pieces of documents, each at ``offset`` 0 of its own, with a CRC-32 of their ids."""
         checksum, offset = F.crc32("ids").alias("ids_crc32"), F.lit(0).cast("long").alias("offset")
         columns = "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", offset, "ids"
         return self.sequences().select(*columns)
-
-    def _number(self, stored: DataFrame) -> list[tuple[int, int]]:
-        """Save the first id of each task's run of each length, and return the size of each bucket."""
-        runs = stored.groupBy("length", "task").count()
-        sizes = sorted(map(tuple, runs.groupBy("length").agg(F.sum("count")).collect()), reverse=True)
-        in_longer_buckets = sum((F.col("length") < length).cast("long") * size for length, size in sizes)
-        in_earlier_tasks = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-        first_id = (in_earlier_tasks + in_longer_buckets).alias("first_id")
-        runs.select(F.struct("length", "task").alias("run"), first_id).write.parquet(f"{self.path}/first_ids")
-        return sizes
-
-    def _description(self) -> dict:
-        return files.read_json(self.spark, f"{self.path}/buckets.json")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 
 from shelfwise.llm.tasks.arrays import binary_array, offsets_of, text_steps
 
@@ -24,24 +23,18 @@ def binary_pieces(doc_tokens: np.ndarray, max_length: int) -> tuple[np.ndarray,
 def cut_documents(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, end_id: int, max_length: int
 ) -> Iterator[pa.RecordBatch]:
-    """A row per piece. ``rank`` numbers the pieces of each length within this ``task``."""
-    task, numbered = TaskContext.get().partitionId(), Counter()
+    """A row per piece, with its ids and its place in its document."""
     for batch in text_steps(batches):
         ids, offsets = encoder.value.encode(batch["text"], end_id)
         doc_tokens = np.diff(offsets)
         documents, lengths = binary_pieces(doc_tokens, max_length)
-        bounds, ranks = offsets_of(lengths), np.empty_like(lengths)
-        for length, count in zip(*np.unique(lengths, return_counts=True)):
-            ranks[lengths == length] = numbered[length] + np.arange(count)
-            numbered[length] += count
+        bounds = offsets_of(lengths)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(documents),
                 "start": bounds[:-1] - offsets[documents],
                 "doc_tokens": doc_tokens[documents],
                 "ids": binary_array(ids.astype("<u4", copy=False), bounds),
-                "task": np.full_like(lengths, task),
-                "rank": ranks,
                 "length": lengths,
             }
         )

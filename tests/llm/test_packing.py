@@ -24,9 +24,7 @@ def plain_pieces(rows, max_length):
 
 def assert_packed(pieces, rows, max_length):
     assert_same_rows([piece[:5] for piece in pieces], list(plain_pieces(rows, max_length)))
-    in_order = sorted(pieces, key=lambda piece: piece.sequence_id)
-    assert [(piece.sequence_id, piece.offset) for piece in in_order] == [(number, 0) for number in range(len(pieces))]
-    assert [piece.length for piece in in_order] == sorted((piece.length for piece in pieces), reverse=True)
+    assert len({piece.sequence_id for piece in pieces}) == len(pieces) and not any(piece.offset for piece in pieces)
 
 
 def test_the_job_puts_every_id_in_one_sequence(spark, plain_corpus):
@@ -34,13 +32,13 @@ def test_the_job_puts_every_id_in_one_sequence(spark, plain_corpus):
     assert_packed(pack_sequences(spark, plain_corpus).collect(), rows, 1024)
 
 
-def test_odd_rows_are_packed_and_read_without_a_shuffle(odd_docs, tmp_path):
+def test_odd_rows_are_packed_and_read_without_a_shuffle(odd_docs, tmp_path, without_broadcast):
     buckets = LengthBuckets.write(odd_docs, str(tmp_path), TOKENIZER, end_id=0, max_length=64)
     pieces = buckets.listing().collect()
     assert_packed(pieces, ODD_ROWS, 64)
     assert buckets.sizes() == Counter(len(piece.ids) // 4 for piece in pieces)
     assert {path.name for path in tmp_path.glob("sequences/length=*")} == {f"length={2**n}" for n in range(7)}
-    assert "Exchange hashpartitioning" not in plan_of(buckets.sequences())
+    assert "Exchange" not in plan_of(buckets.sequences())
 
 
 @pytest.mark.parametrize("max_length", [0, 1000, -4])
