@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.functions.structs import record
 from shelfwise.llm.documents import BLANKS, restored, set_aside, whole_text
 from shelfwise.llm.expressions import let, share
 
@@ -107,8 +108,7 @@ def _assessment(rules: Sequence[Rule], stop_words: Collection[str]) -> Column:
         failed = F.array_compact(F.array(*[F.when(rule.broken_by(counts), rule.name) for rule in rules]))
         fields = {name: counts[name] for name in REPORTED_COUNTS}
         fields |= {name: signal(counts) for name, signal in SIGNALS.items()}
-        fields |= {"failed_rules": failed.cast("array<string>"), "kept": F.size(failed) == 0}
-        return F.struct(*[field.alias(name) for name, field in fields.items()])
+        return record(**fields, failed_rules=failed.cast("array<string>"), kept=F.size(failed) == 0)
 
     # As a generator of one row, this is not copied into each filter that a caller puts on its fields.
     return F.inline_outer(F.transform(F.array(_counts(whole_text(), stop_words)), verdict))
@@ -128,11 +128,11 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
             "n_ellipsis_lines": F.size(F.filter(lines, _ends_in_ellipsis)),
         }
-        return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
+        return record(**{name: value.cast("long") for name, value in counts.items()})
 
     words = F.array_remove(F.split(text, f"[{BLANKS}]"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
-    return let(F.struct(words.alias("words"), lines.alias("lines")), count)
+    return let(record(words=words, lines=lines), count)
 
 
 def _ends_in_ellipsis(line: Column) -> Column:
@@ -144,7 +144,7 @@ def _repeat_words(words: Column) -> Column:
 
     def window(start: Column) -> Column:
         phrase = F.concat_ws(" ", *[F.get(words, start + place) for place in range(WINDOW_WORDS)])
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+        return record(phrase=phrase, start=start)
 
     def covered(ordered: Column) -> Column:
         def repeated(own: Column, place: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import SEED
+from shelfwise.functions.structs import record
 from shelfwise.llm.documents import restored, set_aside, whole_text
 from shelfwise.llm.expressions import running_totals
 from shelfwise.llm.secret_candidates import CONTEXT_CHARACTERS, DICTIONARY, cut_at_candidates, features, neighbours
@@ -82,8 +83,7 @@ class SecretForest:
 
         def finding(end: Column, place: Column) -> Column:
             length, score = F.length(values[place]), F.col("scores")[place]
-            fields = {"start": end - length, "length": length, "score": score, "is_secret": score >= MAJORITY}
-            return F.struct(*[field.alias(name) for name, field in fields.items()])
+            return record(start=end - length, length=length, score=score, is_secret=score >= MAJORITY)
 
         findings = F.transform(ends, finding).alias("findings")
         scored = self._scored(_cut(docs, path_column, "doc_id"))

@@ -92,7 +92,8 @@ class TokenStore:
     def reader(self) -> TokenReader:
         """For fetching single documents in constant time."""
         described = files.read_json(self.spark, f"{self.path}/store.json")
-        shards, parts = ({number: (file, size) for number, file, size in described[kind]} for kind in ("shards", "parts"))
+        shards = {shard: (file, start) for shard, file, start in described["shards"]}
+        parts = {part: (file, keys) for part, file, keys in described["parts"]}
         return TokenReader(self._folder(), described["id_type"], described["part_count"], shards, parts)
 
     def _write_index(self, places: DataFrame, part_count: int) -> list[tuple[int, str, int]]:

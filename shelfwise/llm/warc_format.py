@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.expressions import let
 from shelfwise.llm.tasks.warc_files import records_of_files
 
 LINE_END = "\r\n"

@@ -39,9 +39,8 @@ def test_good_documents_stay_and_junk_goes(spark, sample_dir):
 
 
 def test_a_threshold_table_is_applied_with_its_bounds_included(spark):
-    table = spark.sql(
-        "FROM VALUES ('size', 'n_words', 2D, 4D), ('signs', 'symbol_ratio', NULL, 0.25D) t(name, signal, minimum, maximum)"
-    )
+    table = spark.sql("VALUES ('size', 'n_words', 2D, 4D), ('signs', 'symbol_ratio', NULL, 0.25D)")
+    table = table.toDF("name", "signal", "minimum", "maximum")
     docs = documents(spark, enumerate(["a", "a b", "a b c #", "a b c # #"]))
     failed = dict(assess_quality(docs, rules_from_table(table)).select("doc_id", "failed_rules").collect())
     assert failed == {0: ["size"], 1: [], 2: [], 3: ["signs", "size"]}
