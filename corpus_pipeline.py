@@ -15,7 +15,7 @@ from shelfwise.llm.jobs import PACKING_END_ID, SEQUENCE_TOKENS, TOKENIZER
 from shelfwise.llm.models import secret_forest, toxicity_lexicon
 from shelfwise.llm.packing import LengthBuckets
 from shelfwise.llm.simhash import SimHashSettings, near_duplicates
-from shelfwise.sources.workspace import ScratchTable, scratch_folder
+from shelfwise.sources.workspace import ScratchTable, scratch_folder, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next stage."""
     docs, written = DOCUMENTS.read(spark, sf_dir), None
     for _, stage in STAGES:
-        written = ScratchTable(stage(spark, docs, sf_dir), replacing=written)
+        with scratch_scope():
+            written = ScratchTable(stage(spark, docs, sf_dir), replacing=written).outlive_scope()
         docs = written.rows
     return docs
