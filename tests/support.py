@@ -13,6 +13,7 @@ SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
     "VARCHAR[]": "array<string>",
+    "INTEGER[]": "array<int>",
     "DOUBLE[]": "array<double>",
 }
 
