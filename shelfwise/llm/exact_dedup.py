@@ -3,9 +3,9 @@
 Adding documents takes three steps:
 
 1. Their hashes are counted by range, and the directory splits every bucket that would be overfull.
-2. Texts are shuffled once, to the task that owns their bucket, together with the entries that the bucket
-   already has. The owner chains the different texts of each hash, by comparing their bytes, and writes
-   the bucket's page. Buckets that get no new text keep their files.
+2. Texts are shuffled once, to the task that owns their range of buckets, together with the entries that the
+   buckets already have. The owner chains the different texts of each hash, by comparing their bytes, and
+   writes each bucket's page. Buckets that get no new text keep their files.
 3. No split can separate copies of one text. So a bucket with very many rows is dealt out over overflow
    pages, each with an owner of its own, and only the entries of these pages are compared again.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.documents import BLANKS, text_hash, whole_text
-from shelfwise.llm.hash_directory import MAX_DEPTH, WHOLE_RANGE, Directory, range_of
+from shelfwise.llm.hash_directory import MAX_DEPTH, WHOLE_RANGE, Directory, range_of, start_of
 from shelfwise.session import shuffle_partitions
 from shelfwise.sources import files
 from shelfwise.sources.stored import Versioned
@@ -126,9 +126,12 @@ def _pages(rows: DataFrame, segment: str) -> DataFrame:
     """The owners' work. Of the rows with one text on a page, the first is its entry, which alone keeps the bytes."""
     # The input partition spreads even rows that are copies of each other, and is the same when a task runs again.
     page = F.pmod(F.spark_partition_id(), F.col("pages"))
-    owned = rows.withColumn("page", page).repartition("bucket", "page")
-    same_key = Window.partitionBy("bucket", "page", "key").orderBy("text")
-    chained = _merged(owned, "bucket", "page", "key", "text").withColumn("chain", F.dense_rank().over(same_key) - 1)
+    owners, chain = shuffle_partitions(rows.sparkSession), ("owner", "bucket", "page", "key")
+    # Each owner has an equal range of the keys. A bucket's overflow pages go to the owners of the next ranges.
+    owner = F.pmod(F.floor(start_of(F.col("bucket")) * owners) + F.col("page"), F.lit(owners)).cast("int")
+    owned = rows.withColumn("page", page).withColumn("owner", owner).repartitionById(owners, "owner")
+    place_in_chain = F.dense_rank().over(Window.partitionBy(*chain).orderBy("text")) - 1
+    chained = _merged(owned, *chain, "text").withColumn("chain", place_in_chain)
     return chained.select(
         "bucket",
         *ENTRY,

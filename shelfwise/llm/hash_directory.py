@@ -29,6 +29,11 @@ def range_of(key: Column, depth: int) -> Column:
     return F.shiftright(deepest, MAX_DEPTH - depth).cast("int")
 
 
+def start_of(bucket: Column) -> Column:
+    """The share of all hashes that lie before the bucket's range."""
+    return bucket / F.pow(F.lit(2), F.length(F.bin(bucket)) - 1) - 1
+
+
 @dataclass(frozen=True)
 class Directory:
     """The bucket of each slot, in the order of the hashes."""
