@@ -13,7 +13,6 @@ Adding documents takes three steps:
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -76,7 +75,7 @@ class TextIndex(Versioned):
             known = self.entries().selectExpr("keep_id AS doc_id", "text", "key", "copies", "false AS is_new")
             rows = rows.unionByName(known, allowMissingColumns=True)
 
-        segment, loads = uuid.uuid4().hex, self._loads(rows)
+        segment, loads = self._new_segment(), self._loads(rows)
         directory = self.directory().split({name for name, load in loads.items() if load.hashes > self.capacity})
         segments = self._write_slots(directory, loads, segment, note.get("newest"))
         touched = self._routed(rows, directory, segment).where(F.col("segment") == segment)
