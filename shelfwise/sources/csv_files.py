@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.csv_cells import closes_cell, has_cells, opens_cell, split_cells, unquote
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import MAX_BROADCAST_ROWS, lookup
 from shelfwise.operators.ordering import with_totals_before
 from shelfwise.sources import files
 from shelfwise.sources.inputs import InputError, snake_case
@@ -59,7 +59,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("split").agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
     placed = with_totals_before(splits, ["split"], lines_before=F.col("lines"))
     place = F.col("row") - F.col("first_row")
-    return lookup(lines, placed, "split").select(
+    return lookup(lines, placed, "split", counted_small=placed.row_count <= MAX_BROADCAST_ROWS).select(
         (F.col("lines_before") + place).alias("record_id"),
         "split.file_name",
         "line",
