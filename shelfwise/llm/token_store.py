@@ -14,7 +14,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import id_type, ids_and_texts
+from shelfwise.llm.documents import id_type, ids_and_texts, text_hash
 from shelfwise.llm.tasks import to_workers
 from shelfwise.llm.tasks.token_files import PLACE, SharedFolder, TokenReader, write_index_part, write_shard
 from shelfwise.llm.vocabularies import load_encoder
@@ -38,8 +38,8 @@ class TokenStore:
 
         Ids take two bytes if the vocabulary allows it, else four. A null text is an empty one, and no text
         is cut or split between shards. A row without an id could never be fetched and is left out. Rows that
-        share an id are all written, in order of their texts, and the index names the first. Other columns
-        are ignored, and no rows give an empty store.
+        share an id are all written, ordered by a hash of their texts, and the index names the first. Other
+        columns are ignored, and no rows give an empty store.
         """
         spark, store = docs.sparkSession, cls(docs.sparkSession, path)
         encoder = load_encoder(spark, tokenizer)
@@ -48,7 +48,9 @@ class TokenStore:
             files.make_folder(spark, f"{path}/{name}")
 
         keyed = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
-        ordered = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        # With these tie-breaks, even copies of one row are spread over several shards.
+        ties = keyed.select("*", text_hash(), F.spark_partition_id().alias("origin"))
+        ordered = ties.repartitionByRange("doc_id", "text_hash", "origin").sortWithinPartitions("doc_id", "text_hash")
         shared = to_workers(spark, encoder)
         write = partial(write_shard, folder=store._folder(), encoder=shared, end_id=end_id, id_type=width)
         ordered.mapInArrow(write, f"doc_id {id_type(docs)}, file string, {PLACE_SCHEMA}").write.parquet(f"{path}/keys")

@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from xxhash import xxh64_digest
 
 from shelfwise.llm.jobs import TOKENIZER, store_token_ids
 from shelfwise.llm.tasks.perfect_hash import find_displacements, groups_of, slots_of
@@ -12,7 +13,10 @@ from shelfwise.sources.local import local_frame
 from tests.llm.odd_rows import ODD_ROWS, library_ids
 from tests.support import assert_same_rows, session_settings, table_rows
 
-WRITTEN = sorted((doc_id, text or "") for doc_id, text in ODD_ROWS if doc_id is not None)
+WRITTEN = sorted(
+    ((doc_id, text or "") for doc_id, text in ODD_ROWS if doc_id is not None),
+    key=lambda row: (row[0], int.from_bytes(xxh64_digest(row[1].encode(), 42), "big", signed=True)),
+)
 FIRST_IDS = {doc_id: [*library_ids(text), 2] for doc_id, text in reversed(WRITTEN)}
 
 
@@ -56,6 +60,13 @@ def test_single_documents_are_found_without_spark(store):
     assert found == FIRST_IDS
 
 
+def test_copies_of_one_row_are_spread_over_shards(spark, tmp_path):
+    docs = spark.range(0, 900, 1, 6).selectExpr("7 AS doc_id", "'same' AS text")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reader = TokenStore.write(docs, str(tmp_path), TOKENIZER).reader()
+    assert len(reader.shards) >= 4 and reader.get(7).tolist() == library_ids("same")
+
+
 def test_text_keys_and_wide_ids(spark, tmp_path):
     docs = local_frame(spark, [{"doc_id": "é/1", "text": "a b"}, {"doc_id": ""}], "doc_id string, text string")
     reader = TokenStore.write(docs, str(tmp_path), TOKENIZER, end_id=70_000).reader()
