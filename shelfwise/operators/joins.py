@@ -29,6 +29,7 @@ HOT_KEY_SAMPLE = 0.02
 # Files can compress to almost nothing, so a table must have few rows as well as few bytes to be broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Two blocks of a many-to-many join make at most about the square of this many rows.
 BLOCK_ROWS = 256
 
 
