@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
@@ -10,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # How much a task works on at a time. A single larger row is still taken whole.
-STEP_BYTES = 4 << 20
+STEP_BYTES = 3 << 20
 
 
 def steps(sizes: np.ndarray, limit: int = STEP_BYTES) -> Iterator[slice]:
@@ -28,7 +30,16 @@ def text_steps(batches: Iterable[pa.RecordBatch], limit: int = STEP_BYTES) -> It
     """The batches cut by the bytes of their column ``text``, which has no nulls."""
     for batch in batches:
         for step in steps(pc.binary_length(batch["text"]).to_numpy(), limit):
+            release_memory()
             yield batch[step]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Spark keeps its Python workers, which would else stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -10,11 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from shelfwise.llm.tasks.arrays import places_within
+from shelfwise.llm.tasks.arrays import places_within, steps
 
 LANES = 64
 ALL_LANES = np.uint64(2**64 - 1)
 PLANES_BETWEEN_CHECKS = 8
+COMPARISONS_PER_STEP = 1 << 14
 
 
 def link_within_buckets(cell: pa.Table, radius: int) -> pa.Table:
@@ -40,8 +41,16 @@ def bit_planes(fingerprints: np.ndarray) -> np.ndarray:
 
 def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions ``i < j < ends[i]`` whose fingerprints differ in at most ``radius`` bits."""
-    planes = bit_planes(fingerprints)
-    queries, blocks, alive = _comparisons(ends)
+    planes, positions = bit_planes(fingerprints), np.arange(len(ends))
+    chunks = steps((ends - positions) // LANES + 1, COMPARISONS_PER_STEP)
+    firsts, seconds = zip(*(_search(fingerprints, planes, positions[chunk], ends, radius) for chunk in chunks))
+    return np.concatenate(firsts), np.concatenate(seconds)
+
+
+def _search(
+    fingerprints: np.ndarray, planes: np.ndarray, positions: np.ndarray, ends: np.ndarray, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
+    queries, blocks, alive = _comparisons(positions, ends)
     # The counters start so high that the first difference beyond the radius carries out of the top digit.
     digits = max(radius.bit_length(), 1)
     start = (1 << digits) - 1 - radius
@@ -58,13 +67,13 @@ def close_pairs(fingerprints: np.ndarray, ends: np.ndarray, radius: int) -> tupl
     return queries[rows], blocks[rows] * LANES + lanes
 
 
-def _comparisons(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _comparisons(positions: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query with each block that holds some of its candidates, and the lanes of those."""
-    starts = np.arange(1, len(ends) + 1)
-    counts = np.where(starts < ends, (ends - 1) // LANES - starts // LANES + 1, 0)
-    queries = np.repeat(np.arange(len(ends)), counts)
-    blocks = starts[queries] // LANES + places_within(counts)
-    below = np.maximum(starts[queries] - blocks * LANES, 0).astype(np.uint64)
+    first, last = positions + 1, ends[positions] - 1
+    counts = np.where(first <= last, last // LANES - first // LANES + 1, 0)
+    queries = np.repeat(positions, counts)
+    blocks = (queries + 1) // LANES + places_within(counts)
+    below = np.maximum(queries + 1 - blocks * LANES, 0).astype(np.uint64)
     above = np.maximum((blocks + 1) * LANES - ends[queries], 0).astype(np.uint64)
     return queries, blocks, (ALL_LANES << below) & (ALL_LANES >> above)
 

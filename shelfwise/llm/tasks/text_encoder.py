@@ -20,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from shelfwise.llm.tasks.arrays import binary_array, flat_bytes, list_array, list_lengths, offsets_of, steps
 
 # A worker remembers the ids of words in at most this much memory. A forgotten word is encoded again.
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 16 << 20
 LIBRARY_CALL_BYTES = 1 << 17
 JOINED_WORDS = 100
 
@@ -36,7 +36,9 @@ class TextEncoder:
             raise ValueError(f"{file_name} is neither a .json nor a .model tokenizer.")
         self.library = "tokenizers" if file_name.endswith(".json") else "sentencepiece"
         self.definition = definition
-        self.word_by_word = self.library == "tokenizers" and _keeps_words_apart(json.loads(definition))
+        settings = json.loads(definition) if self.library == "tokenizers" else None
+        self.word_by_word = bool(settings) and _keeps_words_apart(settings)
+        self._token_bytes = _token_lengths(settings) if self.word_by_word else None
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -88,14 +90,6 @@ class TextEncoder:
         ids = self._encode_each(binary_array(data, bounds[is_break]).cast(pa.string())).flatten().to_numpy()
         return list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        """The length of each id's token. A byte-level vocabulary spells each byte as one character."""
-        settings = json.loads(self.definition)
-        lengths = {token_id: len(token) for token, token_id in settings["model"]["vocab"].items()}
-        lengths |= {token["id"]: len(token["content"].encode()) for token in settings.get("added_tokens", [])}
-        return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
-
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], pa.list_(pa.uint32()))]
         for step in steps(pc.binary_length(texts).to_numpy(), LIBRARY_CALL_BYTES):
@@ -135,6 +129,13 @@ def _keeps_words_apart(settings: dict) -> bool:
     )
 
 
+def _token_lengths(settings: dict) -> np.ndarray:
+    """The bytes of each id's token. A byte-level vocabulary spells each byte as one character."""
+    lengths = {token_id: len(token) for token, token_id in settings["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in settings.get("added_tokens", [])}
+    return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each offset, whether it is that of a space or line feed after something other than white space.
 
