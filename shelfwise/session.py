@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application with one session needs no class loader per session, through which generated code compiles slowly.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs of many steps come back to the same generated classes, of which Spark keeps only 100 by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
