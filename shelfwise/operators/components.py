@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, within_broadcast_limit
 from shelfwise.sources.workspace import ScratchTable
 
 # Tasks and files become fewer as the graph shrinks.
@@ -31,12 +31,24 @@ def component_labels(links: DataFrame) -> ScratchTable:
         remaining = ScratchTable(_sized_like(between, remaining), replacing=remaining)
     remaining.discard()
 
-    labels = contractions.pop()
-    for contraction in reversed(contractions):
-        groups = lookup(contraction.rows, labels.named("label", "later"), "label")
-        expanded = groups.select("node", F.coalesce("later", "label").alias("label"))
-        labels = ScratchTable(_sized_like(expanded, contraction), replacing=labels)
-        contraction.discard()
+    # From the last contraction back, so that a shuffle moves only that step's groups. Broadcast joins share one pass.
+    later: list[ScratchTable] = []
+    for contraction in reversed(contractions[1:]):
+        later = [contraction, *later] if within_broadcast_limit(contraction) else [_followed(contraction, later)]
+    return _followed(contractions[0], later)
+
+
+def _followed(contraction: ScratchTable, later: list[ScratchTable]) -> ScratchTable:
+    """The nodes of one contraction with the labels that the later ones lead to. It replaces all of these tables."""
+    if not later:
+        return contraction
+    rows = contraction.rows
+    for step in later:
+        groups = lookup(rows, step.named("label", "later"), "label")
+        rows = groups.select("node", F.coalesce("later", "label").alias("label"))
+    labels = ScratchTable(_sized_like(rows, contraction), replacing=contraction)
+    for step in later:
+        step.discard()
     return labels
 
 
