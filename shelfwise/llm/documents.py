@@ -34,6 +34,27 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", readable_text().alias("text"))
 
 
+def source_bytes(docs: DataFrame) -> int:
+    """The size of the tables that the rows are computed from, as far as Spark knows it without reading them."""
+    unknown = docs.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    tables = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (tables.apply(place).stats().sizeInBytes() for place in range(tables.size()))
+    return sum(size for size in sizes if size < unknown)
+
+
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """Rows straight from files, dealt out by id if reading them would leave most cores without work.
+
+    A Parquet row group is read by one task, which would then also do all the costly work on its texts.
+    Less than one file split per core is ever shuffled for this, and larger tables stay as they are.
+    """
+    spark = docs.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    splits = source_bytes(docs) / split_bytes
+    return docs.repartition(cores, "doc_id") if splits < cores / 2 and len(docs.inputFiles()) < cores / 2 else docs
+
+
 def id_type(docs: DataFrame) -> str:
     """The SQL type of ``doc_id``."""
     return docs.schema["doc_id"].dataType.simpleString()

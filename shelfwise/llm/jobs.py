@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.bpe import BytePairCodec
-from shelfwise.llm.documents import DOCUMENTS, PAGES
+from shelfwise.llm.documents import DOCUMENTS, PAGES, on_all_cores
 from shelfwise.llm.exact_dedup import TextIndex
 from shelfwise.llm.expressions import sha1_base32
 from shelfwise.llm.models import is_held_out, secret_forest, toxicity_lexicon
@@ -61,13 +61,13 @@ def store_token_ids(
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say which rules for prose it breaks."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
-    assessed = assess_quality(_texts(spark, data_dir))
+    assessed = assess_quality(on_all_cores(_texts(spark, data_dir)))
     return assessed.select("doc_id", *REPORTED_COUNTS, base_failed, "kept", "failed_rules")
 
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the class of its near copies."""
-    classes = near_duplicates(_texts(spark, data_dir))
+    classes = near_duplicates(on_all_cores(_texts(spark, data_dir)))
     return classes.select("doc_id", _hex(F.col("fingerprint")).alias("fingerprint"), "component_id", "kept")
 
 
@@ -78,7 +78,7 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str |
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a lexicon from two thirds of the labels, and score every document with it."""
-    scored = toxicity_lexicon(spark, data_dir).score(_texts(spark, data_dir))
+    scored = toxicity_lexicon(spark, data_dir).score(on_all_cores(_texts(spark, data_dir)))
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, "n_hits")
 
@@ -95,15 +95,14 @@ def pack_sequences(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer: str = TOKENIZER
 ) -> DataFrame:
     """Cut all documents into training sequences whose lengths are powers of two, and list them."""
-    folder = _folder(spark, output_dir, "length_buckets")
-    buckets = LengthBuckets.write(_texts(spark, data_dir), folder, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
-    return buckets.listing().drop("ids")
+    docs, folder = on_all_cores(_texts(spark, data_dir)), _folder(spark, output_dir, "length_buckets")
+    return LengthBuckets.write(docs, folder, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS).listing().drop("ids")
 
 
 def round_trip_byte_pairs(spark: SparkSession, data_dir: str, tokenizer: str = RANK_FILE) -> DataFrame:
     """Encode every document by byte pairs and decode it again, giving digests of both results."""
     codec = BytePairCodec(spark, tokenizer)
-    described = codec.encode(_texts(spark, data_dir)).select(
+    described = codec.encode(on_all_cores(_texts(spark, data_dir))).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -114,7 +113,8 @@ def round_trip_byte_pairs(spark: SparkSession, data_dir: str, tokenizer: str = R
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the credentials in every document, with the place and score of each candidate."""
-    scanned = secret_forest(spark, data_dir).scan(DOCUMENTS.read(spark, data_dir, "doc_id", "text", "source"), "source")
+    docs = on_all_cores(DOCUMENTS.read(spark, data_dir, "doc_id", "text", "source"))
+    scanned = secret_forest(spark, data_dir).scan(docs, "source")
     return scanned.select(
         "doc_id",
         F.size("findings").cast("long").alias("n_candidates"),
