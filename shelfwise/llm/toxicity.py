@@ -68,7 +68,7 @@ class Lexicon:
         Without examples of both kinds the lexicon is empty, and calls no text toxic.
         """
         known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
-        drawn = known.orderBy(F.xxhash64(F.lit(SEED), "doc_id")).limit(max_examples)
+        drawn = draw_by_id(known, max_examples)
         examples = ScratchTable(ids_and_texts(docs).join(F.broadcast(drawn), "doc_id").select("text", "toxic"))
         lexicon = cls(_learn_weights(examples.rows, max_terms), tuple(exceptions))
         fitted = lexicon._calibrated(examples.rows) if lexicon.weights else lexicon
@@ -115,6 +115,18 @@ class Lexicon:
         return replace(self, intercept=min(float(curve[0]), 0.0), slope=max(float(curve[1]), 0.0))
 
 
+def draw_by_id(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows whose distinct ``doc_id`` hashes lowest, or all of them if there are no more.
+
+    A sort with a limit sends the best rows of every partition to one task. So rows that hash far too high
+    are dropped first, and that task reads little more than ``size`` rows however many there are.
+    """
+    rank = F.xxhash64(F.lit(SEED), "doc_id")
+    # Ten standard deviations to spare, so that the filter leaves enough.
+    share = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    return rows.where(rank / 2.0**64 + 0.5 <= share).orderBy(rank).limit(size)
+
+
 def _learn_weights(examples: DataFrame, max_terms: int) -> dict[str, float]:
     """The words that are more likely toxic than not, weighted by that chance and by how telling they are.
 

@@ -4,11 +4,13 @@ import math
 import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfwise.functions.numbers import SEED
 from shelfwise.llm.jobs import score_toxicity
 from shelfwise.llm.models import toxicity_lexicon
 from shelfwise.llm.tasks.lexicon_matching import LexiconMatcher, folded_words
-from shelfwise.llm.toxicity import Lexicon
+from shelfwise.llm.toxicity import Lexicon, draw_by_id
 from shelfwise.sources.local import local_frame
 from tests.llm.odd_rows import ODD_ROWS, documents, plan_of, prose
 from tests.support import assert_same_rows, table_rows
@@ -82,6 +84,12 @@ def test_neither_held_out_labels_nor_copies_teach_a_word(spark, tmp_path):
     assert learnt.keys() & {"nitwit", "dunce", "copied", "rant", "the"} == {"nitwit"}
 
 
+@pytest.mark.parametrize(("count", "size"), [(50_000, 1), (50_000, 700), (30, 700), (0, 5)])
+def test_examples_are_drawn_as_by_a_full_sort(spark, count, size):
+    rows = spark.range(count).toDF("doc_id")
+    assert draw_by_id(rows, size).collect() == rows.orderBy(F.xxhash64(F.lit(SEED), "doc_id")).take(size)
+
+
 @pytest.mark.parametrize("tables", ["odd_corpus", "empty_corpus"])
 def test_without_labels_nothing_is_toxic(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
