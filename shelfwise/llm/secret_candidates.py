@@ -16,10 +16,16 @@ CONTEXT_CHARACTERS = 48
 # How the keys of well-known services, signed web tokens and private keys begin.
 ISSUER_PREFIX = r"(?:AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|hf_|npm_|eyJ|-----BEGIN)"
 
+# The armour around a private key: its label, the fields that may precede the key, and line ends, also escaped ones.
+KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+KEY_FIELD = r"(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\r\n\\]{0,200}+"
+LINE_ENDS = r"(?:\s|\\[nr])++"
+
 # These err on the side of too many candidates. The first shape that fits is taken.
 CANDIDATE_SHAPES = {
-    "private key block": (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[\w+/=\s\\]{16,}+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    "private key block, whole or cut off": (
+        rf"-----BEGIN {KEY_LABEL}(?:{LINE_ENDS}{KEY_FIELD}){{0,8}}+"
+        rf"(?:[\w+/=\s\\]{{16,}}+-----END {KEY_LABEL}|(?:{LINE_ENDS}[\w+/=]{{16,}}+)++)"
     ),
     "signed web token": r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]++\.[\w-]++",
     "password in a URL": r"(?<=:)(?<=://[\w.%-]{1,64}:)[^\s@/]{3,}+(?=@)",
