@@ -12,12 +12,13 @@ A row for every occurrence of a word would shuffle many times the size of the te
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.documents import id_type, ids_and_texts
+from shelfwise.llm.documents import id_type, ids_and_texts, source_bytes
 from shelfwise.llm.tasks import to_workers
 from shelfwise.llm.tasks.byte_pairs import RankFile
 from shelfwise.llm.tasks.word_blocks import assemble_blocks, encode_parcels, split_blocks
@@ -32,6 +33,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The memory that a block's pre-tokens may take, which is about twice their text.
 BLOCK_BYTES = 24 << 20
 
+# A shard's task holds its distinct words. With a shard for so much input, a larger corpus gives it no more of them.
+SOURCE_BYTES_PER_SHARD = 256 << 20
+
+
+def shard_count(docs: DataFrame, shard_bytes: int = SOURCE_BYTES_PER_SHARD) -> int:
+    """One per ``shard_bytes`` of input, but no fewer than shuffle partitions and no more than Spark allows buckets."""
+    spark = docs.sparkSession
+    wanted = max(math.ceil(source_bytes(docs) / shard_bytes), shuffle_partitions(spark))
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
 
 class BytePairCodec:
     """Encodes and decodes by a ``.tiktoken`` rank file. There are no special tokens."""
@@ -46,14 +57,16 @@ class BytePairCodec:
         self._id_type = parsed.id_type
         self._rank_file = to_workers(spark, RankFile(content))
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, shard_bytes: int = SOURCE_BYTES_PER_SHARD
+    ) -> DataFrame:
         """Per row: ``doc_id`` and the ``ids`` of every match of the pattern, in order.
 
         A null or empty text has no ids. Texts and words of any length are encoded whole, and of equal
         merges the leftmost goes first. Rows with null or repeated ids each get their own result, other
-        columns are ignored, and no rows give no rows. There is a shard per shuffle partition.
+        columns are ignored, and no rows give no rows. The two sizes steer only the work.
         """
-        shards = shuffle_partitions(self.spark)
+        shards = shard_count(docs, shard_bytes)
         blocks = self._blocks(docs, shards, block_bytes)
         parcels = blocks.select("block", F.inline("parcels")).repartitionById(shards, "shard")
         encode = partial(encode_parcels, rank_file=self._rank_file)

@@ -10,11 +10,11 @@ import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from shelfwise.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from shelfwise.llm.bpe import SPLIT_PATTERN, BytePairCodec, shard_count
 from shelfwise.llm.jobs import RANK_FILE, round_trip_byte_pairs
 from shelfwise.llm.tasks.byte_pairs import RankFile
 from shelfwise.sources.local import local_frame
-from tests.llm.odd_rows import ODD_ROWS, documents, plan_of, tokenizer_path
+from tests.llm.odd_rows import ODD_ROWS, documents, plan_of, prose, tokenizer_path, write_corpus
 from tests.support import assert_same_rows, table_rows
 
 
@@ -62,6 +62,16 @@ def test_odd_rows_in_many_blocks(odd_docs, codec, library):
     assert_same_rows(rows, [(i, library.encode_ordinary(text or ""), (text or "").encode()) for i, text in ODD_ROWS])
 
 
+def test_a_larger_corpus_gets_more_shards_and_the_same_ids(spark, tmp_path, codec, library):
+    texts = [prose(seed) for seed in range(40)]
+    path = Path(write_corpus(tmp_path, texts)) / "documents.parquet"
+    docs, a_twentieth = spark.read.parquet(str(path)), path.stat().st_size // 20 + 1
+    assert (shard_count(docs), shard_count(docs, a_twentieth)) == (8, 20)
+    encoded = codec.encode(docs, shard_bytes=a_twentieth)
+    assert plan_of(encoded).count("Exchange") == 2
+    assert sorted(encoded.collect()) == list(enumerate(map(library.encode_ordinary, texts)))
+
+
 def test_every_assigned_character_is_split_like_tiktoken(spark, codec, library):
     characters = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in "Cn Co Cs Lo"]
     text = "".join(f"{character}'s {character} {character}1" for character in characters)
