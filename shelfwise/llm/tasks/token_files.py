@@ -7,7 +7,6 @@ only the names that Spark's committed output reports become part of the store.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack
@@ -21,6 +20,7 @@ from pyspark import Broadcast, TaskContext
 from xxhash import xxh64_intdigest
 
 from shelfwise.llm.tasks.arrays import binary_array, offsets_of, runs, steps, text_steps
+from shelfwise.llm.tasks.file_systems import locate
 from shelfwise.llm.tasks.perfect_hash import DISPLACEMENT, find_displacements, group_count, groups_of, slots_of
 
 ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("n_tokens", "<u4")])
@@ -38,7 +38,7 @@ class SharedFolder:
 
     @cached_property
     def _located(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self.uri))
+        return locate(self.uri)
 
     def create(self, name: str) -> pa.NativeFile:
         file_system, path = self._located

@@ -11,6 +11,7 @@ from typing import BinaryIO
 import pyarrow as pa
 
 from shelfwise.llm.tasks.arrays import STEP_BYTES
+from shelfwise.llm.tasks.file_systems import locate
 
 GZIP_MAGIC = b"\x1f\x8b"
 RECORD_END = b"\r\n\r\n"
@@ -20,14 +21,26 @@ def records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """The exact bytes of each ``record`` in the ``content`` of files, which are unzipped bit by bit."""
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+            yield from _batches_of(pa.BufferReader(content.as_buffer()), path)
+
+
+def records_at_uris(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same for the file at each ``uri``, of which only a few records are in memory at a time."""
+    for batch in batches:
+        for uri in batch["uri"].to_pylist():
+            file_system, path = locate(uri)
+            with file_system.open_input_stream(path, compression=None) as file:
+                yield from _batches_of(file, uri)
+
+
+def _batches_of(file: pa.NativeFile, path: str) -> Iterator[pa.RecordBatch]:
+    stream, gathered, size = io.BufferedReader(file, STEP_BYTES), [], 0
+    for record in _records(gzip.open(stream) if stream.peek(2)[:2] == GZIP_MAGIC else stream, path):
+        gathered.append(record)
+        if (size := size + len(record)) >= STEP_BYTES:
+            yield pa.record_batch({"record": gathered})
             gathered, size = [], 0
-            for record in _records(gzip.open(stream) if stream.peek(2)[:2] == GZIP_MAGIC else stream, path):
-                gathered.append(record)
-                if (size := size + len(record)) >= STEP_BYTES:
-                    yield pa.record_batch({"record": gathered})
-                    gathered, size = [], 0
-            yield pa.record_batch({"record": pa.array(gathered, pa.binary())})
+    yield pa.record_batch({"record": pa.array(gathered, pa.binary())})
 
 
 def _records(stream: BinaryIO, path: str) -> Iterator[bytes]:

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tasks.warc_files import records_of_files
+from shelfwise.llm.tasks.warc_files import records_at_uris, records_of_files
 
 LINE_END = "\r\n"
 BLANK_LINE = 2 * LINE_END
@@ -81,10 +81,16 @@ def write_warc_files(records: DataFrame, path: str, compression: str = "none") -
     records.select(unterminated).write.text(path, compression=compression, lineSep=BLANK_LINE)
 
 
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The exact bytes of each ``record`` in plain or gzipped files of up to 2 GB. A damaged file is an error."""
-    contents = spark.read.format("binaryFile").load(path).select("path", "content")
-    return contents.mapInArrow(records_of_files, "record binary")
+def read_warc_files(spark: SparkSession, path: str, *, streamed: bool = False) -> DataFrame:
+    """The exact bytes of each ``record`` in plain or gzipped files. A damaged file is an error.
+
+    Spark reads each file whole, from any store and up to 2 GB. ``streamed`` files may have any size and take
+    a few megabytes of memory, but must be on HDFS, S3, GCS or a shared mount, where the tasks open them.
+    """
+    listed = spark.read.format("binaryFile").load(path)
+    if streamed:
+        return listed.select(F.col("_metadata.file_path").alias("uri")).mapInArrow(records_at_uris, "record binary")
+    return listed.select("path", "content").mapInArrow(records_of_files, "record binary")
 
 
 def _block(first_line: str, fields: Mapping[str, Column]) -> Column:

@@ -16,7 +16,7 @@ from shelfwise.llm.warc import PayloadArchive
 from shelfwise.llm.warc_format import read_warc_files, write_warc_files
 from shelfwise.sources.local import local_frame
 from tests.llm.odd_rows import assert_equals_sql, plan_of, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 # Made-up pages. One URL tries to forge a field, and one payload looks like the start of another record.
 PAGES = [
@@ -85,6 +85,16 @@ def test_an_archive_can_be_exported_as_warc_files(spark, archive, tmp_path):
     assert_same_rows(read_warc_files(spark, f"{tmp_path}/files").collect(), expected)
 
 
+def test_streamed_files_may_be_larger_than_spark_can_hold(spark, tmp_path):
+    records = [record("resource", "text/plain", bytes([number]) * 1_000_000) for number in range(9)]
+    (folder := tmp_path / "crawl 100%").mkdir()
+    (folder / "a b.warc").write_bytes(b"".join(records[:5]))
+    (folder / "c.warc.gz").write_bytes(b"".join(map(gzip.compress, records[5:])))
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+        read = read_warc_files(spark, str(folder), streamed=True).collect()
+    assert sorted(bytes(row.record) for row in read) == records
+
+
 def test_foreign_records_come_back_byte_for_byte(spark, tmp_path):
     binary = bytes(range(256)) + b"\r\n\r\n\xe2"
     records = [
