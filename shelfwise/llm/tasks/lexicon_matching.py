@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from functools import cached_property
 
@@ -16,14 +16,15 @@ from shelfwise.llm.tasks.arrays import text_steps
 
 # Cyrillic, Greek and small-capital letters, each beside the Latin letter that it looks like.
 HOMOGLYPHS = {
-    "a": "аАαΑɑᴀ", "b": "вВΒʙ", "c": "сСϲᴄ", "d": "ԁᴅđ", "e": "еЕεΕᴇ", "g": "ɡɢ", "h": "һнНΗʜ", "i": "іІιΙıɪ",
+    "a": "аАαΑɑᴀ", "b": "вВΒʙ", "c": "сСϲςᴄ", "d": "ԁᴅđ", "e": "еЕεΕᴇ", "g": "ɡɢ", "h": "һнНΗʜ", "i": "іІιΙıɪ",
     "j": "јЈᴊ", "k": "кКκΚᴋ", "l": "ӏʟł", "m": "мМΜᴍ", "n": "Νɴ", "o": "оОοΟᴏø", "p": "рРρΡᴘ", "q": "ԛ", "r": "ʀ",
     "s": "ѕЅꜱ", "t": "тТτΤᴛ", "u": "υᴜ", "v": "νѵᴠ", "w": "ԝᴡ", "x": "хХχΧ", "y": "уУΥʏ", "z": "Ζᴢ",
 }
 LOOKS_LIKE = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in glyphs}
 
-# Digits and signs that are written in place of letters.
-AS_LETTERS = str.maketrans("01345789@$!", "oieastbgasi")
+# Digits and signs that are written in place of letters. A 1 can be either of two, which only a phrase decides.
+I_OR_L = "|"
+AS_LETTERS = str.maketrans("0123456789@$!", f"o{I_OR_L}zeasgtbgasi")
 # A pattern that begins with a plain class is searched several times faster than one that begins with a repeat.
 STAND_IN_RUN = re.compile(r"[0-9@$!][0-9@$!]*")
 SIGNS = "@$!"
@@ -53,7 +54,11 @@ def folded_words(text: str) -> list[str]:
 
     Accents stay, because in many languages they alone tell an insult from a harmless word.
     """
-    return STAND_IN_RUN.sub(_read_stand_ins, unicodedata.normalize("NFKC", text).translate(_FOLDS)).split()
+    return _folded(text).replace(I_OR_L, "i").split()
+
+
+def _folded(text: str) -> str:
+    return STAND_IN_RUN.sub(_read_stand_ins, unicodedata.normalize("NFKC", text).translate(_FOLDS))
 
 
 def _read_stand_ins(run: re.Match) -> str:
@@ -75,12 +80,10 @@ class LexiconMatcher:
 
     def match(self, text: str) -> tuple[int, int, float]:
         """The number of words, the number of matches that lie in no exception phrase, and their total weight."""
-        words = folded_words(text)
-        found = self._automaton.iter(_spaced(words)) if len(self._automaton) else ()
+        words = _folded(text).split()
         hits, total, excepted_until = 0, 0.0, -1
         # By start, and exceptions first, so that each match comes after every exception that could hold it.
-        spans = ((end - length, weight is not EXCEPTION, end, weight) for end, (length, weight) in found)
-        for _, counts, end, weight in sorted(spans):
+        for _, counts, end, weight in sorted(self._spans(_spaced(words))):
             if not counts:
                 excepted_until = max(excepted_until, end)
             elif end > excepted_until:
@@ -93,12 +96,26 @@ class LexiconMatcher:
         matches = [self.match(text) for step in steps for text in step["text"].to_pylist()]
         return pa.array(matches, pa.struct({"n_words": pa.int64(), "n_hits": pa.int64(), "weight": pa.float64()}))
 
+    def _spans(self, text: str) -> Iterator[tuple[int, bool, int, float]]:
+        """Each match's start, whether it counts, its end and weight. Of several readings, the mildest is taken."""
+        found = self._automaton.iter(_outline(text)) if len(self._automaton) else ()
+        for last, (length, phrases) in found:
+            start, end = last + 1 - length, last + 1
+            weights = [weight for phrase, weight in phrases.items() if _reads_as(text[start:end], phrase)]
+            if EXCEPTION in weights:
+                yield start, False, end, 0.0
+            elif weights:
+                yield start, True, end, min(weights)
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
+        by_outline = defaultdict(dict)
         for phrase, weight in self.phrases.items():
             if words := folded_words(phrase):
-                automaton.add_word(_spaced(words), (len(_spaced(words)), weight))
+                by_outline[_outline(_spaced(words))][_spaced(words)] = weight
+        automaton = ahocorasick.Automaton()
+        for outline, phrases in by_outline.items():
+            automaton.add_word(outline, (len(outline), phrases))
         automaton.make_automaton()
         return automaton
 
@@ -121,3 +138,13 @@ def word_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _spaced(words: list[str]) -> str:
     return f" {' '.join(words)} "
+
+
+def _outline(text: str) -> str:
+    """One form for all readings of a text, so that a single search finds the phrases of each."""
+    return text.replace("l", "i").replace(I_OR_L, "i")
+
+
+def _reads_as(written: str, phrase: str) -> bool:
+    """Whether a stretch of text with the outline of a phrase also has its letters, wherever they are certain."""
+    return written == phrase or all(found in (wanted, I_OR_L) for found, wanted in zip(written, phrase))

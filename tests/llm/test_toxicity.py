@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.numbers import SEED
 from shelfwise.llm.jobs import score_toxicity
 from shelfwise.llm.models import toxicity_lexicon
-from shelfwise.llm.tasks.lexicon_matching import LexiconMatcher, folded_words
+from shelfwise.llm.tasks.lexicon_matching import LOOKS_LIKE, LexiconMatcher, folded_words
 from shelfwise.llm.toxicity import Lexicon, draw_by_id
 from shelfwise.sources.local import local_frame
 from tests.llm.odd_rows import ODD_ROWS, documents, plan_of, prose
@@ -28,6 +28,10 @@ def test_disguised_spellings_fold_to_the_plain_word(spelling):
     assert folded_words(f"you, {spelling}.") == ["you", "nitwits"]
 
 
+def test_every_homoglyph_folds_to_its_letter():
+    assert folded_words(" ".join(LOOKS_LIKE)) == list(LOOKS_LIKE.values())
+
+
 def test_numbers_and_accents_stay_and_lone_signs_are_no_letters():
     assert folded_words("455 for $5 !! $ale AN\u0303O") == ["455", "for", "5", "sale", "año"]
 
@@ -48,6 +52,23 @@ def test_whole_phrases_match_outside_exceptions(text, expected):
     assert LexiconMatcher({"Rat": 1.0, "dirty rat": 2.5}, ["lab rat", "rat race"]).match(text) == expected
 
 
+@pytest.mark.parametrize(
+    ("text", "weight"),
+    [
+        ("1iar l1ar 114r", 3.0),
+        ("iiar llar |iar 11", 0.0),
+        ("fai1", 2.0),
+        ("fal1", 8.0),
+        ("fa11", 2.0),
+        ("11ar d1ce", 0.0),
+        ("b020 6oon", 4.5),
+    ],
+)
+def test_digits_are_read_as_the_letters_that_make_a_phrase(text, weight):
+    matcher = LexiconMatcher({"liar": 1.0, "fail": 2.0, "fall": 8.0, "bozo": 4.0, "goon": 0.5}, ["liar dice"])
+    assert matcher.match(text)[2] == weight
+
+
 def test_scores_follow_the_density_of_matches(spark):
     rows = [*ODD_ROWS, (300, "nitwit " * 2 + prose(1, 48)), (301, "nitwit " * 2 + prose(1, 4948))]
     docs, lexicon = documents(spark, rows), Lexicon({"nitwit": 0.5})
