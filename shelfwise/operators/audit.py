@@ -58,20 +58,25 @@ def audit_catalog(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return stack("section", **sections).withColumn("rounded", round_half_even(F.col("value")))
 
 
-def audit_document(rows: list[dict]) -> dict:
-    """The rounded values of ``audit_catalog`` as one nested document."""
+def audit_document(audit: DataFrame, **columns: list[str]) -> dict:
+    """The rounded values of a stored ``audit_catalog`` as one nested document, with each table's ``columns`` in order.
+
+    Only the categories grow with the catalog. They are an iterator, which holds one partition at a time.
+    """
+    is_category = F.col("section") == "q4"
+    categories = audit.where(is_category).select("item", F.col("rounded").cast("long")).orderBy("item")
     sections: dict[str, dict] = {f"q{number}": {} for number in range(1, 7)}
-    for row in rows:
+    for row in audit.where(~is_category).collect():
         sections[row["section"]][row["item"]] = row["rounded"]
-    missing: dict[str, dict] = {"products": {}, "reviews": {}}
-    for item, percent in sections["q1"].items():
-        table, column = item.split(".", 1)
-        missing[table][column] = percent
+    missing = {
+        table: {name: sections["q1"][f"{table}.{name}"] for name in names if f"{table}.{name}" in sections["q1"]}
+        for table, names in columns.items()
+    }
     return {
         "q1": missing,
         "q2": sections["q2"]["correlation"],
-        "q3": sections["q3"],
-        "q4": {category: int(count) for category, count in sorted(sections["q4"].items())},
+        "q3": {item: sections["q3"][item] for item in PRICE_ITEMS},
+        "q4": categories.toLocalIterator(),
         "q5": int(sections["q5"]["unreviewed"]),
         "q6": int(sections["q6"]["dangling"]),
     }

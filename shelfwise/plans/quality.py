@@ -16,10 +16,13 @@ from shelfwise.sources.workspace import scratch_scope
 
 @scratch_scope()
 def catalog_audit_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Audit gaps, prices, categories and broken ids in the raw CSV, and save one nested report."""
-    audit = audit_catalog(review_records(spark, data_dir).typed(), product_records(spark, data_dir).typed())
+    """Audit gaps, prices, categories and broken ids in the raw CSV, and save that as a table and one nested report."""
+    reviews, products = review_records(spark, data_dir).typed(), product_records(spark, data_dir).typed()
     output = OutputFolder.of(spark, data_dir, output_dir)
-    return output.save_report("catalog_audit_report", audit, audit_document)
+    stored = output.table("catalog_audit_report").replace(audit_catalog(reviews, products))
+    document = audit_document(stored, products=products.columns, reviews=reviews.columns)
+    output.save_document("catalog_audit_report", document)
+    return stored
 
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:

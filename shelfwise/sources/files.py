@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
+from itertools import islice
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+PIECES_PER_WRITE = 50_000
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -64,24 +69,43 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any, *, replace: bool = False) -> None:
-    """Write a JSON file under a hidden name and then rename it, so that nobody sees half of it."""
+    """Write a JSON file under a hidden name and then rename it, so that nobody sees half of it.
+
+    An object too large for memory can be given as an iterator of names and values, also inside other objects.
+    """
     file_system, location = locate(spark, path)
     file_system = _without_checksums(file_system)
     if not replace and file_system.exists(location):
         raise FileExistsError(path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
-    encoded = json.dumps(content, ensure_ascii=False, allow_nan=False, indent=2).encode()
-    stream = file_system.create(draft)
+    pieces = _json_pieces(content)
     try:
-        stream.write(encoded)
-    finally:
-        stream.close()
+        with closing(file_system.create(draft)) as stream:
+            while text := "".join(islice(pieces, PIECES_PER_WRITE)):
+                stream.write(text.encode())
+    except Exception:
+        file_system.delete(draft, False)
+        raise
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE if replace else hadoop.Options.Rename.NONE
     hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf()).rename(draft, location, options)
 
 
+def _json_pieces(content: Any, new_line: str = "\n") -> Iterator[str]:
+    """Indented JSON text, a member of an object at a time."""
+    if not isinstance(content, (dict, Iterator)):
+        yield json.dumps(content, ensure_ascii=False, allow_nan=False, indent=2).replace("\n", new_line)
+        return
+    opening, inner_line = "{", f"{new_line}  "
+    for name, value in content.items() if isinstance(content, dict) else content:
+        text = name if isinstance(name, str) else json.dumps(name)
+        yield f"{opening}{inner_line}{json.dumps(text, ensure_ascii=False)}: "
+        yield from _json_pieces(value, inner_line)
+        opening = ","
+    yield "{}" if opening == "{" else f"{new_line}}}"
+
+
 def _without_checksums(file_system: Any) -> Any:
     """Checksum side files would make a local JSON file unreadable once a person has edited it."""
     return file_system.getRaw() if file_system.getUri().getScheme() == "file" else file_system

@@ -6,7 +6,7 @@ import hashlib
 import logging
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,6 +19,7 @@ from shelfwise.sources.workspace import shared_folder
 
 log = logging.getLogger(__name__)
 
+# Guards against passing a table as a report. The reports of the jobs have a fixed, small number of rows.
 MAX_REPORT_ROWS = 1_000_000
 
 
@@ -67,10 +68,14 @@ class OutputFolder:
         rows = [row.asDict(recursive=True) for row in report.take(MAX_REPORT_ROWS + 1)]
         if len(rows) > MAX_REPORT_ROWS:
             raise ValueError(f"{name} has over {MAX_REPORT_ROWS} rows. Save it as a table instead.")
-        files.write_json(self.spark, self.path(f"{name}.json"), _json_numbers(layout(rows)), replace=True)
-        log.info("Saved the report %s in %s.", name, self.root)
+        self.save_document(name, layout(rows))
         return local_frame(self.spark, rows, report.schema)
 
+    def save_document(self, name: str, document: dict) -> None:
+        """Save ``<name>.json`` in place of an earlier one. A part of any size can be an iterator of its members."""
+        files.write_json(self.spark, self.path(f"{name}.json"), _json_numbers(document), replace=True)
+        log.info("Saved the report %s in %s.", name, self.root)
+
     def load_report(self, name: str) -> dict | None:
         """The saved report; ``None`` if there is none or it has been cut short."""
         path = self.path(f"{name}.json")
@@ -84,6 +89,8 @@ def _json_numbers(value: Any) -> Any:
     """Null in place of NaN and the infinities, which JSON cannot hold."""
     if isinstance(value, dict):
         return {key: _json_numbers(item) for key, item in value.items()}
+    if isinstance(value, Iterator):
+        return ((key, _json_numbers(item)) for key, item in value)
     if isinstance(value, (list, tuple)):
         return [_json_numbers(item) for item in value]
     return None if isinstance(value, float) and not math.isfinite(value) else value

@@ -2,12 +2,14 @@
 
 import json
 import math
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from shelfwise.operators.audit import PRICE_ITEMS, audit_document
 from shelfwise.operators.deliveries import StoredCatalog
 from shelfwise.operators.ratings import StoredRatings
 from shelfwise.plans import features
@@ -17,7 +19,7 @@ from shelfwise.sources import files
 from shelfwise.sources.csv_records import product_records
 from shelfwise.sources.inputs import REVIEWS, InputError
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.outputs import OutputFolder
+from shelfwise.sources.outputs import MAX_REPORT_ROWS, OutputFolder
 from shelfwise.sources.stored import Batch, KeyedTable, StoredModel, StoredTable
 from shelfwise.sources.workspace import SHARED_FOLDER_SETTING, ScratchTable, scratch_scope, shared_folder
 from tests.made_up import write_tables
@@ -87,6 +89,31 @@ def test_a_report_keeps_null_fields_and_is_replaced(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["r.json"]
 
 
+def test_json_is_written_in_pieces_as_it_would_be_at_once(spark, tmp_path):
+    content = {'a "b"\n': [1, {"c": "é\n"}, []], "empty": {}, 7: {"deep": {"er": None}}}
+    files.write_json(spark, f"{tmp_path}/r.json", iter({**content, "empty": iter(())}.items()))
+    assert (tmp_path / "r.json").read_text() == json.dumps(content, ensure_ascii=False, indent=2)
+
+
+def test_a_document_that_breaks_off_leaves_the_previous_one(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path))
+    output.save_document("r", {"part": iter([("a", math.nan)])})
+    with pytest.raises(Stopped):
+        output.save_document("r", {"part": ((str(n), n < files.PIECES_PER_WRITE or stop()) for n in count())})
+    assert output.load_report("r") == {"part": {"a": None}}
+    assert [path.name for path in tmp_path.iterdir()] == ["r.json"]
+
+
+def test_an_audit_is_saved_with_any_number_of_categories(spark, tmp_path):
+    items = [("q2", "correlation"), *(("q3", item) for item in PRICE_ITEMS), ("q5", "unreviewed"), ("q6", "dangling")]
+    rows = [{"section": section, "item": item, "rounded": 0.0} for section, item in items]
+    categories = spark.range(MAX_REPORT_ROWS + 1).selectExpr("'q4'", "string(id)", "double(id)")
+    audit = local_frame(spark, rows, "section string, item string, rounded double").union(categories)
+    output = OutputFolder(spark, str(tmp_path))
+    output.save_document("audit", audit_document(audit))
+    assert list(output.load_report("audit")["q4"].items()) == sorted((str(n), n) for n in range(MAX_REPORT_ROWS + 1))
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     table = ScratchTable(spark.range(5), total=F.sum("id"))
     assert (table.row_count, table.metrics["total"]) == (5, 10)
