@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import total
 from shelfwise.functions.text import neutral_lower, title_or_unknown
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import join_many_to_many, lookup
 from shelfwise.sources.workspace import ScratchTable
 
 # The share of a category's word frequencies that is taken from all titles.
@@ -23,51 +23,46 @@ SMOOTHING = 0.5
 
 @dataclass(frozen=True)
 class TitleClassifier:
-    """``votes`` lists for each ``word`` the categories that it speaks for. ``commonest`` is for all other titles."""
+    """``weights`` has a row for each ``word`` and each ``category`` that uses it. ``commonest`` has the most titles."""
 
-    votes: ScratchTable
+    weights: ScratchTable
     commonest: str | None
+    most_titles: int | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, votes_per_word: int = 8) -> TitleClassifier:
-        """Learn from every row of ``title`` and a ``category`` that is neither null nor empty.
-
-        A word keeps its weights for the ``votes_per_word`` categories that it is most typical of, less the
-        weight for the next one. So a word that all categories use alike speaks for none.
-        """
+    def fit(cls, examples: DataFrame) -> TitleClassifier:
+        """Learn from every row of ``title`` and a ``category`` that is neither null nor empty."""
         rows = examples.where(F.col("category") != "").select("category", _words().alias("words"))
         sizes = rows.groupBy("category").agg(F.count("*").alias("titles"), F.sum(F.size("words")).alias("tokens"))
         commonest = F.min(F.struct(-F.col("titles"), "category"))["category"]
-        categories = ScratchTable(sizes, tokens=total("tokens"), commonest=commonest)
+        categories = ScratchTable(sizes, tokens=total("tokens"), commonest=commonest, most_titles=F.max("titles"))
         uses = rows.select("category", F.explode("words").alias("word"))
         counts = ScratchTable(uses.groupBy("word", "category").count())
         overall = counts.rows.groupBy("word").agg(F.sum("count").alias("uses"))
 
         lift = F.col("count") / F.col("tokens") * categories.metrics["tokens"] / F.col("uses")
-        weighted = lookup(lookup(counts.rows, categories, "category"), overall, "word", skewed_like=counts.rows)
-        place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("weight"), "category"))
-        ranked = weighted.withColumn("weight", F.log1p((1 - SMOOTHING) / SMOOTHING * lift)).withColumn("place", place)
-        kept = F.col("place") <= votes_per_word
-        votes = ranked.where(F.col("place") <= votes_per_word + 1).groupBy("word").agg(
-            F.collect_list(F.when(kept, F.struct("category", "titles", "weight"))).alias("votes"),
-            F.max(F.when(kept, 0.0).otherwise(F.col("weight"))).alias("floor"),
-        )
-        model = cls(ScratchTable(votes, replacing=counts), categories.metrics["commonest"])
+        joined = lookup(lookup(counts.rows, categories, "category"), overall, "word", skewed_like=counts.rows)
+        weight = F.log1p((1 - SMOOTHING) / SMOOTHING * lift).alias("weight")
+        weights = ScratchTable(joined.select("word", "category", "titles", weight), replacing=counts)
         categories.discard()
-        return model
+        return cls(weights, categories.metrics["commonest"], categories.metrics["most_titles"])
 
     def predict(self, products: DataFrame) -> DataFrame:
-        """Add ``predicted_category``. Each distinct lower-cased title is scored once, so equal ones agree."""
+        """Add ``predicted_category``, the likeliest of all categories and on a tie the first by name.
+
+        Each distinct lower-cased title is scored once, so equal ones agree.
+        """
         keyed = products.withColumn("_title", F.unhex(F.md5(_lower_title())))
         titles = ScratchTable(keyed.select("_title", _words().alias("words")).distinct())
         words = titles.rows.select("_title", F.explode("words").alias("word"))
-        votes = lookup(words, self.votes, "word", "inner").select("_title", "floor", F.inline("votes"))
-        score = F.round(F.sum(F.col("weight") - F.col("floor")) + F.log(F.max("titles")), 9)
-        scores = votes.groupBy("_title", "category").agg((-score).alias("order"))
+        votes = join_many_to_many(words, self.weights.rows, "word").select("_title", "category", "titles", "weight")
+        # A category without any word of a title scores by its size alone, so of those only the commonest can win.
+        by_size = titles.rows.select("_title", F.lit(self.commonest), F.lit(self.most_titles), F.lit(0.0))
+        score = F.round(F.sum("weight") + F.log(F.max("titles")), 9)
+        scores = votes.union(by_size).groupBy("_title", "category").agg((-score).alias("order"))
         winner = F.min(F.struct("order", "category"))["category"].alias("_best")
         best = ScratchTable(scores.groupBy("_title").agg(winner), replacing=titles)
-        prediction = F.coalesce("_best", F.lit(self.commonest))
-        return lookup(keyed, best, "_title").withColumn("predicted_category", prediction).drop("_title", "_best")
+        return lookup(keyed, best, "_title").withColumn("predicted_category", F.col("_best")).drop("_title", "_best")
 
 
 def _lower_title() -> Column:

@@ -1,6 +1,9 @@
 """Features on a catalog small enough to work out by hand, and checks that SQL cannot state."""
 
+import math
 import random
+import unicodedata
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -10,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.imputation import fill_errors
 from shelfwise.operators.joins import join_many_to_many
+from shelfwise.operators.title_classifier import SMOOTHING, TitleClassifier
 from shelfwise.plans import catalog, features, related, reviewers
 from shelfwise.sources.inputs import PRODUCTS
 from shelfwise.sources.stored import StoredTable
@@ -104,3 +108,41 @@ def test_categories_are_predicted_from_titles(spark, request, tables):
     if tables == "sample_dir":
         worded = [row for row in rows if row.category in learnt and len((row.title or "").split()) >= 3]
         assert np.mean([row.predicted_category == row.category for row in worded]) >= 0.88
+
+
+def predicted_category(spark, examples, title):
+    classifier = TitleClassifier.fit(spark.createDataFrame(examples, "title string, category string"))
+    return classifier.predict(spark.createDataFrame([(title,)], "title string")).first().predicted_category
+
+
+def test_a_large_category_is_scored_however_many_small_ones_share_its_word(spark, without_broadcast):
+    small = [("set", f"Small {number}") for number in range(40)]
+    assert predicted_category(spark, [("tool set", "Tools")] * 50 + [("novel", "Books")] * 60 + small, "set") == "Tools"
+
+
+def test_the_commonest_category_can_win_without_any_word_of_the_title(spark):
+    examples = [("novel", "Books")] * 50 + [("kite " + " ".join(map(str, range(49))), "Toys")]
+    assert predicted_category(spark, examples, "kite") == "Books"
+
+
+def test_predictions_are_those_of_naive_bayes_over_all_categories(spark, large_dir):
+    def words(title):
+        lower = (title or "unknown").lower()
+        return set("".join(sign if unicodedata.category(sign)[0] in "LMN" else " " for sign in lower).split())
+
+    examples = [row for row in table_rows(large_dir, "products_processed") if row["category"]]
+    pairs = [(word, row["category"]) for row in examples for word in words(row["title"])]
+    sizes, counts = Counter(row["category"] for row in examples), Counter(pairs)
+    uses, tokens = map(Counter, zip(*pairs))
+
+    def likelihood(word, category):
+        return (1 - SMOOTHING) * counts[word, category] / tokens[category] + SMOOTHING * uses[word] / len(pairs)
+
+    def best(title):
+        known = words(title) & uses.keys()
+        scores = {name: math.log(sizes[name]) + sum(math.log(likelihood(w, name)) for w in known) for name in sizes}
+        return min(scores, key=lambda name: (-round(scores[name], 9), name))
+
+    rows = features.impute_category_from_title(spark, large_dir).collect()
+    wrong = sum(row.predicted_category != best(row.title) for row in rows)
+    assert rows and wrong == 0
