@@ -21,6 +21,29 @@ KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
 KEY_FIELD = r"(?:Proc-Type|DEK-Info|Version|Comment|Charset): [^\r\n\\]{0,200}+"
 LINE_ENDS = r"(?:\s|\\[nr])++"
 
+# Words that introduce a credential, and words that introduce a harmless random-looking value.
+SECRET_WORDS = "pass|pwd|secret|token|key|auth(?!or(?!i[sz]))|bearer|credential|kennwort|contraseña|clave"
+HARMLESS_WORDS = r"commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|(?<![a-z])id|version|build|public"
+
+# A name is read backwards from its value, which takes linear time however long it is.
+NAME_SIGNS = r"\p{L}\p{M}\p{N}_.\-"
+BACK_TO_NAME = r"""["']?(?:\s*+[:=]\s*+|\s++(?i:si)\s++|\s++)["']?(?![.-])"""
+START_MARK = "\0"
+
+# A URL, an issued key or a named secret within quotes is judged alone, so that the text around it cannot hide it.
+INNER_CREDENTIAL = (
+    rf"""://|(?<![A-Za-z0-9])(?={ISSUER_PREFIX}(?: |[\w-]{{8}}))"""
+    rf"""|(?<![{NAME_SIGNS}])(?=[{NAME_SIGNS}]*?(?iu:{SECRET_WORDS}))[{NAME_SIGNS}]++"""
+    r"""["']?(?:\s*+[:=]\s*+["']?[^"']{6}|\s++(?i:is\s++)?["']?[\w+/-]{16})"""
+)
+
+
+def _quoted_by(quote: str) -> str:
+    sign = rf"(?:[^{quote}\\\r\n]|\\.|{quote}{quote})"
+    issued = rf"(?:{ISSUER_PREFIX}(?=[^\s{quote}]*+{quote}))?+"
+    return rf"(?<=[:=] ?{quote})(?![,;)]*+\s){issued}(?:(?!{INNER_CREDENTIAL}){sign}){{6,}}+(?={quote})"
+
+
 # These err on the side of too many candidates. The first shape that fits is taken.
 CANDIDATE_SHAPES = {
     "private key block, whole or cut off": (
@@ -29,6 +52,8 @@ CANDIDATE_SHAPES = {
     ),
     "signed web token": r"(?<![_-])eyJ[\w-]{8,}+\.[\w-]++\.[\w-]++",
     "password in a URL": r"(?<=:)(?<=://[\w.%-]{1,64}:)[^\s@/]{3,}+(?=@)",
+    "value in double quotes": _quoted_by('"'),
+    "value in single quotes": _quoted_by("'"),
     "assigned value": r"""(?<=[:=] ?["']?)(?!//)[^\s"'`,;&<>():=]{6,}+(?:==?+(?![\w"'][\w+/]))?""",
     "long token": (
         rf"(?<![_+/-])(?=[\w+/-]{{16}})(?={ISSUER_PREFIX}|[\w+/-]*?(?:[A-Za-z][0-9]|[0-9][A-Za-z]|[a-z][A-Z]))"
@@ -37,9 +62,6 @@ CANDIDATE_SHAPES = {
 }
 CANDIDATE = rf"(?<![A-Za-z0-9])(?:{'|'.join(CANDIDATE_SHAPES.values())})"
 
-# Words that introduce a credential, and words that introduce a harmless random-looking value.
-SECRET_WORDS = "pass|pwd|secret|token|key|auth|bearer|credential|kennwort|contraseña|clave"
-HARMLESS_WORDS = r"commit|revision|sha\d*|md5|hash|checksum|digest|etag|uuid|(?<![a-z])id|version|build|public"
 SAMPLE_PATH = r"(?i)(?<![a-z])(?:tests?|spec|fixtures?|examples?|samples?|mocks?|docs?|readme|lock|sum)(?![a-z])"
 SETTINGS_PATH = r"(?i)(?<![a-z])(?:env|config|settings|credentials?|secrets?|deploy|ya?ml|ini|properties)(?![a-z])"
 
@@ -60,18 +82,31 @@ CHARACTER_CLASSES = {string.ascii_lowercase: "a", string.ascii_uppercase: "A", s
 
 
 def cut_at_candidates(text: Column) -> Column:
-    """The candidates of a text as ``values``, and the ``gaps`` around them, of which there is one more."""
+    """The candidates of a text as ``values``, the ``leads`` up to them, and the ``gaps`` around them, one more."""
 
     def with_gaps(values: Column) -> Column:
         gaps = F.when(F.size(values) > 0, F.split(text, CANDIDATE)).otherwise(F.array(text))
         return F.struct(values.alias("values"), gaps.alias("gaps"))
 
-    return let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), with_gaps)
+    cut = let(F.regexp_extract_all(text, F.lit(CANDIDATE), 0), with_gaps)
+    return let(cut, lambda parts: parts.withField("leads", _leads(parts["values"], parts["gaps"])))
+
+
+def _leads(values: Column, gaps: Column) -> Column:
+    """Before each candidate: its whole name, which can be made of other candidates, and the context before that."""
+
+    def unmarked(text: Column) -> Column:
+        return F.replace(text, F.lit(START_MARK), F.lit("\N{REPLACEMENT CHARACTER}"))
+
+    pieces = F.zip_with(gaps, values, lambda gap, value: F.concat(unmarked(gap), F.lit(START_MARK), unmarked(value)))
+    lead = rf"(?s){START_MARK}(?=((?:{BACK_TO_NAME}[{NAME_SIGNS}{START_MARK}]++)?.{{0,{CONTEXT_CHARACTERS}}}))"
+    backwards = F.regexp_extract_all(F.reverse(F.concat_ws("", pieces)), F.lit(lead), 1)
+    return F.transform(F.reverse(backwards), lambda found: F.reverse(F.replace(found, F.lit(START_MARK))))
 
 
 def neighbours(cut: Column, place: Column) -> tuple[Column, Column]:
-    """What stands before and after one candidate of a text. The name of a value can itself be a candidate."""
-    return F.concat_ws("", F.get(cut["values"], place - 1), cut["gaps"][place]), cut["gaps"][place + 1]
+    """What stands before and after one candidate of a text."""
+    return cut["leads"][place], cut["gaps"][place + 1]
 
 
 def features(
@@ -85,26 +120,27 @@ def features(
     words = "|".join(map(re.escape, sorted(dictionary, key=lambda word: (-len(word), word)))) or "(?!)"
     lead = F.lower(F.right(before, F.lit(CONTEXT_CHARACTERS)))
     trail = F.lower(F.left(after, F.lit(CONTEXT_CHARACTERS)))
+    whole_name = F.lower(F.reverse(F.regexp_extract(F.reverse(before), rf"\A{BACK_TO_NAME}([{NAME_SIGNS}]++)", 1)))
+    named_secret = whole_name.rlike(SECRET_WORDS)
+    # Beside a secret word, a harmless one must qualify it: public_key and password_hash, but not build_host_password.
+    qualified = whole_name.rlike(rf"(?:{HARMLESS_WORDS})(?:[_.-]?(?:{SECRET_WORDS})|s?\z)")
 
     def share_of(pattern: str) -> Column:
         return share(length - F.length(F.regexp_replace(value, pattern, "")), length)
 
-    def named_by(names: str) -> Column:
-        return lead.rlike(rf"""(?:{names})\w{{0,12}}["']?(?:\s*[:=]\s*|\s+is\s+|\s+)["']?\z""")
-
     described = {
         "length": length,
         "class_transitions": share(F.regexp_count(shape, F.lit("a+|A+|0+|[^aA0]+")) - 1, length - 1),
         "repeat_transitions": share(F.regexp_count(value, F.lit(r"(.)(?=\1)")), length - 1),
         "digit_share": share_of("[0-9]"),
         "capital_share": share_of("[A-Z]"),
-        "separator_share": share_of("[-_./]"),
+        "separator_share": share_of("[-_./ ]"),
         "dictionary_coverage": share_of(f"(?i){words}"),
         "issuer_prefix": value.rlike(f"^{ISSUER_PREFIX}"),
         "sample_path": path.rlike(SAMPLE_PATH),
         "settings_path": path.rlike(SETTINGS_PATH),
-        "secret_word_before": named_by(SECRET_WORDS) | (lead.rlike(r"://\S+:\z") & trail.startswith("@")),
-        "harmless_word_before": named_by(HARMLESS_WORDS),
+        "secret_word_before": named_secret | (lead.rlike(r"://\S+:\z") & trail.startswith("@")),
+        "harmless_word_before": F.when(named_secret, qualified).otherwise(whole_name.rlike(HARMLESS_WORDS)),
         "names_another_value": trail.rlike(r"""^["']?\s*[:=(]"""),
     }
     return {name: F.coalesce(feature.cast("double"), F.lit(0.0)) for name, feature in described.items()}

@@ -29,8 +29,7 @@ def findings_to_label(docs: DataFrame, path_column: str | None = None) -> DataFr
     """A row per candidate, as ``SecretForest.fit`` takes them once people have added ``is_secret``."""
     rows = _cut(docs, path_column, "doc_id").select("*", F.posexplode("cut.values").alias("place", "value"))
     before, after = neighbours(F.col("cut"), F.col("place"))
-    size = F.lit(CONTEXT_CHARACTERS)
-    context = F.right(before, size).alias("before"), F.left(after, size).alias("after")
+    context = before.alias("before"), F.left(after, F.lit(CONTEXT_CHARACTERS)).alias("after")
     return rows.select("doc_id", "value", *context, "path")
 
 
