@@ -39,7 +39,7 @@ def read_csv_files(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]
     spellings, header = _header(lines, path)
     records = lines.select("record_id", "file_name", _without_line_end(F.col("line")).alias("csv_text"))
     if stored.metrics["open_quotes"] > 1:
-        joined = ScratchTable(_records_over_several_lines(lines, len(header))).rows
+        joined = _records_over_several_lines(lines, len(header))
         covered = ScratchTable(joined.select(F.explode(F.sequence("record_id", "last")).alias("record_id")))
         records = lookup(records, covered, "record_id", "left_anti").unionByName(joined.select(records.columns))
     return records.where(~F.col("csv_text").isin(spellings)), header
@@ -92,16 +92,30 @@ def _records_over_several_lines(lines: DataFrame, cell_count: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("record_id", "line")))["line"]
     texts = (
         lookup(lines, members, "record_id", "inner")
-        .groupBy("file_name", "first", "last", "may_overlap")
+        .groupBy("file_name", "first", "last")
         .agg(_without_line_end(F.concat_ws("\n", in_order)).alias("csv_text"))
         .where(has_cells(F.col("csv_text"), cell_count))
     )
-    # A line such as a lone quote could end one record or begin the next. Of a run that overlaps so, every other holds.
-    rivals = Window.partitionBy("file_name", F.when(~F.col("may_overlap"), F.col("first"))).orderBy("first")
-    number, begins_run = F.row_number().over(rivals), ~F.lag("last").over(rivals).eqNullSafe(F.col("first"))
-    marked = texts.withColumns({"number": number, "run_start": F.when(begins_run, number)})
-    chosen = marked.withColumn("in_run", F.col("number") - F.max("run_start").over(rivals)).where("in_run % 2 = 0")
-    return chosen.select(F.col("first").alias("record_id"), "file_name", "csv_text", "last")
+    return _without_overlaps(ScratchTable(texts, replacing=members).rows).withColumnRenamed("first", "record_id")
+
+
+def _without_overlaps(records: DataFrame) -> DataFrame:
+    """A line such as a lone quote could end one record or begin the next. Of a run that overlaps so, every other holds.
+
+    Runs are found and numbered by line numbers alone, and one of any length is spread over many tasks.
+    """
+
+    def marked(spans: DataFrame) -> DataFrame:
+        return lookup(spans, spans.select(F.col("last").alias("first"), F.lit(True).alias("follows")), "first")
+
+    followers = ScratchTable(marked(records.select("first", "last")).where("follows").drop("follows"))
+    if not followers.row_count:
+        return records
+    begins_run = F.col("follows").isNull().cast("int")
+    counted = with_totals_before(marked(followers.rows), ["first"], runs_before=begins_run)
+    runs = counted.rows.select("first", (F.col("runs_before") + begins_run).alias("run"))
+    placed = with_totals_before(runs, ["first"], ["run"], followers_before=F.lit(1))
+    return lookup(records, placed.rows.where("followers_before % 2 = 0").select("first"), "first", "left_anti")
 
 
 def _spans(odd_lines: DataFrame) -> DataFrame:
@@ -115,7 +129,7 @@ def _spans(odd_lines: DataFrame) -> DataFrame:
     paired = shown.withColumn("next", F.lead("own").over(in_stretch))
     first, last = F.col("own.record_id"), F.col("next.record_id")
     fitting = paired.where("ahead = 0 AND own.opens AND next.closes").where(last - first < MAX_RECORD_LINES)
-    return fitting.select(first.alias("first"), last.alias("last"), F.expr("own.closes OR next.opens AS may_overlap"))
+    return fitting.select(first.alias("first"), last.alias("last"))
 
 
 def _without_line_end(text: Column) -> Column:

@@ -305,6 +305,27 @@ def test_a_lone_quote_belongs_to_one_record(spark, tmp_path):
     assert [(row.file_name, row.text) for row in cells] == [("a.csv", text) for text in ("\n", "plain", "\n", "\nx\n")]
 
 
+def test_records_whose_cell_ends_in_a_line_break_do_not_meet_in_one_task(spark, tmp_path):
+    texts = [f"text {number}\n" for number in range(2000)]
+    write_csv(tmp_path / "a.csv", [["text", "stars", "year"], *[[text, 5, 2014] for text in texts]])
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        rows = CsvRecords.from_files(spark, str(tmp_path), {}).cells().withColumn("task", F.spark_partition_id())
+        found = sorted(rows.collect())
+    assert [row.text for row in found] == texts
+    most_in_a_task = max(Counter(row.task for row in found).values())
+    assert most_in_a_task < len(texts) / 4
+
+
+def test_long_runs_of_overlapping_records_are_told_apart_across_tasks(spark, tmp_path, without_broadcast):
+    texts = [text for length in (1, 2, 301, 3, 100) for text in ["\n"] * length + ["plain\ntext"]]
+    for name in ("a.csv", "b.csv"):
+        write_csv(tmp_path / name, [["text"], *[[text] for text in texts]])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sorted(CsvRecords.from_files(spark, str(tmp_path), {}).cells().collect())
+    assert [row.text for row in found] == texts * 2
+
+
 def test_a_later_file_wins_across_runs_and_counts_once(spark, tmp_path):
     def deliver(folder, name, *titles):
         rows = [["P1", title, "", "", "", "", ""] for title in titles]
