@@ -7,11 +7,12 @@ side is nearly always an aggregate on the join key, which rules that out, so hot
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.session import shuffle_partitions
@@ -32,6 +33,17 @@ MAX_BROADCAST_ROWS = 1_000_000
 # Two blocks of a many-to-many join make at most about the square of this many rows.
 BLOCK_ROWS = 256
 
+# About as many narrow rows as one task should sort or group.
+TASK_ROWS = 500_000
+
+
+def partitions_for(spark: SparkSession, row_count: float) -> int:
+    """Enough partitions to use all cores and to leave each task about ``TASK_ROWS`` rows at most.
+
+    Adaptive execution sizes tasks by compressed bytes, of which narrow rows take many times as much in memory.
+    """
+    return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / TASK_ROWS))
+
 
 def lookup(
     rows: DataFrame,
@@ -41,13 +53,15 @@ def lookup(
     *,
     counted_small: bool = False,
     skewed_like: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join rows with any skew to a table that has few rows per key. Null keys match nothing.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A table is broadcast if it passes
     the size check here, or if the caller has counted it and says so by ``counted_small``. Any other
     is joined by a salted shuffle, after a pass that finds the hot keys. Where ``rows`` are costly,
-    that pass can read the same key from ``skewed_like`` instead.
+    that pass can read the same key from ``skewed_like`` instead. With ``partitions``, that shuffle
+    has at least so many.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
@@ -55,8 +69,22 @@ def lookup(
     if counted_small or within_broadcast_limit(table):
         # Without the hint, adaptive execution may still fall back to a shuffle, and an unsalted one.
         return rows.join(F.broadcast(frame), key, how)
+    salted = SaltedRows.of(rows, key, skewed_like, partitions)
     # Without this hint, Spark would broadcast a table of many rows because its files are small.
-    return SaltedRows.of(rows, key, skewed_like).join(frame.hint("merge") if _has_few_bytes(frame) else frame, how)
+    return salted.join(frame.hint("merge") if _has_few_bytes(frame) else frame, how)
+
+
+def count_copies(rows: DataFrame, key: str, partitions: int, skewed_like: DataFrame | None = None) -> DataFrame:
+    """The distinct rows with their ``count``, in so many partitions by ``key``.
+
+    Rows are dealt out before they are counted, so no task holds the groups of a whole input split.
+    Those of a hot key are first counted in slices.
+    """
+    salted = SaltedRows.of(rows, key, skewed_like, partitions)
+    counts = salted.rows.groupBy(*salted.rows.columns).count()
+    if salted.slices is None:
+        return counts
+    return counts.repartition(partitions, key).groupBy(*rows.columns).agg(F.sum("count").alias("count"))
 
 
 def within_broadcast_limit(table: DataFrame | Counted) -> bool:
@@ -116,15 +144,21 @@ class SaltedRows:
     slices: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, skewed_like: DataFrame | None = None) -> SaltedRows:
-        """Find the hot keys, null included, in one pass over the key column."""
-        slices = _hot_key_slices(rows if skewed_like is None else skewed_like, key)
-        if slices is None:
-            return cls(rows, key, None)
+    def of(
+        cls, rows: DataFrame, key: str, skewed_like: DataFrame | None = None, partitions: int | None = None
+    ) -> SaltedRows:
+        """Find the hot keys, null included, in one pass over the key column.
+
+        With ``partitions``, the slices are cut for that many and the rows are dealt out over them.
+        """
+        slices = _hot_key_slices(rows if skewed_like is None else skewed_like, key, partitions)
         # Unlike a random salt, the input partition stays the same when a lost task runs again, and
         # unlike a hash of the row it also spreads rows that are copies of each other.
         salt = F.pmod(F.spark_partition_id(), _slice_count())
-        return cls(_with_salt(rows, key, slices, salt), key, slices)
+        salted = cls(rows if slices is None else _with_salt(rows, key, slices, salt), key, slices)
+        if partitions is None:
+            return salted
+        return replace(salted, rows=salted.rows.repartition(partitions, *salted._join_columns))
 
     def persisted(self, max_partitions: int) -> SaltedRows:
         """The rows shuffled, sorted and cached, so that further joins move only the other side."""
@@ -144,9 +178,9 @@ class SaltedRows:
         return [self.key] if self.slices is None else [self.key, SALT]
 
 
-def _hot_key_slices(rows: DataFrame, key: str) -> DataFrame | None:
+def _hot_key_slices(rows: DataFrame, key: str, partitions: int | None) -> DataFrame | None:
     spark = rows.sparkSession
-    shares = 2 * shuffle_partitions(spark)
+    shares = 2 * (partitions or shuffle_partitions(spark))
     sample = rows.select(F.col(key).alias("_hot_key")).sample(fraction=HOT_KEY_SAMPLE, seed=0)
     counts = sample.groupBy("_hot_key").count()
     filled = F.ceil(shares * F.col("count") / counts.agg(F.sum("count")).scalar()).cast("int")

@@ -10,7 +10,7 @@ from shelfwise.functions.reviews import utc_year, vote_pair, vote_text
 from shelfwise.operators.audiences import split_off_shared
 from shelfwise.operators.categories import product_categories
 from shelfwise.operators.frames import union_all
-from shelfwise.operators.joins import lookup
+from shelfwise.operators.joins import lookup, partitions_for
 from shelfwise.operators.ratings import merged_rating_totals, rating_totals
 from shelfwise.sources.workspace import Counted, ScratchTable
 
@@ -107,18 +107,19 @@ def category_mix(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """
     labels = ScratchTable(product_categories(products).where(F.col("category").isNotNull()).toDF("asin", "label"))
     ordinary, audiences = split_off_shared(reviews, labels)
-    direct = F.count("*").alias("direct")
     if not audiences:
-        parts = ordinary.groupBy("reviewer_id", "label").agg(direct).withColumns(_mix_part(F.lit(0)))
+        parts = ordinary.withColumns(_mix_part(F.lit(0)))
     else:
         members, credits = audiences.members, audiences.credits
         pair = F.struct("audience", "label").alias("pair")
-        grouped = lookup(ordinary, members, "reviewer_id", skewed_like=reviews).groupBy("reviewer_id", "label", pair)
-        own = lookup(ScratchTable(grouped.agg(direct)).rows, credits.select(pair, "credit"), "pair")
+        partitions = partitions_for(reviews.sparkSession, reviews.count())
+        grouped = ScratchTable(lookup(ordinary, members, "reviewer_id", skewed_like=reviews, partitions=partitions))
+        own = lookup(grouped.rows.select("*", pair), credits.select(pair, "credit"), "pair", partitions=partitions)
         credited = credits.rows.withColumnRenamed("credit", "direct").withColumns(_mix_part(F.lit(0)))
         shared = _summed_mix(credited, "audience")
-        inherited = lookup(members.rows, Counted(shared, credits.row_count), "audience")
+        inherited = lookup(members.rows, Counted(shared, credits.row_count), "audience", partitions=partitions)
         parts = union_all([own.withColumns(_mix_part(or_zero("credit"))), inherited])
+        parts = parts.repartition(partitions, "reviewer_id")
     main_reviews = -F.col("main.order")
     return _summed_mix(parts, "reviewer_id").select(
         "reviewer_id",

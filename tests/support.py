@@ -1,6 +1,7 @@
 """Comparing results with what DuckDB or plain Python gives."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -33,6 +34,25 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def recorded_stages(spark):
+    """A list that afterwards holds Spark's metrics of every stage that ran in the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    stages += [store.lastStageAttempt(number) for number in numbers if _has_run(tracker.getStageInfo(number))]
+
+
+def _has_run(stage):
+    return stage is not None and stage.numCompletedTasks > 0
+
+
 def table_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
