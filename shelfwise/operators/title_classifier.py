@@ -3,6 +3,9 @@
 Each category's word frequencies are smoothed with those of all titles (Jelinek and Mercer, 1980). A word
 then adds nothing to the score of a category in which it never occurs, so the model is a sparse table and
 may have any number of words and categories.
+
+A title gets a vote for each of its words and each category that uses the word. Frequent words cast nearly all
+of these, so their weights are broadcast to the titles. Only the votes of the other words pass through a shuffle.
 """
 
 from __future__ import annotations
@@ -14,20 +17,30 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import total
 from shelfwise.functions.text import neutral_lower, title_or_unknown
-from shelfwise.operators.joins import join_many_to_many, lookup
+from shelfwise.operators.frames import union_all
+from shelfwise.operators.joins import join_many_to_many, lookup, partitions_for
 from shelfwise.sources.workspace import ScratchTable
 
 # The share of a category's word frequencies that is taken from all titles.
 SMOOTHING = 0.5
 
+# The room for broadcast weights, and what one takes besides its word and category. They never change a result.
+MAX_BROADCAST_BYTES = 32 << 20
+WEIGHT_BYTES = 64
+
 
 @dataclass(frozen=True)
 class TitleClassifier:
-    """``weights`` has a row for each ``word`` and each ``category`` that uses it. ``commonest`` has the most titles."""
+    """``weights`` has a row for each ``word`` and each ``category`` that uses it. ``commonest`` has the most titles.
+
+    Words with more ``uses`` than ``rare_uses`` are broadcast. A title has about ``candidates`` categories to score.
+    """
 
     weights: ScratchTable
     commonest: str | None
     most_titles: int | None
+    rare_uses: int
+    candidates: float
 
     @classmethod
     def fit(cls, examples: DataFrame) -> TitleClassifier:
@@ -35,7 +48,9 @@ class TitleClassifier:
         rows = examples.where(F.col("category") != "").select("category", _words().alias("words"))
         sizes = rows.groupBy("category").agg(F.count("*").alias("titles"), F.sum(F.size("words")).alias("tokens"))
         commonest = F.min(F.struct(-F.col("titles"), "category"))["category"]
-        categories = ScratchTable(sizes, tokens=total("tokens"), commonest=commonest, most_titles=F.max("titles"))
+        categories = ScratchTable(
+            sizes, tokens=total("tokens"), titles=total("titles"), commonest=commonest, most_titles=F.max("titles")
+        )
         uses = rows.select("category", F.explode("words").alias("word"))
         counts = ScratchTable(uses.groupBy("word", "category").count())
         overall = counts.rows.groupBy("word").agg(F.sum("count").alias("uses"))
@@ -43,9 +58,11 @@ class TitleClassifier:
         lift = F.col("count") / F.col("tokens") * categories.metrics["tokens"] / F.col("uses")
         joined = lookup(lookup(counts.rows, categories, "category"), overall, "word", skewed_like=counts.rows)
         weight = F.log1p((1 - SMOOTHING) / SMOOTHING * lift).alias("weight")
-        weights = ScratchTable(joined.select("word", "category", "titles", weight), replacing=counts)
+        weights = ScratchTable(joined.select("word", "uses", "category", "titles", weight), counts, votes=total("uses"))
         categories.discard()
-        return cls(weights, categories.metrics["commonest"], categories.metrics["most_titles"])
+        learnt = categories.metrics
+        candidates = min(categories.row_count, 1 + weights.metrics["votes"] / max(learnt["titles"], 1))
+        return cls(weights, learnt["commonest"], learnt["most_titles"], _rare_uses(weights.rows), candidates)
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_category``, the likeliest of all categories and on a tie the first by name.
@@ -54,16 +71,38 @@ class TitleClassifier:
         """
         keyed = products.withColumn("_title", F.unhex(F.md5(_lower_title())))
         titles = ScratchTable(keyed.select("_title", _words().alias("words")).distinct())
-        words = titles.rows.select("_title", F.explode("words").alias("word"))
-        votes = join_many_to_many(words, self.weights.rows, "word").select("_title", "category", "titles", "weight")
-        # A category without any word of a title scores by its size alone, so of those only the commonest can win.
-        by_size = titles.rows.select("_title", F.lit(self.commonest), F.lit(self.most_titles), F.lit(0.0))
         score = F.round(F.sum("weight") + F.log(F.max("titles")), 9)
-        scores = votes.union(by_size).groupBy("_title", "category").agg((-score).alias("order"))
+        scores = self._votes(titles).groupBy("_title", "category").agg((-score).alias("order"))
         winner = F.min(F.struct("order", "category"))["category"].alias("_best")
         best = ScratchTable(scores.groupBy("_title").agg(winner), replacing=titles)
         return lookup(keyed, best, "_title").withColumn("predicted_category", F.col("_best")).drop("_title", "_best")
 
+    def _votes(self, titles: ScratchTable) -> DataFrame:
+        """Rows of ``category``, its ``titles`` and a ``weight``, partitioned by the ``_title`` that they are for."""
+        is_rare = F.col("uses") <= self.rare_uses
+        frequent, rare = (self.weights.rows.where(side).drop("uses") for side in (~is_rare, is_rare))
+        # A category without any word of a title scores by its size alone, so of those only the commonest can win.
+        by_size = {"category": F.lit(self.commonest), "titles": F.lit(self.most_titles), "weight": F.lit(0.0)}
+        sent = titles.rows.withColumns(by_size)
+        if self.rare_uses:
+            words = titles.rows.select("_title", F.explode("words").alias("word"))
+            others = lookup(words, frequent.select("word").distinct(), "word", "left_anti", counted_small=True)
+            sent = union_all([sent, join_many_to_many(others, rare, "word").drop("word")])
+        placed = sent.repartition(partitions_for(sent.sparkSession, titles.row_count * self.candidates), "_title")
+        # The null word matches nothing, so every row also casts the vote that it came with.
+        own = placed.withColumn("word", F.explode_outer(F.array_append("words", F.lit(None).cast("string"))))
+        found = own.alias("own").join(F.broadcast(frequent).alias("frequent"), "word", "left")
+        return found.select("_title", *[F.coalesce(f"frequent.{name}", f"own.{name}").alias(name) for name in by_size])
+
+
+def _rare_uses(weights: DataFrame) -> int:
+    """The smallest number of uses such that the weights of all more frequent words fit ``MAX_BROADCAST_BYTES``."""
+    size = F.sum(F.octet_length("word") + F.octet_length("category") + WEIGHT_BYTES)
+    # Words that are used n times in all have fewer than sqrt(2n) different numbers of uses, so the window is small.
+    filled = F.sum("size").over(Window.orderBy(F.desc("uses")))
+    levels = weights.groupBy("uses").agg(size.alias("size")).withColumn("filled", filled)
+    return levels.where(F.col("filled") > MAX_BROADCAST_BYTES).agg(F.max("uses")).first()[0] or 0
+
 
 def _lower_title() -> Column:
     return neutral_lower(title_or_unknown(F.col("title")))

@@ -4,6 +4,7 @@ import math
 import random
 import unicodedata
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -137,6 +138,31 @@ def test_the_commonest_category_can_win_without_any_word_of_the_title(spark):
     assert predicted_category(spark, examples, "kite") == "Books"
 
 
+def widely_worded_titles(spark):
+    rng = random.Random(6)
+    titles = [" ".join([*(f"w{word}" for word in rng.sample(range(30), 5)), f"r{n % 900}"]) for n in range(3000)]
+    return spark.createDataFrame([(title, f"C{rng.randrange(40)}") for title in titles], ["title", "category"])
+
+
+def test_titles_are_not_shuffled_once_per_category(spark):
+    examples = widely_worded_titles(spark)
+    classifier = TitleClassifier.fit(examples)
+    with recorded_stages(spark) as stages:
+        rows = classifier.predict(examples).collect()
+    assert sum(stage.shuffleWriteRecords() for stage in stages) <= 3 * len(rows)
+
+
+def test_words_that_do_not_fit_the_broadcast_vote_all_the_same(spark, monkeypatch):
+    examples = widely_worded_titles(spark)
+    whole = TitleClassifier.fit(examples)
+    monkeypatch.setattr("shelfwise.operators.title_classifier.MAX_BROADCAST_BYTES", 100_000)
+    split = TitleClassifier.fit(examples)
+    assert (whole.rare_uses, split.rare_uses) == (0, 4)
+    expected = whole.predict(examples).collect()
+    for classifier in (split, replace(split, rare_uses=len(expected))):
+        assert_same_rows(classifier.predict(examples).collect(), expected)
+
+
 def test_predictions_are_those_of_naive_bayes_over_all_categories(spark, large_dir):
     def words(title):
         lower = (title or "unknown").lower()
