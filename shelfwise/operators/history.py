@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.structs import record
 from shelfwise.operators.evaluation import dated_ratings
-from shelfwise.operators.joins import lookup
-from shelfwise.operators.ordering import with_totals_before
+from shelfwise.operators.ordering import Timeline
 from shelfwise.sources.workspace import Counted
 
 SUBJECTS = {"product": "asin", "reviewer": "reviewer_id"}
@@ -21,19 +19,12 @@ def with_rating_history(reviews: DataFrame) -> DataFrame:
     if there is no earlier rating or the id is null.
     """
     examples = dated_ratings(reviews)
-    moments = {
-        subject: record(subject=F.lit(subject), id=F.col(key), time=F.col("unix_review_time"))
-        for subject, key in SUBJECTS.items()
-    }
-    events = examples.select(F.inline(F.array(*moments.values())), "overall").where(F.col("id").isNotNull())
-    per_moment = events.groupBy("subject", "id", "time").agg(F.count("*").alias("n"), F.sum("overall").alias("sum"))
-    running = with_totals_before(per_moment, ["time"], ["subject", "id"], count=F.col("n"), stars=F.col("sum"))
-
+    row_count = examples.count()
     featured = examples
-    for subject, moment in moments.items():
-        known = running.rows.where((F.col("subject") == subject) & (F.col("count") > 0))
-        history = known.select(F.struct("subject", "id", "time"), "count", F.col("stars") / F.col("count"))
-        named = Counted(history.toDF("_moment", f"{subject}_count_before", f"{subject}_mean_before"), running.row_count)
-        keys = examples.select(moment.alias("_moment"))
-        featured = lookup(featured.withColumn("_moment", moment), named, "_moment", skewed_like=keys).drop("_moment")
+    for subject, key in SUBJECTS.items():
+        timeline = Timeline.of(Counted(examples, row_count), key, "unix_review_time")
+        running = timeline.with_totals_before(featured, _count=F.lit(1), _stars=F.col("overall"))
+        count = F.nullif(F.col("_count"), F.lit(0))
+        history = {f"{subject}_count_before": count, f"{subject}_mean_before": F.col("_stars") / count}
+        featured = running.withColumns(history).drop("_count", "_stars")
     return featured

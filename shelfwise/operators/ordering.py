@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.numbers import or_zero, total
 from shelfwise.functions.structs import record
+from shelfwise.operators.joins import SALT, partitions_for
 from shelfwise.sources.local import local_frame
-from shelfwise.sources.workspace import ScratchTable
+from shelfwise.sources.workspace import Counted, ScratchTable
+
+# The sampled rows between two cuts of a key's timeline, and the periods that fill a task. They steer balance only.
+SAMPLES_PER_PERIOD = 25
+PERIODS_PER_TASK = 4
 
 
 def with_totals_before(
@@ -41,3 +47,72 @@ def with_totals_before(
     totals = {name: or_zero(F.sum(a).over(before)) + or_zero(F.col("_sums")[name]) for name, a in amounts.items()}
     summed_up = ranged.join(continued, ["_range", "_group"], "left").withColumns(totals)
     return ScratchTable(summed_up.drop("_range", "_group", "_sums"), replacing=stored)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Running totals by ``key`` over a ``time`` that is never null and may tie, for one shuffle of the rows.
+
+    ``cuts`` lists the times at which each frequent key is cut into periods, a few per partition in all.
+    Periods are summed separately, and each starts from the totals of those before it.
+    """
+
+    rows: DataFrame
+    key: str
+    time: str
+    cuts: ScratchTable
+    partitions: int
+
+    @classmethod
+    def of(cls, table: Counted, key: str, time: str) -> Timeline:
+        """Choose the cuts from a sample of the table."""
+        partitions = partitions_for(table.rows.sparkSession, table.row_count)
+        share = min(1.0, partitions * PERIODS_PER_TASK * SAMPLES_PER_PERIOD / max(table.row_count, 1))
+        sample = table.rows.select(key, time).where(F.col(key).isNotNull()).sample(fraction=share, seed=0)
+        numbered = sample.withColumn("_place", F.row_number().over(Window.partitionBy(key).orderBy(time)))
+        chosen = numbered.where(F.col("_place") % SAMPLES_PER_PERIOD == 0)
+        cuts = chosen.groupBy(key).agg(F.sort_array(F.collect_set(time)).alias("_cuts"))
+        return cls(table.rows, key, time, ScratchTable(cuts, most=or_zero(F.max(F.size("_cuts")))), partitions)
+
+    def with_totals_before(self, frame: DataFrame, **amounts: Column) -> DataFrame:
+        """Add the sum of each amount over the strictly earlier rows with the same key. A null key has none.
+
+        ``frame`` is the timeline's table, to which columns may have been added. It is computed only once.
+        """
+        sums = self._with_period(self.rows, "inner").groupBy(self.key, "_period")
+        periods = sums.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        earlier = Window.partitionBy(self.key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
+        carried = record(**{name: F.sum(name).over(earlier) for name in amounts})
+        carries = periods.select(self.key, "_period", carried.alias("_carried"))
+
+        # Rows without a key, or all at one time, need nothing from each other and may go to different tasks.
+        unordered = F.col(self.key).isNull() | (F.col("_period") % 2 == 1)
+        salted = self._with_period(frame, "left").withColumn(SALT, F.when(unordered, F.spark_partition_id()))
+        group = [self.key, "_period", SALT]
+        ordered = Window.partitionBy(*group).orderBy(self.time)
+        before, so_far = (ordered.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.currentRow))
+        # The first row at each time takes the sums, and the rows that tie with it repeat them.
+        is_first = ~F.lag(self.time).over(ordered).eqNullSafe(F.col(self.time))
+        firsts = {name: F.when(is_first, F.sum(amount).over(before)) for name, amount in amounts.items()}
+        within = {name: F.when(F.col(self.key).isNotNull(), F.last(name, True).over(so_far)) for name in amounts}
+        return (
+            salted.repartition(self.partitions, *group)
+            .withColumns(firsts)
+            .withColumns(within)
+            .join(F.broadcast(carries), [self.key, "_period"], "left")
+            .withColumns({name: or_zero(name) + or_zero(F.col("_carried")[name]) for name in amounts})
+            .select(*frame.columns, *amounts)
+        )
+
+    def _with_period(self, frame: DataFrame, how: str) -> DataFrame:
+        """Number a key's periods by a binary search in its cuts. The time of a cut is an odd period of its own."""
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) < time, passed + step).otherwise(passed)
+
+        cuts, time = F.col("_cuts"), F.col(self.time)
+        steps = F.lit([1 << bit for bit in reversed(range(self.cuts.metrics["most"].bit_length() or 1))])
+        searched = F.when(cuts.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance))
+        found = frame.join(F.broadcast(self.cuts.rows), self.key, how).withColumn("_passed", searched)
+        on_cut = F.get(cuts, F.col("_passed")).eqNullSafe(time).cast("int")
+        return found.withColumn("_period", 2 * F.col("_passed") + on_cut).drop("_cuts", "_passed")
