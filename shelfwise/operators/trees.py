@@ -6,6 +6,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark import StorageLevel
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,14 +54,25 @@ class RatingTree:
     @classmethod
     def fit(cls, examples: DataFrame, max_depth: int = DEPTH, seed: int = SEED) -> RatingTree:
         """Fit on usable examples. A column ``weight`` says how many equal examples a row stands for."""
-        if examples.isEmpty():
-            return cls(None, {}, max_depth)
         trainer = DecisionTreeRegressor(
             featuresCol="_vector", labelCol="overall", maxDepth=max_depth, minInfoGain=MIN_GAIN, seed=seed
         )
+        columns = ["overall", array_to_vector("features").alias("_vector")]
         if "weight" in examples.columns:
             trainer.setWeightCol("weight")
-        model = trainer.fit(examples.withColumn("_vector", array_to_vector("features")))
+            columns.append("weight")
+        # Spark ML passes over its input to count it, to choose thresholds and to bin it. A copy on disk serves
+        # all three, and leaves the memory to the binned rows.
+        vectors = examples.select(*columns).persist(StorageLevel.DISK_ONLY)
+        try:
+            model = trainer.fit(vectors)
+        except IllegalArgumentException:
+            # The trainer refuses an empty input. Asking first would cost every fit another job.
+            if not vectors.isEmpty():
+                raise
+            return cls(None, {}, max_depth)
+        finally:
+            vectors.unpersist()
         model.setPredictionCol("").setLeafCol("_leaf")
         # The saved form of a tree is the only public view of its inner nodes.
         path = f"{scratch_folder(examples.sparkSession)}/tree"

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -21,7 +22,7 @@ from shelfwise.sources.inputs import PRODUCTS, RATING_TRAIN, REVIEWS
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.stored import StoredModel
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, run_sql, table_rows
+from tests.support import assert_same_rows, recorded_stages, run_sql, table_rows
 
 
 def is_finite(number):
@@ -119,6 +120,35 @@ def test_feature_importance_equals_that_of_spark_ml(spark, sample_dir):
     assert sum(row.splits for row in rows) == model.numNodes // 2
 
 
+def test_a_fit_reads_its_examples_once_and_keeps_no_copy(spark, large_dir):
+    examples = RATING_TRAIN.read(spark, large_dir)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with recorded_stages(spark) as stages:
+        RatingTree.fit(usable_examples(examples), max_depth=1)
+    assert sum(stage.inputRecords() for stage in stages) < 1.1 * examples.count()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("weighted", [False, True])
+def test_odd_and_repeated_examples_give_the_tree_of_spark_ml(spark, awkward_dir, weighted):
+    once = usable_examples(RATING_TRAIN.read(spark, awkward_dir))
+    examples = once.unionByName(once)
+    trainer = DecisionTreeRegressor(labelCol="overall", minInfoGain=1e-12, seed=102)
+    if weighted:
+        examples = examples.withColumn("weight", F.pmod("example_id", F.lit(3)) + 1)
+        trainer.setWeightCol("weight")
+    expected = trainer.fit(examples.withColumn("features", array_to_vector("features")))
+    tree = RatingTree.fit(examples)
+    assert tree.depth > 0 and tree.model.toDebugString.splitlines()[1:] == expected.toDebugString.splitlines()[1:]
+
+
+def test_only_a_lack_of_examples_gives_a_tree_without_a_model(spark):
+    featureless = local_frame(spark, [{"features": [], "overall": 5.0}], "features array<double>, overall double")
+    assert RatingTree.fit(usable_examples(featureless)).model is None
+    with pytest.raises(IllegalArgumentException, match="number of features"):
+        RatingTree.fit(featureless)
+
+
 def test_one_deep_fit_gives_the_errors_of_four_separate_fits(spark, large_dir):
     examples, held_out = usable_examples(RATING_TRAIN.read(spark, large_dir)), example_fold() == 0
     search = DepthSearch.run(examples, held_out)
