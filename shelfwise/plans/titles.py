@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions import text
@@ -92,10 +92,11 @@ def title_embedding_report(
     output = OutputFolder.of(spark, data_dir, output_dir)
     titles = PROCESSED_PRODUCTS.read(spark, data_dir, "asin", "title")
     learnt = _learn(titles, partitions)
-    embedded = output.table("title_vectors").replace(learnt.embed_titles(titles))
+    written = Observation()
+    output.table("title_vectors").replace(learnt.embed_titles(titles).observe(written, F.count("*").alias("rows")))
     report = synonyms(_word_table(spark, words), learnt.table).select(
         F.col("word").alias("query_word"),
-        F.lit(embedded.count()).cast("bigint").alias("count_total"),
+        F.lit(written.get["rows"]).cast("bigint").alias("count_total"),
         F.lit(learnt.word_count).cast("bigint").alias("size_vocabulary"),
         "synonym_count",
         "synonyms",

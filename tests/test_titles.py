@@ -29,7 +29,7 @@ from shelfwise.sources.inputs import PROCESSED_PRODUCTS
 from shelfwise.sources.local import local_frame
 from shelfwise.sources.stored import StoredTable
 from tests.made_up import write_tables
-from tests.support import assert_same_rows, table_rows
+from tests.support import assert_same_rows, recorded_stages, table_rows
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir", "no word", "one word"])
@@ -134,6 +134,14 @@ def test_embedding_report_covers_every_query_word(spark, data_dir, tmp_path):
     assert not rows
 
 
+def test_embedding_report_counts_the_vectors_without_reading_them_back(spark, large_dir, tmp_path):
+    with recorded_stages(spark) as stages:
+        counted = title_embedding_report(spark, large_dir, tmp_path).first().count_total
+    assert counted == StoredTable(spark, f"{tmp_path}/title_vectors").read().count()
+    passes = sum(stage.inputRecords() for stage in stages) // counted
+    assert passes == 3, "one each to find the words, to train and to embed"
+
+
 def test_word_vectors_reflect_usage(spark, large_dir):
     uses = defaultdict(Counter)
     for row in table_rows(large_dir, "products_processed"):
