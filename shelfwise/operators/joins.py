relation_features: send only a list's number with its entries

Symptom: The job shuffled about twice its input.
Evidence: On 0.05 GB of input, 91 of 103 MB came from two shuffles that repeated the product id, relation name and length for 1.8 million entries of 310,204 lists.
Fix: The lists are numbered and written down once, entries travel with the number alone, and the other columns are joined back per list. The entry join is sized by its entries, so that the narrower rows do not make larger tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 425 -> 452 s, shuffle 1.21 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.57 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 440 -> 193 MB; at 6 GB of input CPU 1483 -> 1394 s, shuffle 8.22 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 3.41 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 646 -> 805 MB; with hot keys, at 1 GB of input CPU 405 -> 478 s, shuffle 1.20 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.56 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 440 -> 193 MB.

@@ -209,17 +209,22 @@ def with_row_id(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*order).withColumn(ROW_ID, F.monotonically_increasing_id())
 
 
-def aggregate_entries(rows: DataFrame, entries: str, table: DataFrame, key: str, **results: Column) -> DataFrame:
+def aggregate_entries(
+    rows: DataFrame, entries: str, table: DataFrame, key: str, *, partitions: int | None = None, **results: Column
+) -> DataFrame:
     """Replace each row's list ``entries`` by aggregates over the rows of ``table`` that it names.
 
     Every row stays, with or without a list. Entries that name nothing see null columns. The other columns
     travel with each entry as grouping keys, which leaves only numbers to a hash aggregate, so keep them narrow.
+    Rows that already have a ``_row_id`` are told apart by it and keep it. ``partitions`` is as for ``lookup``.
     """
-    kept = [name for name in rows.columns if name != entries]
-    unnested = with_row_id(rows).select(ROW_ID, *kept, F.explode_outer(entries).alias("_entry"))
+    kept = [name for name in rows.columns if name not in (entries, ROW_ID)]
+    numbered = rows if ROW_ID in rows.columns else with_row_id(rows)
+    unnested = numbered.select(ROW_ID, *kept, F.explode_outer(entries).alias("_entry"))
     bare = rows.select(F.explode_outer(entries).alias("_entry"))
-    found = lookup(unnested, table.withColumnRenamed(key, "_entry"), "_entry", skewed_like=bare)
-    return found.groupBy(ROW_ID, *kept).agg(*[result.alias(name) for name, result in results.items()]).drop(ROW_ID)
+    found = lookup(unnested, table.withColumnRenamed(key, "_entry"), "_entry", skewed_like=bare, partitions=partitions)
+    aggregated = found.groupBy(ROW_ID, *kept).agg(*[result.alias(name) for name, result in results.items()])
+    return aggregated if ROW_ID in rows.columns else aggregated.drop(ROW_ID)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from shelfwise.functions.catalog import ALSO_VIEWED, related_ids, top_category
 from shelfwise.functions.numbers import finite, or_zero, ratio_of_sums, total
 from shelfwise.operators.distributions import mean_variance
-from shelfwise.operators.joins import aggregate_entries, distinct_ids, lookup
+from shelfwise.operators.joins import ROW_ID, aggregate_entries, distinct_ids, lookup, partitions_for, with_row_id
 from shelfwise.operators.ratings import ratings_per_product
+from shelfwise.session import shuffle_partitions
+from shelfwise.sources.workspace import ScratchTable
 
 
 def related_entries(products: DataFrame, columns: Sequence[Column | str] = ("asin",)) -> DataFrame:
@@ -44,16 +46,22 @@ def features_per_relation(products: DataFrame, reviews: DataFrame) -> DataFrame:
         .where(F.col("ids").isNotNull())
         .withColumn("list_length", F.array_size("ids"))
     )
+    # The lists are numbered and written down, so that only the number need travel with every entry.
+    stored = ScratchTable(with_row_id(lists), entries=total("list_length"))
+    spark = products.sparkSession
+    partitions = max(shuffle_partitions(spark), partitions_for(spark, stored.metrics["entries"]))
     rated_listings = F.when(F.col("mean_rating").isNotNull(), F.col("listings"))
-    return aggregate_entries(
-        lists,
+    features = aggregate_entries(
+        stored.rows.select(ROW_ID, "ids"),
         "ids",
-        targets,
+        targets.repartition(partitions, "asin"),
         "asin",
+        partitions=partitions,
         listed_entries=F.count("listings").cast("int"),
         mean_price=ratio_of_sums("price_sum", "priced_rows"),
         mean_rating=ratio_of_sums(F.col("mean_rating") * rated_listings, rated_listings),
     )
+    return stored.rows.drop("ids").join(features.hint("merge"), ROW_ID).drop(ROW_ID)
 
 
 def inbound_mentions(products: DataFrame, relation: str = ALSO_VIEWED) -> DataFrame:

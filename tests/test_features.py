@@ -95,6 +95,41 @@ def test_more_reviews_make_more_tasks_and_not_larger_ones(spark, tmp_path, monke
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 2000
 
 
+def test_every_list_keeps_its_own_features_under_a_repeated_or_null_id(spark, tmp_path):
+    copied = {"asin": "A", "price": 10.0, "related": [("x", ["B", "B", None, "Z"]), ("y", []), ("z", None)]}
+    products = [
+        copied,
+        copied,
+        {"asin": "A", "price": math.nan, "related": [("x", ["A", "B", "C", "C"])]},
+        {"asin": "B", "price": 40.0, "related": []},
+        {"asin": "C"},
+        {"price": 7.0, "related": [("x", [None])]},
+        {"related": [("x", ["A"])]},
+    ]
+    reviews = [("U", "A", 1.0), ("U", "A", 3.0), ("U", "B", 4.0), ("U", "C", math.inf), ("U", None, 5.0)]
+    assert_same_rows(
+        related.relation_features(spark, write_tables(tmp_path, files=3, products=products, reviews=reviews)).collect(),
+        [
+            *[("A", "x", 4, 2, 40.0, 4.0), ("A", "y", 0, 0, None, None)] * 2,
+            ("A", "x", 4, 4, 20.0, 2.5),
+            (None, "x", 1, 0, None, None),
+            (None, "x", 1, 1, 10.0, 2.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("hot_entries", [0, 2])
+def test_more_list_entries_make_more_tasks(spark, tmp_path, monkeypatch, without_broadcast, hot_entries):
+    rng = random.Random(5)
+    lists = [["P0"] * hot_entries + [f"P{rng.randrange(3000)}" for _ in range(10 - hot_entries)] for _ in range(3000)]
+    products = [{"asin": f"P{n}", "price": n / 4, "related": [("x", ids)]} for n, ids in enumerate(lists)]
+    data_dir = write_tables(tmp_path, files=4, products=products, reviews=[("U", "P0", 4.0)])
+    monkeypatch.setattr("shelfwise.operators.joins.TASK_ROWS", 2000)
+    with recorded_stages(spark) as stages:
+        assert_matches_sql(related.relation_features(spark, data_dir), "relation_features", data_dir)
+    assert max(stages, key=lambda stage: stage.shuffleReadRecords()).numTasks() >= 30_000 / 2000
+
+
 def test_stored_feature_vectors_fit_a_model_and_have_a_legend(spark, tmp_path):
     features.product_feature_vectors(spark, write_tables(tmp_path, products=CATALOG, reviews=[]), tmp_path)
     table = StoredTable(spark, f"{tmp_path}/product_feature_vectors")

@@ -67,6 +67,13 @@ def test_list_features_are_aggregated_by_hash(spark, sample_dir, explain):
     assert "SortAggregate" not in explain(all_jobs()["also_viewed_features"](spark, sample_dir))
 
 
+def test_the_own_columns_of_a_list_are_shuffled_once_and_not_with_its_entries(spark, sample_dir, explain):
+    plan = explain(all_jobs()["relation_features"](spark, sample_dir))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    described = [columns for columns in shuffled if re.search("relation#|list_length#", columns)]
+    assert len(described) == 1 and "_entry#" not in described[0]
+
+
 @pytest.mark.parametrize("job", ["category_quantiles_approx", "reviewer_quartiles_approx"])
 def test_sketches_are_taken_by_as_many_tasks_as_there_are(spark, sample_dir, explain, job):
     assert "Coalesce" not in operators(explain(all_jobs()[job](spark, sample_dir)))
