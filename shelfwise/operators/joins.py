repeated_reviews: shuffle each review once

Symptom: The job shuffled about five times its input.
Fix: Reviews are shuffled once by pair and summarized in sorted order. A pass over the two id columns finds pairs too large for one task, and only those keep the two groupings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 446 -> 363 s, shuffle 1.86 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.63 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 638 -> 268 MB; at 6 GB of input CPU 2090 -> 1138 s, shuffle 11.43 -> 6.15 GB, spill 5.59 -> 0.00 GB, read 2.04 -> 3.77 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 906 -> 302 MB; with hot keys, at 1 GB of input CPU 390 -> 437 s, shuffle 1.66 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.88 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 302 MB.

@@ -87,6 +87,19 @@ def count_copies(rows: DataFrame, key: str, partitions: int, skewed_like: DataFr
     return counts.repartition(partitions, key).groupBy(*rows.columns).agg(F.sum("count").alias("count"))
 
 
+def split_off_hot_keys(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose combination of ``keys`` is rare enough to be gathered in one task, and all others.
+
+    Rows with the same keys stay together. Finding the hot ones takes a pass over the key columns.
+    """
+    hashed = rows.withColumn("_hot_key", F.xxhash64(*keys))
+    found = _hot_key_slices(hashed, "_hot_key", None)
+    if found is None:
+        return rows, rows.limit(0)
+    ordinary, hot = (hashed.join(F.broadcast(found), "_hot_key", how) for how in ("left_anti", "left_semi"))
+    return ordinary.drop("_hot_key"), hot.drop("_hot_key")
+
+
 def within_broadcast_limit(table: DataFrame | Counted) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold`` and ``MAX_BROADCAST_ROWS``.
 

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.catalog import all_related_ids, top_category
 from shelfwise.functions.numbers import finite, or_zero, total
 from shelfwise.functions.text import null_if_empty
 from shelfwise.operators.frames import aggregate_to_rows, union_all
-from shelfwise.operators.joins import ROW_ID, absent_from, distinct_ids, lookup, with_row_id
+from shelfwise.operators.joins import ROW_ID, absent_from, distinct_ids, lookup, split_off_hot_keys, with_row_id
 from shelfwise.operators.related import related_entries
 
+REVIEW_PAIR = ("reviewer_id", "asin")
+REVIEW_CONTENT = ("rating", "helpful", "unix_review_time")
+
 
 def missing_flags(frame: DataFrame) -> dict[str, Column]:
     """Per column: whether its value is null or NaN. Empty text, lists and maps are not missing."""
@@ -87,11 +90,35 @@ def repeated_ids(products: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def repeated_review_pairs(reviews: DataFrame) -> DataFrame:
     """The pairs of a reviewer and a product with several reviews. One distinct review means copies."""
+    identified = reviews.where(F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull())
+    # Adding zero turns -0.0 into 0.0, which grouping does by itself and sorting does not.
+    rated = identified.withColumn("rating", finite(F.col("overall")) + 0).select(*REVIEW_PAIR, *REVIEW_CONTENT)
+    ordinary, hot = split_off_hot_keys(rated, *REVIEW_PAIR)
+    return _repeats_by_sorting(ordinary).unionByName(_repeats_by_grouping(hot))
+
+
+def _repeats_by_sorting(reviews: DataFrame) -> DataFrame:
+    """One shuffle, which gathers each pair in a task. The rank of its last review counts the distinct ones."""
+    ordered = Window.partitionBy(*REVIEW_PAIR).orderBy(*REVIEW_CONTENT)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeated = reviews.withColumn("review_rows", F.count("*").over(whole)).where(F.col("review_rows") > 1)
+    ranked = repeated.select(
+        *REVIEW_PAIR,
+        "review_rows",
+        F.dense_rank().over(ordered).cast("bigint").alias("distinct_reviews"),
+        F.min("rating").over(whole).alias("min_rating"),
+        F.max("rating").over(whole).alias("max_rating"),
+        F.row_number().over(ordered).alias("place"),
+    )
+    return ranked.where(F.col("place") == F.col("review_rows")).drop("place")
+
+
+def _repeats_by_grouping(reviews: DataFrame) -> DataFrame:
+    """Two shuffles, which spread a pair of any size over all tasks."""
     return (
-        reviews.where(F.col("reviewer_id").isNotNull() & F.col("asin").isNotNull())
-        .groupBy("reviewer_id", "asin", finite(F.col("overall")).alias("rating"), "helpful", "unix_review_time")
+        reviews.groupBy(*REVIEW_PAIR, *REVIEW_CONTENT)
         .count()
-        .groupBy("reviewer_id", "asin")
+        .groupBy(*REVIEW_PAIR)
         .agg(
             total("count").alias("review_rows"),
             F.count("*").alias("distinct_reviews"),
